@@ -144,5 +144,6 @@ def score_chunks(chunks: DataFrame, profiles: DataFrame) -> DataFrame:
 def most_unusual(scores: DataFrame, places: int = 20) -> DataFrame:
     """Rank each dataset's highest-scoring chunks."""
     order = Window.partitionBy("dataset_id").orderBy(F.desc("score"), "file_id", "start_byte")
-    ranked = scores.select("dataset_id", F.row_number().over(order).alias("place"), *scores.columns[1:])
+    place = F.row_number().over(order).alias("place")
+    ranked = scores.select("dataset_id", place, *scores.drop("dataset_id").columns)
     return ranked.where(F.col("place") <= places)

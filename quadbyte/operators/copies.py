@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +69,7 @@ def _differences(overlaps: DataFrame, pages: DataFrame, page_records: int) -> Da
     wanted = spread_slices(
         overlaps.withColumn("first_idx", F.lit(0).cast("long")), "first_idx", "after", page_records
     ).select("file_id", "copy_of", quotient(F.col("first_idx"), page_records).alias("page_no"))
-    originals = pages.select(F.col("file_id").alias("copy_of"), "page_no", F.col("data").alias("was"))
+    originals = pages.select("file_id", "page_no", "data").toDF("copy_of", "page_no", "was")
     side_by_side = salted_join(wanted, originals, ["copy_of", "page_no"]).join(
         pages, ["file_id", "page_no"]
     )
@@ -91,7 +90,7 @@ def _differences(overlaps: DataFrame, pages: DataFrame, page_records: int) -> Da
 
 def _mismatches(copy: pa.Array, source: pa.Array) -> pa.Array:
     """Count and locate the differing records of pages that are equally long but not equal."""
-    records = pc.binary_length(copy).to_numpy().astype(np.int64) // RECORD_BYTES
+    records = arrow.byte_lengths(copy) // RECORD_BYTES
     starts = np.cumsum(records) - records
     left, right = (np.frombuffer(arrow.joined_bytes(side), np.uint32) for side in (copy, source))
     differing = np.flatnonzero(left != right)

@@ -34,26 +34,30 @@ def estimate_totals(spans: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int
     The positions follow from the seed and the file's id and length. Every task works out which of
     them lie in its own spans, so the sample takes no shuffle and reruns agree.
     """
-    sized = spans.withColumn("record_count", whole_records(F.col("size_bytes")))
-    file = ["file_id", "record_count"]
+    sized = spans.withColumns(
+        {
+            "record_count": whole_records(F.col("size_bytes")),
+            "seed": F.xxhash64("file_id", F.lit(seed).cast("long")),
+        }
+    )
     parts = map_spans(
         sized.where(F.col("record_count") > 0),
-        file,
-        partial(_sampled_sums, sample_size=sample_size, seed=seed),
+        ["file_id", "record_count", "seed"],
+        partial(_sampled_sums, sample_size=sample_size),
         "drawn bigint, total bigint",
     )
     estimate = F.sum("total") * (F.col("record_count") / F.sum("drawn"))
-    return parts.groupBy(*file).agg(
+    return parts.groupBy("file_id", "record_count").agg(
         F.sum("drawn").alias("sample_size"), estimate.alias("estimated_total")
     )
 
 
-def _sampled_sums(batch: SpanBatch, sample_size: int, seed: int) -> Columns:
-    file_ids = batch.keys["file_id"].to_numpy().astype(np.uint64)
+def _sampled_sums(batch: SpanBatch, sample_size: int) -> Columns:
+    seeds = batch.keys["seed"].to_numpy().astype(np.uint64)
     records, starts = batch.keys["record_count"].to_numpy(), batch.starts()
     drawn, totals = batch.counts.copy(), batch.sum(batch.values)
     for span in np.flatnonzero(records > sample_size):
-        generator = np.random.default_rng([seed, int(file_ids[span])])
+        generator = np.random.default_rng(seeds[span])
         idx = generator.choice(records[span], sample_size, replace=False) - batch.first_idx[span]
         own = idx[(idx >= 0) & (idx < batch.counts[span])]
         drawn[span], totals[span] = len(own), batch.values[starts[span] + own].sum()

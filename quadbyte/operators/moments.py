@@ -1,13 +1,11 @@
 """Mean and spread from exact integer sums, and the outlier removal that builds on them."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import DOMAIN_SIZE, U32_MAX
 from quadbyte.functions.integers import ceil_div, covariance, exact, nearest_mean, sum_exactly
-from quadbyte.functions.summary import SUMMARY_COLUMNS, summary_of
+from quadbyte.functions.summary import SUMMARY_COLUMNS, merged_summary, summary_of
 from quadbyte.operators.records import valid_values
 from quadbyte.parallel.joins import Lookup
 from quadbyte.workspace import materialize
@@ -55,32 +53,53 @@ def clipped_summary(
 ) -> DataFrame:
     """Summarize each dataset after repeatedly removing values too far from the mean.
 
-    ``rounds`` counts the passes that removed something. What is kept is always an interval, so a
-    pass needs only two bounds per dataset and shuffles no values. The extremes show in advance
+    ``rounds`` counts the passes that removed something. The input is read only twice: once for
+    the sums, and once to count the distinct values of the datasets that have outliers. Each pass
+    then filters those counts by the interval that a dataset keeps. The extremes show in advance
     whether a pass would remove anything, and a dataset drops out as soon as it would not.
     """
     values = valid_values(df).select("dataset_id", "value")
-    low, high = F.col("low"), F.col("high")
-    passes = [materialize(_with_kept_interval(_power_sums(values), deviations, 0))]
-    for number in range(1, most_passes + 1):
-        clipping = passes[-1].where((F.col("min_value") < low) | (F.col("max_value") > high))
-        bounds = Lookup(clipping.select("dataset_id", low, high), ["dataset_id"], stored=True)
-        if bounds.is_empty:
+    figures = ["dataset_id", "value_count", *SUMMARY_COLUMNS, *_kept_interval(deviations)]
+    merged = merged_summary("value_count", "squares")
+    is_inside = (F.col("min_value") >= F.col("low")) & (F.col("max_value") <= F.col("high"))
+
+    latest = history = materialize(_power_sums(values).select(*figures))
+    distinct = None
+    for _ in range(most_passes):
+        intervals = latest.where(~is_inside).select("dataset_id", "low", "high")
+        clipping = Lookup(intervals, ["dataset_id"], stored=True)
+        if clipping.is_empty:
             break
-        kept = bounds.join_to(values).where(F.col("value").between(low, high))
-        passes.append(materialize(_with_kept_interval(_power_sums(kept), deviations, number)))
+        if distinct is None:
+            distinct = materialize(_sums_by_value(clipping.join_to(values, "semi")))
+        kept = clipping.join_to(distinct).where(is_inside)
+        latest = materialize(kept.groupBy("dataset_id").agg(*merged).select(*figures))
+        history = history.unionByName(latest)
 
-    history = reduce(DataFrame.unionByName, passes)
     return history.groupBy("dataset_id").agg(
-        F.max("pass_no").alias("rounds"),
+        (F.count("*") - 1).cast("int").alias("rounds"),
         (F.max("value_count") - F.min("value_count")).alias("removed_count"),
         F.min("value_count").alias("kept_count"),
-        *(F.max_by(name, "pass_no").alias(name) for name in SUMMARY_COLUMNS),
+        *(F.min_by(name, "value_count").alias(name) for name in SUMMARY_COLUMNS),
     )
 
 
-def _with_kept_interval(sums: DataFrame, deviations: int, pass_no: int) -> DataFrame:
-    """Add ``low`` and ``high``, the ends of the interval that the next pass keeps.
+def _sums_by_value(values: DataFrame) -> DataFrame:
+    """Return the columns of :func:`_power_sums` for each distinct value of each dataset."""
+    value, count = F.col("value"), F.col("count")
+    counts = values.groupBy("dataset_id", "value").count()
+    return counts.select(
+        "dataset_id",
+        count.alias("value_count"),
+        (exact(value) * count).alias("total"),
+        value.alias("min_value"),
+        value.alias("max_value"),
+        (exact(value) * count * value).alias("squares"),
+    )
+
+
+def _kept_interval(deviations: int) -> list[Column]:
+    """Return ``low`` and ``high``, the least and greatest integers that the next pass keeps.
 
     Doubles give the integer nearest each limit, and an exact test decides whether it is inside.
     With the mean as ``center + rest / n``, a value at ``center + d`` is kept if
@@ -88,21 +107,16 @@ def _with_kept_interval(sums: DataFrame, deviations: int, pass_no: int) -> DataF
     """
     count, total = F.col("value_count"), F.col("total")
     center, rest = nearest_mean(count, total)
-    sums = sums.withColumns({"center": center, "rest": rest, "reach": _deviation() * deviations})
-    center, rest = F.col("center"), exact(F.col("rest"))
     scatter = F.col("squares") - (total + rest) * center
-    allowed = scatter * deviations**2 - ceil_div(rest * rest * (deviations**2 + 1), count)
+    allowed = scatter * deviations**2 - ceil_div(exact(rest) * rest * (deviations**2 + 1), count)
+    reach = _deviation() * deviations
 
     def limit(direction: int) -> Column:
-        nearest = F.rint(F.col("rest") / count + F.col("reach") * direction).cast("long")
+        nearest = F.rint(rest / count + reach * direction).cast("long")
         is_kept = (exact(nearest) * count - rest * 2) * nearest <= allowed
-        return center + F.when(is_kept, nearest).otherwise(nearest - direction)
+        return center + nearest - F.when(is_kept, 0).otherwise(direction)
 
-    return sums.select(
-        "dataset_id",
-        F.lit(pass_no).alias("pass_no"),
-        "value_count",
-        *SUMMARY_COLUMNS,
+    return [
         F.greatest("min_value", limit(-1)).alias("low"),
         F.least("max_value", limit(1)).alias("high"),
-    )
+    ]

@@ -1,77 +1,106 @@
 """Exact answers that depend on the order of a dataset's values, without sorting a dataset."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import DOMAIN_SIZE, U32_MAX
-from quadbyte.functions.integers import ceil_div, exact
+from quadbyte.functions.integers import ceil_div, sum_exactly
 from quadbyte.functions.summary import SUMMARY_COLUMNS, only_when, summary_or_empty
 from quadbyte.operators.records import valid_values
 from quadbyte.parallel.joins import Lookup, salted_join
-from quadbyte.parallel.prefix import MAX, MIN_AFTER, SUM, bucket_by_position, fold_before
+from quadbyte.parallel.prefix import MAX, NEXT, SUM, bucket_by_position, fold_before
+from quadbyte.workspace import materialize
 
 # Distinct values are windowed in buckets that are 2**VALUE_BITS wide.
 VALUE_BITS = 20
 
+_CELL_BITS = 16
+_MOST_LEADERS_HELD = 4096
 
-def value_counts(df: DataFrame) -> DataFrame:
-    """Return each dataset's distinct valid values with their ``count``."""
-    return valid_values(df).groupBy("dataset_id", "value").count()
+
+def equally_weighted(df: DataFrame) -> DataFrame:
+    """Return each dataset's valid values with a ``weight`` of 1."""
+    return valid_values(df).select("dataset_id", "value", F.lit(1).alias("weight"))
 
 
 def top_values(df: DataFrame, places: int = 10) -> DataFrame:
     """Rank each dataset's ``low`` and ``high`` values, ties going to the lower ``idx``.
 
-    Spark applies the limit on the rank before the shuffle, so only each task's leaders travel.
+    Each task keeps its leaders as the rows pass by, so no task sorts its input and only those
+    leaders are shuffled.
     """
-    sides = valid_values(df).withColumn("side", F.explode(F.array(F.lit("low"), F.lit("high"))))
+    rows = valid_values(df).select("dataset_id", "idx", "value")
+    leaders = rows.mapInArrow(partial(_leaders, places=places), rows.schema)
+    sides = leaders.withColumn("side", F.explode(F.array(F.lit("low"), F.lit("high"))))
     merit = F.when(F.col("side") == "low", F.col("value")).otherwise(-F.col("value"))
     place = F.row_number().over(Window.partitionBy("dataset_id", "side").orderBy(merit, "idx"))
     ranked = sides.select("dataset_id", "side", place.alias("place"), "idx", "value")
     return ranked.where(F.col("place") <= places)
 
 
+def _leaders(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for rows in batches:
+        pool = pa.concat_batches([*held, rows])
+        dataset, idx, value = (column.to_numpy() for column in pool.columns)
+        leads = np.zeros(len(pool), bool)
+        for merit in (value, -value):
+            order = np.lexsort((idx, merit, dataset))
+            place = np.arange(len(pool)) - np.searchsorted(dataset[order], dataset[order])
+            leads[order[place < places]] = True
+        held = [pool.filter(leads)]
+        if len(held[0]) >= _MOST_LEADERS_HELD:
+            yield held.pop()
+    yield from held
+
+
 def exact_quantiles(df: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Return, per dataset and ``pct``, the value at rank ``max(1, ceil(n * pct / 100))``."""
-    rows = valid_values(df).select("dataset_id", "value", F.lit(1).alias("weight"))
-    return weighted_quantiles(rows, "dataset_id", percents).select("dataset_id", "pct", "value")
+    return weighted_quantiles(equally_weighted(df), "dataset_id", percents).drop("size")
 
 
-def weighted_quantiles(rows: DataFrame, key: str, percents: Sequence[int]) -> DataFrame:
-    """Select quantiles of rows that each stand for ``weight`` equal values, in two passes.
+def ranked_values(
+    rows: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame], bits: int = VALUE_BITS
+) -> DataFrame:
+    """Rank the distinct values in just some buckets of each key, in two passes.
 
-    The first counts values by their high bits, which shows the bucket of each wanted rank. The
-    second counts single values in those few buckets only. Both windows are bounded by the width
-    of the values, not by their number. ``size`` is the key's total weight.
+    Each row stands for ``weight`` equal values. The first pass weighs buckets of ``2**bits``
+    neighbouring values, of which ``choose`` keeps those that matter. The second weighs single
+    values in those. Buckets and values both come with their ``weight``, the weight ``below`` them
+    and the key's total, ``size``. Both windows are bounded by the width of the values.
     """
-    rows = rows.withColumn("bucket", F.shiftright("value", VALUE_BITS))
-    weight, rank, through = F.col("weight"), F.col("rank"), F.col("through")
-    holds_rank = (through - weight < rank) & (rank <= through)
-
-    def with_ranks(groups: DataFrame) -> DataFrame:
-        ranks = groups.withColumn("pct", F.explode(F.lit(list(percents))))
-        wanted = F.greatest(ceil_div(F.col("size") * F.col("pct"), 100), F.lit(1))
-        return ranks.withColumn("rank", wanted).where(holds_rank)
-
+    rows = rows.withColumn("bucket", F.shiftright("value", bits))
+    weight = F.sum("weight")
     whole_key = Window.partitionBy(key)
-    buckets = rows.groupBy(key, "bucket").agg(F.sum(weight).alias("weight"))
+    buckets = rows.groupBy(key, "bucket").agg(
+        weight.alias("weight"), F.min("value").alias("least"), F.max("value").alias("greatest")
+    )
     buckets = buckets.withColumns(
         {
-            "size": F.sum(weight).over(whole_key),
-            "through": F.sum(weight).over(whole_key.orderBy("bucket")),
+            "size": weight.over(whole_key),
+            "below": weight.over(whole_key.orderBy("bucket")) - F.col("weight"),
         }
     )
-    targets = with_ranks(buckets).select(key, "bucket", "size", (through - weight).alias("below"))
-    values = (
-        Lookup(targets.distinct(), [key, "bucket"])
-        .join_to(rows)
-        .groupBy(key, "bucket", "size", "below", "value")
-        .agg(F.sum(weight).alias("weight"))
-    )
-    in_bucket = F.sum(weight).over(Window.partitionBy(key, "bucket").orderBy("value"))
-    found = with_ranks(values.withColumn("through", F.col("below") + in_bucket))
+    chosen = choose(buckets).select(key, "bucket", "size", "below").distinct()
+    values = Lookup(chosen, [key, "bucket"]).join_to(rows).groupBy(*chosen.columns, "value")
+    in_bucket = weight.over(Window.partitionBy("bucket", key).orderBy("value")) - F.col("weight")
+    return values.agg(weight.alias("weight")).withColumn("below", F.col("below") + in_bucket)
+
+
+def weighted_quantiles(rows: DataFrame, key: str, percents: Sequence[int]) -> DataFrame:
+    """Select the ``value`` at each ``pct`` of rows that each stand for ``weight`` equal values."""
+
+    def holding_a_rank(groups: DataFrame) -> DataFrame:
+        rank = F.greatest(ceil_div(F.col("size") * F.col("pct"), 100), F.lit(1))
+        holds = (rank - F.col("below")).between(1, F.col("weight"))
+        return groups.withColumn("pct", F.explode(F.lit(list(percents)))).where(holds)
+
+    found = holding_a_rank(ranked_values(rows, key, holding_a_rank))
     return found.select(key, "pct", "size", "value")
 
 
@@ -108,24 +137,49 @@ def _clamp(value: Column, low: int, high: int) -> Column:
 
 def _figures_at(df: DataFrame, ends: DataFrame) -> DataFrame:
     """Return the running figures of each dataset at each distinct ``value`` of ``ends``."""
-    point = ["dataset_id", "value"]
-    value, count = F.col("value"), F.col("count")
+    value = F.col("value")
     points = (
-        valid_values(df)
-        .select(*point, F.lit(False).alias("is_end"))
-        .union(ends.select(*point, F.lit(True)))
-        .groupBy(*point)
-        .agg(F.count_if(~F.col("is_end")).alias("count"), F.bool_or("is_end").alias("is_end"))
-        .withColumns({"total": exact(value) * count, "present": F.when(count > 0, value)})
+        _lumped_between_ends(valid_values(df).select("dataset_id", "value"), ends)
+        .unionByName(ends.select("dataset_id", value.alias("point")), allowMissingColumns=True)
+        .groupBy("dataset_id", "point")
+        .agg(
+            F.bool_or(value.isNull()).alias("is_end"),
+            F.count(value).alias("count"),
+            sum_exactly(value, bits=32).alias("total"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+        )
+    )
+    ordered = bucket_by_position(
+        materialize(points), ["dataset_id"], "point", VALUE_BITS, (0, DOMAIN_SIZE)
     )
     running = fold_before(
-        bucket_by_position(points, ["dataset_id"], "value", VALUE_BITS, (0, DOMAIN_SIZE)),
+        ordered,
         count_below=(SUM, "count"),
         total_below=(SUM, "total"),
-        greatest_below=(MAX, "present"),
-        least_above=(MIN_AFTER, "present"),
+        greatest_below=(MAX, "greatest"),
+        least_above=(NEXT, "least"),
     )
-    least_from = F.least("present", "least_above").alias("least_from")
     return running.where("is_end").select(
-        *point, "count_below", "total_below", "greatest_below", least_from
+        "dataset_id",
+        F.col("point").alias("value"),
+        "count_below",
+        "total_below",
+        "greatest_below",
+        F.least("least", "least_above").alias("least_from"),
     )
+
+
+def _lumped_between_ends(values: DataFrame, ends: DataFrame) -> DataFrame:
+    """Add ``point``, which is one and the same for all values of a cell that holds no end.
+
+    Which cells hold an end is a bitmap of fixed size per dataset, however many lookups there are.
+    """
+    cell = F.shiftright("value", _CELL_BITS)
+    word = F.shiftright(cell, 6).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int"))
+    marks = ends.groupBy("dataset_id", word).agg(F.bit_or(bit).alias("marks"))
+    marked = Lookup(marks, ["dataset_id", "word"]).join_to(values.select("*", word), "left")
+    holds_end = F.col("marks").bitwiseAND(bit) != 0
+    point = F.when(holds_end, F.col("value")).otherwise(F.shiftleft(cell, _CELL_BITS))
+    return marked.select("dataset_id", "value", point.alias("point"))

@@ -112,9 +112,10 @@ def audit_coverage(reports: DataFrame) -> DataFrame:
         F.struct(end.alias("byte"), F.lit(-1).alias("step")),
     )
     origin = F.array(F.struct(F.lit(0).cast("long").alias("byte"), F.lit(0).alias("step")))
+    is_usable = (start >= 0) & (start < end)
     steps = (
         counting_reports(reports)
-        .select("archive_id", F.inline(F.when((start >= 0) & (start < end), ends).otherwise(origin)))
+        .select("archive_id", F.inline(F.when(is_usable, ends).otherwise(origin)))
         .groupBy("archive_id", "byte")
         .agg(F.sum("step").alias("step"))
     )

@@ -1,8 +1,9 @@
 """Order all records by value, through a tally of how often each value occurs.
 
-A tally has one row per bucket of 2**18 neighbouring values, with the arrays ``values``
-(ascending) and ``counts``. There are only 2**32 values, so its size is bounded however many
-records there are, and a value that fills a third of all files is still one entry.
+A tally has one row per bucket of 2**19 neighbouring values. The row holds the bucket's distinct
+``values``, ascending, and their ``counts``, both as packed arrays. There are only 2**32 values, so
+a tally's size is bounded however many records there are, and a value that fills a third of all
+files is still one entry.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,34 @@ from quadbyte.workspace import materialize
 
 SLICE_RECORDS = BATCH_BYTES // RECORD_BYTES
 
-_BUCKET_BITS = 18
-_TALLY_SCHEMA = "bucket bigint, records bigint, values array<bigint>, counts array<bigint>"
+_BUCKET_BITS = 19
+_TALLY_SCHEMA = "bucket bigint, records bigint, values binary, counts binary"
+
+
+def _to_rows(values: np.ndarray, counts: np.ndarray) -> Columns:
+    """Pack ascending distinct ``uint32`` values and their ``int64`` counts as rows of a tally."""
+    buckets = values >> _BUCKET_BITS
+    starts = _first_of_each(buckets)
+    entries = np.diff(starts, append=len(values))
+    return {
+        "bucket": buckets[starts].astype(np.int64),
+        "records": np.add.reduceat(counts, starts),
+        "values": arrow.binary_column(values, entries * values.itemsize),
+        "counts": arrow.binary_column(counts, entries * counts.itemsize),
+    }
+
+
+def _from_rows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unpack rows of a tally: all values, all counts, and the number of entries in each row."""
+    values = np.frombuffer(arrow.joined_bytes(rows["values"]), np.uint32)
+    counts = np.frombuffer(arrow.joined_bytes(rows["counts"]), np.int64)
+    return values, counts, arrow.byte_lengths(rows["values"]) // values.itemsize
+
+
+def _first_of_each(ascending: np.ndarray) -> np.ndarray:
+    is_first = np.ones(len(ascending), bool)
+    is_first[1:] = ascending[1:] != ascending[:-1]
+    return np.flatnonzero(is_first)
 
 
 def tally(spans: DataFrame) -> DataFrame:
@@ -31,47 +58,32 @@ def tally(spans: DataFrame) -> DataFrame:
     parts = map_spans(
         spans,
         [],
-        lambda batch: _tally_rows(*np.unique(batch.values, return_counts=True)),
+        lambda batch: _to_rows(*np.unique(batch.values, return_counts=True)),
         _TALLY_SCHEMA,
     )
     together = parts.repartition("bucket").sortWithinPartitions("bucket")
     return together.mapInArrow(_merge_tallies, _TALLY_SCHEMA)
 
 
-def _tally_rows(values: np.ndarray, counts: np.ndarray) -> Columns:
-    values = values.astype(np.int64)
-    buckets = values >> _BUCKET_BITS
-    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    sizes = np.diff(starts, append=len(values))
-    return {
-        "bucket": buckets[starts],
-        "records": np.add.reduceat(counts, starts),
-        "values": arrow.list_column(values, sizes),
-        "counts": arrow.list_column(counts, sizes),
-    }
-
-
 def _merge_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up rows that come sorted by bucket, holding back only the bucket still open."""
-    values = counts = np.zeros(0, np.int64)
+    held: list[pa.RecordBatch] = []
     for rows in batches:
-        values = np.concatenate([values, rows["values"].flatten().to_numpy()])
-        counts = np.concatenate([counts, rows["counts"].flatten().to_numpy()])
+        values, counts, _ = map(np.concatenate, zip(*map(_from_rows, [*held, rows])))
         order = np.argsort(values, kind="stable")
-        starts = np.flatnonzero(np.diff(values[order], prepend=-1))
-        values, counts = values[order[starts]], np.add.reduceat(counts[order], starts)
-
-        closed = np.searchsorted(values, values[-1] >> _BUCKET_BITS << _BUCKET_BITS)
-        yield pa.record_batch(_tally_rows(values[:closed], counts[:closed]))
-        values, counts = values[closed:], counts[closed:]
-    yield pa.record_batch(_tally_rows(values, counts))
+        starts = _first_of_each(values[order])
+        merged = _to_rows(values[order[starts]], np.add.reduceat(counts[order], starts))
+        buckets = pa.record_batch(merged)
+        yield buckets[:-1]
+        held = [buckets[-1:]]
+    yield from held
 
 
 def sorted_spans(spans: DataFrame, slice_records: int = SLICE_RECORDS) -> DataFrame:
     """Sort the records of all spans into one ascending sequence of spans without keys.
 
-    This is a counting sort. The output is cut into equal slices before the tally is written out
-    again, so the copies of a very frequent value are produced by many tasks.
+    This is a counting sort, whose one global window is over the 8,192 buckets. The output is cut
+    into equal slices first, so the copies of a very frequent value are produced by many tasks.
     """
     buckets = materialize(tally(spans))
     through = F.sum("records").over(Window.orderBy("bucket"))
@@ -84,27 +96,30 @@ def sorted_spans(spans: DataFrame, slice_records: int = SLICE_RECORDS) -> DataFr
 
 
 def _write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat each value of a bucket as often as it falls in the row's slice of the sequence."""
-    for batch in batches:
-        sizes = (batch["end_idx"].to_numpy() - batch["first_idx"].to_numpy()) * RECORD_BYTES
+    for rows in batches:
+        sizes = (rows["end_idx"].to_numpy() - rows["first_idx"].to_numpy()) * RECORD_BYTES
         for start, end in arrow.stretches_of_size(sizes, BATCH_BYTES):
-            rows = batch[start:end]
-            entries = rows["counts"].value_lengths().to_numpy()
-            counts, records = rows["counts"].flatten().to_numpy(), rows["records"].to_numpy()
-            shift = rows["base_idx"].to_numpy() - (np.cumsum(records) - records)
-            after = np.cumsum(counts) + np.repeat(shift, entries)
-            bounds = [np.repeat(rows[name].to_numpy(), entries) for name in ("first_idx", "end_idx")]
-            repeats = np.clip(after, *bounds) - np.clip(after - counts, *bounds)
-            data = np.repeat(rows["values"].flatten().to_numpy().astype(RECORD_DTYPE), repeats)
-            packed = arrow.binary_column(data, sizes[start:end])
-            yield pa.record_batch({"first_idx": rows["first_idx"], "data": packed})
+            data = arrow.binary_column(_slice_records(rows[start:end]), sizes[start:end])
+            yield pa.record_batch({"first_idx": rows["first_idx"][start:end], "data": data})
+
+
+def _slice_records(rows: pa.RecordBatch) -> np.ndarray:
+    """Repeat each value of a bucket as often as it falls in the row's slice of the sequence."""
+    values, counts, entries = _from_rows(rows)
+    records, base, first, end = (
+        rows[name].to_numpy() for name in ("records", "base_idx", "first_idx", "end_idx")
+    )
+    after = np.cumsum(counts) + np.repeat(base - (np.cumsum(records) - records), entries)
+    bounds = np.repeat(first, entries), np.repeat(end, entries)
+    repeats = np.clip(after, *bounds) - np.clip(after - counts, *bounds)
+    return np.repeat(values.astype(RECORD_DTYPE), repeats)
 
 
 def unused_ranges(spans: DataFrame, places: int = 100) -> DataFrame:
     """Rank the widest stretches of values that no record takes, ties going to the lower one.
 
     Gaps inside a bucket that cannot make the ranking are closed where they are found. That leaves
-    at most ``places + 1`` used stretches per bucket, few enough for one window.
+    at most ``places + 1`` used stretches for each of the 8,192 buckets, few enough for one window.
     """
     used = tally(spans).mapInArrow(partial(_used_stretches, places=places), "low long, high long")
     fences = spans.sparkSession.range(-1, DOMAIN_SIZE + 1, DOMAIN_SIZE + 1, numPartitions=1)
@@ -120,10 +135,12 @@ def unused_ranges(spans: DataFrame, places: int = 100) -> DataFrame:
 
 def _used_stretches(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        values = rows["values"].flatten().to_numpy()
-        bucket_ends = np.cumsum(rows["values"].value_lengths().to_numpy()) - 1
+        values, _, entries = _from_rows(rows)
+        values = values.astype(np.int64)
+        bucket_ends = np.cumsum(entries) - 1
         widths = np.diff(values, append=0)
         widths[bucket_ends] = 0
-        widest = np.argsort(-widths, kind="stable")[:places]
+        widest_first = values - widths * DOMAIN_SIZE
+        widest = np.argpartition(widest_first, min(places, len(values)) - 1)[:places]
         ends = np.union1d(bucket_ends, widest)
         yield pa.record_batch({"low": values[np.append(0, ends[:-1] + 1)], "high": values[ends]})

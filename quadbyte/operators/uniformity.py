@@ -3,13 +3,13 @@
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadbyte.functions.codec import DOMAIN_SIZE, U32_MAX
+from quadbyte.functions.codec import DOMAIN_SIZE
 from quadbyte.functions.summary import merged_summary
-from quadbyte.operators.ranks import VALUE_BITS, value_counts
-from quadbyte.parallel.prefix import KEY_TOTAL, SUM, bucket_by_position, fold_before
+from quadbyte.operators.ranks import equally_weighted, ranked_values
+from quadbyte.operators.records import valid_values
 from quadbyte.sources import arrow
 from quadbyte.sources.spans import Columns, SpanBatch, map_spans
 
@@ -103,30 +103,36 @@ def uniformity_distance(df: DataFrame) -> DataFrame:
     """Return each dataset's exact Kolmogorov-Smirnov ``distance`` from the uniform distribution.
 
     The two distribution functions are furthest apart at a value that occurs or just before one.
+    A bucket's extremes give a distance that is reached and one that none of its values can pass,
+    and only buckets that might hold the largest are ranked value by value.
     """
-    ordered = bucket_by_position(
-        value_counts(df), ["dataset_id"], "value", VALUE_BITS, (0, U32_MAX)
+    before = F.col("below") / F.col("size")
+    after = (F.col("below") + F.col("weight")) / F.col("size")
+
+    def gap(low: str, high: str) -> Column:
+        shortfall = F.col(low) / DOMAIN_SIZE - before
+        return F.greatest(shortfall, after - (F.col(high) + 1) / DOMAIN_SIZE)
+
+    def promising(buckets: DataFrame) -> DataFrame:
+        reached = F.max(gap("least", "greatest")).over(Window.partitionBy("dataset_id"))
+        judged = buckets.withColumn("reached", reached)
+        return judged.where(gap("greatest", "least") >= F.col("reached"))
+
+    ranked = ranked_values(equally_weighted(df), "dataset_id", promising)
+    return ranked.groupBy("dataset_id", F.col("size").alias("value_count")).agg(
+        F.max(gap("value", "value")).alias("distance")
     )
-    ranked = fold_before(ordered, below=(SUM, "count"), value_count=(KEY_TOTAL, "count"))
-    value, below, size = F.col("value"), F.col("below"), F.col("value_count")
-    just_before = value / DOMAIN_SIZE - below / size
-    at_value = (below + F.col("count")) / size - (value + 1) / DOMAIN_SIZE
-    distance = F.max(F.greatest(just_before, at_value)).alias("distance")
-    return ranked.groupBy("dataset_id", "value_count").agg(distance)
 
 
 def value_collisions(df: DataFrame) -> DataFrame:
     """Count each dataset's distinct and repeated values, beside what uniform draws would give."""
     count = F.col("count")
     share_drawn = -F.expm1(F.sum(count) * math.log1p(-1 / DOMAIN_SIZE))
-    return (
-        value_counts(df)
-        .groupBy("dataset_id")
-        .agg(
-            F.sum(count).alias("value_count"),
-            F.count("*").alias("distinct_count"),
-            F.count_if(count > 1).alias("repeated_values"),
-            F.max(count).alias("most_repeats"),
-            (share_drawn * DOMAIN_SIZE).alias("expected_distinct"),
-        )
+    distinct = valid_values(df).groupBy("dataset_id", "value").count()
+    return distinct.groupBy("dataset_id").agg(
+        F.sum(count).alias("value_count"),
+        F.count("*").alias("distinct_count"),
+        F.count_if(count > 1).alias("repeated_values"),
+        F.max(count).alias("most_repeats"),
+        (share_drawn * DOMAIN_SIZE).alias("expected_distinct"),
     )

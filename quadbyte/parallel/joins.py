@@ -50,8 +50,13 @@ class Lookup:
         """Whether there is no row to look up."""
         return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+
     def join_to(self, many: DataFrame, how: str = "inner") -> DataFrame:
         """Join onto ``many``: by broadcast if this side was measured to be small, else salted."""
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES:
+        if self.is_small:
             return many.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(many, self.rows, self.keys, how)

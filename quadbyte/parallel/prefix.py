@@ -27,9 +27,6 @@ class Fold(NamedTuple):
     combine: Callable[[Column, Column], Column]
     """Combine the result of earlier buckets with the result inside a bucket."""
 
-    backward: bool = False
-    """Whether "earlier" means later in the order."""
-
 
 def _earlier(aggregate: Column, window: WindowSpec) -> Column:
     return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -56,7 +53,8 @@ MAX = Fold(
     combine=F.greatest,
 )
 
-MIN_AFTER = MIN._replace(backward=True)
+# Looks the other way: the next non-null value of a column that rises with the order.
+NEXT = MIN._replace(before=lambda name, window: F.expr(f"lead({name}) IGNORE NULLS").over(window))
 
 # The sum over the whole key, handed down to each of its rows.
 KEY_TOTAL = SUM._replace(
@@ -80,10 +78,9 @@ class Bucketed(NamedTuple):
         """The columns that identify one bucket of one key."""
         return [*self.keys, *self.buckets]
 
-    def window(self, backward: bool = False) -> WindowSpec:
+    def window(self) -> WindowSpec:
         """Return the ordered window over one bucket."""
-        direction = F.desc if backward else F.asc
-        return Window.partitionBy(*self.group).orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self.group).orderBy(*self.order)
 
 
 def bucket_by_position(
@@ -124,11 +121,9 @@ def fold_before(source: Bucketed, **outputs: tuple[Fold, str]) -> DataFrame:
     Each keyword names a new column and gives its fold and input column, for example
     ``start_byte=(SUM, "size")``. The bucket columns stay, and so does the partitioning by them.
     """
+    window = source.window()
     local = source.rows.withColumns(
-        {
-            name: fold.before(column, source.window(fold.backward))
-            for name, (fold, column) in outputs.items()
-        }
+        {name: fold.before(column, window) for name, (fold, column) in outputs.items()}
     )
     if not source.buckets:
         return local

@@ -18,7 +18,7 @@ from quadbyte.plans.common import (
     all_spans,
     with_digits,
 )
-from quadbyte.sources.blocks import block_spans
+from quadbyte.sources.blocks import block_spans, chosen_block_spans
 from quadbyte.sources.tables import load_table
 from quadbyte.sources.versions import replacing
 from quadbyte.sources.writer import write_spans
@@ -102,7 +102,7 @@ def repair_byte_order(spark: SparkSession, tables: str, output: str | None = Non
     """Find files that were written little-endian, and write big-endian copies of them."""
     blocks = load_table(spark, tables, "file_blocks")
     verdicts = materialize(judge_byte_order(block_spans(blocks)))
-    swapped = block_spans(blocks, verdicts.where("swapped").select("file_id"))
+    swapped = chosen_block_spans(blocks, verdicts.where("swapped").select("file_id"))
     with replacing(output_folder(spark, output, "repaired")) as version:
         write_spans(reverse_byte_order(swapped), ["file_id"], file_path(version))
     return with_digits(verdicts)

@@ -9,7 +9,7 @@ from quadbyte.operators import anomalies, layouts, sequences
 from quadbyte.operators.catalog import audit_blocks, dataset_spans
 from quadbyte.operators.copies import copied_files, verify_copies
 from quadbyte.plans.common import RECORDS_SQL, SUMMARY_SQL, all_spans
-from quadbyte.sources.blocks import block_spans
+from quadbyte.sources.blocks import chosen_block_spans
 from quadbyte.sources.tables import load_table
 from quadbyte.sources.versions import write_table
 from quadbyte.workspace import materialize, output_folder
@@ -53,7 +53,7 @@ FROM data_files FULL JOIN received USING (file_id)
 def verify_file_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Compare each copied file with its source, record by record."""
     catalog = load_table(spark, tables, "data_files")
-    spans = block_spans(load_table(spark, tables, "file_blocks"), copied_files(catalog))
+    spans = chosen_block_spans(load_table(spark, tables, "file_blocks"), copied_files(catalog))
     return verify_copies(catalog, spans)
 
 

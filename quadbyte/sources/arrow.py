@@ -15,13 +15,18 @@ def joined_bytes(column: pa.Array) -> pa.Buffer:
     return data[int(bounds[column.offset]) : int(bounds[-1])]
 
 
+def byte_lengths(column: pa.Array) -> np.ndarray:
+    """Return the length of each value of a binary column."""
+    return pc.binary_length(column).to_numpy().astype(np.int64)
+
+
 def binary_column(data: np.ndarray | bytes, sizes: np.ndarray) -> pa.Array:
     """Cut the bytes of ``data`` into a binary column of values with the given sizes."""
     buffers = [None, _offsets(sizes).buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
-def list_column(items: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def list_column(items: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
     """Cut ``items`` into a column of lists with the given sizes."""
     return pa.ListArray.from_arrays(_offsets(sizes), items)
 

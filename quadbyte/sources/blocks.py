@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import RECORD_BYTES
 from quadbyte.functions.sizes import whole_records
+from quadbyte.parallel.joins import Lookup
 from quadbyte.parallel.prefix import (
     KEY_TOTAL,
     SUM,
@@ -119,6 +120,14 @@ def block_spans(blocks: DataFrame, files: DataFrame | None = None) -> DataFrame:
     )
 
 
+def chosen_block_spans(blocks: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Return the spans of a small share of the files, if possible without shuffling the others."""
+    chosen = Lookup(file_ids, ["file_id"])
+    if chosen.is_small:
+        return block_spans(chosen.join_to(blocks, "semi"))
+    return block_spans(blocks, chosen.rows)
+
+
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """Describe each distinct block by ``block_bytes``, ``is_last`` and its number of ``copies``."""
     return blocks.groupBy("file_id", "block_no").agg(

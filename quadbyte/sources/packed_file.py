@@ -103,22 +103,19 @@ def files_at(uri: str) -> Iterator[tuple[str, PackedFile]]:
 class Layout:
     """How packed files are written.
 
-    ``pieces`` forces or forbids folders of pieces; by default the file system decides. Force them
-    on a mount that cannot write at an offset, such as an object store mounted through FUSE.
+    ``pieces`` asks for folders of pieces on a mounted file system too. Set it for a mount that
+    cannot write at an offset, such as an object store mounted through FUSE.
     """
 
     extent_bytes: int = 64 * MIB
-    pieces: bool | None = None
+    pieces: bool = False
 
     def __post_init__(self) -> None:
         records_in(self.extent_bytes, "extent_bytes")
 
     def in_pieces(self, uri: str) -> bool:
         """Tell whether a file at ``uri`` becomes a folder of pieces."""
-        mounted = storage.is_mounted(uri)
-        if self.pieces is False and not mounted:
-            raise ValueError(f"{uri} cannot be written at an offset, so it needs pieces")
-        return self.pieces or not mounted
+        return self.pieces or not storage.is_mounted(uri)
 
     def open_extent(self, uri: str, number: int) -> AbstractContextManager[BinaryIO]:
         """Open one extent of a new file for writing. A retried task may write it again."""

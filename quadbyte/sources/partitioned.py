@@ -89,10 +89,11 @@ class PartitionedTable:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
 
         Returns those partitions. ``changes`` is read more than once, so a costly one should be
-        materialized first.
+        cached first. It is read even for a batch that was applied before, because a stream saves
+        its own state only when the batch is computed.
         """
-        touched = [] if self.has_batch(batch_id) else self.partitions_of(changes)
-        if touched:
+        touched = self.partitions_of(changes)
+        if touched and not self.has_batch(batch_id):
             self.overwrite(combine(self.read(touched), changes), touched, batch_id)
         return touched
 

@@ -149,6 +149,11 @@ def file_spans(
     return range_spans(files.withColumns(bounds), range_bytes, partitions)
 
 
+def path_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Return the spans of a file, or of each file in a folder, with its name as ``file_id``."""
+    return file_spans(list_path(spark, path).withColumnRenamed("file_name", "file_id"))
+
+
 def _read_bytes(file: pa.Array, start_byte: pa.Array, end_byte: pa.Array) -> pa.Array:
     rows = pa.record_batch({"file": file, "start_byte": start_byte, "end_byte": end_byte})
     return arrow.binary_column(read_ranges(rows), end_byte.to_numpy() - start_byte.to_numpy())

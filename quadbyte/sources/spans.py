@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -138,7 +137,7 @@ def map_spans(
 def _decode(rows: pa.RecordBatch, keys: Sequence[str]) -> Iterator[SpanBatch]:
     carried = "data" in rows.schema.names
     if carried:
-        sizes = pc.binary_length(rows["data"]).to_numpy().astype(np.int64)
+        sizes = arrow.byte_lengths(rows["data"])
     else:
         sizes = rows["end_byte"].to_numpy() - rows["start_byte"].to_numpy()
 

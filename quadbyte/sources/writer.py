@@ -9,7 +9,6 @@ from itertools import groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -63,7 +62,7 @@ def write_bytes(
 
 def _runs(batch: pa.RecordBatch, file_columns: list[str]) -> Iterator[_Run]:
     starts, extents = batch["start_byte"].to_numpy(), batch["extent"].to_numpy()
-    ends = starts + pc.binary_length(batch["data"]).to_numpy()
+    ends = starts + arrow.byte_lengths(batch["data"])
     is_head = arrow.changes([batch["path"], batch["extent"]], len(batch))
     is_head[1:] |= starts[1:] != ends[:-1]
     files = batch.select(file_columns).filter(is_head).to_pylist()

@@ -71,9 +71,9 @@ class CompletedFiles(StreamJob):
 
     def _summarize_complete(self, candidates: DataFrame) -> DataFrame:
         """Summarize the candidates that are complete; repeats may have made others look so."""
-        batches = self._spool.partitions_of(candidates.select(F.explode("batches").alias("batch_id")))
+        needed = candidates.select(F.explode("batches").alias("batch_id"))
         closings = Lookup(candidates.select("file_id", "closing_block"), ["file_id"], stored=True)
-        blocks = closings.join_to(self._spool.read(batches))
+        blocks = closings.join_to(self._spool.read(self._spool.partitions_of(needed)))
         blocks = blocks.where(F.col("block_no") <= F.col("closing_block"))
         complete = (
             blocks.groupBy("file_id", "closing_block")

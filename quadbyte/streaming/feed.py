@@ -14,8 +14,10 @@ from quadbyte.sources.partitioned import id_range_partition
 from quadbyte.sources.reader import file_spans, list_files, list_subfolders, one_path
 from quadbyte.sources.writer import Staging, write_spans
 from quadbyte.streaming.first_deliveries import first_deliveries
-from quadbyte.streaming.job import StreamJob, adding_summaries
-from quadbyte.workspace import materialize
+from quadbyte.streaming.job import StreamJob, add_summaries
+from quadbyte.workspace import cached
+
+_NO_VALUE = -1
 
 
 class RunningSummary(StreamJob):
@@ -30,8 +32,9 @@ class RunningSummary(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        value = try_decode(F.col("record")).alias("value")
-        return first_deliveries(stream.select("idx", "dataset_id", value))
+        value = F.coalesce(try_decode(F.col("record")), F.lit(_NO_VALUE)).alias("value")
+        once = first_deliveries(stream.select("idx", "dataset_id", value))
+        return once.withColumn("value", F.nullif("value", F.lit(_NO_VALUE)))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         value = F.col("value")
@@ -40,8 +43,7 @@ class RunningSummary(StreamJob):
             F.count_if(value.isNull()).alias("dropped_count"),
             *summary_of(value),
         )
-        add = adding_summaries(["dataset_id"], ["record_count", "dropped_count"])
-        self._summaries.merge(materialize(new), add, batch_id)
+        add_summaries(self._summaries, new, ["dataset_id"], batch_id)
 
     def result(self) -> DataFrame:
         return self._summaries.read()
@@ -84,8 +86,7 @@ class HourlySummary(StreamJob):
             F.count_if("is_late").alias("late_count"),
             *summary_of(F.col("value")),
         )
-        add = adding_summaries(keys, ["record_count", "late_count"])
-        self._hours.merge(materialize(new), add, batch_id)
+        add_summaries(self._hours, new, keys, batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -115,13 +116,15 @@ class PackedFeed(StreamJob):
         staging = Staging(self.days, self.layout)
         day = F.date_from_unix_date("day").cast("string")
         target = F.concat(F.lit(f"{self.days}/"), day, F.lit(f"/batch-{batch_id:010d}{SUFFIX}"))
-        spans = pack_sequences(materialize(batch), ["day"])
-        staging.publish(write_spans(spans, ["day"], staging.draft_of(target), self.layout), target)
+        with cached(batch):
+            spans = pack_sequences(batch, ["day"])
+            drafts = write_spans(spans, ["day"], staging.draft_of(target), self.layout)
+        staging.publish(drafts, target)
 
     def result(self) -> DataFrame:
         """Read the files back, and return each day's size and summary."""
-        days = list_subfolders(one_path(self.spark, self.days))
-        files = list_files(days.select(F.col("folder_name").cast("date").alias("load_date"), "path"))
+        day = F.col("folder_name").cast("date").alias("load_date")
+        files = list_files(list_subfolders(one_path(self.spark, self.days)).select(day, "path"))
         size = (F.col("record_count") * RECORD_BYTES).alias("size_bytes")
         summaries = summarize_spans(file_spans(files, "error"), ["load_date"])
         return summaries.select("load_date", size, *SUMMARY_COLUMNS)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quadbyte.sources import arrow
+
 _PAGE_BITS = 16
 _PAGE_POSITIONS = 2**_PAGE_BITS
 
@@ -22,20 +24,29 @@ _PAGE_POSITIONS = 2**_PAGE_BITS
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Drop each row of a stream whose ``idx`` has been seen before.
 
-    Rows pass through pandas, so the other columns should be small numbers or booleans.
+    The columns must be numbers or booleans, without nulls.
     """
-    paged = stream.mapInArrow(_without_near_repeats, stream.schema).withColumn(
-        "page", F.shiftright("idx", _PAGE_BITS)
-    )
-    return paged.groupBy("page").applyInPandasWithState(
-        _unseen_rows, stream.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    bundle = ", ".join(f"{name} array<{kind}>" for name, kind in stream.dtypes)
+    unseen = (
+        stream.mapInArrow(_bundle_by_page, f"page bigint, {bundle}")
+        .groupBy("page")
+        .applyInPandasWithState(
+            _unseen_rows, bundle, "seen binary", "append", GroupStateTimeout.NoTimeout
+        )
     )
+    return unseen.select(F.inline(F.arrays_zip(*stream.columns)))
 
 
-def _without_near_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out repeats before the shuffle, so that a storm of copies cannot swamp one page."""
+def _bundle_by_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into one row of arrays per page, without the repeats inside the batch.
+
+    Bundles make the stateful step far cheaper, and a storm of copies is gone before the shuffle.
+    """
     for rows in batches:
-        yield rows.take(np.unique(rows["idx"].to_numpy(), return_index=True)[1])
+        idx, firsts = np.unique(rows["idx"].to_numpy(), return_index=True)
+        pages, sizes = np.unique(idx >> _PAGE_BITS, return_counts=True)
+        bundles = [arrow.list_column(column, sizes) for column in rows.take(firsts).columns]
+        yield pa.record_batch([pages, *bundles], names=["page", *rows.schema.names])
 
 
 def _unseen_rows(
@@ -45,8 +56,9 @@ def _unseen_rows(
     if state.exists:
         seen[:] = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8))
     for frame in frames:
-        slots, firsts = np.unique(frame["idx"].to_numpy() % _PAGE_POSITIONS, return_index=True)
+        columns = {name: np.concatenate(list(frame[name])) for name in frame.columns.drop("page")}
+        slots, firsts = np.unique(columns["idx"] % _PAGE_POSITIONS, return_index=True)
         unseen = firsts[~seen[slots]]
         seen[slots] = True
-        yield frame.drop(columns="page").iloc[unseen]
+        yield pd.DataFrame({name: [column[unseen]] for name, column in columns.items()})
     state.update((zlib.compress(np.packbits(seen)),))

@@ -1,6 +1,6 @@
 """Watch a folder for deliveries of packed files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadbyte.functions.summary import SUMMARY_SCHEMA, merged_summary
@@ -12,8 +12,8 @@ from quadbyte.sources.packed_file import DEFAULT_LAYOUT, Layout
 from quadbyte.sources.reader import file_spans, list_files, list_subfolders
 from quadbyte.sources.versions import version_name
 from quadbyte.sources.writer import write_bytes
-from quadbyte.streaming.job import WAVES, StreamJob, adding_summaries, wave_number
-from quadbyte.workspace import materialize, qualified
+from quadbyte.streaming.job import WAVES, StreamJob, add_summaries, wave_filters
+from quadbyte.workspace import qualified
 
 _READY = ".ready"
 
@@ -64,8 +64,7 @@ class FolderSummary(StreamJob):
             .groupBy("file_date")
             .agg(F.count("*").alias("file_count"), *merged_summary("record_count"))
         )
-        add = adding_summaries(["file_date"], ["file_count", "record_count"])
-        self._days.merge(materialize(new), add, batch_id)
+        add_summaries(self._days, new, ["file_date"], batch_id)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -77,25 +76,21 @@ class FolderSummary(StreamJob):
         waves: int = WAVES,
         layout: Layout = DEFAULT_LAYOUT,
     ) -> DataFrame:
-        """Deliver catalogued files in the order in which their last blocks came; return the result.
+        """Deliver catalogued files in the order that their last blocks came; return the result.
 
         Each wave is one delivery and is taken in by a new run of the query. A file is dated by its
         ``modified_at``, so a late one adds to a date that an earlier wave began.
         """
         inbox = Inbox(self.spark, f"{self.folder}/inbox")
-        prefix = f"{version_name()}-"
-        wave = F.max(wave_number(blocks, "received_at", waves)).alias("wave")
-        files = catalog.join(blocks.groupBy("file_id").agg(wave), "file_id")
-        files = files.select("file_id", _place_in_inbox(prefix).alias("place"))
+        deliveries = {version_name(): wave for wave in wave_filters(blocks, "received_at", waves)}
+        delivery = F.coalesce(*(F.when(wave, name) for name, wave in deliveries.items()))
+        place = F.concat_ws("/", delivery, F.col("modified_at").cast("date"), catalog_file_name())
+        arrivals = blocks.groupBy("file_id").agg(F.max("received_at").alias("received_at"))
+        files = catalog.join(arrivals, "file_id").select("file_id", place.alias("place"))
         path = F.concat(F.lit(f"{inbox.folder}/"), "place")
-        write_bytes(place_blocks(blocks, files), ["file_id", "place"], path, layout)
+        write_bytes(place_blocks(blocks, files), files.columns, path, layout)
 
-        for number in range(waves):
-            inbox.announce(f"{prefix}{number}")
+        for name in deliveries:
+            inbox.announce(name)
             self.catch_up(inbox.deliveries())
         return self.result()
-
-
-def _place_in_inbox(prefix: str) -> Column:
-    delivery = F.concat(F.lit(prefix), F.col("wave"))
-    return F.concat_ws("/", delivery, F.col("modified_at").cast("date"), catalog_file_name())

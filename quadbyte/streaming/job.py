@@ -1,17 +1,16 @@
 """What the streaming jobs share: starting, restarting, and catching up on a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadbyte.functions.integers import quotient
 from quadbyte.functions.sizes import GIB
-from quadbyte.functions.summary import merged_summary
+from quadbyte.functions.summary import SUMMARY_COLUMNS, merged_summary
 from quadbyte.sources.partitioned import PartitionedTable
-from quadbyte.workspace import qualified
+from quadbyte.workspace import cached, qualified
 
 WAVES = 3
 MOST_BATCH_BYTES = 256 * GIB
@@ -61,9 +60,8 @@ class StreamJob(ABC):
         """
         inbox = f"{self.folder}/inbox"
         reader = self.spark.readStream.schema(rows.schema)
-        wave = wave_number(rows, arrival, waves)
-        for number in range(waves):
-            rows.where(wave == number).write.mode("append").parquet(inbox)
+        for in_wave in wave_filters(rows, arrival, waves):
+            rows.where(in_wave).write.mode("append").parquet(inbox)
             self.catch_up(reader.option("maxBytesPerTrigger", MOST_BATCH_BYTES).parquet(inbox))
         return self.result()
 
@@ -71,16 +69,27 @@ class StreamJob(ABC):
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
 
-def wave_number(rows: DataFrame, arrival: str, waves: int) -> Column:
-    """Number the ``waves`` equally long periods that the timestamp column ``arrival`` spans."""
+def wave_filters(rows: DataFrame, arrival: str, waves: int) -> list[Column]:
+    """Split the time that the column ``arrival`` spans into ``waves`` equally long periods.
+
+    Each is returned as a plain range condition, which a Parquet scan can use to skip data.
+    """
+    time = F.col(arrival)
     epoch = F.lit("1970-01-01").cast(rows.schema[arrival].dataType)
-    second = F.timestamp_diff("SECOND", epoch, F.col(arrival))
-    first, last = rows.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-    return quotient(second - first, (last - first) // waves + 1)
+    ends = (F.timestamp_diff("SECOND", epoch, end) for end in (F.min(time), F.max(time)))
+    first, last = rows.agg(*map(F.zeroifnull, ends)).first()
+    period = (last - first + 2) // waves + 1
+    seconds = (F.lit(first - 1 + number * period).cast("long") for number in range(waves + 1))
+    bounds = [F.timestamp_add("SECOND", second, epoch) for second in seconds]
+    return [(time >= start) & (time < end) for start, end in pairwise(bounds)]
+
+
+def add_summaries(table: PartitionedTable, new: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Merge a batch's summaries into ``table``, once. All other columns are counts to add up."""
+    counts = [name for name in new.columns if name not in (*keys, *SUMMARY_COLUMNS)]
 
+    def combine(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return stored.unionByName(added).groupBy(*keys).agg(*merged_summary(*counts))
 
-def adding_summaries(
-    keys: Sequence[str], counts: Sequence[str]
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Return the table merge that adds a batch's counts and summaries to the stored ones."""
-    return lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*merged_summary(*counts))
+    with cached(new):
+        table.merge(new, combine, batch_id)
