@@ -72,13 +72,13 @@ def covariance(count: Column, sum_x: Column, sum_y: Column, sum_xy: Column) -> C
     sums are first moved, exactly, to the integers nearest the means, and only the small
     remainders become doubles.
     """
-    center_x, rest_x = nearest_mean(count, sum_x)
-    center_y, rest_y = nearest_mean(count, sum_y)
+    center_x, rest_x = _nearest_mean(count, sum_x)
+    center_y, rest_y = _nearest_mean(count, sum_y)
     centered = (sum_xy - sum_y * center_x - exact(rest_x) * center_y).cast("double")
     return centered / count - (rest_x / count) * (rest_y / count)
 
 
-def nearest_mean(count: Column, total: Column) -> tuple[Column, Column]:
+def _nearest_mean(count: Column, total: Column) -> tuple[Column, Column]:
     """Return the integer nearest the mean, and ``total`` less ``count`` times that integer."""
     center = quotient(total * 2 + count, count * 2)
     return center, (total - exact(count) * center).cast("long")

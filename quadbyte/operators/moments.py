@@ -1,10 +1,13 @@
 """Mean and spread from exact integer sums, and the outlier removal that builds on them."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import DOMAIN_SIZE, U32_MAX
-from quadbyte.functions.integers import ceil_div, covariance, exact, nearest_mean, sum_exactly
+from quadbyte.functions.integers import covariance, exact, sum_exactly
 from quadbyte.functions.summary import SUMMARY_COLUMNS, merged_summary, summary_of
 from quadbyte.operators.records import valid_values
 from quadbyte.parallel.joins import Lookup
@@ -59,21 +62,22 @@ def clipped_summary(
     whether a pass would remove anything, and a dataset drops out as soon as it would not.
     """
     values = valid_values(df).select("dataset_id", "value")
-    figures = ["dataset_id", "value_count", *SUMMARY_COLUMNS, *_kept_interval(deviations)]
+    figures = ["dataset_id", "value_count", *SUMMARY_COLUMNS, _interval_column(deviations)]
     merged = merged_summary("value_count", "squares")
-    is_inside = (F.col("min_value") >= F.col("low")) & (F.col("max_value") <= F.col("high"))
+    kept = F.col("kept")
+    is_inside = (F.col("min_value") >= kept.low) & (F.col("max_value") <= kept.high)
 
     latest = history = materialize(_power_sums(values).select(*figures))
     distinct = None
     for _ in range(most_passes):
-        intervals = latest.where(~is_inside).select("dataset_id", "low", "high")
+        intervals = latest.where(~is_inside).select("dataset_id", kept)
         clipping = Lookup(intervals, ["dataset_id"], stored=True)
         if clipping.is_empty:
             break
         if distinct is None:
             distinct = materialize(_sums_by_value(clipping.join_to(values, "semi")))
-        kept = clipping.join_to(distinct).where(is_inside)
-        latest = materialize(kept.groupBy("dataset_id").agg(*merged).select(*figures))
+        survivors = clipping.join_to(distinct).where(is_inside)
+        latest = materialize(survivors.groupBy("dataset_id").agg(*merged).select(*figures))
         history = history.unionByName(latest)
 
     return history.groupBy("dataset_id").agg(
@@ -98,25 +102,19 @@ def _sums_by_value(values: DataFrame) -> DataFrame:
     )
 
 
-def _kept_interval(deviations: int) -> list[Column]:
-    """Return ``low`` and ``high``, the least and greatest integers that the next pass keeps.
+def kept_interval(count: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
+    """Return the least and greatest integers within ``deviations`` of the mean, exactly."""
+    reach = math.isqrt(deviations**2 * (count * squares - total * total))
+    return -((reach - total) // count), (total + reach) // count
 
-    Doubles give the integer nearest each limit, and an exact test decides whether it is inside.
-    With the mean as ``center + rest / n``, a value at ``center + d`` is kept if
-    ``(n*d - rest)**2 <= k**2 * (n*scatter - rest**2)``; dividing by n keeps that in 38 digits.
-    """
-    count, total = F.col("value_count"), F.col("total")
-    center, rest = nearest_mean(count, total)
-    scatter = F.col("squares") - (total + rest) * center
-    allowed = scatter * deviations**2 - ceil_div(exact(rest) * rest * (deviations**2 + 1), count)
-    reach = _deviation() * deviations
-
-    def limit(direction: int) -> Column:
-        nearest = F.rint(rest / count + reach * direction).cast("long")
-        is_kept = (exact(nearest) * count - rest * 2) * nearest <= allowed
-        return center + nearest - F.when(is_kept, 0).otherwise(direction)
-
-    return [
-        F.greatest("min_value", limit(-1)).alias("low"),
-        F.least("max_value", limit(1)).alias("high"),
-    ]
+
+def _interval_column(deviations: int) -> Column:
+    """Apply :func:`kept_interval` to each dataset. Its products can pass Spark's 38 digits."""
+
+    @F.arrow_udf("low bigint, high bigint")
+    def intervals(count: pa.Array, total: pa.Array, squares: pa.Array) -> pa.Array:
+        sums = zip(count.to_pylist(), total.to_pylist(), squares.to_pylist())
+        found = [kept_interval(*map(int, row), deviations) for row in sums]
+        return pa.array(found, pa.struct([("low", pa.int64()), ("high", pa.int64())]))
+
+    return intervals("value_count", "total", "squares").alias("kept")

@@ -32,8 +32,8 @@ def salted_join(
 class Lookup:
     """The "one" side of a join, stored and measured so that the join can be chosen by its size.
 
-    Its columns must be flat: numbers, dates, strings or binary values. ``stored`` says that the
-    rows are cheap to read again as they are.
+    Strings and binary values are measured, and all other columns must be small and of fixed size.
+    ``stored`` says that the rows are cheap to read again as they are.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False):

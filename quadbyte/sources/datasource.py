@@ -53,6 +53,8 @@ _PART = re.compile(r"part-(\d{10})" + re.escape(SUFFIX))
 
 def register(spark: SparkSession) -> None:
     """Make the format available in a session."""
+    # Spark looks formats up in the calling thread's active session, which a new thread lacks.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(PackedDataSource)
 
 

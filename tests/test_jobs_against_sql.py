@@ -1,5 +1,7 @@
 """Every job whose result is fixed returns what a plain SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quadbyte.plans import (
@@ -73,6 +75,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """Start the selected comparisons a few at a time; on small tables a job mostly waits."""
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    selected = {test.callspec.params["job"] for test in own_tests}
+
+    def compare(job):
+        assert_matches_sql(job(spark, tables), tables, STATEMENTS[job])
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in STATEMENTS if job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), tables, STATEMENTS[job])
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
