@@ -18,9 +18,14 @@ from quadbyte.operators.files import MODES, file_sizes, summarize_file
 from quadbyte.operators.generate import DEFAULT_SIZE_GIB
 from quadbyte.plans.registry import JOBS
 from quadbyte.session import build_session
+from quadbyte.sources.leftovers import superseded
 from quadbyte.sources.packed_file import Layout
-from quadbyte.sources.reader import path_spans
+from quadbyte.sources.reader import file_spans, named_files
 from quadbyte.sources.versions import write_table
+from quadbyte.streaming.blocks import CompletedFiles
+from quadbyte.streaming.feed import HourlySummary, PackedFeed, RunningSummary
+from quadbyte.streaming.folder import FolderSummary
+from quadbyte.streaming.reports import ArchiveSummaries
 
 CHECKS = {
     "summaries": partial(summarize_spans, keys=["file_id"]),
@@ -35,13 +40,22 @@ CHECKS = {
     "unused": sorting.unused_ranges,
 }
 
+STREAMS = {
+    "running-summary": RunningSummary,
+    "hourly-summary": HourlySummary,
+    "pack-records": PackedFeed,
+    "completed-files": CompletedFiles,
+    "merge-summaries": ArchiveSummaries,
+    "folder-summary": FolderSummary,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
-    if args.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    args = build_parser().parse_args(argv)
+    if "lines" in args:
+        for line in args.lines(args):
+            print(line)
         return 0
 
     logging.basicConfig(format="%(message)s")
@@ -63,12 +77,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _fail(message: str) -> int:
-    print(f"error: {message}", file=sys.stderr)
-    return 1
-
-
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
+    """Describe the commands. Each sets ``run``, which needs Spark, or ``lines``, which does not."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master URL, unless spark-submit gives one")
     common.add_argument("--save", metavar="FOLDER", help="publish the whole result as a table")
@@ -76,17 +86,17 @@ def _parser() -> argparse.ArgumentParser:
     path = {"nargs": "?", "default": DEFAULT_FILE_NAME, "help": "default: %(default)s"}
 
     parser = argparse.ArgumentParser(prog="quadbyte", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    command = partial(commands.add_parser, parents=[common])
+    commands = parser.add_subparsers(metavar="command", required=True)
+    spark_command = partial(commands.add_parser, parents=[common])
 
-    create = command("create", help="create or replace a file of uniform random records")
+    create = spark_command("create", help="create or replace a file of uniform random records")
     create.add_argument("path", **path)
     create.add_argument("--size-gib", type=float, default=DEFAULT_SIZE_GIB, help="default: 2")
     create.add_argument("--salt", type=int, help="makes the content repeatable")
     create.add_argument("--pieces", action="store_true", help="write a folder of ordered pieces")
     create.set_defaults(run=_create)
 
-    summarize = command("summarize", help="give the exact sum, minimum and maximum")
+    summarize = spark_command("summarize", help="give the exact sum, minimum and maximum")
     summarize.add_argument("path", **path)
     summarize.add_argument(
         "--mode",
@@ -99,28 +109,50 @@ def _parser() -> argparse.ArgumentParser:
     )
     summarize.set_defaults(run=lambda spark, args: summarize_file(spark, args.path, args.mode))
 
-    sizes = command("sizes", help="list file sizes without reading the files")
+    sizes = spark_command("sizes", help="list file sizes without reading the files")
     sizes.add_argument("path", **path)
     sizes.set_defaults(run=lambda spark, args: file_sizes(spark, args.path))
 
-    check = command("inspect", help="run one analysis on a file or a folder of files")
+    estimate = spark_command("estimate", help="estimate each file's sum from 1024 records")
+    estimate.add_argument("path", **path)
+    estimate.set_defaults(run=_estimate)
+
+    check = spark_command("inspect", help="run one analysis on a file or a folder of files")
     check.add_argument("check", choices=CHECKS)
     check.add_argument("path", **path)
-    check.set_defaults(run=lambda spark, args: CHECKS[args.check](path_spans(spark, args.path)))
+    check.set_defaults(run=_inspect)
 
-    run = command("run", help="run a job on a folder of input tables")
+    run = spark_command("run", help="run a job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="see the command jobs")
     run.add_argument("tables", help="the folder that holds <table>.parquet")
     run.add_argument("--output", metavar="FOLDER", help="where the job keeps what it writes")
     run.set_defaults(run=_run_job)
 
-    commands.add_parser("jobs", help="list the jobs")
+    watch = spark_command("watch", help="run a streaming job on what arrives in a folder")
+    watch.add_argument("stream", choices=STREAMS)
+    watch.add_argument("inbox", help="the folder to watch")
+    watch.add_argument("folder", help="where the job keeps its checkpoint and tables")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
+    watch.set_defaults(run=_watch)
+
+    commands.add_parser("jobs", help="list the jobs").set_defaults(lines=_job_list)
+
+    leftovers = commands.add_parser("leftovers", help="list replaced versions of outputs")
+    leftovers.add_argument("folder")
+    leftovers.set_defaults(lines=lambda args: superseded(args.folder.rstrip("/")))
     return parser
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    layout = Layout(pieces=args.pieces)
-    return create_file(spark, args.path, args.size_gib, args.salt, layout)
+    return create_file(spark, args.path, args.size_gib, args.salt, Layout(pieces=args.pieces))
+
+
+def _estimate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return estimates.estimate_file_totals(named_files(spark, args.path))
+
+
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return CHECKS[args.check](file_spans(named_files(spark, args.path)))
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,3 +162,18 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if "output" not in inspect.signature(job).parameters:
         raise ValueError(f"{args.job} writes nothing but its result; use --save to keep that")
     return job(spark, args.tables, output=args.output)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = STREAMS[args.stream](spark, args.folder)
+    job.start(job.watch(args.inbox), args.every).awaitTermination()
+    return job.result()
+
+
+def _job_list(_args: argparse.Namespace) -> list[str]:
+    return [f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()]
+
+
+def _fail(message: str) -> int:
+    print(f"error: {message}", file=sys.stderr)
+    return 1

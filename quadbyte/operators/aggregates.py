@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import RECORD_BYTES, is_u32, records_in
 from quadbyte.functions.integers import exact, floor_div, sum_exactly
-from quadbyte.functions.summary import EMPTY_MAX, EMPTY_MIN, merged_summary, summary_of
+from quadbyte.functions.summary import (
+    EMPTY_MAX,
+    EMPTY_MIN,
+    SUMMARY_COLUMNS,
+    merged_summary,
+    summary_of,
+)
 from quadbyte.operators.records import valid_values
 from quadbyte.parallel.prefix import MAX, MIN, WIDE_SUM, bucket_by_position, fold_before
 from quadbyte.sources.spans import Columns, SpanBatch, map_spans
+from quadbyte.workspace import materialize
 
 # Rows are windowed in buckets of 2**POSITION_BITS consecutive positions.
 POSITION_BITS = 15
@@ -110,11 +117,11 @@ def summary_pyramid(df: DataFrame, chunk_bytes: int) -> DataFrame:
 
     Negative positions are ignored. The top level is the first that has only one node.
     """
-    values = valid_values(df).where(F.col("idx") >= 0)
-    chunk = chunk_of(F.col("idx"), chunk_bytes)
-    first, last = values.agg(F.min(chunk), F.max(chunk)).first()
+    chunks = summarize_chunks(df.where(F.col("idx") >= 0), chunk_bytes)
+    node = F.col("chunk_id").alias("node_id")
+    leaves = materialize(chunks.select(node, "value_count", *SUMMARY_COLUMNS))
+    first, last = leaves.agg(F.min("node_id"), F.max("node_id")).first()
     differing_bits = ((first or 0) ^ (last or 0)).bit_length()
-    leaves = summarize_chunks(values, chunk_bytes).withColumnRenamed("chunk_id", "node_id")
     return merge_levels(leaves, [], F.lit(-(-differing_bits // PYRAMID_BITS)))
 
 

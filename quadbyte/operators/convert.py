@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from quadbyte.functions.integers import exact, quotient
 from quadbyte.parallel.joins import Lookup
 from quadbyte.sources.partitioned import PartitionedTable, id_range_partition
-from quadbyte.sources.reader import file_spans, trailing_fragments
+from quadbyte.sources.reader import range_spans, trailing_fragments, whole_files
 from quadbyte.sources.spans import span_values
-from quadbyte.workspace import materialize
+from quadbyte.workspace import materialize, task_count
 
-_FILE_PARTITION_BITS = 14
+_FILE_PARTITION_BITS = 10
+_RECORDS_SCHEMA = "file_id bigint, idx bigint, value bigint"
+_QUARANTINE_SCHEMA = "file_id bigint, byte_offset bigint, fragment binary"
 
 # Position-weighted sums over this many records still fit 64 bits.
 _STRETCH_RECORDS = 2**15
@@ -22,13 +24,10 @@ class RecordStore:
     def __init__(self, spark: SparkSession, folder: str):
         partition = id_range_partition("file_id", _FILE_PARTITION_BITS)
         self.records = PartitionedTable(
-            spark, f"{folder}/records", "file_id bigint, idx bigint, value bigint", partition
+            spark, f"{folder}/records", _RECORDS_SCHEMA, partition, clustered=True
         )
         self.quarantine = PartitionedTable(
-            spark,
-            f"{folder}/quarantine",
-            "file_id bigint, byte_offset bigint, fragment binary",
-            partition,
+            spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, partition
         )
 
     def load(self, files: DataFrame) -> None:
@@ -36,15 +35,24 @@ class RecordStore:
         found = files.where(F.col("file").isNotNull())
         found = materialize(found.select("file_id", "file", "size_bytes"))
         touched = self.records.partitions_of(found)
+        if not touched:
+            return
         for table, rows in (
-            (self.records, span_values(file_spans(found), ["file_id"])),
+            (self.records, self._decode(found, touched)),
             (self.quarantine, trailing_fragments(found).drop("file", "size_bytes")),
         ):
             if set(touched) & set(table.partitions()):
-                reloaded = Lookup(found.select("file_id"), ["file_id"])
+                reloaded = Lookup(found.select("file_id"), ["file_id"], stored=True)
                 rows = reloaded.join_to(table.read(touched), "anti").unionByName(rows)
             table.overwrite(rows, touched)
 
+    def _decode(self, files: DataFrame, partitions: list[int]) -> DataFrame:
+        """Give each table partition its own few tasks, so that decoded rows need no shuffle."""
+        tasks = -(-task_count(files.sparkSession) // len(partitions))
+        number = F.array_position(F.lit(partitions).cast("array<long>"), self.records.partition)
+        home = number * tasks + F.pmod(F.hash("file_id"), F.lit(tasks))
+        return span_values(range_spans(whole_files(files), home=home), ["file_id"])
+
     def report(self, files: DataFrame) -> DataFrame:
         """Tell what the store holds for each ``file_id`` of ``files``.
 

@@ -71,7 +71,7 @@ def _differences(overlaps: DataFrame, pages: DataFrame, page_records: int) -> Da
     ).select("file_id", "copy_of", quotient(F.col("first_idx"), page_records).alias("page_no"))
     originals = pages.select("file_id", "page_no", "data").toDF("copy_of", "page_no", "was")
     side_by_side = salted_join(wanted, originals, ["copy_of", "page_no"]).join(
-        pages, ["file_id", "page_no"]
+        pages.hint("merge"), ["file_id", "page_no"]
     )
 
     length = F.least(F.length("data"), F.length("was"))

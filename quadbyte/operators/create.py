@@ -48,7 +48,7 @@ def random_bytes(salt: int, start: int, end: int) -> Iterator[np.ndarray]:
 
 def _create(files: DataFrame, folder: str, layout: Layout) -> None:
     """Fill each row's ``path`` with ``records`` draws for its ``salt``; no record is shuffled."""
-    staging = Staging(folder, layout)
+    staging = Staging(folder, F.concat_ws("x", "salt", "records"), layout)
     drafts = files.select(
         staging.draft_of(F.col("path")).alias("path"),
         "salt",

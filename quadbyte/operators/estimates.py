@@ -1,13 +1,15 @@
 """Estimates with stated error bounds, for when the exact answer costs too much."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadbyte.functions.codec import RECORD_BYTES
 from quadbyte.functions.sizes import whole_records
+from quadbyte.operators.aggregates import summarize_spans
 from quadbyte.operators.ranks import weighted_quantiles
 from quadbyte.operators.records import valid_values
 from quadbyte.sources.spans import Columns, SpanBatch, map_spans, span_values
@@ -28,40 +30,65 @@ def _merger() -> Column:
     return (F.spark_partition_id() % _MERGERS).alias("merger")
 
 
+def _sample_positions(seed: int, records: int, sample_size: int) -> np.ndarray:
+    """Draw ascending positions uniformly and without replacement; a short file gives them all."""
+    if records <= sample_size:
+        return np.arange(records)
+    return np.sort(np.random.default_rng(seed % 2**64).choice(records, sample_size, replace=False))
+
+
+def _seeded(rows: DataFrame, seed: int) -> DataFrame:
+    """Keep the rows of files that have records; add their number and the file's own ``seed``."""
+    records = whole_records(F.col("size_bytes"))
+    own_seed = F.xxhash64("file_id", F.lit(seed).cast("long"))
+    return rows.where(records > 0).withColumns({"records": records, "seed": own_seed})
+
+
+def _scaled_up(samples: DataFrame) -> DataFrame:
+    drawn = F.sum("record_count")
+    estimate = F.sum("total") * (F.col("records") / drawn)
+    files = samples.groupBy("file_id", "records").agg(drawn, estimate)
+    return files.toDF("file_id", "record_count", "sample_size", "estimated_total")
+
+
 def estimate_totals(spans: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
-    """Estimate each file's sum from ``sample_size`` positions drawn without replacement.
+    """Estimate each file's sum from a sample of its records.
 
     The positions follow from the seed and the file's id and length. Every task works out which of
     them lie in its own spans, so the sample takes no shuffle and reruns agree.
     """
-    sized = spans.withColumns(
-        {
-            "record_count": whole_records(F.col("size_bytes")),
-            "seed": F.xxhash64("file_id", F.lit(seed).cast("long")),
-        }
-    )
-    parts = map_spans(
-        sized.where(F.col("record_count") > 0),
-        ["file_id", "record_count", "seed"],
-        partial(_sampled_sums, sample_size=sample_size),
-        "drawn bigint, total bigint",
-    )
-    estimate = F.sum("total") * (F.col("record_count") / F.sum("drawn"))
-    return parts.groupBy("file_id", "record_count").agg(
-        F.sum("drawn").alias("sample_size"), estimate.alias("estimated_total")
-    )
 
+    def sample(batch: SpanBatch) -> Columns:
+        seeds, records = batch.keys["seed"].to_pylist(), batch.keys["records"].to_numpy()
+        starts, drawn, totals = batch.starts(), batch.counts.copy(), batch.sum(batch.values)
+        for span in np.flatnonzero(records > sample_size):
+            idx = _sample_positions(seeds[span], records[span], sample_size) - batch.first_idx[span]
+            own = idx[(idx >= 0) & (idx < batch.counts[span])]
+            drawn[span], totals[span] = len(own), batch.values[starts[span] + own].sum()
+        return {**batch.keys, "record_count": drawn, "total": totals}
+
+    keys, schema = ["file_id", "records", "seed"], "record_count bigint, total bigint"
+    return _scaled_up(map_spans(_seeded(spans, seed), keys, sample, schema))
 
-def _sampled_sums(batch: SpanBatch, sample_size: int) -> Columns:
-    seeds = batch.keys["seed"].to_numpy().astype(np.uint64)
-    records, starts = batch.keys["record_count"].to_numpy(), batch.starts()
-    drawn, totals = batch.counts.copy(), batch.sum(batch.values)
-    for span in np.flatnonzero(records > sample_size):
-        generator = np.random.default_rng(seeds[span])
-        idx = generator.choice(records[span], sample_size, replace=False) - batch.first_idx[span]
-        own = idx[(idx >= 0) & (idx < batch.counts[span])]
-        drawn[span], totals[span] = len(own), batch.values[starts[span] + own].sum()
-    return {**batch.keys, "drawn": drawn, "total": totals}
+
+def estimate_file_totals(
+    files: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 0
+) -> DataFrame:
+    """Return what :func:`estimate_totals` would, reading just the sample from located files."""
+
+    @F.arrow_udf("array<bigint>")
+    def positions(seeds: pa.Array, records: pa.Array) -> pa.Array:
+        pairs = zip(seeds.to_pylist(), records.to_pylist())
+        return pa.array([_sample_positions(*pair, sample_size) for pair in pairs])
+
+    start = F.col("first_idx") * RECORD_BYTES
+    single_records = (
+        _seeded(files, seed)
+        .withColumn("sample", positions("seed", "records"))
+        .withColumn("first_idx", F.explode("sample"))
+        .withColumns({"start_byte": start, "end_byte": start + RECORD_BYTES})
+    )
+    return _scaled_up(summarize_spans(single_records, ["file_id", "records"]))
 
 
 def distinct_sketches(spans: DataFrame, key: str = "dataset_id") -> DataFrame:

@@ -10,7 +10,14 @@ from quadbyte.functions.sizes import as_gib
 from quadbyte.functions.summary import SUMMARY_COLUMNS, only_when
 from quadbyte.operators.aggregates import summarize_spans
 from quadbyte.sources import datasource
-from quadbyte.sources.reader import RANGE_BYTES, existing, file_spans, list_path
+from quadbyte.sources.reader import (
+    RANGE_BYTES,
+    existing,
+    file_spans,
+    list_path,
+    range_spans,
+    whole_files,
+)
 from quadbyte.workspace import qualified
 
 # What each mode does about a file that ends inside a record. Both read many ranges at once.
@@ -35,8 +42,8 @@ def summarize_file(
     A missing path is an error. So is a truncated file in the ``strict`` mode, while the
     ``parallel`` mode drops its last one to three bytes. Errors name the file.
     """
-    files = list_path(spark, path)
-    return summarize_spans(file_spans(files, _on_partial(mode), range_bytes, num_partitions), [])
+    files = whole_files(list_path(spark, path), _on_partial(mode))
+    return summarize_spans(range_spans(files, range_bytes, num_partitions), [])
 
 
 def summarize_files(

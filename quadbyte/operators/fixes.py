@@ -10,7 +10,6 @@ from quadbyte.functions.summary import SUMMARY_SCHEMA
 from quadbyte.operators.aggregates import chunk_of, summarize_chunks
 from quadbyte.parallel.joins import Lookup
 from quadbyte.sources.partitioned import PartitionedTable, id_range_partition
-from quadbyte.workspace import materialize
 
 _FIX_COLUMNS = ("fixed_at", "fix_id", "is_delete", "dataset_id", "value")
 
@@ -29,7 +28,7 @@ class ValueTable:
     stretches of ``2**partition_bits`` positions, are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_bits: int = 24):
+    def __init__(self, spark: SparkSession, folder: str, partition_bits: int = 20):
         self._table = PartitionedTable(
             spark,
             folder,

@@ -1,5 +1,7 @@
 """A summary job that can be stopped and finished later."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +43,11 @@ class ResumableSummary:
         self.files = files
         self.range_bytes = range_bytes
         self.installments = installments
-        spark, partition = files.sparkSession, F.col("installment")
-        self._work = PartitionedTable(spark, f"{store}/work", _WORK_SCHEMA, partition)
-        self._ranges = PartitionedTable(spark, f"{store}/ranges", _RANGES_SCHEMA, partition)
+        table = partial(
+            PartitionedTable, files.sparkSession, partition=F.col("installment"), clustered=True
+        )
+        self._work = table(f"{store}/work", _WORK_SCHEMA)
+        self._ranges = table(f"{store}/ranges", _RANGES_SCHEMA)
 
     def run(self, stop_after: int | None = None) -> int:
         """Do the open installments, or only ``stop_after`` of them; return how many remain."""

@@ -18,7 +18,7 @@ from quadbyte.functions.codec import DOMAIN_SIZE, RECORD_BYTES, RECORD_DTYPE
 from quadbyte.parallel.joins import salted_join
 from quadbyte.parallel.slices import spread_slices
 from quadbyte.sources import arrow
-from quadbyte.sources.spans import BATCH_BYTES, Columns, map_spans
+from quadbyte.sources.spans import BATCH_BYTES, Columns, SpanBatch, map_spans
 from quadbyte.workspace import materialize
 
 SLICE_RECORDS = BATCH_BYTES // RECORD_BYTES
@@ -26,6 +26,10 @@ SLICE_RECORDS = BATCH_BYTES // RECORD_BYTES
 _BUCKET_BITS = 19
 _TALLY_SCHEMA = "bucket bigint, records bigint, values binary, counts binary"
 
+# Multiplying by an odd number permutes the 32-bit values. This one is 2**32 over the golden ratio.
+_SCRAMBLE = 2654435769
+_UNSCRAMBLE = pow(_SCRAMBLE, -1, DOMAIN_SIZE)
+
 
 def _to_rows(values: np.ndarray, counts: np.ndarray) -> Columns:
     """Pack ascending distinct ``uint32`` values and their ``int64`` counts as rows of a tally."""
@@ -54,26 +58,42 @@ def _first_of_each(ascending: np.ndarray) -> np.ndarray:
 
 
 def tally(spans: DataFrame) -> DataFrame:
-    """Count the values of all spans. Each batch is counted before anything is shuffled."""
-    parts = map_spans(
-        spans,
-        [],
-        lambda batch: _to_rows(*np.unique(batch.values, return_counts=True)),
-        _TALLY_SCHEMA,
-    )
-    together = parts.repartition("bucket").sortWithinPartitions("bucket")
-    return together.mapInArrow(_merge_tallies, _TALLY_SCHEMA)
+    """Count the values of all spans.
+
+    Each batch is counted before anything is shuffled, which tames a frequent value. A crowded
+    bucket could still swamp a task, so the large shuffle is on scrambled values, which spread
+    evenly. Only the merged counts, bounded in size, are then regrouped by the true values.
+    """
+
+    def count_scrambled(batch: SpanBatch) -> Columns:
+        return _to_rows(*np.unique(batch.values * _SCRAMBLE, return_counts=True))
+
+    def unscramble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _merge_buckets(batches):
+            values, counts, _ = _from_rows(rows)
+            yield _counted(values * _UNSCRAMBLE, counts)
+
+    rows = map_spans(spans, [], count_scrambled, _TALLY_SCHEMA)
+    for merge in (unscramble, _merge_buckets):
+        together = rows.repartition("bucket").sortWithinPartitions("bucket")
+        rows = together.mapInArrow(merge, _TALLY_SCHEMA)
+    return rows
+
+
+def _counted(values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Order values and add up the counts of equal ones. Sorting pairs is faster than argsort."""
+    pairs = np.sort(values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64))
+    values, order = (pairs >> 32).astype(np.uint32), pairs.astype(np.uint32)
+    starts = _first_of_each(values)
+    return pa.record_batch(_to_rows(values[starts], np.add.reduceat(counts[order], starts)))
 
 
-def _merge_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up rows that come sorted by bucket, holding back only the bucket still open."""
     held: list[pa.RecordBatch] = []
     for rows in batches:
         values, counts, _ = map(np.concatenate, zip(*map(_from_rows, [*held, rows])))
-        order = np.argsort(values, kind="stable")
-        starts = _first_of_each(values[order])
-        merged = _to_rows(values[order[starts]], np.add.reduceat(counts[order], starts))
-        buckets = pa.record_batch(merged)
+        buckets = _counted(values, counts)
         yield buckets[:-1]
         held = [buckets[-1:]]
     yield from held

@@ -22,11 +22,12 @@ def salted_join(
 
     A row of ``one`` is copied only for the salts that its key really drew, so rare keys are not
     multiplied and unused ones go no further. ``how`` is an inner, left, semi or anti join.
+    Nothing is broadcast, since Spark cannot estimate the size of rows that were made in tasks.
     """
     salts = min(task_count(many.sparkSession), _MOST_SALTS)
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)))
-    copies = one.join(salted.select(*keys, "_salt").distinct(), list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = one.hint("merge").join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:

@@ -139,4 +139,6 @@ def fold_before(source: Bucketed, **outputs: tuple[Fold, str]) -> DataFrame:
         name: fold.combine(F.col(f"_carry_{name}"), F.col(name))
         for name, (fold, _) in outputs.items()
     }
-    return local.join(carries, source.group).withColumns(combined).select(*local.columns)
+    # The window has left the rows partitioned and sorted just as a merge join needs them.
+    joined = local.join(carries.hint("merge"), source.group)
+    return joined.withColumns(combined).select(*local.columns)

@@ -1,6 +1,6 @@
 """Turn rows that stand for very different amounts of work into evenly spread slices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadbyte.functions.integers import ceil_div, quotient
@@ -8,30 +8,36 @@ from quadbyte.workspace import task_count
 
 
 def spread_slices(
-    rows: DataFrame, start: str, end: str, size: int, partitions: int | None = None
+    rows: DataFrame,
+    start: str,
+    end: str,
+    size: int,
+    partitions: int | None = None,
+    home: Column | None = None,
 ) -> DataFrame:
     """Cut each row's interval ``[start, end)`` at the multiples of ``size``, one row per slice.
 
     ``start`` and ``end`` name non-negative columns and are narrowed to each slice. An empty
     interval stays as one empty slice. A long interval is first dealt out to the partitions and
-    only there cut up, so not even the list of its slices passes through one task.
+    only there cut up, so not even the list of its slices passes through one task. The dealing
+    begins at the row's ``home``, by default a hash of the row.
+
+    Each partition comes in a fixed order, so a retried task repeats its first attempt exactly.
     """
     partitions = partitions or task_count(rows.sparkSession)
+    home = F.hash(*rows.columns) if home is None else home
     first = quotient(F.col(start), size)
     slices = F.greatest(ceil_div(F.col(end), size) - first, F.lit(1))
     lanes = F.least(slices, F.lit(partitions))
     lane, number = F.col("_lane"), F.col("_slice")
-
-    dealt = rows.withColumn("_lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1)))
-    partition = F.pmod(F.hash(*rows.columns) + lane, F.lit(partitions)).cast("int")
     lane_slices = F.sequence(
         first + quotient(slices * lane, lanes), first + quotient(slices * (lane + 1), lanes) - 1
     )
+    narrowed = {start: F.greatest(start, number * size), end: F.least(end, (number + 1) * size)}
     return (
-        dealt.repartitionById(partitions, partition)
+        rows.withColumn("_lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1)))
+        .repartitionById(partitions, F.pmod(home + lane, F.lit(partitions)).cast("int"))
+        .sortWithinPartitions(*rows.columns)
         .withColumn("_slice", F.explode(lane_slices))
-        .withColumns(
-            {start: F.greatest(start, number * size), end: F.least(end, (number + 1) * size)}
-        )
-        .drop("_lane", "_slice")
+        .select(*(narrowed.get(name, F.col(name)).alias(name) for name in rows.columns))
     )

@@ -16,7 +16,7 @@ def stream_running_summary(
 ) -> DataFrame:
     """Keep each dataset's exact sum, minimum and maximum current over the feed."""
     job = RunningSummary(spark, output_folder(spark, output, "running-summary"))
-    return with_digits(job.backfill(load_table(spark, tables, "feed_records"), "received_at"))
+    return with_digits(job.backfill(load_table(spark, tables, "feed_records")))
 
 
 FEED_SUMMARIES_SQL = f"""
@@ -31,7 +31,7 @@ GROUP BY dataset_id
 def stream_hourly_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Summarize the feed by the hour of production, correcting an hour when late records come."""
     job = HourlySummary(spark, output_folder(spark, output, "hourly-summary"))
-    return with_digits(job.backfill(load_table(spark, tables, "feed_records"), "received_at"))
+    return with_digits(job.backfill(load_table(spark, tables, "feed_records")))
 
 
 HOURLY_SUMMARIES_SQL = f"""
@@ -47,7 +47,7 @@ GROUP BY dataset_id, event_date, event_hour
 def stream_pack_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Append the feed's whole records to packed files exactly once, in a folder for each day."""
     job = PackedFeed(spark, output_folder(spark, output, "packed-feed"))
-    return with_digits(job.backfill(load_table(spark, tables, "feed_records"), "received_at"))
+    return with_digits(job.backfill(load_table(spark, tables, "feed_records")))
 
 
 PACKED_DAYS_SQL = f"""
@@ -63,7 +63,7 @@ def stream_folder_summary(spark: SparkSession, tables: str, output: str | None =
     """Watch a folder for new packed files and keep each day's summary current."""
     job = FolderSummary(spark, output_folder(spark, output, "folder-summary"))
     catalog = load_table(spark, tables, "data_files")
-    return with_digits(job.backfill_files(catalog, load_table(spark, tables, "file_blocks")))
+    return with_digits(job.backfill(catalog, load_table(spark, tables, "file_blocks")))
 
 
 FILE_DATE_SUMMARIES_SQL = f"""
@@ -80,7 +80,7 @@ def stream_completed_files(
 ) -> DataFrame:
     """Summarize each file as soon as all its blocks have arrived, in whatever order."""
     job = CompletedFiles(spark, output_folder(spark, output, "completed-files"))
-    return with_digits(job.backfill(load_table(spark, tables, "file_blocks"), "received_at"))
+    return with_digits(job.backfill(load_table(spark, tables, "file_blocks")))
 
 
 COMPLETED_FILES_SQL = f"""
@@ -111,4 +111,4 @@ def stream_merge_summaries(
 ) -> DataFrame:
     """Keep each archive's merged summary current as reports and their retries come in."""
     job = ArchiveSummaries(spark, output_folder(spark, output, "archive-summaries"))
-    return job.backfill(load_table(spark, tables, "chunk_reports"), "reported_at")
+    return job.backfill(load_table(spark, tables, "chunk_reports"))

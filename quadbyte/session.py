@@ -2,10 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# Spark drops a checkpoint's files once nothing refers to it, which long streams depend on.
+_DEFAULTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """Start a session on ``master``, by default the one that ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName("quadbyte").config(map=settings)
+    builder = SparkSession.builder.appName("quadbyte").config(map=_DEFAULTS | settings)
     if master is not None:
         builder = builder.master(master)
     spark = builder.getOrCreate()

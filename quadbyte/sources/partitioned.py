@@ -17,11 +17,22 @@ _MANIFEST = "_MANIFEST.json"
 _PART = "part"
 
 
-def id_range_partition(column: str, bits: int) -> Column:
+def id_range_partition(column: Column | str, bits: int) -> Column:
     """Partition by stretches of ``2**bits`` ids, wrapping so that partitions stay few."""
     return F.pmod(F.shiftright(column, bits), F.lit(MOST_PARTITIONS))
 
 
+def _manifest(folder: str) -> dict:
+    text = storage.read_text(f"{folder}/{_MANIFEST}")
+    return json.loads(text) if text else {"partitions": {}, "batch_id": -1}
+
+
+def partition_folders(folder: str) -> dict[int, str]:
+    """Return where each partition of the table at ``folder`` lies now."""
+    homes = _manifest(folder)["partitions"]
+    return {int(part): f"{folder}/{home}/{_PART}={part}" for part, home in homes.items()}
+
+
 class PartitionedTable:
     """A dynamic partition overwrite that takes effect in one step.
 
@@ -31,34 +42,42 @@ class PartitionedTable:
     which makes a replayed batch harmless. A table has one writer at a time.
 
     ``partition`` is an integer expression with few distinct values, such as a day number or
-    :func:`id_range_partition`.
+    :func:`id_range_partition`. Rows are regrouped by it before a write, lest every task leave a
+    small file in every partition; ``clustered`` says that they come so grouped already.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: Column,
+        clustered: bool = False,
+    ):
         self.spark = spark
         self.folder = qualified(spark, folder)
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
+        self.clustered = clustered
 
     def partitions(self) -> list[int]:
         """List the partitions that hold rows."""
-        return sorted(self._manifest()[0])
+        return sorted(partition_folders(self.folder))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """List the partitions that ``rows`` fall in."""
-        return rows.agg(F.collect_set(self.partition)).first()[0]
+        return sorted(rows.agg(F.collect_set(self.partition)).first()[0])
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Tell whether the streaming batch ``batch_id`` has been applied already."""
-        last = self._manifest()[1]
-        return batch_id is not None and last is not None and batch_id <= last
+        return batch_id is not None and batch_id <= _manifest(self.folder)["batch_id"]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Read the table, or only the files of the given partitions."""
-        homes = self._manifest()[0]
-        wanted = homes.keys() if partitions is None else homes.keys() & set(partitions)
-        paths = [f"{self.folder}/{homes[part]}/{_PART}={part}" for part in sorted(wanted)]
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        folders = partition_folders(self.folder)
+        wanted = folders.keys() if partitions is None else folders.keys() & partitions
+        rows = self.spark.read.schema(self.schema).parquet(*map(folders.get, sorted(wanted)))
+        return rows.select(*self.schema.names)
 
     def overwrite(
         self,
@@ -70,15 +89,19 @@ class PartitionedTable:
         version = version_name()
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         partitioned = rows.select(*columns, self.partition.alias(_PART))
+        if not self.clustered:
+            # Unlike repartition, rebalance lets several tasks share a large partition.
+            partitioned = partitioned.hint("rebalance", _PART)
         partitioned.write.partitionBy(_PART).parquet(f"{self.folder}/{version}")
 
-        homes, last_batch = self._manifest()
-        replaced = set(homes if partitions is None else partitions)
-        homes = {part: home for part, home in homes.items() if part not in replaced}
+        manifest = _manifest(self.folder)
+        for part in self.partitions() if partitions is None else partitions:
+            manifest["partitions"].pop(str(part), None)
         for entry in storage.entries(f"{self.folder}/{version}"):
-            homes[int(entry.base_name.removeprefix(f"{_PART}="))] = version
-        manifest = {"partitions": homes, "batch_id": last_batch if batch_id is None else batch_id}
-        storage.write_text(f"{self.folder}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
+            manifest["partitions"][entry.base_name.removeprefix(f"{_PART}=")] = version
+        if batch_id is not None:
+            manifest["batch_id"] = batch_id
+        storage.write_text(f"{self.folder}/{_MANIFEST}", json.dumps(manifest))
 
     def merge(
         self,
@@ -102,11 +125,3 @@ class PartitionedTable:
         return self.merge(
             rows, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new)
         )
-
-    def _manifest(self) -> tuple[dict[int, str], int | None]:
-        text = storage.read_text(f"{self.folder}/{_MANIFEST}")
-        if text is None:
-            return {}, None
-        manifest = json.loads(text)
-        homes = {int(part): home for part, home in manifest["partitions"].items()}
-        return homes, manifest["batch_id"]

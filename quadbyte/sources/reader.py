@@ -109,6 +109,11 @@ def list_path(spark: SparkSession, path: str) -> DataFrame:
     return list_files(one_path(spark, existing(spark, path)))
 
 
+def named_files(spark: SparkSession, path: str) -> DataFrame:
+    """Locate a file, or each file in a folder, with its name as ``file_id``."""
+    return list_path(spark, path).withColumnRenamed("file_name", "file_id")
+
+
 def drops_fragments(on_partial: str) -> bool:
     """Interpret the argument ``on_partial``, which says what a trailing fragment causes."""
     if on_partial not in ("error", "drop"):
@@ -127,31 +132,31 @@ def record_bytes(on_partial: str = "drop") -> Column:
 
 
 def range_spans(
-    ranges: DataFrame, range_bytes: int = RANGE_BYTES, partitions: int | None = None
+    ranges: DataFrame,
+    range_bytes: int = RANGE_BYTES,
+    partitions: int | None = None,
+    home: Column | None = None,
 ) -> DataFrame:
     """Turn record-aligned ranges ``[start_byte, end_byte)`` of located files into spans.
 
-    Long ranges are cut up and shared out among all tasks. Nothing is read yet.
+    Long ranges are cut up and shared out by :func:`spread_slices`. Nothing is read yet.
     """
     records_in(range_bytes, "range_bytes")
-    slices = spread_slices(ranges, "start_byte", "end_byte", range_bytes, partitions)
+    slices = spread_slices(ranges, "start_byte", "end_byte", range_bytes, partitions, home)
     return slices.withColumn("first_idx", whole_records(F.col("start_byte")))
 
 
-def file_spans(
-    files: DataFrame,
-    on_partial: str = "drop",
-    range_bytes: int = RANGE_BYTES,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Turn located files into spans. An empty or missing file gives one empty span."""
+def whole_files(files: DataFrame, on_partial: str = "drop") -> DataFrame:
+    """Give each located file the range of all its whole records."""
     bounds = {"start_byte": F.lit(0).cast("long"), "end_byte": record_bytes(on_partial)}
-    return range_spans(files.withColumns(bounds), range_bytes, partitions)
+    return files.withColumns(bounds)
 
 
-def path_spans(spark: SparkSession, path: str) -> DataFrame:
-    """Return the spans of a file, or of each file in a folder, with its name as ``file_id``."""
-    return file_spans(list_path(spark, path).withColumnRenamed("file_name", "file_id"))
+def file_spans(
+    files: DataFrame, on_partial: str = "drop", range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Turn located files into spans. An empty or missing file gives one empty span."""
+    return range_spans(whole_files(files, on_partial), range_bytes)
 
 
 def _read_bytes(file: pa.Array, start_byte: pa.Array, end_byte: pa.Array) -> pa.Array:

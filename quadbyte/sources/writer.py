@@ -90,17 +90,21 @@ def write_spans(
 
 
 class Staging:
-    """New content for single files of a folder, kept out of sight until it is complete."""
+    """New content for single files of a folder, kept out of sight until it is complete.
 
-    def __init__(self, folder: str, layout: Layout = DEFAULT_LAYOUT):
+    ``content`` is an expression that is equal only where a file's bytes are equal. Drafts are
+    named after it, so a rerun takes over the drafts of a stopped run and leaves none behind.
+    """
+
+    def __init__(self, folder: str, content: Column, layout: Layout = DEFAULT_LAYOUT):
         self._in_pieces = layout.in_pieces(folder)
-        self._version = versions.version_name()
+        self._version = F.concat(F.lit(versions.VERSION_PREFIX), content)
 
     def draft_of(self, target: Column) -> Column:
         """Return the path at which to write the file that is to appear at ``target``."""
         if self._in_pieces:
-            return F.concat(target, F.lit(f"/{self._version}"))
-        return F.regexp_replace(target, "([^/]+)$", f".$1.{self._version}")
+            return F.concat(target, F.lit("/"), self._version)
+        return F.concat(F.regexp_replace(target, "([^/]+)$", ".$1."), self._version)
 
     def publish(self, files: DataFrame, target: Column) -> None:
         """Put each finished draft in its place, replacing earlier content in one step."""

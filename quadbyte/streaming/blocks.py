@@ -8,11 +8,11 @@ from quadbyte.operators.aggregates import summarize_spans
 from quadbyte.parallel.joins import Lookup
 from quadbyte.sources.blocks import block_spans
 from quadbyte.sources.partitioned import id_range_partition
-from quadbyte.streaming.job import StreamJob
-from quadbyte.workspace import materialize
+from quadbyte.streaming.job import RowStreamJob
+from quadbyte.workspace import cached
 
 
-class CompletedFiles(StreamJob):
+class CompletedFiles(RowStreamJob):
     """Appends a file's summary, once, in the batch that completes the file.
 
     A file is complete when it has every block from 0 to its lowest closing block. Payloads wait in
@@ -21,11 +21,13 @@ class CompletedFiles(StreamJob):
     the spool hold their blocks, and only those are read again.
     """
 
+    source = "file_blocks"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        by_batch = F.col("batch_id")
-        self._spool = self._table(
-            "spool", "batch_id bigint, file_id bigint, block_no bigint, payload binary", by_batch
+        self._spool = self._log("spool", "file_id bigint, block_no bigint, payload binary")
+        self._completed = self._log(
+            "completed", f"file_id bigint, size_bytes bigint, {SUMMARY_SCHEMA}"
         )
         self._progress = self._table(
             "progress",
@@ -33,11 +35,6 @@ class CompletedFiles(StreamJob):
             "is_done boolean",
             id_range_partition("file_id", 20),
         )
-        self._completed = self._table(
-            "completed",
-            f"batch_id bigint, file_id bigint, size_bytes bigint, {SUMMARY_SCHEMA}",
-            by_batch,
-        )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         # Progress is committed last; until then a replay rewrites this batch's own partitions.
@@ -48,19 +45,19 @@ class CompletedFiles(StreamJob):
         self._spool.overwrite(blocks, [batch_id])
 
         touched = self._progress.partitions_of(blocks)
-        progress = materialize(_advance(self._progress.read(touched), blocks))
-        candidates = progress.where(
-            ~F.col("is_done")
-            & (F.col("arrivals") > F.col("closing_block"))
-            & F.array_contains("batches", this_batch)
-        )
-        summaries = self._summarize_complete(candidates)
-        self._completed.overwrite(summaries.withColumn("batch_id", this_batch), [batch_id])
+        with cached(_advance(self._progress.read(touched), blocks)) as progress:
+            candidates = progress.where(
+                ~F.col("is_done")
+                & (F.col("arrivals") > F.col("closing_block"))
+                & F.array_contains("batches", this_batch)
+            )
+            summaries = self._summarize_complete(candidates)
+            self._completed.overwrite(summaries.withColumn("batch_id", this_batch), [batch_id])
 
-        completed = self._completed.read([batch_id]).select("file_id", "batch_id")
-        is_done = F.col("is_done") | F.col("batch_id").isNotNull()
-        progress = progress.join(completed, "file_id", "left").withColumn("is_done", is_done)
-        self._progress.overwrite(progress, touched, batch_id)
+            completed = self._completed.read([batch_id]).select("file_id", "batch_id")
+            is_done = F.col("is_done") | F.col("batch_id").isNotNull()
+            marked = progress.join(completed, "file_id", "left").withColumn("is_done", is_done)
+            self._progress.overwrite(marked, touched, batch_id)
 
     def result(self) -> DataFrame:
         return self._completed.read().drop("batch_id")

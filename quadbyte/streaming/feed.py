@@ -14,15 +14,17 @@ from quadbyte.sources.partitioned import id_range_partition
 from quadbyte.sources.reader import file_spans, list_files, list_subfolders, one_path
 from quadbyte.sources.writer import Staging, write_spans
 from quadbyte.streaming.first_deliveries import first_deliveries
-from quadbyte.streaming.job import StreamJob, add_summaries
+from quadbyte.streaming.job import RowStreamJob, add_summaries
 from quadbyte.workspace import cached
 
 _NO_VALUE = -1
 
 
-class RunningSummary(StreamJob):
+class RunningSummary(RowStreamJob):
     """Keeps each dataset's summary current, and counts the records that could not be read."""
 
+    source = "feed_records"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._summaries = self._table(
@@ -49,20 +51,22 @@ class RunningSummary(StreamJob):
         return self._summaries.read()
 
 
-class HourlySummary(StreamJob):
+class HourlySummary(RowStreamJob):
     """Summarizes each dataset by the hour in which its records were produced.
 
     The hours live in a table by day instead of in stream state, so no record is too late: it
     corrects its own hour, and only the days that a batch touches are rewritten.
     """
 
+    source = "feed_records"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._hours = self._table(
             "hours",
             "dataset_id bigint, event_date date, event_hour int, record_count bigint, "
             f"late_count bigint, {SUMMARY_SCHEMA}",
-            F.unix_date("event_date"),
+            id_range_partition(F.unix_date("event_date"), 0),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -92,13 +96,15 @@ class HourlySummary(StreamJob):
         return self._hours.read()
 
 
-class PackedFeed(StreamJob):
+class PackedFeed(RowStreamJob):
     """Appends each whole record, once, to the packed files in ``days/<day of arrival>``.
 
     A batch adds one file per day, named after the batch and ordered by ``idx``. A replayed batch
     therefore replaces its files with the very same bytes.
     """
 
+    source = "feed_records"
+
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT):
         super().__init__(spark, folder)
         self.days = f"{self.folder}/days"
@@ -113,7 +119,7 @@ class PackedFeed(StreamJob):
         return first_deliveries(rows)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        staging = Staging(self.days, self.layout)
+        staging = Staging(self.days, F.lit(batch_id), self.layout)
         day = F.date_from_unix_date("day").cast("string")
         target = F.concat(F.lit(f"{self.days}/"), day, F.lit(f"/batch-{batch_id:010d}{SUFFIX}"))
         with cached(batch):

@@ -1,4 +1,10 @@
-"""Watch a folder for deliveries of packed files."""
+"""Watch a folder for deliveries of packed files.
+
+Files arrive in an inbox as ``<delivery>/<date>/<file>``. A packed file has no header or footer to
+show that it is complete. So a sender writes a whole delivery first and then announces it with the
+marker ``<delivery>.ready``, a text file that holds the delivery's name. Spark's file source tracks
+just those markers, and tasks list and read the files, which may have any size or be empty.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +16,6 @@ from quadbyte.sources import storage
 from quadbyte.sources.blocks import place_blocks
 from quadbyte.sources.packed_file import DEFAULT_LAYOUT, Layout
 from quadbyte.sources.reader import file_spans, list_files, list_subfolders
-from quadbyte.sources.versions import version_name
 from quadbyte.sources.writer import write_bytes
 from quadbyte.streaming.job import WAVES, StreamJob, add_summaries, wave_filters
 from quadbyte.workspace import qualified
@@ -18,31 +23,13 @@ from quadbyte.workspace import qualified
 _READY = ".ready"
 
 
-class Inbox:
-    """A folder that receives packed files as ``<delivery>/<date>/<file>``.
-
-    A packed file has no header or footer to show that it is complete. So a sender writes a whole
-    delivery first and then calls :meth:`announce`, which adds the marker ``<delivery>.ready``.
-    Spark's file source tracks just those markers, and tasks list and read the files.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = qualified(spark, folder)
-
-    def announce(self, delivery: str) -> None:
-        """Declare the subfolder ``delivery`` complete. It must not change afterwards."""
-        storage.write_text(f"{self.folder}/{delivery}{_READY}", delivery)
-
-    def deliveries(self) -> DataFrame:
-        """Return the stream of announced deliveries, each a row with its ``path``."""
-        storage.make_folder(self.folder)
-        markers = self.spark.readStream.text(f"{self.folder}/*{_READY}")
-        return markers.select(F.concat(F.lit(f"{self.folder}/"), "value").alias("path"))
+def announce(inbox: str, delivery: str) -> None:
+    """Declare the subfolder ``delivery`` of ``inbox`` complete. It must not change afterwards."""
+    storage.write_text(f"{inbox}/{delivery}{_READY}", delivery)
 
 
 class FolderSummary(StreamJob):
-    """Keeps each date's summary current over the deliveries of an :class:`Inbox`.
+    """Keeps each date's summary current over the files delivered for it.
 
     Scratch files are skipped, empty files are counted and trailing fragments are dropped.
     """
@@ -55,6 +42,12 @@ class FolderSummary(StreamJob):
             F.year("file_date"),
         )
 
+    def watch(self, inbox: str) -> DataFrame:
+        """Return the stream of announced deliveries, each a row with its ``path``."""
+        inbox = qualified(self.spark, inbox)
+        markers = self.spark.readStream.text(f"{inbox}/*{_READY}")
+        return markers.select(F.concat(F.lit(f"{inbox}/"), "value").alias("path"))
+
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         file_date = F.col("folder_name").cast("date").alias("file_date")
         files = list_files(list_subfolders(batch).select(file_date, "path"))
@@ -69,7 +62,7 @@ class FolderSummary(StreamJob):
     def result(self) -> DataFrame:
         return self._days.read()
 
-    def backfill_files(
+    def backfill(
         self,
         catalog: DataFrame,
         blocks: DataFrame,
@@ -79,18 +72,24 @@ class FolderSummary(StreamJob):
         """Deliver catalogued files in the order that their last blocks came; return the result.
 
         Each wave is one delivery and is taken in by a new run of the query. A file is dated by its
-        ``modified_at``, so a late one adds to a date that an earlier wave began.
+        ``modified_at``, so a late one adds to a date that an earlier wave began. Calling this
+        again finishes a stopped backfill and delivers nothing twice.
         """
-        inbox = Inbox(self.spark, f"{self.folder}/inbox")
-        deliveries = {version_name(): wave for wave in wave_filters(blocks, "received_at", waves)}
-        delivery = F.coalesce(*(F.when(wave, name) for name, wave in deliveries.items()))
+        inbox = f"{self.folder}/inbox"
+        periods = wave_filters(blocks, "received_at", waves)
+        deliveries = {f"backfill-{number}": period for number, period in enumerate(periods)}
+        pending = [name for name in deliveries if not storage.exists(f"{inbox}/{name}{_READY}")]
+
+        delivery = F.coalesce(*(F.when(period, name) for name, period in deliveries.items()))
         place = F.concat_ws("/", delivery, F.col("modified_at").cast("date"), catalog_file_name())
         arrivals = blocks.groupBy("file_id").agg(F.max("received_at").alias("received_at"))
-        files = catalog.join(arrivals, "file_id").select("file_id", place.alias("place"))
-        path = F.concat(F.lit(f"{inbox.folder}/"), "place")
+        due = catalog.join(arrivals, "file_id").where(delivery.isin(pending))
+        files = due.select("file_id", place.alias("place"))
+        path = F.concat(F.lit(f"{inbox}/"), "place")
         write_bytes(place_blocks(blocks, files), files.columns, path, layout)
 
         for name in deliveries:
-            inbox.announce(name)
-            self.catch_up(inbox.deliveries())
+            if name in pending:
+                announce(inbox, name)
+            self.catch_up(inbox)
         return self.result()

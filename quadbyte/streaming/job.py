@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from itertools import pairwise
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quadbyte.functions.sizes import GIB
 from quadbyte.functions.summary import SUMMARY_COLUMNS, merged_summary
 from quadbyte.sources.partitioned import PartitionedTable
+from quadbyte.sources.tables import SCHEMAS
 from quadbyte.workspace import cached, qualified
 
 WAVES = 3
@@ -27,6 +29,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = qualified(spark, folder)
 
+    @abstractmethod
+    def watch(self, inbox: str) -> DataFrame:
+        """Return the stream of what arrives in the folder ``inbox``."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Add the steps that run inside the stream, such as those that keep state."""
         return stream
@@ -40,7 +46,7 @@ class StreamJob(ABC):
         """Read the result as of the last committed batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start, or go on where the last run stopped.
+        """Start on any stream with the columns of :meth:`watch`, or go on where a run stopped.
 
         With ``every``, say ``"1 minute"``, the query keeps running. Without, it ends when it has
         taken in everything that is there now.
@@ -49,35 +55,49 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.foreachBatch(self.commit).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Take in everything that has arrived, and stop."""
-        self.start(stream).awaitTermination()
+    def catch_up(self, inbox: str) -> None:
+        """Take in everything that has arrived in ``inbox``, and stop."""
+        self.start(self.watch(inbox)).awaitTermination()
+
+    def _table(self, name: str, schema: str, partition: Column) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
+
+    def _log(self, name: str, schema: str) -> PartitionedTable:
+        """Return a table to which each batch adds one partition, under its ``batch_id``."""
+        folder, schema = f"{self.folder}/{name}", f"batch_id bigint, {schema}"
+        return PartitionedTable(self.spark, folder, schema, F.col("batch_id"), clustered=True)
+
+
+class RowStreamJob(StreamJob):
+    """A job on rows of the input table ``source``, whose column ``arrival`` says when they came."""
 
-    def backfill(self, rows: DataFrame, arrival: str, waves: int = WAVES) -> DataFrame:
-        """Pass a stored table through the stream in order of ``arrival``; return the result.
+    source: ClassVar[str]
+    arrival: ClassVar[str] = "received_at"
+
+    def watch(self, inbox: str) -> DataFrame:
+        reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        return reader.option("maxBytesPerTrigger", MOST_BATCH_BYTES).parquet(inbox)
+
+    def backfill(self, rows: DataFrame, waves: int = WAVES) -> DataFrame:
+        """Pass stored rows through the stream in order of arrival, and return the result.
 
         Each wave of rows is appended to an inbox folder and taken in by a new run of the query.
         """
         inbox = f"{self.folder}/inbox"
-        reader = self.spark.readStream.schema(rows.schema)
-        for in_wave in wave_filters(rows, arrival, waves):
+        for in_wave in wave_filters(rows, self.arrival, waves):
             rows.where(in_wave).write.mode("append").parquet(inbox)
-            self.catch_up(reader.option("maxBytesPerTrigger", MOST_BATCH_BYTES).parquet(inbox))
+            self.catch_up(inbox)
         return self.result()
 
-    def _table(self, name: str, schema: str, partition: Column) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
-
 
 def wave_filters(rows: DataFrame, arrival: str, waves: int) -> list[Column]:
-    """Split the time that the column ``arrival`` spans into ``waves`` equally long periods.
-
-    Each is returned as a plain range condition, which a Parquet scan can use to skip data.
-    """
+    """Split the time that the column ``arrival`` spans into conditions for equal periods."""
     time = F.col(arrival)
     epoch = F.lit("1970-01-01").cast(rows.schema[arrival].dataType)
     ends = (F.timestamp_diff("SECOND", epoch, end) for end in (F.min(time), F.max(time)))
     first, last = rows.agg(*map(F.zeroifnull, ends)).first()
+
+    # The ends were cut to whole seconds, so the periods reach one second further on both sides.
     period = (last - first + 2) // waves + 1
     seconds = (F.lit(first - 1 + number * period).cast("long") for number in range(waves + 1))
     bounds = [F.timestamp_add("SECOND", second, epoch) for second in seconds]

@@ -11,13 +11,12 @@ from quadbyte.operators.reports import (
 )
 from quadbyte.sources.partitioned import MOST_PARTITIONS, id_range_partition
 from quadbyte.sources.tables import SCHEMAS
-from quadbyte.streaming.job import StreamJob
-from quadbyte.workspace import materialize
+from quadbyte.streaming.job import RowStreamJob
 
 _ARCHIVE_BITS = 16
 
 
-class ArchiveSummaries(StreamJob):
+class ArchiveSummaries(RowStreamJob):
     """Merges reports as they come; a retry replaces its chunk's earlier figures.
 
     A replaced extreme cannot be subtracted, so each chunk's counting report is stored. Subtotals
@@ -26,6 +25,9 @@ class ArchiveSummaries(StreamJob):
     latest report or recomputes from stored rows, which makes a replayed batch harmless.
     """
 
+    source = "chunk_reports"
+    arrival = "reported_at"
+
     def __init__(self, spark: SparkSession, folder: str, section_bits: int = 18):
         super().__init__(spark, folder)
         self._section = F.shiftright("chunk_id", section_bits)
@@ -43,9 +45,8 @@ class ArchiveSummaries(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        new = materialize(counting_reports(batch))
         touched = self._chunks.merge(
-            new, lambda stored, new: counting_reports(stored.unionByName(new))
+            batch, lambda stored, new: counting_reports(stored.unionByName(new))
         )
         sections = self._chunks.read(touched).groupBy("archive_id", self._section.alias("section"))
         touched = self._sections.upsert(

@@ -2,7 +2,7 @@ import pytest
 
 from quadbyte import cli
 from quadbyte.sources.versions import read_table
-from tests.helpers import pack, summary, unpack
+from tests.helpers import NOON, frame, pack, summary, unpack
 
 
 @pytest.fixture
@@ -18,7 +18,7 @@ def run(spark, capsys, monkeypatch):
 
 
 def test_defaults_are_a_2_gib_data_bin_read_strictly():
-    create, summarize = (cli._parser().parse_args([name]) for name in ("create", "summarize"))
+    create, summarize = (cli.build_parser().parse_args([name]) for name in ("create", "summarize"))
     assert (create.path, create.size_gib) == ("data.bin", 2)
     assert (summarize.path, summarize.mode) == ("data.bin", "strict")
 
@@ -57,3 +57,10 @@ def test_a_job_runs_by_name_and_saves_its_result(spark, run, sample_tables, tmp_
     stored, saved = (read_table(spark, str(tmp_path / name)) for name in ("chunks", "result"))
     assert stored.count() == saved.count() > 0
     assert run("run", "summarize", sample_tables, "--output", tmp_path)[0] == 1
+
+
+def test_a_stream_takes_in_its_inbox(spark, run, tmp_path):
+    arrived = frame(spark, [(1, 1, pack([4242]), None, NOON)], "feed_records")
+    arrived.write.parquet(str(tmp_path / "inbox"))
+    status, printed = run("watch", "running-summary", tmp_path / "inbox", tmp_path / "job")
+    assert (status, "4242" in printed) == (0, True)

@@ -67,7 +67,7 @@ def test_content_depends_on_the_salt_and_not_on_the_split(spark, tmp_path):
 def test_a_file_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch, pieces):
     def make(records):
         path = str(tmp_path / "data.bin")
-        quadbyte.create_file(spark, path, records * RECORD_GIB, layout=Layout(40, pieces))
+        quadbyte.create_file(spark, path, records * RECORD_GIB, 7, Layout(40, pieces))
 
     def sizes():
         return rows_of(quadbyte.file_sizes(spark, str(tmp_path)).select("size_bytes"))
@@ -79,6 +79,7 @@ def test_a_file_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch, pi
     assert sizes() == [(200,)]
     make(20)
     assert sizes() == [(80,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["data.bin"]
 
 
 def test_the_latest_valid_request_decides_each_file(spark, tables, tmp_path):

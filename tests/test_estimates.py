@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quadbyte.operators import estimates
 from quadbyte.plans import file_statistics, value_statistics
 from quadbyte.plans.common import DATASETS_SQL, VALID_SQL
+from quadbyte.sources.reader import file_spans, named_files
 from tests.helpers import rows_of, run_sql, spans_of
 
 
@@ -59,6 +60,15 @@ def test_a_sample_reaches_the_whole_file(spark):
     assert estimate.estimated_total == pytest.approx(sum(values), rel=0.3)
 
 
+def test_reading_only_the_sample_gives_the_same_estimate(spark, tmp_path):
+    for name, records in (("long", 5000), ("short", 3), ("empty", 0)):
+        (tmp_path / name).write_bytes(random.Random(records).randbytes(4 * records + 1))
+    files = named_files(spark, str(tmp_path))
+    by_seeking = rows_of(estimates.estimate_file_totals(files))
+    assert [row[:3] for row in by_seeking] == [("long", 5000, 1024), ("short", 3, 3)]
+    assert by_seeking == rows_of(estimates.estimate_totals(file_spans(files)))
+
+
 def test_distinct_estimates(spark, tables):
     datasets = values_by(tables, "dataset_id", "sequences")
     everything = {value for values in datasets.values() for value in values}

@@ -4,9 +4,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quadbyte.sources import storage, versions
+from quadbyte.sources.leftovers import superseded
 from quadbyte.sources.packed_file import Layout, locate
-from quadbyte.sources.partitioned import PartitionedTable
-from tests.helpers import frame, rows_of
+from quadbyte.sources.partitioned import PartitionedTable, partition_folders
+from tests.helpers import frame, published, rows_of
 
 SCHEMA = "id bigint, note string"
 
@@ -98,3 +99,16 @@ def test_a_batch_is_merged_once(spark, tmp_path):
         rows = frame(spark, [(batch_id, "a")], SCHEMA)
         table.merge(rows, lambda stored, new: stored.union(new), batch_id)
     assert rows_of(table.read()) == [(0, "a"), (1, "a")]
+
+
+def test_only_replaced_versions_and_partitions_are_leftovers(spark, tmp_path):
+    versions.write_table(spark.range(1), str(tmp_path / "whole"))
+    table = PartitionedTable(spark, str(tmp_path / "parts"), SCHEMA, F.col("id"))
+    table.overwrite(frame(spark, [(0, "a"), (1, "b")], SCHEMA))
+    (tmp_path / "v-made-by-someone-else").mkdir()
+    assert list(superseded(str(tmp_path))) == []
+
+    old = [partition_folders(str(tmp_path / "parts"))[1], str(published(tmp_path / "whole"))]
+    versions.write_table(spark.range(2), str(tmp_path / "whole"))
+    table.upsert(frame(spark, [(1, "new")], SCHEMA), ["id"])
+    assert list(superseded(str(tmp_path))) == old

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from quadbyte.sources.packed_file import Layout
 from quadbyte.streaming.blocks import CompletedFiles
 from quadbyte.streaming.feed import HourlySummary, PackedFeed, RunningSummary
-from quadbyte.streaming.folder import FolderSummary, Inbox
+from quadbyte.streaming.folder import FolderSummary, announce
 from quadbyte.streaming.reports import ArchiveSummaries
 from tests.helpers import NOON, as_blocks, frame, pack, rows_of
 
@@ -19,7 +19,7 @@ EARLY = [(1, 1, pack([5]), NOON, NOON), (2, 1, b"?", NOON, NOON)]
 LATE = [*EARLY, (3, 1, pack([5]), NOON, NOON + 3 * DAY), (2**40, 1, pack([9]), None, NOON)]
 
 
-def catch_up_after_a_crash(job, stream):
+def catch_up_after_a_crash(job, inbox):
     """Stop the query after its batch was committed but before Spark noted that, then restart."""
     commit = job.commit
 
@@ -30,18 +30,18 @@ def catch_up_after_a_crash(job, stream):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(job, "commit", commit_and_crash)
         with pytest.raises(StreamingQueryException, match="made-up crash"):
-            job.catch_up(stream)
-    job.catch_up(stream)
+            job.catch_up(inbox)
+    job.catch_up(inbox)
 
 
 @pytest.fixture
 def send(spark, tmp_path):
-    """Append rows to an inbox and return the stream over it."""
+    """Append rows to an inbox folder and return its path."""
+    inbox = str(tmp_path / "inbox")
 
     def append(rows, table):
-        batch = frame(spark, rows, table)
-        batch.write.mode("append").parquet(str(tmp_path / "inbox"))
-        return spark.readStream.schema(batch.schema).parquet(str(tmp_path / "inbox"))
+        frame(spark, rows, table).write.mode("append").parquet(inbox)
+        return inbox
 
     return append
 
@@ -107,12 +107,20 @@ def test_a_folder_is_read_one_announced_delivery_at_a_time(spark, tmp_path):
     for name, data in files.items():
         (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "inbox" / name).write_bytes(data)
-    inbox, job = Inbox(spark, str(tmp_path / "inbox")), FolderSummary(spark, str(tmp_path / "job"))
+    inbox, job = str(tmp_path / "inbox"), FolderSummary(spark, str(tmp_path / "job"))
 
-    inbox.announce("one")
-    catch_up_after_a_crash(job, inbox.deliveries())
+    announce(inbox, "one")
+    catch_up_after_a_crash(job, inbox)
     assert rows_of(job.result()) == [(MONDAY, 2, 2, 3, 1, 2)]
 
-    inbox.announce("two")
-    job.catch_up(inbox.deliveries())
+    announce(inbox, "two")
+    job.catch_up(inbox)
     assert rows_of(job.result()) == [(MONDAY, 3, 3, 7, 1, 4), (THURSDAY, 1, 0, 0, 2**32, 0)]
+
+
+def test_a_repeated_backfill_delivers_no_file_twice(spark, tmp_path):
+    catalog = frame(spark, [(1, 1, "a", None, NOON)], "data_files")
+    blocks = frame(spark, as_blocks(1, pack([4, 5]), [3]), "file_blocks")
+    for _ in range(2):
+        result = FolderSummary(spark, str(tmp_path)).backfill(catalog, blocks, waves=1)
+        assert rows_of(result) == [(MONDAY, 1, 2, 9, 4, 5)]
