@@ -17,7 +17,7 @@ from quadbyte.operators.files import summarize_files
 from quadbyte.parallel.prefix import SUM, bucket_by_range, fold_before
 from quadbyte.sources.blocks import block_file_sizes, block_spans, distinct_blocks, place_blocks
 from quadbyte.sources.packed_file import DEFAULT_LAYOUT, SUFFIX, Layout
-from quadbyte.sources.reader import file_spans, locate_files
+from quadbyte.sources.reader import ROW_RANGE_BYTES, file_spans, locate_files
 from quadbyte.sources.spans import span_values
 from quadbyte.sources.storage import HIDDEN_PREFIXES
 from quadbyte.sources.versions import replacing
@@ -92,7 +92,7 @@ def scan_datasets(files: DataFrame, on_partial: str = "drop") -> DataFrame:
     placed = with_dataset_positions(
         files.select("dataset_id", "file_id", "file_name", "file", "size_bytes")
     )
-    spans = _in_dataset(file_spans(placed.drop("file_name"), on_partial))
+    spans = _in_dataset(file_spans(placed.drop("file_name"), on_partial, ROW_RANGE_BYTES))
     values = span_values(spans, ["dataset_id", "file_id"])
     return values.select("dataset_id", "idx", "file_id", "value")
 

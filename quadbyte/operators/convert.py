@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadbyte.functions.integers import exact, quotient
 from quadbyte.parallel.joins import Lookup
 from quadbyte.sources.partitioned import PartitionedTable, id_range_partition
-from quadbyte.sources.reader import range_spans, trailing_fragments, whole_files
+from quadbyte.sources.reader import ROW_RANGE_BYTES, range_spans, trailing_fragments, whole_files
 from quadbyte.sources.spans import span_values
 from quadbyte.workspace import materialize, task_count
 
@@ -51,7 +51,8 @@ class RecordStore:
         tasks = -(-task_count(files.sparkSession) // len(partitions))
         number = F.array_position(F.lit(partitions).cast("array<long>"), self.records.partition)
         home = number * tasks + F.pmod(F.hash("file_id"), F.lit(tasks))
-        return span_values(range_spans(whole_files(files), home=home), ["file_id"])
+        spans = range_spans(whole_files(files), ROW_RANGE_BYTES, home=home)
+        return span_values(spans, ["file_id"])
 
     def report(self, files: DataFrame) -> DataFrame:
         """Tell what the store holds for each ``file_id`` of ``files``.

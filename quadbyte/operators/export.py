@@ -1,40 +1,55 @@
 """Write sequences of records as packed files or equal shards, and describe what was written."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadbyte.functions.codec import RECORD_BYTES, RECORD_DTYPE, is_u32, records_in
+from quadbyte.functions.codec import DOMAIN_SIZE, RECORD_BYTES, RECORD_DTYPE, is_u32, records_in
 from quadbyte.functions.integers import exact
 from quadbyte.operators.aggregates import POSITION_BITS, SPAN_SUMMARY_SCHEMA, span_summary
 from quadbyte.operators.records import valid_values
 from quadbyte.parallel.prefix import SUM, bucket_by_position, fold_before
+from quadbyte.sources import arrow
 from quadbyte.sources.packed_file import DEFAULT_LAYOUT, SUFFIX, Layout
 from quadbyte.sources.reader import RANGE_BYTES, file_spans, locate_files
-from quadbyte.sources.spans import (
-    Columns,
-    SpanBatch,
-    cut_bytes,
-    cut_into_pages,
-    map_spans,
-    pack_values,
-)
+from quadbyte.sources.spans import Columns, SpanBatch, cut_bytes, cut_into_pages, map_spans
 from quadbyte.sources.versions import replacing, write_table
 from quadbyte.sources.writer import write_bytes, write_spans
-from quadbyte.workspace import qualified
+from quadbyte.workspace import materialize, qualified
 
 SHARD_RECORDS = 16384
 
 
 def pack_sequences(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pack each key's ``value`` column into spans in ``idx`` order, closing any gaps in ``idx``."""
-    rows = values.select(*keys, "idx", "value", F.lit(1).alias("one"))
-    ranked = fold_before(bucket_by_position(rows, keys, "idx", POSITION_BITS), rank=(SUM, "one"))
-    return pack_values(ranked.withColumn("idx", F.col("rank")), keys)
+    """Pack each key's valid values into spans in ``idx`` order, closing any gaps in ``idx``.
+
+    A span is one bucket of neighbouring positions. Only the buckets' counts need a running sum.
+    """
+    bucket = [*keys, "bucket"]
+    rows = valid_values(values).withColumn("bucket", F.shiftright("idx", POSITION_BITS))
+    counts = materialize(rows.groupBy(*bucket).count())
+    places = fold_before(
+        bucket_by_position(counts, keys, "bucket", POSITION_BITS), first_idx=(SUM, "count")
+    )
+
+    # An entry holds the position within the bucket above the value, so entries sort by position.
+    entry = F.pmod("idx", F.lit(2**POSITION_BITS)) * DOMAIN_SIZE + F.col("value")
+    entries = rows.groupBy(*bucket).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    placed = entries.join(places.hint("merge"), bucket).select(*keys, "first_idx", "entries")
+    schema = placed.select(*keys, "first_idx", F.lit(b"").alias("data")).schema
+    return placed.mapInArrow(_pack_entries, schema.toNullable())
+
+
+def _pack_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        values = rows["entries"].flatten().to_numpy() % DOMAIN_SIZE
+        sizes = rows["entries"].value_lengths().to_numpy() * RECORD_BYTES
+        data = arrow.binary_column(values.astype(RECORD_DTYPE), sizes)
+        yield rows.drop_columns("entries").append_column("data", data)
 
 
 def export_datasets(values: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -48,7 +63,7 @@ def export_datasets(values: DataFrame, folder: str, layout: Layout = DEFAULT_LAY
     rejected = values.where(value.isNull() | ~is_u32(value)).withColumn("reason", reason)
     write_table(rejected, f"{folder}/rejected")
 
-    spans = pack_sequences(valid_values(values), ["dataset_id"])
+    spans = pack_sequences(values, ["dataset_id"])
     with replacing(f"{folder}/files") as version:
         path = F.concat(F.lit(f"{version}/dataset-"), F.col("dataset_id"), F.lit(SUFFIX))
         return locate_files(write_spans(spans, ["dataset_id"], path, layout))

@@ -3,7 +3,7 @@
 Of the fixes for one ``idx``, the one with the latest ``fixed_at`` wins, then the highest id.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadbyte.functions.summary import SUMMARY_SCHEMA
@@ -11,13 +11,17 @@ from quadbyte.operators.aggregates import chunk_of, summarize_chunks
 from quadbyte.parallel.joins import Lookup
 from quadbyte.sources.partitioned import PartitionedTable, id_range_partition
 
-_FIX_COLUMNS = ("fixed_at", "fix_id", "is_delete", "dataset_id", "value")
+_VICINITY_BITS = 6
+
+
+def _newest() -> Column:
+    """Aggregate to the winning fix. A row without a fix has nulls first, so any fix beats it."""
+    return F.max(F.struct("fixed_at", "fix_id", "is_delete", "dataset_id", "value")).alias("newest")
 
 
 def latest_fixes(fixes: DataFrame) -> DataFrame:
     """Keep the winning fix for each ``idx``."""
-    latest = fixes.groupBy("idx").agg(F.max(F.struct(*_FIX_COLUMNS)).alias("fix"))
-    return latest.select("idx", "fix.*")
+    return fixes.groupBy("idx").agg(_newest()).select("idx", "newest.*")
 
 
 class ValueTable:
@@ -28,23 +32,26 @@ class ValueTable:
     stretches of ``2**partition_bits`` positions, are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_bits: int = 20):
+    def __init__(self, spark: SparkSession, folder: str, partition_bits: int = 18):
+        self._stretch = F.shiftright("idx", partition_bits)
         self._table = PartitionedTable(
             spark,
             folder,
             "idx bigint, was_loaded boolean, fixed_at timestamp_ntz, fix_id bigint, "
             "is_delete boolean, dataset_id bigint, value bigint",
             id_range_partition("idx", partition_bits),
+            clustered=True,
         )
 
     def load(self, values: DataFrame) -> None:
         """Replace the table's content with uncorrected rows."""
         unfixed = {"was_loaded": True, "fixed_at": None, "fix_id": None, "is_delete": False}
-        self._table.overwrite(values.withColumns({k: F.lit(v) for k, v in unfixed.items()}))
+        rows = values.repartition(self._stretch)
+        self._table.overwrite(rows.withColumns({k: F.lit(v) for k, v in unfixed.items()}))
 
     def apply(self, fixes: DataFrame) -> None:
         """Merge updates, inserts and deletes into the table."""
-        self._table.merge(latest_fixes(fixes), _with_newer_fixes)
+        self._table.merge(fixes, self._with_fixes)
 
     def read(self) -> DataFrame:
         """Return the rows with their ``origin``: ``kept``, ``updated`` or ``inserted``."""
@@ -56,15 +63,28 @@ class ValueTable:
         rows = self._table.read().where(~F.col("is_delete"))
         return rows.select("idx", "dataset_id", "value", origin.alias("origin"))
 
-
-def _with_newer_fixes(stored: DataFrame, fixes: DataFrame) -> DataFrame:
-    content = F.struct(*_FIX_COLUMNS)
-    joined = stored.select("idx", "was_loaded", content.alias("old")).join(
-        fixes.select("idx", content.alias("new")), "idx", "full"
-    )
-    return joined.withColumn("newer", F.greatest("old", "new")).select(
-        "idx", F.coalesce("was_loaded", F.lit(False)).alias("was_loaded"), "newer.*"
-    )
+    def _with_fixes(self, stored: DataFrame, fixes: DataFrame) -> DataFrame:
+        """Merge the fixes in. If they are few, rows far from any are copied without a shuffle."""
+        vicinity = F.shiftright("idx", _VICINITY_BITS).alias("vicinity")
+        named = Lookup(fixes.select(vicinity).distinct(), ["vicinity"])
+        if not named.is_small:
+            return self._newest_rows(stored, fixes)
+        near, far = (
+            named.join_to(stored.select("*", vicinity), how).drop("vicinity")
+            for how in ("semi", "anti")
+        )
+        return far.unionByName(self._newest_rows(near, fixes))
+
+    def _newest_rows(self, stored: DataFrame, fixes: DataFrame) -> DataFrame:
+        """Keep each position's newest content, in one shuffle that also groups the output."""
+        rows = stored.unionByName(latest_fixes(fixes).withColumn("was_loaded", F.lit(False)))
+        return (
+            rows.withColumn("stretch", self._stretch)
+            .repartition("stretch")
+            .groupBy("idx", "stretch")
+            .agg(F.bool_or("was_loaded").alias("was_loaded"), _newest())
+            .select("idx", "was_loaded", "newest.*")
+        )
 
 
 class ChunkSummaryTable:

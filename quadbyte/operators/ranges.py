@@ -18,7 +18,7 @@ from quadbyte.operators.aggregates import (
     span_summary,
 )
 from quadbyte.parallel.joins import salted_join
-from quadbyte.sources.reader import range_spans
+from quadbyte.sources.reader import ROW_RANGE_BYTES, range_spans
 from quadbyte.sources.spans import cut_into_pages, map_spans, span_values
 from quadbyte.workspace import materialize
 
@@ -53,7 +53,7 @@ def scan_ranges(files: DataFrame, requests: DataFrame) -> DataFrame:
             "request_id", "file", "start_byte", (F.col("after") * RECORD_BYTES).alias("end_byte")
         )
     )
-    return span_values(range_spans(ranges), ["request_id"])
+    return span_values(range_spans(ranges, ROW_RANGE_BYTES), ["request_id"])
 
 
 def summarize_ranges(
@@ -79,13 +79,14 @@ def summarize_ranges(
     is_ok = F.col("status") == "ok"
     filled = judged.where(is_ok & (F.col("first") < F.col("after")))
 
-    parts = (
-        judged.select("request_id", "status")
-        .unionByName(_page_parts(spans, filled, page_records), allowMissingColumns=True)
-        .unionByName(_pyramid_parts(spans, filled, page_records), allowMissingColumns=True)
+    parts = _page_parts(spans, filled, page_records).unionByName(
+        _pyramid_parts(spans, filled, page_records)
     )
-    merged = parts.groupBy("request_id").agg(
-        F.max("status").alias("status"), *merged_summary("record_count")
+    merged = (
+        judged.select("request_id", "status")
+        .unionByName(parts.withColumn("status", F.lit("ok")), allowMissingColumns=True)
+        .groupBy("request_id", "status")
+        .agg(*merged_summary("record_count"))
     )
     figures = only_when(is_ok, "record_count", *SUMMARY_COLUMNS)
     return merged.select("request_id", "status", *figures)
@@ -114,7 +115,8 @@ def _page_parts(spans: DataFrame, requests: DataFrame, page_records: int) -> Dat
     first = F.greatest("low", "first_idx")
     offset = ((first - F.col("first_idx")) * RECORD_BYTES).cast("int")
     length = ((F.col("high") - first) * RECORD_BYTES).cast("int")
-    clipped = salted_join(ends, pages, ["file_id", "page_no"]).where(length > 0).select(
+    overlapping = salted_join(ends, pages, ["file_id", "page_no"]).where(length > 0)
+    clipped = overlapping.select(
         "request_id",
         first.alias("first_idx"),
         F.substring("data", offset + 1, length).alias("data"),

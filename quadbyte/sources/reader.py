@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quadbyte.functions.codec import RECORD_BYTES, records_in
-from quadbyte.functions.sizes import whole_records
+from quadbyte.functions.sizes import MIB, whole_records
 from quadbyte.parallel.slices import spread_slices
 from quadbyte.sources import arrow, packed_file, storage
 from quadbyte.sources.spans import BATCH_BYTES, read_ranges
@@ -21,6 +21,9 @@ from quadbyte.workspace import qualified, task_count
 
 RANGE_BYTES = BATCH_BYTES
 
+# Making a row of each record costs far more per byte, so such reads are shared out more finely.
+ROW_RANGE_BYTES = MIB
+
 # The column ``file``: a :class:`~quadbyte.sources.packed_file.PackedFile` as a struct.
 FILE_TYPE = StructType(
     [

@@ -12,6 +12,7 @@ from quadbyte.operators.reports import (
 from quadbyte.sources.partitioned import MOST_PARTITIONS, id_range_partition
 from quadbyte.sources.tables import SCHEMAS
 from quadbyte.streaming.job import RowStreamJob
+from quadbyte.workspace import cached
 
 _ARCHIVE_BITS = 16
 
@@ -49,9 +50,8 @@ class ArchiveSummaries(RowStreamJob):
             batch, lambda stored, new: counting_reports(stored.unionByName(new))
         )
         sections = self._chunks.read(touched).groupBy("archive_id", self._section.alias("section"))
-        touched = self._sections.upsert(
-            sections.agg(*subtotal_of_chunks()), ["archive_id", "section"]
-        )
+        with cached(sections.agg(*subtotal_of_chunks())) as subtotals:
+            touched = self._sections.upsert(subtotals, ["archive_id", "section"])
         self._archives.overwrite(merge_subtotals(self._sections.read(touched)), touched)
 
     def result(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quadbyte.parallel import joins
 from tests.awkward import awkward_rows
 from tests.helpers import write_tables
 
@@ -50,3 +51,10 @@ def empty_tables(tmp_path_factory) -> str:
 def tables(request) -> str:
     """Each set of input tables in turn."""
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, monkeypatch) -> None:
+    """Run a test once as it is, and once as if every lookup were too large to broadcast."""
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)

@@ -34,9 +34,8 @@ def test_records_are_whole_across_blocks_and_segments(blocks):
     assert rows_of(span_values(block_spans(blocks), ["file_id"])) == records_of(FILES)
 
 
-@pytest.mark.parametrize("limit", [0, 2**20])
-def test_only_chosen_files_are_read(spark, blocks, monkeypatch, limit):
-    monkeypatch.setattr("quadbyte.parallel.joins.BROADCAST_LIMIT_BYTES", limit)
+@pytest.mark.usefixtures("either_join")
+def test_only_chosen_files_are_read(spark, blocks):
     spans = chosen_block_spans(blocks, frame(spark, [(3,), (5,), (99,)], "file_id bigint"))
     assert rows_of(span_values(spans, ["file_id"])) == records_of([3, 5])
 

@@ -86,6 +86,7 @@ def test_a_daily_load_goes_on_from_stored_summaries_and_can_redo_a_day(spark, tm
     assert rows_of(load.accepted.read().select("idx", "value")) == [(1, 5), (3, 2), (5, 9)]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_fixes_may_come_again_and_in_any_order(spark, tmp_path):
     older = [(1, 0, 1, 50, False, NOON), (2, 1, 1, 51, False, NOON), (3, 9, 1, None, True, NOON)]
     later = NOON + DAY
@@ -98,6 +99,7 @@ def test_fixes_may_come_again_and_in_any_order(spark, tmp_path):
         assert rows_of(table.read()) == expected
 
 
+@pytest.mark.usefixtures("either_join")
 def test_only_touched_chunks_are_redone(spark, tmp_path):
     values = [(0, 1, 10), (1, 1, 99), (2, 1, 20), (4, 1, 30)]
     fixes = frame(spark, [(1, 1, 1, 11, False, NOON), (2, 2, 1, None, True, NOON)], "value_fixes")
