@@ -16,6 +16,7 @@ from quadbyte.operators.aggregates import summarize_spans
 from quadbyte.operators.create import DEFAULT_FILE_NAME, create_file
 from quadbyte.operators.files import MODES, file_sizes, summarize_file
 from quadbyte.operators.generate import DEFAULT_SIZE_GIB
+from quadbyte.operators.resume import INSTALLMENTS, ResumableSummary
 from quadbyte.plans.registry import JOBS
 from quadbyte.session import build_session
 from quadbyte.sources.leftovers import superseded
@@ -109,6 +110,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
     summarize.set_defaults(run=lambda spark, args: summarize_file(spark, args.path, args.mode))
 
+    resume = spark_command("resume", help="summarize each file, going on from a stopped run")
+    resume.add_argument("path")
+    resume.add_argument("store", help="the folder that keeps finished ranges between runs")
+    resume.add_argument("--installments", type=int, default=INSTALLMENTS, help="commits in all")
+    resume.set_defaults(run=_resume)
+
     sizes = spark_command("sizes", help="list file sizes without reading the files")
     sizes.add_argument("path", **path)
     sizes.set_defaults(run=lambda spark, args: file_sizes(spark, args.path))
@@ -147,6 +154,11 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return create_file(spark, args.path, args.size_gib, args.salt, Layout(pieces=args.pieces))
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files = named_files(spark, args.path)
+    return ResumableSummary(files, args.store, installments=args.installments).file_summaries()
+
+
 def _estimate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return estimates.estimate_file_totals(named_files(spark, args.path))
 

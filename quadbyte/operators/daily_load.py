@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quadbyte.functions.codec import try_decode
 from quadbyte.functions.summary import SUMMARY_COLUMNS, SUMMARY_SCHEMA, summary_of
 from quadbyte.operators.records import drop_partial_records, record_status
+from quadbyte.sources import storage
 from quadbyte.sources.partitioned import PartitionedTable
+from quadbyte.workspace import qualified
 
 _EPOCH = date(1970, 1, 1)
 _ROW_SCHEMA = "load_date date, dataset_id bigint, idx bigint"
@@ -26,8 +28,8 @@ def load_date() -> Column:
 class DailyLoad:
     """Three tables by day: ``accepted`` values, the ``quarantine`` and running ``summaries``.
 
-    The summaries are committed last and say how far the load has come. A run that stops before
-    that is simply repeated, since loading a day replaces the day.
+    A bookmark, moved last, says which days are loaded for good. A run that stops before that is
+    simply repeated, since loading a day replaces the day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,22 +39,23 @@ class DailyLoad:
         self.accepted = table("accepted", f"{_ROW_SCHEMA}, value bigint")
         self.quarantine = table("quarantine", f"{_ROW_SCHEMA}, record binary, reason string")
         self._summaries = table("summaries", _SUMMARIES_SCHEMA)
+        self._bookmark = qualified(spark, f"{folder}/_LOADED_THROUGH")
 
-    def last_day(self) -> date | None:
-        """Return the latest day that has been loaded."""
-        days = self._summaries.partitions()
-        return _EPOCH + timedelta(days[-1]) if days else None
+    def loaded_through(self) -> date | None:
+        """Return the latest day that was over when it was loaded."""
+        day = storage.read_text(self._bookmark)
+        return date.fromisoformat(day) if day else None
 
     def run(self, feed: DataFrame, since: date | None = None, through: date | None = None) -> None:
-        """Load the days from ``since`` to ``through``; by default all after :meth:`last_day`.
+        """Load the days after :meth:`loaded_through`, or again from ``since``.
 
-        Name a day in ``since`` to load it again, say because it was not over the first time.
+        ``through`` names the last day to load, which must be over. Without it the feed's newest
+        day is loaded as far as it has come, and the next run loads it again.
         """
-        if since is not None:
-            feed = feed.where(load_date() >= since)
-        elif (last := self.last_day()) is not None:
-            feed = feed.where(load_date() > last)
-        if through is not None:
+        loaded = self.loaded_through()
+        if since or loaded:
+            feed = feed.where(load_date() >= (since or loaded + timedelta(1)))
+        if through:
             feed = feed.where(load_date() <= through)
         rows = feed.select(load_date().alias("load_date"), "dataset_id", "idx", "record")
         days = self.accepted.partitions_of(rows)
@@ -66,6 +69,9 @@ class DailyLoad:
         self.quarantine.overwrite(faults.distinct(), days)
         self._update_summaries(days)
 
+        finished = through or _EPOCH + timedelta(days[-1] - 1)
+        storage.write_text(self._bookmark, max(finished, loaded or finished).isoformat())
+
     def summaries(self) -> DataFrame:
         """Return each dataset's counts for a day, and its summary up to and including that day."""
         return self._summaries.read().drop("that_day")

@@ -28,6 +28,7 @@ _FLOAT_EXPONENTS = (110, 157)
 
 _TRAITS = 8
 _TRAINING_ROWS_PER_TASK = 200_000
+_FEWEST_TRAINING_TASKS = 8
 
 
 def is_text(values: np.ndarray) -> np.ndarray:
@@ -116,7 +117,7 @@ def train_layout_model(features: DataFrame, labels: DataFrame, folder: str) -> b
     files = training.count()
     if files == 0:
         return False
-    tasks = -(-files // _TRAINING_ROWS_PER_TASK)
+    tasks = max(files // _TRAINING_ROWS_PER_TASK, _FEWEST_TRAINING_TASKS)
     training = training.repartition(tasks, "file_id").sortWithinPartitions("file_id")
 
     indexer = StringIndexer(inputCol="known", outputCol="label").fit(training)

@@ -5,23 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadbyte.functions.codec import records_in
+from quadbyte.functions.codec import RECORD_BYTES, records_in
 from quadbyte.functions.integers import ceil_div, quotient
 from quadbyte.functions.summary import SUMMARY_SCHEMA, merged_summary, summary_or_empty
-from quadbyte.operators.aggregates import POSITION_BITS, SPAN_SUMMARY_SCHEMA, span_summary
-from quadbyte.parallel.prefix import KEY_TOTAL, SUM, bucket_by_position, fold_before
+from quadbyte.operators.aggregates import SPAN_SUMMARY_SCHEMA, span_summary
+from quadbyte.parallel.prefix import KEY_TOTAL, SUM, bucket_by_range, fold_before
 from quadbyte.sources.partitioned import PartitionedTable
 from quadbyte.sources.reader import FILE_TYPE, RANGE_BYTES, range_spans, record_bytes
 from quadbyte.sources.spans import map_spans
-from quadbyte.workspace import materialize
+
+INSTALLMENTS = 16
 
 _WORK_SCHEMA = (
-    f"installment bigint, file_id bigint, file {FILE_TYPE.simpleString()}, size_bytes bigint, "
+    f"installment bigint, file {FILE_TYPE.simpleString()}, size_bytes bigint, "
     "start_byte bigint, end_byte bigint"
 )
 _RANGES_SCHEMA = (
-    "installment bigint, resumed boolean, file_id bigint, range_no bigint, record_count bigint, "
-    f"{SUMMARY_SCHEMA}"
+    f"installment bigint, resumed boolean, range_no bigint, record_count bigint, {SUMMARY_SCHEMA}"
 )
 
 
@@ -35,7 +35,11 @@ class ResumableSummary:
     """
 
     def __init__(
-        self, files: DataFrame, store: str, range_bytes: int = RANGE_BYTES, installments: int = 16
+        self,
+        files: DataFrame,
+        store: str,
+        range_bytes: int = RANGE_BYTES,
+        installments: int = INSTALLMENTS,
     ):
         records_in(range_bytes, "range_bytes")
         if installments < 1:
@@ -46,8 +50,9 @@ class ResumableSummary:
         table = partial(
             PartitionedTable, files.sparkSession, partition=F.col("installment"), clustered=True
         )
-        self._work = table(f"{store}/work", _WORK_SCHEMA)
-        self._ranges = table(f"{store}/ranges", _RANGES_SCHEMA)
+        key = f"file_id {dict(files.dtypes)['file_id']}"
+        self._work = table(f"{store}/work", f"{key}, {_WORK_SCHEMA}")
+        self._ranges = table(f"{store}/ranges", f"{key}, {_RANGES_SCHEMA}")
 
     def run(self, stop_after: int | None = None) -> int:
         """Do the open installments, or only ``stop_after`` of them; return how many remain."""
@@ -75,11 +80,14 @@ class ResumableSummary:
             .agg(
                 F.count("*").alias("range_count"),
                 F.count_if(~F.col("resumed")).alias("reused_ranges"),
-                *merged_summary(),
+                *merged_summary("record_count"),
             )
         )
-        files = self.files.select("file_id").join(merged, "file_id", "left").fillna(0, counts)
-        return files.select("file_id", *counts, *summary_or_empty())
+        files = self.files.join(merged, "file_id", "left")
+        is_covered = F.zeroifnull("record_count") * RECORD_BYTES == record_bytes()
+        complaint = F.format_string("File %s has changed since this store was begun", "file_id")
+        checked = files.where(F.assert_true(is_covered, complaint).isNull())
+        return checked.select("file_id", *counts, *summary_or_empty()).fillna(0, counts)
 
     def _divide(self) -> DataFrame:
         """Number all ranges across the files and give each installment its stretch of them."""
@@ -88,7 +96,7 @@ class ResumableSummary:
             "file_id", "file", size, ceil_div(size, self.range_bytes).alias("ranges")
         )
         numbered = fold_before(
-            bucket_by_position(materialize(files), [], "file_id", POSITION_BITS),
+            bucket_by_range(files, [], ["file_id"]),
             ranges_before=(SUM, "ranges"),
             all_ranges=(KEY_TOTAL, "ranges"),
         )

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from quadbyte.workspace import is_single_machine
+
 # Spark drops a checkpoint's files once nothing refers to it, which long streams depend on.
 _DEFAULTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
@@ -16,6 +18,6 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
     # Spark's default of 200 partitions is meant for a cluster and only slows one machine down.
     context = spark.sparkContext
     partitions = "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and not context.getConf().contains(partitions):
+    if is_single_machine(spark) and not context.getConf().contains(partitions):
         spark.conf.set(partitions, context.defaultParallelism)
     return spark

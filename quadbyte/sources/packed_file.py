@@ -120,7 +120,8 @@ class Layout:
     def open_extent(self, uri: str, number: int) -> AbstractContextManager[BinaryIO]:
         """Open one extent of a new file for writing. A retried task may write it again."""
         if self.in_pieces(uri):
-            return storage.atomic_output(f"{uri}/{_piece_name(number)}")
+            # A speculative attempt that is killed may take the end of its input for the real end.
+            return storage.atomic_output(f"{uri}/{_piece_name(number)}", keep_longer=True)
         _, path = storage.resolve(uri)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         file = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")

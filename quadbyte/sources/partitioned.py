@@ -16,6 +16,9 @@ MOST_PARTITIONS = 4096
 _MANIFEST = "_MANIFEST.json"
 _PART = "part"
 
+# Delta encoding stores ascending positions in next to no space, where a dictionary cannot help.
+_PARQUET_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 
 def id_range_partition(column: Column | str, bits: int) -> Column:
     """Partition by stretches of ``2**bits`` ids, wrapping so that partitions stay few."""
@@ -92,7 +95,8 @@ class PartitionedTable:
         if not self.clustered:
             # Unlike repartition, rebalance lets several tasks share a large partition.
             partitioned = partitioned.hint("rebalance", _PART)
-        partitioned.write.partitionBy(_PART).parquet(f"{self.folder}/{version}")
+        writer = partitioned.write.options(**_PARQUET_OPTIONS).partitionBy(_PART)
+        writer.parquet(f"{self.folder}/{version}")
 
         manifest = _manifest(self.folder)
         for part in self.partitions() if partitions is None else partitions:

@@ -74,8 +74,11 @@ def rename(source: str, target: str) -> None:
 
 
 @contextmanager
-def atomic_output(uri: str) -> Iterator[pa.NativeFile]:
-    """Open a stream whose bytes appear at ``uri`` all at once, when it is closed without error."""
+def atomic_output(uri: str, keep_longer: bool = False) -> Iterator[pa.NativeFile]:
+    """Open a stream whose bytes appear at ``uri`` all at once, when it is closed without error.
+
+    With ``keep_longer``, a file that is already there and has more bytes stays.
+    """
     filesystem, path = resolve(uri)
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
@@ -84,10 +87,14 @@ def atomic_output(uri: str) -> Iterator[pa.NativeFile]:
     try:
         with stream:
             yield stream
+            size = stream.tell()
     except BaseException:
         filesystem.delete_file(draft)
         raise
-    filesystem.move(draft, path)
+    if keep_longer and (info(uri).size or 0) > size:
+        filesystem.delete_file(draft)
+    else:
+        filesystem.move(draft, path)
 
 
 def write_text(uri: str, text: str) -> None:

@@ -71,7 +71,7 @@ class HourlySummary(RowStreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         time = F.coalesce("produced_at", "received_at")
-        is_late = F.col("received_at") > time + F.expr("INTERVAL 1 HOUR")
+        is_late = F.col("received_at") - F.expr("INTERVAL 1 HOUR") > time
         rows = drop_partial_records(stream).select(
             "idx",
             "dataset_id",

@@ -4,9 +4,11 @@ Files arrive in an inbox as ``<delivery>/<date>/<file>``. A packed file has no h
 show that it is complete. So a sender writes a whole delivery first and then announces it with the
 marker ``<delivery>.ready``, a text file that holds the delivery's name. Spark's file source tracks
 just those markers, and tasks list and read the files, which may have any size or be empty.
+
+One task lists one folder, so a busy date should have several: ``2025-03-03.0``, ``2025-03-03.1``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadbyte.functions.summary import SUMMARY_SCHEMA, merged_summary
@@ -21,6 +23,7 @@ from quadbyte.streaming.job import WAVES, StreamJob, add_summaries, wave_filters
 from quadbyte.workspace import qualified
 
 _READY = ".ready"
+_FILES_PER_FOLDER = 100_000
 
 
 def announce(inbox: str, delivery: str) -> None:
@@ -49,7 +52,7 @@ class FolderSummary(StreamJob):
         return markers.select(F.concat(F.lit(f"{inbox}/"), "value").alias("path"))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        file_date = F.col("folder_name").cast("date").alias("file_date")
+        file_date = F.substring_index("folder_name", ".", 1).cast("date").alias("file_date")
         files = list_files(list_subfolders(batch).select(file_date, "path"))
         spans = file_spans(files.withColumn("path", F.col("file.path")))
         new = (
@@ -81,9 +84,9 @@ class FolderSummary(StreamJob):
         pending = [name for name in deliveries if not storage.exists(f"{inbox}/{name}{_READY}")]
 
         delivery = F.coalesce(*(F.when(period, name) for name, period in deliveries.items()))
-        place = F.concat_ws("/", delivery, F.col("modified_at").cast("date"), catalog_file_name())
         arrivals = blocks.groupBy("file_id").agg(F.max("received_at").alias("received_at"))
         due = catalog.join(arrivals, "file_id").where(delivery.isin(pending))
+        place = F.concat_ws("/", delivery, _date_folder(catalog.count()), catalog_file_name())
         files = due.select("file_id", place.alias("place"))
         path = F.concat(F.lit(f"{inbox}/"), "place")
         write_bytes(place_blocks(blocks, files), files.columns, path, layout)
@@ -93,3 +96,9 @@ class FolderSummary(StreamJob):
                 announce(inbox, name)
             self.catch_up(inbox)
         return self.result()
+
+
+def _date_folder(files: int) -> Column:
+    """Pick one of so many folders for a file's date that even one date could hold all ``files``."""
+    number = F.pmod(F.hash("file_id"), F.lit(files // _FILES_PER_FOLDER + 1))
+    return F.concat_ws(".", F.col("modified_at").cast("date"), number)

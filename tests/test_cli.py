@@ -50,6 +50,14 @@ def test_an_inspection_names_files(run, tmp_path):
     assert (status, "stuck.bin" in printed, "4242" in printed) == (0, True, True)
 
 
+@pytest.mark.parametrize("command", ["estimate", "resume"])
+def test_a_folder_is_summed_file_by_file(run, tmp_path, command):
+    (tmp_path / "one.bin").write_bytes(pack([4000, 242]))
+    store = [tmp_path / "_store"] if command == "resume" else []
+    status, printed = run(command, tmp_path, *store)
+    assert (status, "one.bin" in printed, "4242" in printed) == (0, True, True)
+
+
 def test_a_job_runs_by_name_and_saves_its_result(spark, run, sample_tables, tmp_path):
     assert "summarize_chunks" in run("jobs")[1]
     folders = "--output", tmp_path / "chunks", "--save", tmp_path / "result"

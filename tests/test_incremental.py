@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from quadbyte.operators.convert import RecordStore
 from quadbyte.operators.daily_load import DailyLoad
@@ -55,6 +56,13 @@ def test_finished_ranges_are_not_read_again(put_files, tmp_path):
     assert sorted(job.range_summaries().inputFiles()) == sorted(stored.inputFiles())
 
 
+def test_a_store_made_for_other_files_is_refused(put_files, tmp_path):
+    ResumableSummary(put_files({1: pack([1])}), str(tmp_path / "store")).run()
+    grown = ResumableSummary(put_files({1: pack([1, 2])}), str(tmp_path / "store"))
+    with pytest.raises(SparkRuntimeException, match="File 1 has changed"):
+        grown.file_summaries().collect()
+
+
 def test_loading_a_file_again_replaces_its_rows(spark, put_files, tmp_path):
     store = RecordStore(spark, str(tmp_path / "store"))
     store.load(put_files({1: pack([1, 2]) + b"\xab", 2: pack([3]) + b"\xcd\xef", 3: pack([4])}))
@@ -71,7 +79,8 @@ def test_a_daily_load_goes_on_from_stored_summaries_and_can_redo_a_day(spark, tm
     DailyLoad(spark, str(tmp_path)).run(both_days, through=first)
 
     load = DailyLoad(spark, str(tmp_path))
-    assert load.last_day() == first
+    assert load.loaded_through() == first
+    load.run(frame(spark, tuesday[:1], "feed_records"))
     for since in (None, None, second):
         load.run(frame(spark, tuesday, "feed_records"), since)
         assert rows_of(load.summaries()) == [(1, first, 1, 1, 5, 5, 5), (1, second, 1, 1, 7, 2, 5)]

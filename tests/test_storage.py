@@ -45,6 +45,13 @@ def test_extents_make_pieces_on_an_object_store(bucket):
             assert file.read(start, end) == b"abcdefghi"[start:end]
 
 
+@pytest.mark.parametrize("pieces", [False, True])
+def test_attempts_that_were_cut_short_do_no_harm(tmp_path, pieces):
+    for attempt in (b"a", b"abcd", b"ab"):
+        write_extents(str(tmp_path / "f"), Layout(pieces=pieces), [attempt])
+    assert locate(str(tmp_path / "f")).read(0, 4) == b"abcd"
+
+
 @pytest.mark.parametrize("pieces", [{0: b"abcd", 2: b"i"}, {0: b"abcd", 1: b"ef", 2: b"i"}])
 def test_a_lost_or_short_piece_is_noticed(bucket, pieces):
     for number, data in pieces.items():

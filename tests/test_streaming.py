@@ -101,7 +101,7 @@ def test_a_folder_is_read_one_announced_delivery_at_a_time(spark, tmp_path):
         "one/2025-03-03/a": pack([1, 2]) + b"!",
         "one/2025-03-03/empty": b"",
         "one/2025-03-03/_scratch": pack([99]),
-        "two/2025-03-03/a": pack([4]),
+        "two/2025-03-03.1/a": pack([4]),
         "two/2025-03-06/b": b"",
     }
     for name, data in files.items():

@@ -2,12 +2,12 @@ from unittest.mock import Mock
 
 import pytest
 
-from quadbyte.workspace import checkpoint_root, output_folder
+from quadbyte.workspace import checkpoint_root, output_folder, task_count
 
 
-def session_on(master, folder):
+def session_on(master, setting):
     spark = Mock()
-    spark.conf.get.return_value = folder
+    spark.conf.get.return_value = setting
     spark.sparkContext.master = master
     spark.sparkContext.getCheckpointDir.return_value = None
     return spark
@@ -30,3 +30,12 @@ def test_each_run_gets_its_own_folder_unless_one_is_given(spark, tmp_path):
     assert first != second
     assert first.startswith(checkpoint_root(spark))
     assert output_folder(spark, str(tmp_path), "job") == f"file:{tmp_path}"
+
+
+@pytest.mark.parametrize(
+    ("master", "cores", "tasks"), [("yarn", 2, 200), ("yarn", 900, 900), ("local[4]", 4, 4)]
+)
+def test_jobs_are_as_wide_as_the_cluster_or_its_shuffles(master, cores, tasks):
+    spark = session_on(master, "200")
+    spark.sparkContext.defaultParallelism = cores
+    assert task_count(spark) == tasks
