@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import RECORD_BYTES, is_u32
@@ -17,11 +17,12 @@ from quadbyte.operators.generate import (
     valid_requests,
 )
 from quadbyte.parallel.slices import spread_slices
+from quadbyte.sources import storage
 from quadbyte.sources.packed_file import DEFAULT_LAYOUT, SUFFIX, Layout
 from quadbyte.sources.reader import locate_files, one_path
 from quadbyte.sources.spans import pack_values
 from quadbyte.sources.versions import replacing
-from quadbyte.sources.writer import Staging, write_spans
+from quadbyte.sources.writer import Staging, for_each_row, write_spans
 from quadbyte.workspace import materialize, qualified
 
 DEFAULT_FILE_NAME = "data.bin"
@@ -56,12 +57,12 @@ def _create(files: DataFrame, folder: str, layout: Layout) -> None:
         (F.col("records") * RECORD_BYTES).alias("end"),
     )
 
-    def fill(extent: Row) -> None:
-        with layout.open_extent(extent.path, extent.start // layout.extent_bytes) as file:
-            for data in random_bytes(extent.salt, extent.start, extent.end):
+    def fill(path: str, salt: int, start: int, end: int) -> None:
+        with layout.open_extent(path, start // layout.extent_bytes) as file:
+            for data in random_bytes(salt, start, end):
                 file.write(data)
 
-    spread_slices(drafts, "start", "end", layout.extent_bytes).foreach(fill)
+    for_each_row(spread_slices(drafts, "start", "end", layout.extent_bytes), fill)
     staging.publish(files, F.col("path"))
 
 
@@ -79,6 +80,8 @@ def create_file(
     """
     require_valid_size(size_gib)
     target = qualified(spark, path)
+    if storage.exists(target) and storage.info(target).is_file == layout.in_pieces(target):
+        raise ValueError(f"{path} exists, and a file and a folder cannot replace each other")
     file = one_path(spark, target).select(
         "path",
         F.lit(fresh_salt() if salt is None else salt).cast("long").alias("salt"),

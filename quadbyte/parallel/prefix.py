@@ -115,30 +115,38 @@ def bucket_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return Bucketed(stored, keys, order, ["_bucket"])
 
 
-def fold_before(source: Bucketed, **outputs: tuple[Fold, str]) -> DataFrame:
+def fold_before(
+    source: Bucketed, per_key: DataFrame | None = None, /, **outputs: tuple[Fold, str]
+) -> DataFrame:
     """Add to each row aggregates of the rows before it in its key.
 
     Each keyword names a new column and gives its fold and input column, for example
     ``start_byte=(SUM, "size")``. The bucket columns stay, and so does the partitioning by them.
+
+    ``per_key``, with at most one row per key, picks the keys to keep and adds its columns. They
+    come down with the carries, which saves shuffling the rows again by key alone.
     """
     window = source.window()
     local = source.rows.withColumns(
         {name: fold.before(column, window) for name, (fold, column) in outputs.items()}
     )
+
+    # The window leaves the rows partitioned and sorted just as a merge join needs them.
     if not source.buckets:
-        return local
+        return local if per_key is None else local.join(per_key.hint("merge"), source.group)
 
     totals = source.rows.groupBy(*source.group).agg(
         *(fold.total(column, source.order).alias(name) for name, (fold, column) in outputs.items())
     )
+    carry_names = {name: f"_carry_{name}" for name in outputs}
     carries = fold_before(
         Bucketed(totals, source.keys, source.buckets[:1], source.buckets[1:]),
+        per_key,
         **{name: (fold, name) for name, (fold, _) in outputs.items()},
-    ).withColumnsRenamed({name: f"_carry_{name}" for name in outputs})
+    )
+    joined = local.join(carries.withColumnsRenamed(carry_names).hint("merge"), source.group)
     combined = {
-        name: fold.combine(F.col(f"_carry_{name}"), F.col(name))
+        name: fold.combine(F.col(carry_names[name]), F.col(name))
         for name, (fold, _) in outputs.items()
     }
-    # The window has left the rows partitioned and sorted just as a merge join needs them.
-    joined = local.join(carries.hint("merge"), source.group)
-    return joined.withColumns(combined).select(*local.columns)
+    return joined.withColumns(combined).drop(*carry_names.values())

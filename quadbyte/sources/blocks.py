@@ -19,7 +19,8 @@ from quadbyte.parallel.prefix import (
     fold_before,
 )
 
-# A file is spread over the cluster in segments of 2**SEGMENT_BITS consecutive blocks.
+# A file is spread over the cluster in segments of 2**SEGMENT_BITS consecutive blocks. That suits
+# blocks of up to some hundred kilobytes; for larger ones pass a lower ``segment_bits``.
 SEGMENT_BITS = 12
 
 # Up to this many copies of a block are simply shuffled with their segment and dropped there.
@@ -46,7 +47,7 @@ _TAIL = Fold(
 )
 
 
-def _segments(blocks: DataFrame) -> Bucketed:
+def _segments(blocks: DataFrame, bits: int) -> Bucketed:
     """Bring each segment's distinct blocks together, with a single shuffle of the payloads.
 
     A pass over the two key columns comes first. It finds how many levels of segments the longest
@@ -66,45 +67,39 @@ def _segments(blocks: DataFrame) -> Bucketed:
     if most is not None and most > MOST_COPIES_SHUFFLED:
         rows = rows.dropDuplicates(["file_id", "block_no"])
 
-    segments = bucket_by_position(rows, ["file_id"], "block_no", SEGMENT_BITS, (low, high))
+    segments = bucket_by_position(rows, ["file_id"], "block_no", bits, (low, high))
     is_copy = F.lag("block_no").over(segments.window()).eqNullSafe(F.col("block_no"))
     distinct = segments.rows.withColumn("is_copy", is_copy).where(~F.col("is_copy"))
     return segments._replace(rows=distinct.drop("is_copy"))
 
 
-def _with_files(placed: DataFrame, segments: Bucketed, files: DataFrame | None) -> DataFrame:
-    """Join per-file columns segment by segment, so that the payloads stay where they are."""
-    if files is None:
-        return placed
-    if segments.buckets:
-        files = segments.rows.select(*segments.group).distinct().join(files, "file_id")
-    return placed.join(files, segments.group)
-
-
 def _file_columns(files: DataFrame | None) -> list[str]:
     return ["file_id"] if files is None else files.columns
 
 
-def place_blocks(blocks: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def place_blocks(
+    blocks: DataFrame, files: DataFrame | None = None, segment_bits: int = SEGMENT_BITS
+) -> DataFrame:
     """Return each distinct block as ``file_id``, ``start_byte`` in its file, and ``data``.
 
     ``files``, with one row per ``file_id``, picks the files to read and adds its other columns.
     """
-    segments = _segments(blocks)
-    placed = _with_files(fold_before(segments, start_byte=(SUM, "block_bytes")), segments, files)
+    placed = fold_before(_segments(blocks, segment_bits), files, start_byte=(SUM, "block_bytes"))
     return placed.select(*_file_columns(files), "start_byte", F.col("payload").alias("data"))
 
 
-def block_spans(blocks: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def block_spans(
+    blocks: DataFrame, files: DataFrame | None = None, segment_bits: int = SEGMENT_BITS
+) -> DataFrame:
     """Return the files' whole records as spans keyed by ``file_id``.
 
     A record belongs to the block in which it ends, and trailing fragments are dropped. Every file
     has at least one span, if only an empty one, and each span gives its file's ``size_bytes``.
     ``files``, with one row per ``file_id``, picks the files to read and adds its other columns.
     """
-    segments = _segments(blocks)
     placed = fold_before(
-        segments,
+        _segments(blocks, segment_bits),
+        files,
         start_byte=(SUM, "block_bytes"),
         size_bytes=(KEY_TOTAL, "block_bytes"),
         earlier_bytes=(_TAIL, "tail"),
@@ -112,7 +107,7 @@ def block_spans(blocks: DataFrame, files: DataFrame | None = None) -> DataFrame:
     borrowed = (F.col("start_byte") % RECORD_BYTES).cast("int")
     lead = F.coalesce(F.substring("earlier_bytes", -borrowed, borrowed), F.lit(b""))
     length = whole_records(borrowed + F.col("block_bytes")) * RECORD_BYTES
-    return _with_files(placed, segments, files).select(
+    return placed.select(
         *_file_columns(files),
         "size_bytes",
         whole_records(F.col("start_byte")).alias("first_idx"),

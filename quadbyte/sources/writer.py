@@ -4,7 +4,7 @@ The paths written must be new. Callers write into a fresh version folder or unde
 and publish afterwards, so a stopped job leaves no half-written file in sight.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from typing import Any, NamedTuple
 
@@ -89,6 +89,21 @@ def write_spans(
     return write_bytes(placed, keys, path, layout)
 
 
+def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` in the tasks, with each row's columns as keywords. It may be called twice.
+
+    ``DataFrame.foreach`` would do, but it starts a second pool of Python workers.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(**row)
+        return iter(())
+
+    rows.mapInArrow(run, rows.schema).write.format("noop").mode("append").save()
+
+
 class Staging:
     """New content for single files of a folder, kept out of sight until it is complete.
 
@@ -111,9 +126,9 @@ class Staging:
         moves = files.select(self.draft_of(target).alias("draft"), target.alias("target"))
         moves = moves.repartition(task_count(files.sparkSession), "target")
         if self._in_pieces:
-            moves.foreach(lambda move: versions.publish(move.draft))
+            for_each_row(moves.select("draft"), lambda draft: versions.publish(draft))
         else:
-            moves.foreach(lambda move: _rename_once(move.draft, move.target))
+            for_each_row(moves, _rename_once)
 
 
 def _rename_once(draft: str, target: str) -> None:

@@ -5,7 +5,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quadbyte.operators.catalog import scan_datasets, store_datasets, store_files
-from quadbyte.sources import blocks as block_source
 from quadbyte.sources.blocks import block_spans, chosen_block_spans
 from quadbyte.sources.packed_file import Layout
 from quadbyte.sources.reader import file_spans
@@ -18,11 +17,10 @@ FILES = {number: RNG.randbytes(size) for number, size in enumerate([0, 3, 4, 17,
 
 
 @pytest.fixture
-def blocks(spark, monkeypatch):
-    """Blocks of up to nine bytes in segments of eight, so that records cross several segments."""
-    monkeypatch.setattr(block_source, "SEGMENT_BITS", 3)
+def blocks(spark):
+    """Blocks of up to nine bytes, only eight to a segment, so records cross several segments."""
     sizes = [1, *[0] * 9, 1, *[0] * 17, 1, 9, 2, 4, 7, 3, 8, 9, 6, 9]
-    rows = [row for file in FILES.items() for row in as_blocks(*file, sizes, first=-5)]
+    rows = [row for file in FILES.items() for row in as_blocks(*file, sizes, -2560, step=512)]
     return frame(spark, rows[::-1] + rows[::3], "file_blocks")
 
 
@@ -30,8 +28,10 @@ def records_of(files):
     return [(file, *record) for file in files for record in enumerate(unpack(FILES[file]))]
 
 
-def test_records_are_whole_across_blocks_and_segments(blocks):
-    assert rows_of(span_values(block_spans(blocks), ["file_id"])) == records_of(FILES)
+@pytest.mark.parametrize("segment_bits", [6, 12, 20])
+def test_records_are_whole_across_blocks_and_segments(blocks, segment_bits):
+    spans = block_spans(blocks, segment_bits=segment_bits)
+    assert rows_of(span_values(spans, ["file_id"])) == records_of(FILES)
 
 
 @pytest.mark.usefixtures("either_join")

@@ -45,6 +45,11 @@ def test_a_bad_size_is_refused_before_the_target_is_touched(spark, tmp_path, siz
     assert (tmp_path / "data.bin").read_bytes() == b"kept"
 
 
+def test_a_folder_is_not_replaced_by_a_file(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot replace"):
+        quadbyte.create_file(spark, str(tmp_path), 0)
+
+
 @given(st.integers(-(2**63), 2**63 - 1), st.integers(0, 64), st.integers(0, 64))
 def test_any_part_of_the_random_stream_can_be_drawn_alone(salt, start, end):
     whole = b"".join(create.random_bytes(salt, 0, 64))

@@ -70,6 +70,15 @@ def test_without_training_files_nothing_is_judged(spark, tmp_path):
     assert rows_of(classify_file_layout(spark, tables)) == [(1, None, None), (2, None, None)]
 
 
+def test_a_single_training_file_is_enough(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        file_blocks=as_blocks(1, bytes(64), [9]) + as_blocks(2, b"1," * 40, [9]),
+        file_labels=[(1, "u64be", False)],
+    )
+    assert rows_of(classify_file_layout(spark, tables)) == [(1, "u64be", 1.0), (2, "u64be", 1.0)]
+
+
 def test_damaged_chunks_rank_first_in_their_own_dataset(spark, tmp_path):
     rng = random.Random(9)
     draws = bytearray(rng.randbytes(60 * 1024 + 8))
