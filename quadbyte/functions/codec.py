@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # The format's constants: record width, NumPy layout, number of values and largest value.
 RECORD_BYTES = 4
+RECORD_BITS = 32
 RECORD_DTYPE = ">u4"
 DOMAIN_SIZE = 4294967296
 U32_MAX = 4294967295

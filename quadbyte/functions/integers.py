@@ -44,6 +44,11 @@ def sum_exactly(value: Column, bits: int = 64) -> Column:
     return F.coalesce(total, exact(0))
 
 
+def sum_arrays(name: str, size: int) -> Column:
+    """Aggregate arrays of ``size`` counts to their element-wise sum."""
+    return F.array(*(F.sum(F.col(name)[item]) for item in range(size))).alias(name)
+
+
 def split_digits(number: Column) -> tuple[Column, Column]:
     """Split a 38-digit decimal into high and low digits, which can be summed without overflow."""
     base = _digit_base()

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadbyte.functions.codec import RECORD_BYTES, records_in
+from quadbyte.functions.codec import RECORD_BITS, RECORD_BYTES, records_in
 from quadbyte.functions.integers import quotient
 from quadbyte.operators.layouts import is_text
 from quadbyte.operators.neighbours import (
@@ -21,7 +21,6 @@ from quadbyte.operators.neighbours import (
     sum_over_pairs,
     with_previous_value,
 )
-from quadbyte.operators.uniformity import RECORD_BITS
 from quadbyte.parallel.joins import Lookup
 from quadbyte.sources.spans import Columns, SpanBatch, map_spans
 

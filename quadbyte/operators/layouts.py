@@ -12,8 +12,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadbyte.functions.codec import RECORD_BYTES
-from quadbyte.operators.uniformity import RECORD_BITS, count_set_bits, sum_arrays
+from quadbyte.functions.codec import RECORD_BITS, RECORD_BYTES
+from quadbyte.functions.integers import sum_arrays
+from quadbyte.operators.uniformity import count_set_bits
 from quadbyte.sources import arrow, versions
 from quadbyte.sources.spans import Columns, SpanBatch, map_spans
 from quadbyte.workspace import materialize, qualified
@@ -26,7 +27,15 @@ _TEXT_BYTES = [9, 10, 13, *range(32, 127)]
 # Biased exponents of 32-bit floats of everyday size, from about 1e-5 to 1e9.
 _FLOAT_EXPONENTS = (110, 157)
 
-_TRAITS = 8
+_COUNTS = (
+    "records",
+    "text",
+    "floats",
+    "small_at_even",
+    "small_at_odd",
+    "first_byte_zero",
+    "last_byte_zero",
+)
 _TRAINING_ROWS_PER_TASK = 200_000
 _FEWEST_TRAINING_TASKS = 8
 
@@ -41,19 +50,17 @@ def _trait_counts(batch: SpanBatch) -> Columns:
     values = batch.values
     exponent = (values >> 23) & 0xFF
     is_small, is_odd = values < 2**16, batch.positions() % 2 == 1
-    traits = [
-        is_text(values),
-        (exponent >= _FLOAT_EXPONENTS[0]) & (exponent <= _FLOAT_EXPONENTS[1]),
-        is_small & ~is_odd,
-        is_small & is_odd,
-        *(values & (0xFF << 8 * byte) == 0 for byte in range(RECORD_BYTES)),
-    ]
-    return {
-        **batch.keys,
-        "records": batch.counts,
-        "traits": arrow.matrix_column(np.column_stack([batch.sum(trait) for trait in traits])),
-        "ones": arrow.matrix_column(count_set_bits(batch)),
+    traits = {
+        "text": is_text(values),
+        "floats": (exponent >= _FLOAT_EXPONENTS[0]) & (exponent <= _FLOAT_EXPONENTS[1]),
+        "small_at_even": is_small & ~is_odd,
+        "small_at_odd": is_small & is_odd,
+        "first_byte_zero": values >> 24 == 0,
+        "last_byte_zero": values & 0xFF == 0,
     }
+    counts = {name: batch.sum(has_trait) for name, has_trait in traits.items()}
+    ones = arrow.matrix_column(count_set_bits(batch))
+    return {**batch.keys, "records": batch.counts, **counts, "ones": ones}
 
 
 def layout_features(spans: DataFrame) -> DataFrame:
@@ -62,44 +69,38 @@ def layout_features(spans: DataFrame) -> DataFrame:
     Text and floats show in their bytes, and 64-bit integers in small high words at even positions.
     Byte order shows in which end of the record has the more predictable bits.
     """
-    schema = "records bigint, traits array<bigint>, ones array<bigint>"
+    schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), "ones array<bigint>"])
     files = (
         map_spans(spans, ["file_id"], _trait_counts, schema)
         .groupBy("file_id")
-        .agg(
-            F.sum("records").alias("records"),
-            sum_arrays("traits", _TRAITS),
-            sum_arrays("ones", RECORD_BITS),
-        )
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), sum_arrays("ones", RECORD_BITS))
+        .withColumn("bias", F.transform("ones", lambda ones: F.abs(_share(ones) * 2 - 1)))
     )
-    records = F.col("records")
-    files = files.select(
-        "file_id",
-        records,
-        F.transform("traits", lambda count: F.try_divide(count, records)).alias("shares"),
-        F.transform("ones", lambda ones: F.abs(F.try_divide(ones * 2, records) - 1)).alias("bias"),
-    )
-    shares, bias = F.col("shares"), F.col("bias")
+    bias = F.col("bias")
 
-    def byte_bias(byte: int) -> Column:
-        return F.aggregate(F.slice(bias, 8 * byte + 1, 8), F.lit(0.0), lambda a, b: a + b) / 8
+    def byte_bias(lowest_bit: int) -> Column:
+        return F.aggregate(F.slice(bias, lowest_bit + 1, 8), F.lit(0.0), lambda a, b: a + b) / 8
 
     features = F.array(
-        shares[0],
-        shares[1],
-        shares[2] - shares[3],
-        shares[7] - shares[4],
+        _share("text"),
+        _share("floats"),
+        _share("small_at_even") - _share("small_at_odd"),
+        _share("first_byte_zero") - _share("last_byte_zero"),
         byte_bias(0),
-        byte_bias(3),
-        byte_bias(3) - byte_bias(0),
-        byte_bias(2) - byte_bias(1),
+        byte_bias(24),
+        byte_bias(24) - byte_bias(0),
+        byte_bias(16) - byte_bias(8),
         bias[31] - bias[7],
         bias[0] - bias[24],
     )
-    is_long_enough = records * RECORD_BYTES >= FEWEST_BYTES
+    is_long_enough = F.col("records") * RECORD_BYTES >= FEWEST_BYTES
     return files.select("file_id", F.when(is_long_enough, features).alias("features"))
 
 
+def _share(count: Column | str) -> Column:
+    return F.try_divide(count, "records")
+
+
 def _vectors(features: DataFrame) -> DataFrame:
     judged = features.where(F.col("features").isNotNull())
     return judged.withColumn("features", array_to_vector("features"))

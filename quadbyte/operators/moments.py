@@ -64,13 +64,17 @@ def clipped_summary(
     values = valid_values(df).select("dataset_id", "value")
     figures = ["dataset_id", "value_count", *SUMMARY_COLUMNS, _interval_column(deviations)]
     merged = merged_summary("value_count", "squares")
-    kept = F.col("kept")
-    is_inside = (F.col("min_value") >= kept.low) & (F.col("max_value") <= kept.high)
+    is_inside = (F.col("min_value") >= F.col("low")) & (F.col("max_value") <= F.col("high"))
+
+    # The interval is held within the values that are left, so a removed value cannot return.
+    low = F.greatest("kept.low", "min_value").alias("low")
+    high = F.least("kept.high", "max_value").alias("high")
 
     latest = history = materialize(_power_sums(values).select(*figures))
     distinct = None
     for _ in range(most_passes):
-        intervals = latest.where(~is_inside).select("dataset_id", kept)
+        unsettled = latest.select("*", low, high).where(~is_inside)
+        intervals = unsettled.select("dataset_id", "low", "high")
         clipping = Lookup(intervals, ["dataset_id"], stored=True)
         if clipping.is_empty:
             break

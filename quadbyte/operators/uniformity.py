@@ -6,26 +6,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadbyte.functions.codec import DOMAIN_SIZE
+from quadbyte.functions.codec import DOMAIN_SIZE, RECORD_BITS
+from quadbyte.functions.integers import sum_arrays
 from quadbyte.functions.summary import merged_summary
 from quadbyte.operators.ranks import equally_weighted, ranked_values
 from quadbyte.operators.records import valid_values
 from quadbyte.sources import arrow
 from quadbyte.sources.spans import Columns, SpanBatch, map_spans
 
-RECORD_BITS = 32
-
 # The chi-square test: its buckets, the fewest records it needs, and its 0.1% critical value.
 CHI_SQUARE_BUCKETS = 16
 CHI_SQUARE_FEWEST_RECORDS = 80
 CHI_SQUARE_LIMIT = 37.697
 
 
-def sum_arrays(name: str, size: int) -> Column:
-    """Aggregate arrays of ``size`` integers to their element-wise sum."""
-    return F.array(*(F.sum(F.col(name)[item]) for item in range(size))).alias(name)
-
-
 def value_histogram(spans: DataFrame, bucket_bits: int = 8) -> DataFrame:
     """Summarize all records by their top ``bucket_bits`` bits, listing empty buckets too."""
     buckets = 2**bucket_bits

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadbyte.operators import estimates, moments, ranks, uniformity
+from quadbyte.operators import bands, estimates, moments, ranks, uniformity
 from quadbyte.plans.common import SUMMARY_SQL, VALID_SQL, with_digits
 from quadbyte.sources.tables import load_table
 
@@ -126,7 +126,7 @@ FROM (
 def value_band_summaries(spark: SparkSession, tables: str) -> DataFrame:
     """Summarize a dataset's values between two bounds, for every row of ``value_lookups``."""
     values = load_table(spark, tables, "int_values")
-    return with_digits(ranks.summarize_bands(values, load_table(spark, tables, "value_lookups")))
+    return with_digits(bands.summarize_bands(values, load_table(spark, tables, "value_lookups")))
 
 
 BAND_SUMMARIES_SQL = f"""

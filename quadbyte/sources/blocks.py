@@ -21,10 +21,10 @@ from quadbyte.parallel.prefix import (
 
 # A file is spread over the cluster in segments of 2**SEGMENT_BITS consecutive blocks. That suits
 # blocks of up to some hundred kilobytes; for larger ones pass a lower ``segment_bits``.
-SEGMENT_BITS = 12
+SEGMENT_BITS = 11
 
-# Up to this many copies of a block are simply shuffled with their segment and dropped there.
-MOST_COPIES_SHUFFLED = 256
+# Repeats may swell a segment to this many times its full size and still be shuffled with it.
+_MOST_SWELLING = 2
 
 _TAIL_BYTES = RECORD_BYTES - 1
 
@@ -51,11 +51,16 @@ def _segments(blocks: DataFrame, bits: int) -> Bucketed:
     """Bring each segment's distinct blocks together, with a single shuffle of the payloads.
 
     A pass over the two key columns comes first. It finds how many levels of segments the longest
-    file needs, and whether some block is repeated so often that its copies would swamp a task.
-    In that case copies are merged map-side, at the price of one more shuffle.
+    file needs, and whether repeated blocks would swamp some segment's task. In that case copies
+    are merged map-side, at the price of one more shuffle.
     """
-    copies = blocks.groupBy("file_id", "block_no").count()
-    low, high, most = copies.agg(F.min("block_no"), F.max("block_no"), F.max("count")).first()
+    number = F.col("block_no")
+    low, high, most_rows = (
+        blocks.groupBy("file_id", F.shiftright(number, bits))
+        .agg(F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("rows"))
+        .agg(F.min("low"), F.max("high"), F.zeroifnull(F.max("rows")))
+        .first()
+    )
 
     rows = blocks.select(
         "file_id",
@@ -64,7 +69,7 @@ def _segments(blocks: DataFrame, bits: int) -> Bucketed:
         F.length("payload").cast("long").alias("block_bytes"),
         _tail(F.col("payload")).alias("tail"),
     )
-    if most is not None and most > MOST_COPIES_SHUFFLED:
+    if most_rows > _MOST_SWELLING * 2**bits:
         rows = rows.dropDuplicates(["file_id", "block_no"])
 
     segments = bucket_by_position(rows, ["file_id"], "block_no", bits, (low, high))

@@ -20,7 +20,7 @@ FILES = {number: RNG.randbytes(size) for number, size in enumerate([0, 3, 4, 17,
 def blocks(spark):
     """Blocks of up to nine bytes, only eight to a segment, so records cross several segments."""
     sizes = [1, *[0] * 9, 1, *[0] * 17, 1, 9, 2, 4, 7, 3, 8, 9, 6, 9]
-    rows = [row for file in FILES.items() for row in as_blocks(*file, sizes, -2560, step=512)]
+    rows = [row for file in FILES.items() for row in as_blocks(*file, sizes, -1280, step=256)]
     return frame(spark, rows[::-1] + rows[::3], "file_blocks")
 
 
@@ -28,7 +28,7 @@ def records_of(files):
     return [(file, *record) for file in files for record in enumerate(unpack(FILES[file]))]
 
 
-@pytest.mark.parametrize("segment_bits", [6, 12, 20])
+@pytest.mark.parametrize("segment_bits", [6, 11, 20])
 def test_records_are_whole_across_blocks_and_segments(blocks, segment_bits):
     spans = block_spans(blocks, segment_bits=segment_bits)
     assert rows_of(span_values(spans, ["file_id"])) == records_of(FILES)
@@ -40,9 +40,10 @@ def test_only_chosen_files_are_read(spark, blocks):
     assert rows_of(span_values(spans, ["file_id"])) == records_of([3, 5])
 
 
-def test_a_storm_of_copies_counts_once(spark):
+@pytest.mark.parametrize("copies", [1000, 10_000])
+def test_a_storm_of_copies_counts_once(spark, copies):
     rows = as_blocks(1, pack([1, 2, 3]), [5])
-    stormy = frame(spark, rows + [rows[1]] * 1000, "file_blocks")
+    stormy = frame(spark, rows + [rows[1]] * copies, "file_blocks")
     assert rows_of(span_values(block_spans(stormy), [])) == [(0, 1), (1, 2), (2, 3)]
 
 
