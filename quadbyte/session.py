@@ -4,8 +4,12 @@ from pyspark.sql import SparkSession
 
 from quadbyte.workspace import is_single_machine
 
-# Spark drops a checkpoint's files once nothing refers to it, which long streams depend on.
-_DEFAULTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_DEFAULTS = {
+    # Spark drops a checkpoint's files once nothing refers to it, which long streams depend on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind each expression doubles the calls that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:

@@ -20,13 +20,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster such a folder would vanish with its machine, so the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not is_single_machine(spark):
-                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="quadbyte-")
-        context.setCheckpointDir(folder)
+    in_use = context.getCheckpointDir() or ""
+    if shared := spark.conf.get("spark.checkpoint.dir", None):
+        if not in_use.startswith(f"{qualified(spark, shared)}/"):
+            context.setCheckpointDir(shared)
+    elif not in_use:
+        if not is_single_machine(spark):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quadbyte-"))
     return context.getCheckpointDir()
 
 

@@ -2,27 +2,29 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from quadbyte.parallel import joins
+from quadbyte.session import build_session
 from tests.awkward import awkward_rows
 from tests.helpers import write_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "8",
+    "spark.driver.memory": "4g",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "OFF",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A local session in a zone far from UTC, on which no result may depend."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.default.parallelism", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "OFF")
-        .getOrCreate()
-    )
+    session = build_session("local[*]", **SETTINGS)
     yield session
     session.stop()
 

@@ -84,7 +84,7 @@ def comparisons(request, spark, tables):
     def compare(job):
         assert_matches_sql(job(spark, tables), tables, STATEMENTS[job])
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {job: pool.submit(compare, job) for job in STATEMENTS if job in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -7,7 +7,10 @@ from quadbyte.sources import storage, versions
 from quadbyte.sources.leftovers import superseded
 from quadbyte.sources.packed_file import Layout, locate
 from quadbyte.sources.partitioned import PartitionedTable, partition_folders
-from tests.helpers import frame, published, rows_of
+from quadbyte.sources.reader import file_spans, list_files, one_path
+from quadbyte.sources.spans import span_values
+from quadbyte.sources.writer import Staging, write_spans
+from tests.helpers import frame, published, rows_of, spans_of
 
 SCHEMA = "id bigint, note string"
 
@@ -45,6 +48,16 @@ def test_extents_make_pieces_on_an_object_store(bucket):
             assert file.read(start, end) == b"abcdefghi"[start:end]
 
 
+def test_tasks_write_publish_and_read_on_an_object_store(spark, bucket):
+    target = F.lit(f"{bucket}/folder/data.bin")
+    for content, values in enumerate([range(50), range(7, 20)]):
+        staging = Staging(bucket, F.lit(content))
+        spans = spans_of(spark, {1: values}, 3)
+        staging.publish(write_spans(spans, [], staging.draft_of(target), Layout(16)), target)
+    files = list_files(one_path(spark, f"{bucket}/folder"))
+    assert rows_of(span_values(file_spans(files), [])) == list(enumerate(range(7, 20)))
+
+
 @pytest.mark.parametrize("pieces", [False, True])
 def test_attempts_that_were_cut_short_do_no_harm(tmp_path, pieces):
     for attempt in (b"a", b"abcd", b"ab"):

@@ -19,8 +19,10 @@ def test_a_cluster_must_name_a_shared_folder(master):
         checkpoint_root(session_on(master, None))
 
 
-def test_the_configured_folder_is_used():
+@pytest.mark.parametrize("in_use", [None, "file:/elsewhere/1"])
+def test_the_configured_folder_is_used(in_use):
     spark = session_on("yarn", "hdfs:///shared")
+    spark.sparkContext.getCheckpointDir.return_value = in_use
     checkpoint_root(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
