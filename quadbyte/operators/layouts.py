@@ -43,13 +43,13 @@ _FEWEST_TRAINING_TASKS = 8
 def is_text(values: np.ndarray) -> np.ndarray:
     """Tell for each record whether all four of its bytes occur in plain text."""
     is_text_byte = np.isin(np.arange(256), _TEXT_BYTES)
-    return is_text_byte[values.view(np.uint8)].view(np.uint32) == 0x01010101
+    return is_text_byte.take(values.view(np.uint8)).view(np.uint32) == 0x01010101
 
 
 def _trait_counts(batch: SpanBatch) -> Columns:
     values = batch.values
     exponent = (values >> 23) & 0xFF
-    is_small, is_odd = values < 2**16, batch.positions() % 2 == 1
+    is_small, is_odd = values < 2**16, batch.positions() & 1 == 1
     traits = {
         "text": is_text(values),
         "floats": (exponent >= _FLOAT_EXPONENTS[0]) & (exponent <= _FLOAT_EXPONENTS[1]),

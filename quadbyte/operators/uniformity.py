@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadbyte.functions.codec import DOMAIN_SIZE, RECORD_BITS
+from quadbyte.functions.codec import DOMAIN_SIZE, RECORD_BITS, RECORD_BYTES
 from quadbyte.functions.integers import sum_arrays
 from quadbyte.functions.summary import merged_summary
 from quadbyte.operators.ranks import equally_weighted, ranked_values
@@ -65,8 +65,9 @@ def chi_square(spans: DataFrame) -> DataFrame:
 
 def count_set_bits(batch: SpanBatch) -> np.ndarray:
     """Count how often each bit is set, as a matrix with a row per span and a column per bit."""
-    wide = batch.values.astype(np.uint64)
-    return np.column_stack([batch.sum(wide & (1 << bit)) >> bit for bit in range(RECORD_BITS)])
+    bits_of_byte = (np.arange(256)[:, np.newaxis] >> np.arange(8)) & 1
+    byte_columns = batch.values.astype("<u4").view(np.uint8).reshape(-1, RECORD_BYTES).T
+    return np.hstack([batch.histogram(column, 256) @ bits_of_byte for column in byte_columns])
 
 
 def bit_balance(spans: DataFrame) -> DataFrame:

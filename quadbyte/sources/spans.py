@@ -91,7 +91,8 @@ class SpanBatch:
 
     def histogram(self, bins: np.ndarray, size: int) -> np.ndarray:
         """Count one bin number below ``size`` per record, as a matrix with a row per span."""
-        cells = self.owners() * size + bins
+        cells = self.spread(np.arange(len(self.counts)) * size)
+        cells += bins
         return np.bincount(cells, minlength=len(self.counts) * size).reshape(-1, size)
 
     def packed(self, values: np.ndarray) -> dict[str, np.ndarray | pa.Array]:

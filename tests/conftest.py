@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from quadbyte.parallel import joins
@@ -20,6 +21,10 @@ SETTINGS = {
     "spark.log.level": "OFF",
 }
 
+# A busy JVM beside the tests makes the time that one example takes meaningless.
+hypothesis.settings.register_profile("untimed", deadline=None)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark():
