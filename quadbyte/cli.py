@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadbyte.operators import byte_order, estimates, sequences, sorting, uniformity
 from quadbyte.operators.aggregates import summarize_spans
-from quadbyte.operators.create import DEFAULT_FILE_NAME, create_file
+from quadbyte.operators.create import create_file
 from quadbyte.operators.files import MODES, file_sizes, summarize_file
-from quadbyte.operators.generate import DEFAULT_SIZE_GIB
+from quadbyte.operators.generate import DEFAULT_FILE_NAME, DEFAULT_SIZE_GIB
 from quadbyte.operators.resume import INSTALLMENTS, ResumableSummary
 from quadbyte.plans.registry import JOBS
 from quadbyte.session import build_session

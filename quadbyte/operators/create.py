@@ -11,6 +11,7 @@ from quadbyte.functions.sizes import MIB, as_gib, records_for_gib, require_valid
 from quadbyte.functions.summary import SUMMARY_COLUMNS
 from quadbyte.operators.files import summarize_files
 from quadbyte.operators.generate import (
+    DEFAULT_FILE_NAME,
     DEFAULT_SIZE_GIB,
     fresh_salt,
     generate_requested,
@@ -25,8 +26,6 @@ from quadbyte.sources.versions import replacing
 from quadbyte.sources.writer import Staging, for_each_row, write_spans
 from quadbyte.workspace import materialize, qualified
 
-DEFAULT_FILE_NAME = "data.bin"
-
 _DRAW_BYTES = 8
 _WRITE_BYTES = 4 * MIB
 

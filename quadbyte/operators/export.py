@@ -27,7 +27,8 @@ SHARD_RECORDS = 16384
 def pack_sequences(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pack each key's valid values into spans in ``idx`` order, closing any gaps in ``idx``.
 
-    A span is one bucket of neighbouring positions. Only the buckets' counts need a running sum.
+    A span is one bucket of neighbouring positions, which is bounded because ``idx`` must be unique
+    within a key. Only the buckets' counts need a running sum.
     """
     bucket = [*keys, "bucket"]
     rows = valid_values(values).withColumn("bucket", F.shiftright("idx", POSITION_BITS))
@@ -94,6 +95,8 @@ def write_shards(
     ``folder`` is an expression over ``keys`` that ends in a slash. Returns ``keys``,
     ``shard_no``, ``record_count``, ``md5_hex`` and the summary, all taken from the written bytes.
     """
+    if shard_records < 1:
+        raise ValueError(f"shard_records must be positive, not {shard_records}")
     shard_bytes = shard_records * RECORD_BYTES
     placed = spans.where(F.length("data") > 0).select(
         *keys, (F.col("first_idx") * RECORD_BYTES).alias("start_byte"), "data"

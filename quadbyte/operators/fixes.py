@@ -11,6 +11,7 @@ from quadbyte.operators.aggregates import chunk_of, summarize_chunks
 from quadbyte.parallel.joins import Lookup
 from quadbyte.sources.partitioned import PartitionedTable, id_range_partition
 
+# A row counts as near a fix if both lie in the same 2**_VICINITY_BITS positions.
 _VICINITY_BITS = 6
 
 

@@ -15,6 +15,8 @@ from quadbyte.functions.sizes import (
 from quadbyte.parallel.slices import spread_slices
 from quadbyte.workspace import task_count
 
+# The name and size of the file that is made when neither is given.
+DEFAULT_FILE_NAME = "data.bin"
 DEFAULT_SIZE_GIB = 2
 
 _SLICE_RECORDS = 2**14

@@ -11,6 +11,7 @@ from quadbyte.workspace import materialize, task_count
 
 BROADCAST_LIMIT_BYTES = 32 * MIB
 
+# A generous size for one field of a row in a broadcast hash table.
 _FIELD_BYTES = 24
 _MOST_SALTS = 1024
 

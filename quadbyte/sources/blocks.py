@@ -40,6 +40,7 @@ def _tail_before(name: str, window: WindowSpec) -> Column:
     return _tail(*(F.expr(f"lag({name}, {back}) IGNORE NULLS").over(window) for back in distances))
 
 
+# The last three bytes before a block: all that a record begun in earlier blocks can lend it.
 _TAIL = Fold(
     total=lambda name, order: _tail(F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY {order[0]})")),
     before=_tail_before,

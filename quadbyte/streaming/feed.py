@@ -17,6 +17,7 @@ from quadbyte.streaming.first_deliveries import first_deliveries
 from quadbyte.streaming.job import RowStreamJob, add_summaries
 from quadbyte.workspace import cached
 
+# Stands for an unreadable record while rows pass the stateful step, which takes no nulls.
 _NO_VALUE = -1
 
 
