@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from quadbyte.functions.sizes import MIB
-from quadbyte.workspace import materialize, task_count
+from quadbyte.workspace import materialize_and_measure, task_count
 
 BROADCAST_LIMIT_BYTES = 32 * MIB
 
@@ -26,7 +26,10 @@ def salted_join(
     Nothing is broadcast, since Spark cannot estimate the size of rows that were made in tasks.
     """
     salts = min(task_count(many.sparkSession), _MOST_SALTS)
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)))
+    hashable = [
+        F.col(name).cast("string") if "map<" in kind else name for name, kind in many.dtypes
+    ]
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(salts)))
     copies = one.hint("merge").join(salted.select(*keys, "_salt").distinct(), list(keys))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -39,13 +42,16 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False):
-        self.rows = rows if stored else materialize(rows)
         self.keys = list(keys)
         row_bytes = F.lit(_FIELD_BYTES * len(rows.columns)).cast("long")
         for field in rows.schema:
             if isinstance(field.dataType, (StringType, BinaryType)):
                 row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        self.size_bytes = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
+        size = F.coalesce(F.sum(row_bytes), F.lit(0))
+        if stored:
+            self.rows, (self.size_bytes,) = rows, rows.agg(size).first()
+        else:
+            self.rows, (self.size_bytes,) = materialize_and_measure(rows, size)
 
     @property
     def is_empty(self) -> bool:

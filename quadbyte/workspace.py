@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -51,6 +53,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Do as :func:`materialize`, and return the values of ``aggregates`` from the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, list(observation.get.values())
+
+
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared scratch space.
+
+    Unlike a checkpoint it is compressed and can be read by column. The shuffle files behind it are
+    released at once, which matters when a job goes on after shuffling all its input.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark, None, name)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` at hand for the length of a block. Lost parts are computed again."""
