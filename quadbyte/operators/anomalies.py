@@ -8,7 +8,7 @@ So a run of zeros stands out among random draws, but not in a dataset of zeros.
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import RECORD_BITS, RECORD_BYTES, records_in
@@ -22,6 +22,7 @@ from quadbyte.operators.neighbours import (
     with_previous_value,
 )
 from quadbyte.parallel.joins import Lookup
+from quadbyte.parallel.prefix import SUM, bucket_by_range, fold_before
 from quadbyte.sources.spans import Columns, SpanBatch, map_spans
 
 CHUNK_BYTES = 1024
@@ -140,9 +141,10 @@ def score_chunks(chunks: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def most_unusual(scores: DataFrame, places: int = 20) -> DataFrame:
-    """Rank each dataset's highest-scoring chunks."""
-    order = Window.partitionBy("dataset_id").orderBy(F.desc("score"), "file_id", "start_byte")
-    place = F.row_number().over(order).alias("place")
-    ranked = scores.select("dataset_id", place, *scores.drop("dataset_id").columns)
-    return ranked.where(F.col("place") <= places)
+def rank_chunks(scores: DataFrame) -> DataFrame:
+    """Give every chunk its ``place`` in its dataset, from 1 for the highest score."""
+    rows = scores.withColumns({"lead": -F.col("score"), "one": F.lit(1)})
+    ordered = bucket_by_range(rows, ["dataset_id"], ["lead", "file_id", "start_byte"])
+    place = (F.col("ahead") + 1).alias("place")
+    ranked = fold_before(ordered, ahead=(SUM, "one"))
+    return ranked.select("dataset_id", place, *scores.drop("dataset_id").columns)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadbyte.operators import anomalies, layouts, sequences
-from quadbyte.operators.catalog import audit_blocks, dataset_spans
+from quadbyte.operators.catalog import audit_blocks, dataset_spans, store_files
 from quadbyte.operators.copies import copied_files, verify_copies
+from quadbyte.operators.repeats import repeated_stretches
 from quadbyte.plans.common import RECORDS_SQL, SUMMARY_SQL, all_spans
 from quadbyte.sources.blocks import chosen_block_spans
 from quadbyte.sources.tables import load_table
@@ -107,6 +108,42 @@ HAVING count(*) >= 8
 """
 
 
+def find_repeated_sequences(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Find stretches that repeat eight or more records from earlier in any file."""
+    blocks = load_table(spark, tables, "file_blocks")
+    return repeated_stretches(store_files(blocks, output_folder(spark, output, "files")))
+
+
+REPEATED_STRETCHES_SQL = f"""
+WITH {RECORDS_SQL},
+sequences AS (
+    SELECT file_id, idx,
+           list(value) OVER (
+               PARTITION BY file_id ORDER BY idx ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+           ) AS sequence
+    FROM records
+    QUALIFY len(sequence) = 8
+),
+repeats AS (
+    SELECT file_id, idx, first(file_id) OVER same AS origin_file_id,
+           first(idx) OVER same AS origin_idx
+    FROM sequences
+    WINDOW same AS (PARTITION BY sequence ORDER BY file_id, idx)
+    QUALIFY row_number() OVER same > 1
+),
+openings AS (
+    SELECT *, coalesce(idx - lag(idx) OVER (PARTITION BY file_id ORDER BY idx) > 8, true) AS opens
+    FROM repeats
+)
+SELECT file_id, min(idx) AS start_idx, max(idx) - min(idx) + 8 AS record_count,
+       arg_min(origin_file_id, idx) AS origin_file_id, arg_min(origin_idx, idx) AS origin_idx
+FROM (SELECT *, count_if(opens) OVER (PARTITION BY file_id ORDER BY idx) AS stretch FROM openings)
+GROUP BY file_id, stretch
+"""
+
+
 def classify_file_layout(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Learn from ``file_labels`` what files really hold, and judge every file by its bytes.
 
@@ -128,7 +165,7 @@ def classify_file_layout(spark: SparkSession, tables: str, output: str | None =
 
 
 def score_unusual_chunks(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Rank, in each dataset, the 20 byte ranges most likely to be damaged, and say why.
+    """Rank all byte ranges of each dataset by how likely they are to be damaged, and say why.
 
     Publishes what it learned as ``profiles``, and the ``scores`` of all ranges.
     """
@@ -139,4 +176,4 @@ def score_unusual_chunks(spark: SparkSession, tables: str, output: str | None =
     chunks = materialize(anomalies.chunk_traits(spans))
     profiles = write_table(anomalies.learn_profiles(chunks), f"{folder}/profiles")
     scores = write_table(anomalies.score_chunks(chunks, profiles), f"{folder}/scores")
-    return anomalies.most_unusual(scores)
+    return anomalies.rank_chunks(scores)

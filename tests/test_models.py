@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quadbyte.operators import layouts
 from quadbyte.plans.common import RECORDS_SQL
-from quadbyte.plans.integrity import classify_file_layout, score_unusual_chunks
+from quadbyte.plans.integrity import classify_file_layout, constant_runs, score_unusual_chunks
 from quadbyte.sources.versions import read_table
 from tests.helpers import (
     NOON,
@@ -107,6 +107,29 @@ def test_each_dataset_is_ranked_by_falling_score(spark, tables):
     for row in score_unusual_chunks(spark, tables).orderBy("place").collect():
         datasets.setdefault(row.dataset_id, []).append(row)
     for rows in datasets.values():
-        assert [row.place for row in rows] == list(range(1, min(len(rows), 20) + 1))
+        assert [row.place for row in rows] == list(range(1, len(rows) + 1))
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
         assert all(0 < row.end_byte - row.start_byte <= 1024 for row in rows)
+
+
+def test_every_chunk_is_ranked_however_many_are_damaged(spark, tmp_path):
+    rng = random.Random(10)
+
+    # The damage is made up for the test: every fifth chunk is a hole.
+    data = b"".join(bytes(1024) + rng.randbytes(4096) for _ in range(30))
+    catalog = [(1, 1, "file", None, NOON)]
+    tables = write_tables(tmp_path, data_files=catalog, file_blocks=as_blocks(1, data, [999]))
+    ranking = score_unusual_chunks(spark, tables).orderBy("place").collect()
+    assert len(ranking) == 150
+    assert {row.start_byte for row in ranking[:30]} == set(range(0, len(data), 5120))
+
+
+def test_constant_runs_are_alarming_where_values_do_not_usually_repeat(spark, data_dir, tmp_path):
+    tables = str(data_dir / "sf0.1")
+    ranking = score_unusual_chunks(spark, tables, str(tmp_path))
+    varied = read_table(spark, str(tmp_path / "profiles")).where("trait = 'repeats' AND usual = 0")
+    inside = "least(end_byte / 4, start_idx + run_length) - greatest(start_byte / 4, start_idx)"
+    runs = constant_runs(spark, tables)
+    damaged = ranking.join(varied, "dataset_id", "semi").join(runs, "file_id")
+    scores = [row.score for row in damaged.where(f"{inside} >= 32").collect()]
+    assert len(scores) > 100 and min(scores) > 6
