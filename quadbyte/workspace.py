@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# The setting that lists, with commas, local folders which every machine of a cluster mounts.
+SHARED_FOLDERS = "spark.quadbyte.sharedFolders"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
     if shared := spark.conf.get("spark.checkpoint.dir", None):
-        if not in_use.startswith(f"{qualified(spark, shared)}/"):
+        if not in_use.startswith(f"{_spelled_out(spark, shared)}/"):
             context.setCheckpointDir(shared)
     elif not in_use:
         if not is_single_machine(spark):
@@ -34,7 +37,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """Spell out the scheme and root of ``path``, so that every task finds the same place."""
+    """Spell out the scheme and root of ``path``, so that every task finds the same place.
+
+    On a cluster a local path would be another disk for each executor. There it is refused, unless
+    it lies in the checkpoint folder, the warehouse, or a mount that ``SHARED_FOLDERS`` declares.
+    """
+    uri = _spelled_out(spark, path)
+    if uri.startswith("file:") and not is_single_machine(spark):
+        settings = ("spark.checkpoint.dir", "spark.sql.warehouse.dir", SHARED_FOLDERS)
+        folders = [part for name in settings for part in spark.conf.get(name, "").split(",")]
+        folders.append(spark.sparkContext.getCheckpointDir())
+        roots = (_spelled_out(spark, folder.strip()).rstrip("/") for folder in folders if folder)
+        if not any(f"{uri}/".startswith(f"{root}/") for root in roots):
+            raise ValueError(f"{path} is local; if all executors mount it, set {SHARED_FOLDERS}")
+    return uri
+
+
+def _spelled_out(spark: SparkSession, path: str) -> str:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem.makeQualified(hadoop_path).toString()

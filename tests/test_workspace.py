@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from quadbyte.workspace import checkpoint_root, output_folder, task_count
+from quadbyte.workspace import SHARED_FOLDERS, checkpoint_root, output_folder, qualified, task_count
 
 
 def session_on(master, setting):
@@ -41,3 +41,14 @@ def test_jobs_are_as_wide_as_the_cluster_or_its_shuffles(master, cores, tasks):
     spark = session_on(master, "200")
     spark.sparkContext.defaultParallelism = cores
     assert task_count(spark) == tasks
+
+
+def test_a_cluster_refuses_local_folders_that_are_not_known_to_be_shared(spark):
+    cluster = session_on("yarn", None)
+    cluster._jvm, cluster._jsc = spark._jvm, spark._jsc
+    cluster.conf = {"spark.checkpoint.dir": "file:///scratch", SHARED_FOLDERS: "/mnt/a, /mnt/b/"}
+    for path in ("/scratch/job", "/mnt/a", "/mnt/b/data.bin"):
+        assert qualified(cluster, path) == f"file:{path}"
+    for path in ("/tmp/out", "/mnt/another", "file:/mnt/a/../c"):
+        with pytest.raises(ValueError, match=SHARED_FOLDERS):
+            qualified(cluster, path)
