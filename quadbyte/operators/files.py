@@ -9,7 +9,7 @@ from quadbyte.functions.codec import RECORD_BYTES
 from quadbyte.functions.sizes import as_gib
 from quadbyte.functions.summary import SUMMARY_COLUMNS, only_when
 from quadbyte.operators.aggregates import summarize_spans
-from quadbyte.sources import datasource
+from quadbyte.sources import datasource, storage
 from quadbyte.sources.reader import (
     RANGE_BYTES,
     existing,
@@ -18,7 +18,8 @@ from quadbyte.sources.reader import (
     range_spans,
     whole_files,
 )
-from quadbyte.workspace import qualified
+from quadbyte.sources.writer import write_in_row_order
+from quadbyte.workspace import materialize, qualified
 
 # What each mode does about a file that ends inside a record. Both read many ranges at once.
 MODES = {"strict": "error", "parallel": "drop"}
@@ -96,19 +97,33 @@ def _load(spark: SparkSession, path: str, **options: bool | int | str) -> DataFr
 
 
 def write_u32be(
-    df: DataFrame, path: str, order_by: str | None = None, num_files: int | None = None
+    df: DataFrame,
+    path: str,
+    order_by: str | None = None,
+    num_files: int | None = None,
+    single_file: bool = False,
 ) -> None:
-    """Replace the folder ``path`` with the column ``value`` as packed part files.
+    """Replace what is at ``path`` with the column ``value`` as packed records.
 
-    The parts join in name order, which follows the column ``order_by`` if one is given. A null or
-    a value outside 32 unsigned bits fails the job and leaves the earlier output in place.
+    They follow the column ``order_by``, or else the order of the rows. With ``single_file``, or if
+    a plain file is there already, the result is one file, which many tasks fill. Otherwise it is a
+    folder of parts that join in name order, at most ``num_files`` if that is given. A null or a
+    value outside 32 unsigned bits fails the job and leaves the earlier output in place.
     """
     spark = df.sparkSession
+    target = qualified(spark, path)
+    single_file = single_file or storage.info(target).is_file
+    if single_file and num_files not in (None, 1):
+        raise ValueError(f"{path} is to be a single file, so it cannot have {num_files} parts")
+    count = [] if single_file or num_files is None else [num_files]
+    if count and order_by is None:
+        order_by = "place"
+        df = materialize(df.select("value", F.monotonically_increasing_id().alias(order_by)))
     if order_by is not None:
-        count = [] if num_files is None else [num_files]
         df = df.repartitionByRange(*count, order_by).sortWithinPartitions(order_by)
-    elif num_files is not None:
-        df = df.repartition(num_files)
-    datasource.register(spark)
-    writer = df.select("value").write.format(datasource.FORMAT)
-    writer.mode("overwrite").save(qualified(spark, path))
+
+    if single_file:
+        write_in_row_order(df.select("value"), target)
+    else:
+        datasource.register(spark)
+        df.select("value").write.format(datasource.FORMAT).mode("overwrite").save(target)

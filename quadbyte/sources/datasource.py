@@ -5,8 +5,8 @@ After :func:`register`::
     spark.read.format("u32be").option("with_index", True).load(path)
     values.write.format("u32be").mode("overwrite").save(path)
 
-A path is one packed file, or a folder whose files are read in name order as one sequence. On a
-cluster, give it as a full URI. The read options are:
+A path is one packed file, or a folder tree whose files are read in name order as one sequence. On
+a cluster, give it as a full URI. The read options are:
 
 ``with_index``
     Add ``idx``, each record's position in the sequence. Default false.
@@ -18,8 +18,6 @@ cluster, give it as a full URI. The read options are:
     The most that one task reads. Default 128 MiB.
 """
 
-import re
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
@@ -27,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource,
@@ -48,7 +47,6 @@ FORMAT = "u32be"
 PARTITION_BYTES = 128 * MIB
 
 _BATCH_RECORDS = MIB
-_PART = re.compile(r"part-(\d{10})" + re.escape(SUFFIX))
 
 
 def register(spark: SparkSession) -> None:
@@ -75,7 +73,7 @@ class PackedDataSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> "PackedWriter":
         if "value" not in schema.names or not isinstance(schema["value"].dataType, IntegralType):
             raise ValueError(f"The {FORMAT} format writes an integer column named value")
-        return PackedWriter(self.options["path"], overwrite)
+        return PackedWriter(self.options["path"].rstrip("/"), overwrite)
 
 
 class _Stretch(NamedTuple):
@@ -137,52 +135,43 @@ class PackedReader(DataSourceReader):
 
 
 @dataclass
-class _Draft(WriterCommitMessage):
-    path: str | None
+class _Part(WriterCommitMessage):
+    name: str
+    size_bytes: int
 
 
 class PackedWriter(DataSourceArrowWriter):
     """Writes one part file per partition. The parts join in name order, which is row order.
 
-    Tasks write hidden drafts and the commit names those of the attempts that Spark accepted.
-    ``overwrite`` publishes them as a new version of the folder; ``append`` numbers them on from
-    the parts already there.
+    Tasks write into a new, unpublished version of the folder, each under its partition's name, so a
+    retry replaces its first attempt. The commit moves no file. It only changes the pointer, which
+    then names that version alone for ``overwrite``, or after the earlier ones for ``append``.
     """
 
     def __init__(self, folder: str, overwrite: bool):
+        if storage.info(folder).is_file:
+            raise ValueError(f"{folder} is a single file; replace it with quadbyte.write_u32be")
+        for entry in storage.entries(folder):
+            if entry.is_file or not versions.is_version(entry.base_name):
+                raise ValueError(f"{entry.path} is foreign to this output, and would be hidden")
         self.folder = folder
-        self.overwrite = overwrite
+        self.kept = [] if overwrite else versions.published(folder)
+        self.version = f"{folder}/{versions.version_name()}"
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Draft:
-        first = next(iterator, None)
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Part:
+        name = f"part-{len(self.kept):06d}-{TaskContext.get().partitionId():010d}{SUFFIX}"
+        first = next(filter(len, iterator), None)
         if first is None:
-            return _Draft(None)
-        draft = f"{self.folder}/.draft-{uuid.uuid4().hex}"
-        with storage.atomic_output(draft) as stream:
+            return _Part(name, 0)
+        with storage.atomic_output(f"{self.version}/{name}") as stream:
             for batch in chain([first], iterator):
                 stream.write(checked_u32(batch["value"]).astype(RECORD_DTYPE))
-        return _Draft(draft)
-
-    def commit(self, messages: list[_Draft | None]) -> None:
-        if self.overwrite:
-            with versions.replacing(self.folder) as version:
-                _add_parts(version, messages)
-        else:
-            _add_parts(versions.current(self.folder) or self.folder, messages)
-
-    def abort(self, messages: list[_Draft | None]) -> None:
-        for draft in _drafts(messages):
-            filesystem, path = storage.resolve(draft)
-            filesystem.delete_file(path)
-
-
-def _drafts(messages: list[_Draft | None]) -> list[str]:
-    return [message.path for message in messages if message and message.path]
-
-
-def _add_parts(folder: str, messages: list[_Draft | None]) -> None:
-    storage.make_folder(folder)
-    parts = (_PART.fullmatch(entry.base_name) for entry in storage.entries(folder))
-    last = max((int(part[1]) for part in parts if part), default=-1)
-    for number, draft in enumerate(_drafts(messages), last + 1):
-        storage.rename(draft, f"{folder}/part-{number:010d}{SUFFIX}")
+            return _Part(name, stream.tell())
+
+    def commit(self, messages: list[_Part]) -> None:
+        accepted = {part.name: part.size_bytes for part in messages if part.size_bytes}
+        if accepted != {entry.base_name: entry.size for entry in storage.entries(self.version)}:
+            raise OSError(f"{self.version} does not hold exactly the parts that tasks reported")
+        storage.make_folder(self.version)
+        versions.publish(*self.kept, self.version)
+        versions.retire(self.folder, [*self.kept, self.version])

@@ -58,45 +58,65 @@ def _read_exactly(uri: str, start: int, end: int) -> bytes:
     return data
 
 
-def locate(uri: str, found: FileInfo | None = None) -> PackedFile | None:
+def locate(uri: str) -> PackedFile | None:
     """Find the packed file at ``uri`` without reading its content; None if there is none."""
-    found = found or storage.info(uri)
+    found = storage.info(uri)
     if found.is_file:
         return PackedFile(uri, found.size, 0)
     folder = versions.current(uri) or uri
-    pieces = [entry for entry in storage.entries(folder) if _PIECE.fullmatch(entry.base_name)]
+    return _from_pieces(folder, storage.entries(folder))
+
+
+def _from_pieces(folder: str, entries: list[FileInfo]) -> PackedFile | None:
+    pieces = [entry for entry in entries if _PIECE.fullmatch(entry.base_name)]
     if not pieces:
         return None
     *full, last = pieces
     piece_bytes = max(pieces[0].size, 1)
     if (
-        last.base_name != _piece_name(len(full))
+        last.base_name != _piece_name(len(entries) - 1)
+        or len(pieces) != len(entries)
         or last.size > piece_bytes
         or any(piece.size != piece_bytes for piece in full)
     ):
-        raise OSError(f"{uri} is damaged: a piece is missing or has the wrong size")
+        raise OSError(f"{folder} is damaged: a piece is missing, foreign or of the wrong size")
     return PackedFile(folder, piece_bytes * len(full) + last.size, piece_bytes)
 
 
-def files_in(folder: str) -> Iterator[tuple[str, PackedFile]]:
-    """Yield the name and place of each packed file in a folder, in name order.
+def files_at(uri: str) -> Iterator[tuple[str, PackedFile]]:
+    """Yield the name and place of the packed file at ``uri``, or of each one below that folder.
 
-    Scratch files, whose names start with ``_`` or ``.``, and other folders are skipped.
+    Entries come in name order, a subfolder's in its turn. Only scratch entries, whose names start
+    with ``_`` or ``.``, are skipped, and a published output is read through its pointer.
     """
-    folder = versions.current(folder) or folder
-    for entry in storage.entries(folder):
-        if file := locate(f"{folder}/{entry.base_name}", entry):
-            yield entry.base_name, file
+    if not storage.exists(uri):
+        raise FileNotFoundError(f"No such file or folder: {uri}")
+    for name, file in _walk(uri, storage.info(uri), ""):
+        yield name or posixpath.basename(uri), file
 
 
-def files_at(uri: str) -> Iterator[tuple[str, PackedFile]]:
-    """Yield the packed file at ``uri``, or each one in the folder there."""
-    if file := locate(uri):
-        yield posixpath.basename(uri), file
-    elif storage.exists(uri):
-        yield from files_in(uri)
-    else:
-        raise FileNotFoundError(f"No such file or folder: {uri}")
+def _walk(uri: str, found: FileInfo, name: str) -> Iterator[tuple[str, PackedFile]]:
+    if found.is_file:
+        yield name, PackedFile(uri, found.size, 0)
+        return
+    for folder in versions.published(uri) or [uri]:
+        entries = storage.entries(folder)
+        if file := _from_pieces(folder, entries):
+            yield name, file
+            continue
+        for entry in entries:
+            if entry.is_file or not versions.is_version(entry.base_name):
+                below = posixpath.join(name, entry.base_name)
+                yield from _walk(f"{folder}/{entry.base_name}", entry, below)
+
+
+def open_at(uri: str, offset: int) -> BinaryIO:
+    """Open a plain file on a mount for writing from ``offset``, leaving its other bytes alone."""
+    _, path = storage.resolve(uri)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    file = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+    file.seek(offset)
+    return file
 
 
 @dataclass(frozen=True)
@@ -122,11 +142,7 @@ class Layout:
         if self.in_pieces(uri):
             # A speculative attempt that is killed may take the end of its input for the real end.
             return storage.atomic_output(f"{uri}/{_piece_name(number)}", keep_longer=True)
-        _, path = storage.resolve(uri)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        file = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
-        file.seek(number * self.extent_bytes)
-        return file
+        return open_at(uri, number * self.extent_bytes)
 
 
 DEFAULT_LAYOUT = Layout()

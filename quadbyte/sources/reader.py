@@ -6,6 +6,7 @@ whole file in one row, which fails at 2 GiB, and it does not show empty files.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ RANGE_BYTES = BATCH_BYTES
 # Making a row of each record costs far more per byte, so such reads are shared out more finely.
 ROW_RANGE_BYTES = MIB
 
+_LISTED_AT_ONCE = 10_000
+
 # The column ``file``: a :class:`~quadbyte.sources.packed_file.PackedFile` as a struct.
 FILE_TYPE = StructType(
     [
@@ -53,10 +56,10 @@ def locate_files(files: DataFrame) -> DataFrame:
 
 
 def list_files(places: DataFrame) -> DataFrame:
-    """List the file or folder at each row's ``path``, one row per packed file found.
+    """List the file or folder tree at each row's ``path``, one row per packed file found.
 
     ``file_name``, ``file`` and ``size_bytes`` take the place of ``path``. Scratch files are
-    skipped. Each folder's names are listed by one task; for very many files, keep a catalogue
+    skipped. Each tree's names are listed by one task; for very many files, keep a catalogue
     of them and use :func:`locate_files`.
     """
     kept = places.drop("path")
@@ -65,11 +68,13 @@ def list_files(places: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for number, path in enumerate(rows["path"].to_pylist()):
-                if found := dict(packed_file.files_at(path)):
+                listing = packed_file.files_at(path)
+                while found := list(islice(listing, _LISTED_AT_ONCE)):
+                    names, files = zip(*found)
                     yield (
                         rows.take([number] * len(found))
-                        .append_column("file_name", pa.array(found.keys(), pa.string()))
-                        .append_column("file", pa.array(found.values(), _ARROW_FILE))
+                        .append_column("file_name", pa.array(names, pa.string()))
+                        .append_column("file", pa.array(files, _ARROW_FILE))
                         .drop_columns("path")
                     )
 
@@ -81,13 +86,18 @@ def list_files(places: DataFrame) -> DataFrame:
 
 
 def _subfolder_names(paths: pa.Array) -> pa.Array:
-    listings = (storage.entries(path) for path in paths.to_pylist())
-    names = [[entry.base_name for entry in listing if not entry.is_file] for listing in listings]
+    listings = [storage.entries(path) for path in paths.to_pylist()]
+    for misplaced in (entry for listing in listings for entry in listing if entry.is_file):
+        raise ValueError(f"{misplaced.path} is misplaced: it should lie in a subfolder")
+    names = [[entry.base_name for entry in listing] for listing in listings]
     return pa.array(names, pa.list_(pa.string()))
 
 
 def list_subfolders(places: DataFrame) -> DataFrame:
-    """List the visible folders in each row's ``path``, as ``folder_name`` and a new ``path``."""
+    """List the visible folders in each row's ``path``, as ``folder_name`` and a new ``path``.
+
+    A visible file beside them would go unread, so it is an error that names the file.
+    """
     names = F.arrow_udf(_subfolder_names, "array<string>").asNondeterministic()
     found = places.withColumn("folder_name", names("path"))
     found = found.withColumn("folder_name", F.explode("folder_name"))

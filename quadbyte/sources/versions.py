@@ -1,12 +1,16 @@
-"""Replace an output in one step, without deleting anything.
+"""Replace an output in one step.
 
 A job writes into a new version folder and then points ``_CURRENT`` at it. Readers see the old
 output or the new one, never a mixture or a half-written file, and a failed run changes nothing.
+
+A run, which is one Python process, removes the versions that it wrote itself once it has replaced
+them. It removes nothing else, so what an earlier run left stays for ``leftovers`` to list.
 """
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -18,23 +22,46 @@ from quadbyte.workspace import qualified
 VERSION_PREFIX = "v-"
 
 _POINTER = "_CURRENT"
+_VERSION = re.compile(VERSION_PREFIX + r"[-\da-fTx]+")
+
+# Ends the name of every version that this run makes, and of no other folder.
+_RUN = uuid.uuid4().hex[:16]
 
 
 def version_name() -> str:
-    """Return a folder name that no other run uses and that shows when it was made."""
-    return f"{VERSION_PREFIX}{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    """Return a new folder name that shows when and by which run it was made."""
+    now = datetime.now(timezone.utc)
+    return f"{VERSION_PREFIX}{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:4]}-{_RUN}"
+
+
+def is_version(name: str) -> bool:
+    """Tell whether a folder's name is that of a version, published or not."""
+    return bool(_VERSION.fullmatch(name))
 
 
-def publish(version: str) -> None:
-    """Make the folder ``version`` the current content of its parent."""
-    folder, name = posixpath.split(version)
-    storage.write_text(f"{folder}/{_POINTER}", name)
+def publish(*versions: str) -> None:
+    """Make one or more sibling folders, in this order, the current content of their parent."""
+    names = "\n".join(map(posixpath.basename, versions))
+    storage.write_text(f"{posixpath.dirname(versions[0])}/{_POINTER}", names)
+
+
+def published(folder: str) -> list[str]:
+    """Return the versions that make up ``folder``: several if it was appended to."""
+    names = storage.read_text(f"{folder}/{_POINTER}") or ""
+    return [f"{folder}/{name}" for name in names.split()]
 
 
 def current(folder: str) -> str | None:
-    """Return the published version of ``folder``, or None if there is none."""
-    name = storage.read_text(f"{folder}/{_POINTER}")
-    return name and f"{folder}/{name}"
+    """Return the version of ``folder`` that was published last, or None if there is none."""
+    return next(reversed(published(folder)), None)
+
+
+def retire(folder: str, in_use: Collection[str]) -> None:
+    """Remove the versions of ``folder`` that this run made, except those ``in_use``."""
+    for entry in storage.entries(folder):
+        name = entry.base_name
+        if is_version(name) and name.endswith(f"-{_RUN}") and f"{folder}/{name}" not in in_use:
+            storage.resolve(folder)[0].delete_dir(entry.path)
 
 
 @contextmanager
@@ -44,6 +71,7 @@ def replacing(folder: str) -> Iterator[str]:
     yield version
     storage.make_folder(version)
     publish(version)
+    retire(folder, [version])
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

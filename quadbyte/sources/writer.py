@@ -4,6 +4,7 @@ The paths written must be new. Callers write into a fresh version folder or unde
 and publish afterwards, so a stopped job leaves no half-written file in sight.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from typing import Any, NamedTuple
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quadbyte.functions.codec import RECORD_BYTES
+from quadbyte.parallel.prefix import SUM, bucket_by_range, fold_before
 from quadbyte.sources import arrow, storage, versions
-from quadbyte.sources.packed_file import DEFAULT_LAYOUT, Layout
-from quadbyte.sources.spans import cut_bytes
+from quadbyte.sources.packed_file import DEFAULT_LAYOUT, Layout, open_at
+from quadbyte.sources.spans import cut_bytes, pack_values
 from quadbyte.workspace import materialize, task_count
 
 
@@ -89,6 +91,49 @@ def write_spans(
     return write_bytes(placed, keys, path, layout)
 
 
+def write_segments(
+    rows: DataFrame, keys: Sequence[str], path: Column, folder: str, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Do as :func:`write_bytes` for rows that already lie in long runs, with paths in ``folder``.
+
+    A plain file takes bytes at any offset, so each task writes its rows where it has them. Only
+    pieces, which one task must write whole, need the rows shuffled again.
+    """
+    if layout.in_pieces(folder):
+        return write_bytes(rows, keys, path, layout)
+    placed = rows.select(*keys, path.alias("path"), F.lit(0).alias("extent"), "start_byte", "data")
+    schema = placed.select(*keys, "path").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = list(_runs(batch, arrow_schema.names))
+            for run in runs:
+                with open_at(run.file["path"], run.start_byte) as file:
+                    file.write(run.data)
+            begun = [run.file for run in runs if run.start_byte == 0]
+            yield pa.RecordBatch.from_pylist(begun, arrow_schema)
+
+    return materialize(placed.mapInArrow(write, schema)).distinct()
+
+
+def write_in_row_order(values: DataFrame, uri: str, layout: Layout = DEFAULT_LAYOUT) -> None:
+    """Replace the one packed file at ``uri`` with a column ``value``, in one step."""
+    if storage.exists(uri) and storage.info(uri).is_file == layout.in_pieces(uri):
+        raise ValueError(f"{uri} exists, and a file and a folder cannot replace each other")
+
+    # These numbers rise with the rows but jump between partitions, so the gaps are closed next.
+    numbered = values.withColumn("idx", F.monotonically_increasing_id())
+    opening = values.sparkSession.range(-1, 0).withColumn("data", F.lit(b""))
+    spans = materialize(pack_values(numbered, []).union(opening).toDF("place", "data"))
+    sizes = spans.select("place", F.length("data").alias("size"))
+    places = fold_before(bucket_by_range(sizes, [], ["place"]), start_byte=(SUM, "size"))
+
+    staging, target = Staging(uri, F.lit(uuid.uuid4().hex), layout), F.lit(uri)
+    draft = write_bytes(spans.join(places, "place"), [], staging.draft_of(target), layout)
+    staging.publish(draft, target)
+
+
 def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
     """Call ``action`` in the tasks, with each row's columns as keywords. It may be called twice.
 

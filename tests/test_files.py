@@ -1,8 +1,14 @@
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 import quadbyte
+from quadbyte.sources.datasource import PackedWriter
+from quadbyte.sources.packed_file import files_at
 from tests.helpers import U32_MAX, frame, joined, pack, published, rows_of, visible
 
 SEVEN = pack(range(1, 8))
@@ -19,11 +25,11 @@ def folder(tmp_path):
     contents = {
         "b 50%[1].bin": pack([3, 4, 5]) + b"\xff",
         "B.bin": pack([1, 2]),
-        "c.gz": pack([6]),
         "empty": b"",
         "_scratch": pack([99]),
         ".hidden": pack([99]),
-        "nested/deeper": pack([99]),
+        "c/nested/deeper.gz": pack([6]),
+        "_drafts/deeper": pack([99]),
     }
     for name, data in contents.items():
         put(tmp_path / name, data)
@@ -81,7 +87,7 @@ def test_a_file_above_2_gib(spark, tmp_path):
     assert rows_of(tail) == [(2**29, U32_MAX), (2**29 + 1, 7)]
 
 
-def test_a_folder_is_its_visible_files(spark, folder):
+def test_a_folder_is_all_visible_files_below_it(spark, folder):
     assert rows_of(quadbyte.summarize_file(spark, folder, "parallel")) == [(6, 21, 1, 6)]
     sizes = quadbyte.file_sizes(spark, folder).select("size_bytes")
     assert rows_of(sizes) == [(0,), (4,), (8,), (13,)]
@@ -134,3 +140,62 @@ def test_a_value_that_does_not_fit_leaves_the_output_as_it_was(spark, tmp_path,
     with pytest.raises(PySparkException, match="null|does not fit"):
         quadbyte.write_u32be(frame(spark, [(1,), (value,)], "value bigint"), str(tmp_path))
     assert joined(published(tmp_path)) == pack([7])
+
+
+def parts_on_disk(folder):
+    return b"".join(path.read_bytes() for path in sorted(folder.rglob("*.u32")))
+
+
+def test_an_overwrite_leaves_nothing_of_earlier_appends(spark, tmp_path):
+    quadbyte.register(spark)
+    for first, after, mode, expected in [
+        (1, 3, "append", [1, 2]),
+        (3, 4, "append", [1, 2, 3]),
+        (7, 9, "overwrite", [7, 8]),
+        (0, 0, "overwrite", []),
+    ]:
+        spark.range(first, after).toDF("value").write.save(str(tmp_path), "u32be", mode)
+        assert parts_on_disk(tmp_path) == pack(expected)
+    assert quadbyte.scan_u32be(spark, str(tmp_path)).count() == 0
+
+
+def test_a_folder_of_foreign_files_is_refused_and_left_alone(spark, tmp_path):
+    put(tmp_path / "notes.txt", b"keep")
+    with pytest.raises(PySparkException, match="notes.txt is foreign"):
+        quadbyte.write_u32be(spark.range(3).toDF("value"), str(tmp_path))
+    assert joined(tmp_path) == b"keep"
+
+
+def test_a_plain_file_is_replaced_by_a_plain_file(spark, tmp_path):
+    path, values = tmp_path / "data.bin", spark.range(30_000, numPartitions=5).toDF("value")
+    quadbyte.write_u32be(values, str(path), single_file=True)
+    assert path.read_bytes() == pack(range(30_000))
+    quadbyte.write_u32be(values.selectExpr("value", "-value idx").where("value < 3"), path, "idx")
+    assert path.read_bytes() == pack([2, 1, 0])
+    with pytest.raises(PySparkException, match="does not fit"):
+        quadbyte.write_u32be(values.selectExpr("value - 1 value"), str(path))
+    assert path.read_bytes() == pack([2, 1, 0])
+    quadbyte.write_u32be(values.where("value < 0"), str(path))
+    assert [(file.name, file.read_bytes()) for file in tmp_path.iterdir()] == [("data.bin", b"")]
+
+
+@pytest.mark.parametrize("num_files", [1, 3, 6])
+def test_a_number_of_files_keeps_the_order_of_the_rows(spark, tmp_path, num_files):
+    falling = spark.range(11, -1, -1, numPartitions=4).toDF("value")
+    quadbyte.write_u32be(falling, str(tmp_path), num_files=num_files)
+    assert parts_on_disk(tmp_path) == pack(range(11, -1, -1))
+    assert len(visible(published(tmp_path))) == num_files
+
+
+def test_a_retried_task_leaves_one_part_and_the_commit_moves_none(tmp_path, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: Mock(partitionId=lambda: 3))
+    writer = PackedWriter(str(tmp_path), overwrite=True)
+    writer.write(iter([pa.record_batch({"value": [1]})]))
+    accepted = writer.write(iter([pa.record_batch({"value": [1, 2]})]))
+    (part,) = tmp_path.rglob("*.u32")
+    assert not list(files_at(str(tmp_path)))
+    with pytest.raises(OSError, match="exactly the parts"):
+        writer.commit([])
+    writer.commit([accepted])
+    assert visible(published(tmp_path)) == [part]
+    assert part.read_bytes() == pack([1, 2])
