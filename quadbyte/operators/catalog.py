@@ -21,7 +21,7 @@ from quadbyte.sources.reader import ROW_RANGE_BYTES, file_spans, locate_files
 from quadbyte.sources.spans import span_values
 from quadbyte.sources.storage import HIDDEN_PREFIXES
 from quadbyte.sources.versions import replacing
-from quadbyte.sources.writer import write_bytes
+from quadbyte.sources.writer import write_segments
 from quadbyte.workspace import qualified
 
 
@@ -30,10 +30,10 @@ def is_scratch() -> Column:
     return reduce(or_, (F.col("file_name").startswith(prefix) for prefix in HIDDEN_PREFIXES))
 
 
-def catalog_file_name() -> Column:
+def catalog_file_name(*lead: Column) -> Column:
     """Name a catalogued file in storage by its id, since given names may repeat or be unsafe."""
     prefix = F.when(is_scratch(), "_").otherwise("")
-    return F.concat(prefix, F.lit("file-"), F.col("file_id"), F.lit(SUFFIX))
+    return F.concat(prefix, *lead, F.lit("file-"), F.col("file_id"), F.lit(SUFFIX))
 
 
 def file_path(folder: str) -> Column:
@@ -46,25 +46,44 @@ def dataset_folder(folder: str) -> Column:
     return F.concat(F.lit(f"{folder}/dataset-"), F.col("dataset_id"), F.lit("/"))
 
 
-def store_files(blocks: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Replace ``folder`` with a real file per ``file_id`` of ``blocks``; return them located."""
+def store_files(
+    blocks: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT, files: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``folder`` with a real file per ``file_id`` of ``blocks``; return them located.
+
+    ``files``, with one row per ``file_id``, picks the files to store and adds its other columns.
+    """
+    placed = place_blocks(blocks, files)
+    keys = placed.drop("start_byte", "data").columns
     with replacing(qualified(blocks.sparkSession, folder)) as version:
-        written = write_bytes(place_blocks(blocks), ["file_id"], file_path(version), layout)
+        written = write_segments(placed, keys, file_path(version), version, layout)
     return locate_files(written)
 
 
 def store_datasets(
-    catalog: DataFrame, blocks: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT
+    catalog: DataFrame,
+    blocks: DataFrame,
+    folder: str,
+    layout: Layout = DEFAULT_LAYOUT,
+    in_order: bool = True,
 ) -> DataFrame:
     """Replace ``folder`` with the catalogued files, one subfolder per dataset.
 
-    Returns the catalogue with each file located; one that had no block is found to be missing.
+    With ``in_order``, a stored name begins with the file's rank in its dataset, so that any reader
+    of the folder finds the dataset's sequence. Sums and sizes do not need that step. Returns the
+    catalogue with each file located; one that had no block is found to be missing.
     """
+    named = catalog.withColumn("stored_name", catalog_file_name())
+    if in_order:
+        counted = catalog.withColumn("one", F.lit(1))
+        ordered = bucket_by_range(counted, ["dataset_id"], ["file_name", "file_id"])
+        name = catalog_file_name(F.format_string("%012d-", "rank")).alias("stored_name")
+        named = fold_before(ordered, rank=(SUM, "one")).select(*catalog.columns, name)
+
     with replacing(qualified(blocks.sparkSession, folder)) as version:
-        named = catalog.withColumn("stored_name", catalog_file_name())
         keys = ["file_id", "dataset_id", "stored_name"]
         path = F.concat(dataset_folder(version), "stored_name")
-        write_bytes(place_blocks(blocks, named.select(*keys)), keys, path, layout)
+        write_segments(place_blocks(blocks, named.select(*keys)), keys, path, version, layout)
     return locate_files(named.withColumn("path", path).drop("stored_name"))
 
 

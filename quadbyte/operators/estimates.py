@@ -12,6 +12,8 @@ from quadbyte.functions.sizes import whole_records
 from quadbyte.operators.aggregates import summarize_spans
 from quadbyte.operators.ranks import weighted_quantiles
 from quadbyte.operators.records import valid_values
+from quadbyte.sources import arrow
+from quadbyte.sources.blocks import block_places, fetch_spans
 from quadbyte.sources.spans import Columns, SpanBatch, map_spans, span_values
 from quadbyte.workspace import materialize
 
@@ -37,6 +39,19 @@ def _sample_positions(seed: int, records: int, sample_size: int) -> np.ndarray:
     return np.sort(np.random.default_rng(seed % 2**64).choice(records, sample_size, replace=False))
 
 
+def _own_draws(
+    seeds: pa.Array, records: pa.Array, first_idx: np.ndarray, counts: np.ndarray, sample_size: int
+) -> list[np.ndarray]:
+    """Return the drawn positions that lie in each span. Neighbours of one file draw only once."""
+    draws = []
+    for start, end in arrow.stretches(arrow.changes([seeds, records], len(counts))):
+        positions = _sample_positions(seeds[start].as_py(), records[start].as_py(), sample_size)
+        first = first_idx[start:end]
+        lows, highs = np.searchsorted(positions, [first, first + counts[start:end]]).tolist()
+        draws += (positions[low:high] for low, high in zip(lows, highs))
+    return draws
+
+
 def _seeded(rows: DataFrame, seed: int) -> DataFrame:
     """Keep the rows of files that have records; add their number and the file's own ``seed``."""
     records = whole_records(F.col("size_bytes"))
@@ -59,18 +74,31 @@ def estimate_totals(spans: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int
     """
 
     def sample(batch: SpanBatch) -> Columns:
-        seeds, records = batch.keys["seed"].to_pylist(), batch.keys["records"].to_numpy()
-        starts, drawn, totals = batch.starts(), batch.counts.copy(), batch.sum(batch.values)
-        for span in np.flatnonzero(records > sample_size):
-            idx = _sample_positions(seeds[span], records[span], sample_size) - batch.first_idx[span]
-            own = idx[(idx >= 0) & (idx < batch.counts[span])]
-            drawn[span], totals[span] = len(own), batch.values[starts[span] + own].sum()
-        return {**batch.keys, "record_count": drawn, "total": totals}
+        draws = _own_draws(
+            batch.keys["seed"], batch.keys["records"], batch.first_idx, batch.counts, sample_size
+        )
+        counts = np.array([len(own) for own in draws])
+        at = np.concatenate(draws) + np.repeat(batch.starts() - batch.first_idx, counts)
+        drawn = SpanBatch(batch.keys, batch.first_idx, counts, batch.values[at])
+        return {**batch.keys, "record_count": counts, "total": drawn.sum(drawn.values)}
 
     keys, schema = ["file_id", "records", "seed"], "record_count bigint, total bigint"
     return _scaled_up(map_spans(_seeded(spans, seed), keys, sample, schema))
 
 
+def sampled_spans(blocks: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+    """Return the spans of just those blocks from which :func:`estimate_totals` draws."""
+
+    @F.arrow_udf("boolean")
+    def is_drawn(seeds: pa.Array, records: pa.Array, first: pa.Array, counts: pa.Array) -> pa.Array:
+        draws = _own_draws(seeds, records, first.to_numpy(), counts.to_numpy(), sample_size)
+        return pa.array([len(own) > 0 for own in draws], pa.bool_())
+
+    places = block_places(blocks)
+    drawn = _seeded(places, seed).where(is_drawn("seed", "records", "first_idx", "record_count"))
+    return fetch_spans(blocks, drawn.select(*places.columns))
+
+
 def estimate_file_totals(
     files: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:

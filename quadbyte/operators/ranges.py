@@ -18,13 +18,15 @@ from quadbyte.operators.aggregates import (
     span_summary,
 )
 from quadbyte.parallel.joins import salted_join
+from quadbyte.sources.blocks import block_places, fetch_spans
 from quadbyte.sources.reader import ROW_RANGE_BYTES, range_spans
-from quadbyte.sources.spans import cut_into_pages, map_spans, span_values
+from quadbyte.sources.spans import map_spans, span_values
 from quadbyte.workspace import materialize
 
 PAGE_RECORDS = 1024
 
 _FAN_OUT = 2**PYRAMID_BITS
+_END = ["file_id", "low", "high"]
 
 
 def _is_valid() -> Column:
@@ -57,15 +59,17 @@ def scan_ranges(files: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def summarize_ranges(
-    spans: DataFrame, requests: DataFrame, page_records: int = PAGE_RECORDS
+    blocks: DataFrame, requests: DataFrame, page_records: int = PAGE_RECORDS
 ) -> DataFrame:
     """Summarize each requested range, at a cost that does not grow with the range's length.
 
     The files are summarized once, page by page and up a pyramid. A request is then the merge of a
-    few pyramid nodes and of at most two parts of pages, the only records decoded for it.
+    few pyramid nodes and of at most two parts of pages, its ragged ends. Those are matched with
+    blocks by their places alone, so one shuffle of the payloads yields pages and ends alike.
     ``status`` is ``invalid``, ``missing`` or ``ok``; the figures are null unless it is ``ok``.
     """
-    sizes = spans.select("file_id", "size_bytes").distinct()
+    places = materialize(block_places(blocks))
+    sizes = places.select("file_id", "size_bytes").distinct()
     status = (
         F.when(~_is_valid(), "invalid")
         .when(F.col("size_bytes").isNull(), "missing")
@@ -78,10 +82,13 @@ def summarize_ranges(
     )
     is_ok = F.col("status") == "ok"
     filled = judged.where(is_ok & (F.col("first") < F.col("after")))
+    ragged = _ragged_ends(F.col("first"), F.col("after"), page_records)
+    ends = filled.select("request_id", "file_id", F.inline(ragged))
 
-    parts = _page_parts(spans, filled, page_records).unionByName(
-        _pyramid_parts(spans, filled, page_records)
-    )
+    summaries = materialize(_summarize_pages_and_ends(blocks, places, ends, page_records))
+    is_page = F.col("low").isNull()
+    parts = _pyramid_parts(summaries.where(is_page), filled, page_records)
+    parts = parts.union(salted_join(ends, summaries.where(~is_page), _END).select(*parts.columns))
     merged = (
         judged.select("request_id", "status")
         .unionByName(parts.withColumn("status", F.lit("ok")), allowMissingColumns=True)
@@ -103,25 +110,32 @@ def _ragged_ends(first: Column, after: Column, unit: int) -> Column:
     return F.filter(ends, lambda end: end.low < end.high)
 
 
-def _page_parts(spans: DataFrame, requests: DataFrame, page_records: int) -> DataFrame:
-    """Summarize the records that each request takes from pages it does not cover whole."""
-    ends = requests.select(
-        "request_id",
-        "file_id",
-        F.inline(_ragged_ends(F.col("first"), F.col("after"), page_records)),
-    ).withColumn("page_no", quotient(F.col("low"), page_records))
-    pages = cut_into_pages(spans, ["file_id"], page_records)
-
-    first = F.greatest("low", "first_idx")
-    offset = ((first - F.col("first_idx")) * RECORD_BYTES).cast("int")
-    length = ((F.col("high") - first) * RECORD_BYTES).cast("int")
-    overlapping = salted_join(ends, pages, ["file_id", "page_no"]).where(length > 0)
-    clipped = overlapping.select(
-        "request_id",
-        first.alias("first_idx"),
-        F.substring("data", offset + 1, length).alias("data"),
+def _summarize_pages_and_ends(
+    blocks: DataFrame, places: DataFrame, ends: DataFrame, page_records: int
+) -> DataFrame:
+    """Summarize each distinct end, and with null bounds each page of the files that fill one."""
+    first, after = F.col("first_idx"), F.col("first_idx") + F.col("record_count")
+    places = places.where(first < after)
+    pages = F.sequence(quotient(first, page_records), quotient(after - 1, page_records))
+    ends = ends.select(*_END).distinct().withColumn("page_no", quotient(F.col("low"), page_records))
+    touched = places.withColumn("page_no", F.explode(pages)).join(ends, ["file_id", "page_no"])
+    touched = touched.where((F.col("low") < after) & (first < F.col("high"))).drop("page_no")
+    paged = places.where(F.col("size_bytes") >= page_records * RECORD_BYTES)
+    spans = fetch_spans(blocks, touched.unionByName(paged, allowMissingColumns=True))
+
+    start = F.greatest("low", first)
+    offset = ((start - first) * RECORD_BYTES).cast("int")
+    length = ((F.least("high", after) - start) * RECORD_BYTES).cast("int")
+    clipped = {"first_idx": start, "data": F.substring("data", offset + 1, length)}
+    keys = [*_END, "size_bytes"]
+    parts = map_spans(
+        spans.withColumns(clipped),
+        keys,
+        lambda batch: span_summary(batch.cut(page_records)),
+        SPAN_SUMMARY_SCHEMA,
     )
-    return map_spans(clipped, ["request_id"], span_summary, SPAN_SUMMARY_SCHEMA).drop("first_idx")
+    page = quotient(first, page_records).alias("page_no")
+    return parts.groupBy(*keys, page).agg(*merged_summary("record_count"))
 
 
 def _highest_level(pages: Column) -> Column:
@@ -129,19 +143,9 @@ def _highest_level(pages: Column) -> Column:
     return quotient(F.length(F.bin(pages)) - 1, PYRAMID_BITS).cast("int")
 
 
-def _pyramid_parts(spans: DataFrame, requests: DataFrame, page_records: int) -> DataFrame:
+def _pyramid_parts(summaries: DataFrame, requests: DataFrame, page_records: int) -> DataFrame:
     """Look up the fewest pyramid nodes that make up the whole pages of each request."""
-    leaves = map_spans(
-        spans.where(F.col("size_bytes") >= page_records * RECORD_BYTES),
-        ["file_id", "size_bytes"],
-        lambda batch: span_summary(batch.cut(page_records)),
-        SPAN_SUMMARY_SCHEMA,
-    ).withColumns(
-        {
-            "node_id": quotient(F.col("first_idx"), page_records),
-            "value_count": F.col("record_count"),
-        }
-    )
+    leaves = summaries.withColumnsRenamed({"page_no": "node_id", "record_count": "value_count"})
     file_pages = quotient(F.col("size_bytes"), page_records * RECORD_BYTES)
     nodes = merge_levels(leaves, ["file_id"], _highest_level(file_pages))
 

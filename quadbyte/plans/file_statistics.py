@@ -119,7 +119,8 @@ QUALIFY place <= 100
 
 def estimate_total_from_sample(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate each file's sum from a repeatable random sample of up to 1024 of its records."""
-    return estimates.estimate_totals(all_spans(spark, tables))
+    blocks = load_table(spark, tables, "file_blocks")
+    return estimates.estimate_totals(estimates.sampled_spans(blocks))
 
 
 def approx_distinct_values(

@@ -15,7 +15,7 @@ from quadbyte.operators.convert import RecordStore
 from quadbyte.operators.files import summarize_files
 from quadbyte.operators.ranges import scan_ranges, summarize_ranges
 from quadbyte.operators.resume import ResumableSummary
-from quadbyte.plans.common import DATASETS_SQL, RECORDS_SQL, SUMMARY_SQL, all_spans, with_digits
+from quadbyte.plans.common import DATASETS_SQL, RECORDS_SQL, SUMMARY_SQL, with_digits
 from quadbyte.sources.tables import load_table
 from quadbyte.sources.versions import write_table
 from quadbyte.workspace import output_folder
@@ -42,10 +42,13 @@ ranges AS (
 )"""
 
 
-def _catalogued_files(spark: SparkSession, tables: str, output: str | None) -> DataFrame:
+def _catalogued_files(
+    spark: SparkSession, tables: str, output: str | None, in_order: bool = False
+) -> DataFrame:
     catalog = load_table(spark, tables, "data_files")
     blocks = load_table(spark, tables, "file_blocks")
-    return store_datasets(catalog, blocks, output_folder(spark, output, "datasets"))
+    folder = output_folder(spark, output, "datasets")
+    return store_datasets(catalog, blocks, folder, in_order=in_order)
 
 
 def _received_files(spark: SparkSession, tables: str, output: str | None) -> DataFrame:
@@ -128,7 +131,7 @@ def scan_u32be(
     spark: SparkSession, tables: str, output: str | None = None, on_partial: str = "drop"
 ) -> DataFrame:
     """Read each dataset's folder as one ordered sequence of positions and values."""
-    return scan_datasets(_catalogued_files(spark, tables, output), on_partial)
+    return scan_datasets(_catalogued_files(spark, tables, output, in_order=True), on_partial)
 
 
 DATASET_SEQUENCES_SQL = f"WITH {DATASETS_SQL} SELECT dataset_id, idx, file_id, value FROM sequences"
@@ -146,7 +149,7 @@ RANGE_RECORDS_SQL = f"WITH {_RANGES_SQL} SELECT * FROM ranges"
 def summarize_byte_ranges(spark: SparkSession, tables: str) -> DataFrame:
     """Give the exact sum, minimum and maximum of each byte range in ``range_requests``."""
     requests = load_table(spark, tables, "range_requests")
-    return with_digits(summarize_ranges(all_spans(spark, tables), requests))
+    return with_digits(summarize_ranges(load_table(spark, tables, "file_blocks"), requests))
 
 
 RANGE_SUMMARIES_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import RECORD_BYTES
-from quadbyte.functions.sizes import whole_records
+from quadbyte.functions.sizes import MIB, whole_records
 from quadbyte.parallel.joins import Lookup
 from quadbyte.parallel.prefix import (
     KEY_TOTAL,
@@ -19,9 +19,10 @@ from quadbyte.parallel.prefix import (
     fold_before,
 )
 
-# A file is spread over the cluster in segments of 2**SEGMENT_BITS consecutive blocks. That suits
-# blocks of up to some hundred kilobytes; for larger ones pass a lower ``segment_bits``.
+# A file is spread over the cluster in segments of 2**SEGMENT_BITS consecutive blocks, or of fewer
+# if some segment would otherwise pass SEGMENT_BYTES.
 SEGMENT_BITS = 11
+SEGMENT_BYTES = 64 * MIB
 
 # Repeats may swell a segment to this many times its full size and still be shuffled with it.
 _MOST_SWELLING = 2
@@ -51,17 +52,24 @@ _TAIL = Fold(
 def _segments(blocks: DataFrame, bits: int) -> Bucketed:
     """Bring each segment's distinct blocks together, with a single shuffle of the payloads.
 
-    A pass over the two key columns comes first. It finds how many levels of segments the longest
-    file needs, and whether repeated blocks would swamp some segment's task. In that case copies
-    are merged map-side, at the price of one more shuffle.
+    A pass that shuffles no payload comes first. It finds whether large blocks call for shorter
+    segments, how many levels of them the longest file needs, and whether repeated blocks would
+    swamp some segment's task. In that case copies are merged map-side, in one more shuffle.
     """
-    number = F.col("block_no")
-    low, high, most_rows = (
-        blocks.groupBy("file_id", F.shiftright(number, bits))
-        .agg(F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("rows"))
-        .agg(F.min("low"), F.max("high"), F.zeroifnull(F.max("rows")))
-        .first()
+    number, size = F.col("block_no"), F.length("payload").cast("long")
+    measured = blocks.groupBy("file_id", F.shiftright(number, bits)).agg(
+        F.min(number).alias("low"),
+        F.max(number).alias("high"),
+        F.count("*").alias("rows"),
+        F.least(F.sum(size), F.max(size) * 2**bits).alias("bytes"),
+        F.max(size).alias("longest"),
     )
+    most = (F.zeroifnull(F.max(name)) for name in ("rows", "bytes", "longest"))
+    low, high, most_rows, most_bytes, longest = measured.agg(
+        F.min("low"), F.max("high"), *most
+    ).first()
+    if bits and most_bytes > SEGMENT_BYTES:
+        return _segments(blocks, max((SEGMENT_BYTES // longest).bit_length() - 1, 0))
 
     rows = blocks.select(
         "file_id",
@@ -103,6 +111,33 @@ def block_spans(
     has at least one span, if only an empty one, and each span gives its file's ``size_bytes``.
     ``files``, with one row per ``file_id``, picks the files to read and adds its other columns.
     """
+    placed = _place_records(blocks, files, segment_bits)
+    return placed.select(*_file_columns(files), "size_bytes", "first_idx", _own_records())
+
+
+def block_places(blocks: DataFrame) -> DataFrame:
+    """Say which records each block has, as :func:`block_spans` would, but shuffle no payload.
+
+    ``lead`` holds the bytes that a block's first record has in earlier blocks. Blocks can be chosen
+    from these small rows, and :func:`fetch_spans` then gets the records of just those.
+    """
+    return _place_records(blocks, None, SEGMENT_BITS).select(
+        "file_id", "block_no", "size_bytes", "first_idx", "record_count", "lead"
+    )
+
+
+def fetch_spans(blocks: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``data`` to rows of :func:`block_places`. A block that several name is shuffled once."""
+    key = ["file_id", "block_no"]
+    wanted = Lookup(places, key)
+    payloads = blocks.select(*key, "payload")
+    if wanted.is_small:
+        payloads = wanted.join_to(payloads, "semi")
+    joined = wanted.rows.join(payloads.dropDuplicates(key).hint("merge"), key)
+    return joined.select(*places.columns, _own_records())
+
+
+def _place_records(blocks: DataFrame, files: DataFrame | None, segment_bits: int) -> DataFrame:
     placed = fold_before(
         _segments(blocks, segment_bits),
         files,
@@ -111,16 +146,20 @@ def block_spans(
         earlier_bytes=(_TAIL, "tail"),
     )
     borrowed = (F.col("start_byte") % RECORD_BYTES).cast("int")
-    lead = F.coalesce(F.substring("earlier_bytes", -borrowed, borrowed), F.lit(b""))
-    length = whole_records(borrowed + F.col("block_bytes")) * RECORD_BYTES
-    return placed.select(
-        *_file_columns(files),
-        "size_bytes",
-        whole_records(F.col("start_byte")).alias("first_idx"),
-        F.substring(F.concat(lead, "payload"), 1, length.cast("int")).alias("data"),
+    return placed.withColumns(
+        {
+            "first_idx": whole_records(F.col("start_byte")),
+            "record_count": whole_records(borrowed + F.col("block_bytes")),
+            "lead": F.coalesce(F.substring("earlier_bytes", -borrowed, borrowed), F.lit(b"")),
+        }
     )
 
 
+def _own_records() -> Column:
+    length = (F.col("record_count") * RECORD_BYTES).cast("int")
+    return F.substring(F.concat("lead", "payload"), 1, length).alias("data")
+
+
 def chosen_block_spans(blocks: DataFrame, file_ids: DataFrame) -> DataFrame:
     """Return the spans of a small share of the files, if possible without shuffling the others."""
     chosen = Lookup(file_ids, ["file_id"])

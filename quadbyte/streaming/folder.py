@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from quadbyte.functions.summary import SUMMARY_SCHEMA, merged_summary
 from quadbyte.operators.aggregates import summarize_spans
 from quadbyte.operators.catalog import catalog_file_name
+from quadbyte.parallel.joins import Lookup
 from quadbyte.sources import storage
 from quadbyte.sources.blocks import place_blocks
 from quadbyte.sources.packed_file import DEFAULT_LAYOUT, Layout
 from quadbyte.sources.reader import file_spans, list_files, list_subfolders
-from quadbyte.sources.writer import write_bytes
+from quadbyte.sources.writer import write_segments
 from quadbyte.streaming.job import WAVES, StreamJob, add_summaries, wave_filters
-from quadbyte.workspace import qualified
+from quadbyte.workspace import materialize, qualified
 
 _READY = ".ready"
 _FILES_PER_FOLDER = 100_000
@@ -34,7 +35,8 @@ def announce(inbox: str, delivery: str) -> None:
 class FolderSummary(StreamJob):
     """Keeps each date's summary current over the files delivered for it.
 
-    Scratch files are skipped, empty files are counted and trailing fragments are dropped.
+    Scratch files are skipped, empty files are counted and trailing fragments are dropped. A file
+    outside the date folders has no date, so it stops the stream until it is moved into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -74,26 +76,24 @@ class FolderSummary(StreamJob):
     ) -> DataFrame:
         """Deliver catalogued files in the order that their last blocks came; return the result.
 
-        Each wave is one delivery and is taken in by a new run of the query. A file is dated by its
-        ``modified_at``, so a late one adds to a date that an earlier wave began. Calling this
-        again finishes a stopped backfill and delivers nothing twice.
+        Each wave is one delivery, which lands after the run before it and is taken in by a new run
+        of the query. A file is dated by its ``modified_at``, so a late one adds to a date that an
+        earlier wave began. Calling this again finishes a stopped backfill and delivers nothing
+        twice.
         """
         inbox = f"{self.folder}/inbox"
-        periods = wave_filters(blocks, "received_at", waves)
-        deliveries = {f"backfill-{number}": period for number, period in enumerate(periods)}
-        pending = [name for name in deliveries if not storage.exists(f"{inbox}/{name}{_READY}")]
-
-        delivery = F.coalesce(*(F.when(period, name) for name, period in deliveries.items()))
         arrivals = blocks.groupBy("file_id").agg(F.max("received_at").alias("received_at"))
-        due = catalog.join(arrivals, "file_id").where(delivery.isin(pending))
-        place = F.concat_ws("/", delivery, _date_folder(catalog.count()), catalog_file_name())
-        files = due.select("file_id", place.alias("place"))
-        path = F.concat(F.lit(f"{inbox}/"), "place")
-        write_bytes(place_blocks(blocks, files), files.columns, path, layout)
-
-        for name in deliveries:
-            if name in pending:
-                announce(inbox, name)
+        place = F.concat_ws("/", _date_folder(catalog.count()), catalog_file_name())
+        due = materialize(catalog.select("file_id", place.alias("place")).join(arrivals, "file_id"))
+        for number, in_wave in enumerate(wave_filters(blocks, "received_at", waves)):
+            delivery = f"backfill-{number}"
+            if not storage.exists(f"{inbox}/{delivery}{_READY}"):
+                files = due.where(in_wave).drop("received_at")
+                chosen = Lookup(files.select("file_id"), ["file_id"], stored=True)
+                own = chosen.join_to(blocks, "semi") if chosen.is_small else blocks
+                path = F.concat(F.lit(f"{inbox}/{delivery}/"), "place")
+                write_segments(place_blocks(own, files), files.columns, path, inbox, layout)
+                announce(inbox, delivery)
             self.catch_up(inbox)
         return self.result()
 

@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
+    "spark.ui.retainedStages": "100000",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "OFF",
 }
@@ -37,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

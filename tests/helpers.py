@@ -2,7 +2,10 @@
 
 import math
 import struct
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import cycle
 from pathlib import Path
@@ -133,3 +136,21 @@ def visible(folder: Path) -> list[Path]:
 def joined(folder: Path) -> bytes:
     """Join a folder's files in name order, as ``cat`` would."""
     return b"".join(path.read_bytes() for path in visible(folder))
+
+
+@contextmanager
+def work_of(spark: SparkSession) -> Iterator[Counter]:
+    """Add up, when the block ends, what its tasks read, wrote and shuffled."""
+    context, work, tag = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        figures = core.statusStore().lastStageAttempt(stage)
+        for name in ("inputRecords", "outputRecords", "shuffleWriteBytes"):
+            work[name] += getattr(figures, name)()

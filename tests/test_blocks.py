@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quadbyte.operators.catalog import scan_datasets, store_datasets, store_files
-from quadbyte.sources.blocks import block_spans, chosen_block_spans
+from quadbyte.sources.blocks import _segments, block_spans, chosen_block_spans
 from quadbyte.sources.packed_file import Layout
 from quadbyte.sources.reader import file_spans
 from quadbyte.sources.spans import span_values
@@ -68,3 +68,13 @@ def test_the_writer_refuses_a_hole(spark, tmp_path):
     rows = frame(spark, [(0, b"abcd"), (8, b"efgh")], "start_byte bigint, data binary")
     with pytest.raises(PySparkException, match="gap or overlap at byte 4"):
         write_bytes(rows, [], F.lit(str(tmp_path / "f")))
+
+
+@pytest.mark.parametrize("segment_bytes", [1, 40])
+def test_large_blocks_make_shorter_segments(spark, monkeypatch, segment_bytes):
+    monkeypatch.setattr("quadbyte.sources.blocks.SEGMENT_BYTES", segment_bytes)
+    large = frame(spark, as_blocks(5, FILES[5], [9]), "file_blocks")
+    segments = _segments(large, 11)
+    sizes = segments.rows.groupBy(*segments.group).sum("block_bytes")
+    assert max(row[-1] for row in sizes.collect()) <= max(segment_bytes, 9)
+    assert rows_of(span_values(block_spans(large), ["file_id"])) == records_of([5])

@@ -1,6 +1,7 @@
 """What the writing jobs leave in storage."""
 
-from quadbyte.plans import exports
+import quadbyte
+from quadbyte.plans import exports, files
 from quadbyte.sources.versions import read_table
 from tests.helpers import NOON, U32_MAX, as_blocks, pack, published, rows_of, visible, write_tables
 
@@ -31,14 +32,29 @@ def test_compacted_shards_are_equal_and_in_name_order(spark, tmp_path):
     exports.compact_dataset_files(spark, tables, str(tmp_path / "out"), shard_records=2)
     shards = contents(published(tmp_path / "out") / "dataset-7").values()
     assert list(shards) == [pack(range(23)[at : at + 2]) for at in range(0, 23, 2)]
+    assert rows_of(quadbyte.summarize_file(spark, str(tmp_path / "out"))) == [(23, 253, 0, 22)]
+
+
+def test_a_stored_dataset_folder_reads_as_the_dataset(spark, tmp_path):
+    names = {1: "z", 2: "é", 3: "_scratch", 9: "a", 10: "a", 11: "B"}
+    catalog = [(number, 7, name, None, NOON) for number, name in names.items()]
+    blocks = [row for number in names for row in as_blocks(number, pack([number]), [3])]
+    tables = write_tables(tmp_path, data_files=catalog, file_blocks=blocks)
+    scanned = files.scan_u32be(spark, tables, str(tmp_path / "out")).select("idx", "value")
+    direct = quadbyte.scan_u32be(spark, str(published(tmp_path / "out") / "dataset-7"), True)
+    assert rows_of(direct) == rows_of(scanned) == list(enumerate([11, 9, 10, 1, 2]))
 
 
 def test_sorting_again_leaves_no_stale_shard(spark, tmp_path):
     tables = write_tables(tmp_path, file_blocks=as_blocks(1, pack([2**31, 5, 5, 0, 5]), [3]))
+    foreign = tmp_path / "out" / "v-20250303T120000-0a0a" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_bytes(b"keep")
     for shard_records in (1, 3):
         exports.sort_packed_values(spark, tables, str(tmp_path / "out"), shard_records)
-    shards = contents(published(tmp_path / "out")).values()
-    assert list(shards) == [pack([0, 5, 5]), pack([5, 2**31])]
+    shards = [path.read_bytes() for path in sorted(tmp_path.rglob("*.u32"))]
+    assert shards == [pack([0, 5, 5]), pack([5, 2**31])]
+    assert foreign.read_bytes() == b"keep"
 
 
 def test_only_swapped_files_are_rewritten_big_endian(spark, tmp_path):

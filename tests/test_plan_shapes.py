@@ -1,11 +1,17 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
+import random
 import re
 
 import pytest
 
-from quadbyte.plans import file_statistics, reports, value_statistics, values
-from tests.helpers import as_blocks, write_tables
+from quadbyte.operators.estimates import estimate_totals, sampled_spans
+from quadbyte.plans import file_statistics, files, reports, value_statistics, values
+from quadbyte.sources.blocks import block_spans
+from quadbyte.sources.tables import load_table
+from tests.helpers import NOON, as_blocks, work_of, write_tables
+
+PAYLOAD_BYTES = 2**23
 
 
 @pytest.fixture
@@ -43,3 +49,38 @@ def test_a_long_file_is_shuffled_once_and_in_segments(spark, tmp_path, plan_of):
 )
 def test_range_questions_use_no_pairwise_join(spark, sample_tables, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(job(spark, sample_tables)))
+
+
+@pytest.fixture(scope="module")
+def long_file(tmp_path_factory):
+    """Tables with one file of 8 MiB of noise, and many requests for it."""
+    rng = random.Random(14)
+    starts = [4 * rng.randrange(PAYLOAD_BYTES // 4) for _ in range(500)]
+    return write_tables(
+        tmp_path_factory.mktemp("long"),
+        data_files=[(1, 1, "long", None, NOON)],
+        file_blocks=as_blocks(1, rng.randbytes(PAYLOAD_BYTES), [16_383], step=100),
+        range_requests=[(at, 1, start, start + 50_000) for at, start in enumerate(starts)],
+    )
+
+
+@pytest.mark.parametrize("job", [files.summarize_byte_ranges, files.file_sizes])
+def test_payloads_are_shuffled_once(spark, long_file, job):
+    with work_of(spark) as work:
+        job(spark, long_file).collect()
+    assert 1 < work["shuffleWriteBytes"] / PAYLOAD_BYTES < 1.2
+
+
+def test_only_sampled_blocks_are_shuffled(spark, long_file):
+    blocks = load_table(spark, long_file, "file_blocks")
+    with work_of(spark) as work:
+        sampled = estimate_totals(sampled_spans(blocks, 32), 32).collect()
+    assert work["shuffleWriteBytes"] / PAYLOAD_BYTES < 0.1
+    assert sampled == estimate_totals(block_spans(blocks), 32).collect()
+
+
+def test_requests_for_one_file_are_spread_over_tasks(spark, long_file, plan_of):
+    plan = plan_of(files.summarize_byte_ranges(spark, long_file), "formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+    dealt = [how for columns, how in exchanges if "request_id" in columns]
+    assert dealt and all("_salt" in how or "request_id" in how for how in dealt)

@@ -10,7 +10,7 @@ from quadbyte.operators.ranges import summarize_ranges
 from quadbyte.operators.sorting import sorted_spans, unused_ranges
 from quadbyte.sources.reader import file_spans, locate_files
 from quadbyte.sources.spans import span_values
-from tests.helpers import NOON, U32_MAX, frame, pack, rows_of, spans_of, summary
+from tests.helpers import NOON, U32_MAX, as_blocks, frame, pack, rows_of, spans_of, summary
 
 RNG = random.Random(6)
 FILES = {
@@ -58,9 +58,8 @@ def test_every_range_of_a_file_is_summarized_exactly(spark):
     values = FILES[1][:70]
     ranges = [(first, after) for first in range(72) for after in range(first, 72)]
     requests = [(number, 1, 4 * a, 4 * b) for number, (a, b) in enumerate(ranges)]
-    answers = summarize_ranges(
-        spans_of(spark, {1: values}, 5), frame(spark, requests, "range_requests"), page_records=3
-    )
+    blocks = frame(spark, as_blocks(1, pack(values), [21, 0, 2]) * 2, "file_blocks")
+    answers = summarize_ranges(blocks, frame(spark, requests, "range_requests"), page_records=3)
     assert rows_of(answers) == [
         (number, "ok", len(values[a:b]), *summary(values[a:b]))
         for number, (a, b) in enumerate(ranges)

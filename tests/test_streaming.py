@@ -124,3 +124,25 @@ def test_a_repeated_backfill_delivers_no_file_twice(spark, tmp_path):
     for _ in range(2):
         result = FolderSummary(spark, str(tmp_path)).backfill(catalog, blocks, waves=1)
         assert rows_of(result) == [(MONDAY, 1, 2, 9, 4, 5)]
+
+
+def test_a_misplaced_file_stops_the_stream_until_it_is_moved(spark, tmp_path):
+    dated = tmp_path / "inbox" / "one" / "2025-03-03"
+    dated.mkdir(parents=True)
+    (dated.parent / "stray.bin").write_bytes(pack([4]))
+    inbox, job = str(tmp_path / "inbox"), FolderSummary(spark, str(tmp_path / "job"))
+    announce(inbox, "one")
+    with pytest.raises(StreamingQueryException, match="stray.bin is misplaced"):
+        job.catch_up(inbox)
+    (dated.parent / "stray.bin").rename(dated / "stray.bin")
+    job.catch_up(inbox)
+    assert rows_of(job.result()) == [(MONDAY, 1, 1, 4, 4, 4)]
+
+
+def test_each_wave_of_a_backfill_lands_between_runs(spark, tmp_path, monkeypatch):
+    catalog = frame(spark, [(day, 1, "a", None, NOON) for day in range(3)], "data_files")
+    blocks = [(day, 0, pack([1]), True, NOON + day * DAY) for day in range(3)]
+    job, landed = FolderSummary(spark, str(tmp_path)), []
+    monkeypatch.setattr(job, "catch_up", lambda _: landed.append(len([*tmp_path.rglob("*.u32")])))
+    job.backfill(catalog, frame(spark, blocks, "file_blocks"))
+    assert landed == [1, 2, 3]
