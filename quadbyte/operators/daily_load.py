@@ -26,16 +26,19 @@ def load_date() -> Column:
 
 
 class DailyLoad:
-    """Three tables by day: ``accepted`` values, the ``quarantine`` and running ``summaries``.
+    """Tables by day: ``landed`` rows, ``accepted`` values, the ``quarantine`` and summaries.
 
     A bookmark, moved last, says which days are loaded for good. A run that stops before that is
     simply repeated, since loading a day replaces the day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, schema: str) -> PartitionedTable:
-            return PartitionedTable(spark, f"{folder}/{name}", schema, F.unix_date("load_date"))
+        def table(name: str, schema: str, clustered: bool = False) -> PartitionedTable:
+            day = F.unix_date("load_date")
+            return PartitionedTable(spark, f"{folder}/{name}", schema, day, clustered)
 
+        # A feed comes in order of arrival, so it lands without a shuffle.
+        self.landed = table("landed", f"{_ROW_SCHEMA}, record binary", clustered=True)
         self.accepted = table("accepted", f"{_ROW_SCHEMA}, value bigint")
         self.quarantine = table("quarantine", f"{_ROW_SCHEMA}, record binary, reason string")
         self._summaries = table("summaries", _SUMMARIES_SCHEMA)
@@ -46,22 +49,27 @@ class DailyLoad:
         day = storage.read_text(self._bookmark)
         return date.fromisoformat(day) if day else None
 
-    def run(self, feed: DataFrame, since: date | None = None, through: date | None = None) -> None:
-        """Load the days after :meth:`loaded_through`, or again from ``since``.
+    def land(self, feed: DataFrame) -> None:
+        """Store raw feed rows by day, replacing the days they fall on. Each row is read once."""
+        self.landed.overwrite(feed.withColumn("load_date", load_date()), partitions=[])
 
-        ``through`` names the last day to load, which must be over. Without it the feed's newest
-        day is loaded as far as it has come, and the next run loads it again.
+    def landed_days(self) -> list[date]:
+        """List the days that have landed, in order."""
+        return [_EPOCH + timedelta(day) for day in self.landed.partitions()]
+
+    def run(self, since: date | None = None, through: date | None = None) -> None:
+        """Load the landed days after :meth:`loaded_through`, or again from ``since``.
+
+        ``through`` names the last day to load, which must be over. Without it the newest day is
+        loaded as far as it has come, and the next run loads it again. No other day is read.
         """
         loaded = self.loaded_through()
-        if since or loaded:
-            feed = feed.where(load_date() >= (since or loaded + timedelta(1)))
-        if through:
-            feed = feed.where(load_date() <= through)
-        rows = feed.select(load_date().alias("load_date"), "dataset_id", "idx", "record")
-        days = self.accepted.partitions_of(rows)
+        first, last = since or (loaded + timedelta(1) if loaded else date.min), through or date.max
+        days = [(day - _EPOCH).days for day in self.landed_days() if first <= day <= last]
         if not days:
             return
 
+        rows = self.landed.read(days)
         record = F.col("record")
         values = drop_partial_records(rows).withColumn("value", try_decode(record)).drop("record")
         faults = rows.withColumn("reason", record_status(record)).where(F.col("reason") != "ok")

@@ -6,14 +6,20 @@ Of the fixes for one ``idx``, the one with the latest ``fixed_at`` wins, then th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadbyte.functions.codec import records_in
 from quadbyte.functions.summary import SUMMARY_SCHEMA
 from quadbyte.operators.aggregates import chunk_of, summarize_chunks
 from quadbyte.parallel.joins import Lookup
+from quadbyte.parallel.pruning import covering_ranges, within
+from quadbyte.sources.change_log import ChangeLog
 from quadbyte.sources.partitioned import PartitionedTable, id_range_partition
+from quadbyte.sources.tables import SCHEMAS
 
 # A row counts as near a fix if both lie in the same 2**_VICINITY_BITS positions.
 _VICINITY_BITS = 6
 
+_COMPACTION_SHARE = 1 / 8
+
 
 def _newest() -> Column:
     """Aggregate to the winning fix. A row without a fix has nulls first, so any fix beats it."""
@@ -29,8 +35,9 @@ class ValueTable:
     """A stored table of ``idx``, ``dataset_id`` and ``value`` that takes corrections.
 
     A corrected row remembers its fix and a deleted one stays as a marker. So fixes may come in any
-    order and any number of times, over any number of calls. Only the partitions that they name,
-    stretches of ``2**partition_bits`` positions, are rewritten.
+    order and any number of times, over any number of calls. They are stored in a change log that
+    every read merges in. Once they amount to an eighth of the table, the partitions that they name,
+    stretches of ``2**partition_bits`` positions, are rewritten. So a fix costs a few rows in all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition_bits: int = 18):
@@ -43,16 +50,27 @@ class ValueTable:
             id_range_partition("idx", partition_bits),
             clustered=True,
         )
+        self._fixes = ChangeLog(
+            spark, f"{folder}/fixes", SCHEMAS["value_fixes"], ["idx"], latest_fixes
+        )
 
     def load(self, values: DataFrame) -> None:
-        """Replace the table's content with uncorrected rows."""
+        """Replace the table's content with uncorrected rows. Repeat a load that was stopped."""
         unfixed = {"was_loaded": True, "fixed_at": None, "fix_id": None, "is_delete": False}
         rows = values.repartition(self._stretch)
         self._table.overwrite(rows.withColumns({k: F.lit(v) for k, v in unfixed.items()}))
+        self._fixes.clear()
 
     def apply(self, fixes: DataFrame) -> None:
         """Merge updates, inserts and deletes into the table."""
-        self._table.merge(fixes, self._with_fixes)
+        self._fixes.append(latest_fixes(fixes))
+        if self._fixes.row_count() >= self._table.read().count() * _COMPACTION_SHARE:
+            self.compact()
+
+    def compact(self) -> None:
+        """Move the logged fixes into their partitions. A stop in between only repeats them."""
+        self._table.merge(self._fixes.changes(), self._with_fixes)
+        self._fixes.clear()
 
     def read(self) -> DataFrame:
         """Return the rows with their ``origin``: ``kept``, ``updated`` or ``inserted``."""
@@ -61,11 +79,11 @@ class ValueTable:
             .when(F.col("was_loaded"), "updated")
             .otherwise("inserted")
         )
-        rows = self._table.read().where(~F.col("is_delete"))
+        rows = self._with_fixes(self._table.read(), self._fixes.changes()).where("NOT is_delete")
         return rows.select("idx", "dataset_id", "value", origin.alias("origin"))
 
     def _with_fixes(self, stored: DataFrame, fixes: DataFrame) -> DataFrame:
-        """Merge the fixes in. If they are few, rows far from any are copied without a shuffle."""
+        """Merge the fixes in. If they are few, rows far from any pass without a shuffle."""
         vicinity = F.shiftright("idx", _VICINITY_BITS).alias("vicinity")
         named = Lookup(fixes.select(vicinity).distinct(), ["vicinity"])
         if not named.is_small:
@@ -92,7 +110,7 @@ class ChunkSummaryTable:
     """Stored chunk summaries; ``touched`` marks those redone after a correction."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, chunk_bytes: int, partition_bits: int = 20
+        self, spark: SparkSession, folder: str, chunk_bytes: int, partition_bits: int = 16
     ):
         self.chunk_bytes = chunk_bytes
         self._table = PartitionedTable(
@@ -110,11 +128,18 @@ class ChunkSummaryTable:
         """Redo the chunks that ``fixes`` touch, and drop those left without values.
 
         ``fixes`` are all corrections that ``values`` does not hold yet. A minimum or maximum
-        cannot be taken back, so a touched chunk is summarized afresh from its rows.
+        cannot be taken back, so a touched chunk is summarized afresh from its rows. Ranges around
+        those chunks reach the scan, so of values stored in order only the nearby ones are read.
         """
         chunk = chunk_of(F.col("idx"), self.chunk_bytes).alias("chunk_id")
         touched = Lookup(fixes.select(chunk).distinct(), ["chunk_id"])
-        unfixed = touched.join_to(values.select("idx", "value", chunk), "semi").join(
+        size = records_in(self.chunk_bytes, "chunk_bytes")
+        ranges = [
+            (max(first * size, -(2**63)), min((last + 1) * size, 2**63) - 1)
+            for first, last in covering_ranges(touched.rows, "chunk_id")
+        ]
+        near = values.where(within("idx", ranges))
+        unfixed = touched.join_to(near.select("idx", "value", chunk), "semi").join(
             fixes.select("idx").distinct(), "idx", "anti"
         )
         fixed = latest_fixes(fixes).where(~F.col("is_delete"))

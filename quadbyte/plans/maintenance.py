@@ -1,9 +1,10 @@
 """Jobs that keep stored tables up to date: daily loads and late corrections."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quadbyte.operators.daily_load import DailyLoad, load_date
+from quadbyte.operators.daily_load import DailyLoad
 from quadbyte.operators.fixes import ChunkSummaryTable, ValueTable
 from quadbyte.plans.common import FEED_SQL, SUMMARY_SQL, with_digits
 from quadbyte.plans.values import CHUNK_BYTES
@@ -27,15 +28,16 @@ corrected AS (
 def load_feed_daily(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the feed by day, and give each dataset's counts and running summary for every day.
 
-    One run catches up on all days but the last. The next goes on from what is stored, as a
-    nightly run would, and loads the last day.
+    The feed lands once, by day. One run catches up on all days but the last. The next goes on from
+    what is stored, as a nightly run would, and reads only the last day.
     """
     folder = output_folder(spark, output, "daily")
-    feed = load_table(spark, tables, "feed_records")
-    last_but_one = feed.agg(F.date_sub(F.max(load_date()), 1)).first()[0]
-    DailyLoad(spark, folder).run(feed, through=last_but_one)
+    backlog = DailyLoad(spark, folder)
+    backlog.land(load_table(spark, tables, "feed_records"))
+    if days := backlog.landed_days():
+        backlog.run(through=days[-1] - timedelta(1))
     nightly = DailyLoad(spark, folder)
-    nightly.run(feed)
+    nightly.run()
     return with_digits(nightly.summaries())
 
 

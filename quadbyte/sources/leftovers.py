@@ -1,12 +1,13 @@
 """Find what replaced outputs and stopped runs have left behind.
 
-The library never deletes a user's output, because a reader may still be using an old version.
+A run never deletes what another run wrote, because a reader may still be using an old version.
 This listing is for whoever applies the retention rules.
 """
 
 from collections.abc import Iterator
 
 from quadbyte.sources import storage, versions
+from quadbyte.sources.change_log import layer_folders
 from quadbyte.sources.partitioned import partition_folders
 
 
@@ -15,8 +16,9 @@ def superseded(folder: str) -> Iterator[str]:
 
     A version that is being written is not published yet, so ask while no job writes here.
     """
-    in_use = {versions.current(folder), *partition_folders(folder).values()}
-    partly_in_use = {path.rpartition("/")[0] for path in in_use if path}
+    in_use = {*versions.published(folder), *layer_folders(folder)}
+    in_use |= set(partition_folders(folder).values())
+    partly_in_use = {path.rpartition("/")[0] for path in in_use}
     for name, path in _subfolders(folder):
         if not name.startswith(versions.VERSION_PREFIX):
             yield from superseded(path)

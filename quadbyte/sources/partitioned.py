@@ -1,7 +1,7 @@
 """Parquet tables that are updated one partition at a time."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,9 +123,3 @@ class PartitionedTable:
         if touched and not self.has_batch(batch_id):
             self.overwrite(combine(self.read(touched), changes), touched, batch_id)
         return touched
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
-        """Merge ``rows`` in, replacing stored rows that have the same ``keys``."""
-        return self.merge(
-            rows, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new)
-        )

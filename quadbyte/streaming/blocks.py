@@ -6,71 +6,73 @@ from pyspark.sql import functions as F
 from quadbyte.functions.summary import SUMMARY_SCHEMA
 from quadbyte.operators.aggregates import summarize_spans
 from quadbyte.parallel.joins import Lookup
+from quadbyte.parallel.pruning import KeyFilter, covering_ranges, within
 from quadbyte.sources.blocks import block_spans
-from quadbyte.sources.partitioned import id_range_partition
 from quadbyte.streaming.job import RowStreamJob
-from quadbyte.workspace import cached
+
+_FILE = ["file_id"]
 
 
 class CompletedFiles(RowStreamJob):
     """Appends a file's summary, once, in the batch that completes the file.
 
     A file is complete when it has every block from 0 to its lowest closing block. Payloads wait in
-    an append-only spool and not in stream state, where one endless file would fill a task. One
-    small progress row per file shows which files may have become complete and which batches of
-    the spool hold their blocks, and only those are read again.
+    a spool and not in stream state, where one endless file would fill a task. Small progress rows
+    show which files may have become complete, and only their blocks are read again. Spool and
+    progress are change logs, which let go of finished files whenever they fold their layers.
     """
 
     source = "file_blocks"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._spool = self._log("spool", "file_id bigint, block_no bigint, payload binary")
         self._completed = self._log(
-            "completed", f"file_id bigint, size_bytes bigint, {SUMMARY_SCHEMA}"
+            "completed", f"file_id bigint, size_bytes bigint, {SUMMARY_SCHEMA}", _FILE
+        )
+        self._spool = self._log(
+            "spool",
+            "file_id bigint, block_no bigint, payload binary",
+            ["file_id", "block_no"],
+            self._unfinished,
         )
-        self._progress = self._table(
+        self._progress = self._log(
             "progress",
-            "file_id bigint, closing_block bigint, arrivals bigint, batches array<bigint>, "
-            "is_done boolean",
-            id_range_partition("file_id", 20),
+            "file_id bigint, closing_block bigint, arrivals bigint",
+            _FILE,
+            lambda rows: self._unfinished(_added_up(rows)),
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        # Progress is committed last; until then a replay rewrites this batch's own partitions.
-        if self._progress.has_batch(batch_id):
+        if self._completed.has_batch(batch_id):
             return
-        this_batch = F.lit(batch_id).cast("long")
-        blocks = batch.where(F.col("block_no") >= 0).withColumn("batch_id", this_batch)
-        self._spool.overwrite(blocks, [batch_id])
-
-        touched = self._progress.partitions_of(blocks)
-        with cached(_advance(self._progress.read(touched), blocks)) as progress:
-            candidates = progress.where(
-                ~F.col("is_done")
-                & (F.col("arrivals") > F.col("closing_block"))
-                & F.array_contains("batches", this_batch)
-            )
-            summaries = self._summarize_complete(candidates)
-            self._completed.overwrite(summaries.withColumn("batch_id", this_batch), [batch_id])
-
-            completed = self._completed.read([batch_id]).select("file_id", "batch_id")
-            is_done = F.col("is_done") | F.col("batch_id").isNotNull()
-            marked = progress.join(completed, "file_id", "left").withColumn("is_done", is_done)
-            self._progress.overwrite(marked, touched, batch_id)
+        blocks = batch.where(F.col("block_no") >= 0)
+        self._spool.append(blocks, batch_id)
+        closing = F.when(F.col("is_last"), F.col("block_no"))
+        arrived = blocks.withColumns({"closing_block": closing, "arrivals": F.lit(1)})
+        self._progress.append(_added_up(arrived), batch_id)
+
+        touched = KeyFilter(blocks.select(*_FILE))
+        progress = _added_up(touched(self._progress.changes()))
+        candidates = progress.where(F.col("arrivals") > F.col("closing_block"))
+        candidates = candidates.join(self._completed.read(touched), _FILE, "anti")
+        self._completed.append(self._summarize_complete(candidates), batch_id)
 
     def result(self) -> DataFrame:
-        return self._completed.read().drop("batch_id")
+        return self._completed.read()
 
     def pending(self) -> DataFrame:
         """Return the files that have begun to arrive but are not complete."""
-        return self._progress.read().where(~F.col("is_done")).select("file_id", "closing_block")
+        return self._progress.read().select("file_id", "closing_block")
+
+    def _unfinished(self, rows: DataFrame) -> DataFrame:
+        finished = self._completed.read(KeyFilter(rows.select(*_FILE))).select(*_FILE)
+        return Lookup(finished, _FILE).join_to(rows, "anti")
 
     def _summarize_complete(self, candidates: DataFrame) -> DataFrame:
         """Summarize the candidates that are complete; repeats may have made others look so."""
-        needed = candidates.select(F.explode("batches").alias("batch_id"))
-        closings = Lookup(candidates.select("file_id", "closing_block"), ["file_id"], stored=True)
-        blocks = closings.join_to(self._spool.read(self._spool.partitions_of(needed)))
+        closings = Lookup(candidates.select("file_id", "closing_block"), _FILE)
+        is_near = within("file_id", covering_ranges(closings.rows, "file_id"))
+        blocks = closings.join_to(self._spool.changes().where(is_near))
         blocks = blocks.where(F.col("block_no") <= F.col("closing_block"))
         complete = (
             blocks.groupBy("file_id", "closing_block")
@@ -81,21 +83,8 @@ class CompletedFiles(RowStreamJob):
         return summarize_spans(spans, ["file_id", "size_bytes"])
 
 
-def _advance(progress: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add a batch's blocks to the files' progress. ``arrivals`` counts repeats too."""
-    new = blocks.groupBy("file_id").agg(
-        F.min(F.when(F.col("is_last"), F.col("block_no"))).alias("closing_block"),
-        F.count("*").alias("arrivals"),
-        F.array(F.max("batch_id")).alias("batches"),
-        F.lit(False).alias("is_done"),
-    )
-    return (
-        progress.unionByName(new)
-        .groupBy("file_id")
-        .agg(
-            F.min("closing_block").alias("closing_block"),
-            F.sum("arrivals").alias("arrivals"),
-            F.flatten(F.collect_list("batches")).alias("batches"),
-            F.bool_or("is_done").alias("is_done"),
-        )
+def _added_up(progress: DataFrame) -> DataFrame:
+    """Merge progress rows to one for each file. ``arrivals`` counts repeats too."""
+    return progress.groupBy(*_FILE).agg(
+        F.min("closing_block").alias("closing_block"), F.sum("arrivals").alias("arrivals")
     )

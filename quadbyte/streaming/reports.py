@@ -1,5 +1,7 @@
 """Keep archives' merged summaries current over a stream of chunk reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from quadbyte.operators.reports import (
     merge_subtotals,
     subtotal_of_chunks,
 )
-from quadbyte.sources.partitioned import MOST_PARTITIONS, id_range_partition
+from quadbyte.parallel.pruning import KeyFilter
 from quadbyte.sources.tables import SCHEMAS
 from quadbyte.streaming.job import RowStreamJob
-from quadbyte.workspace import cached
 
-_ARCHIVE_BITS = 16
+_ARCHIVE = ["archive_id"]
+_SECTION = ["archive_id", "section"]
 
 
 class ArchiveSummaries(RowStreamJob):
@@ -22,37 +24,52 @@ class ArchiveSummaries(RowStreamJob):
 
     A replaced extreme cannot be subtracted, so each chunk's counting report is stored. Subtotals
     per section of ``2**section_bits`` chunks lie between chunks and archives, so that a new
-    report for a huge archive redoes one section and not the whole archive. Every step keeps the
-    latest report or recomputes from stored rows, which makes a replayed batch harmless.
+    report for a huge archive redoes one section and not the whole archive. All three tables are
+    change logs: a batch writes a row for each chunk, section and archive that it touches.
     """
 
     source = "chunk_reports"
     arrival = "reported_at"
 
-    def __init__(self, spark: SparkSession, folder: str, section_bits: int = 18):
+    def __init__(self, spark: SparkSession, folder: str, section_bits: int = 12):
         super().__init__(spark, folder)
-        self._section = F.shiftright("chunk_id", section_bits)
-        by_archive = id_range_partition("archive_id", _ARCHIVE_BITS)
-        by_section = F.pmod(F.xxhash64(by_archive, self._section), F.lit(MOST_PARTITIONS))
-        self._chunks = self._table("chunks", SCHEMAS["chunk_reports"], by_section)
-        self._sections = self._table(
-            "sections", f"archive_id bigint, section bigint, {SUBTOTAL_SCHEMA}", by_archive
+        self._section = F.shiftright("chunk_id", section_bits).alias("section")
+        self._chunks = self._log(
+            "chunks", f"{SCHEMAS['chunk_reports']}, section bigint", _SECTION, self._counting
+        )
+        self._sections = self._log(
+            "sections",
+            f"archive_id bigint, section bigint, batch_id bigint, {SUBTOTAL_SCHEMA}",
+            _SECTION,
+            partial(_newest, keys=_SECTION),
         )
-        self._archives = self._table(
+        self._archives = self._log(
             "archives",
-            "archive_id bigint, chunk_count bigint, pending_chunks bigint, total string, "
-            "min_value bigint, max_value bigint",
-            by_archive,
+            "archive_id bigint, batch_id bigint, chunk_count bigint, pending_chunks bigint, "
+            "total string, min_value bigint, max_value bigint",
+            _ARCHIVE,
+            partial(_newest, keys=_ARCHIVE),
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._chunks.merge(
-            batch, lambda stored, new: counting_reports(stored.unionByName(new))
-        )
-        sections = self._chunks.read(touched).groupBy("archive_id", self._section.alias("section"))
-        with cached(sections.agg(*subtotal_of_chunks())) as subtotals:
-            touched = self._sections.upsert(subtotals, ["archive_id", "section"])
-        self._archives.overwrite(merge_subtotals(self._sections.read(touched)), touched)
+        this_batch = {"batch_id": F.lit(batch_id)}
+        self._chunks.append(self._counting(batch), batch_id)
+
+        touched = KeyFilter(batch.select("archive_id", self._section))
+        subtotals = self._chunks.read(touched).groupBy(*_SECTION).agg(*subtotal_of_chunks())
+        self._sections.append(subtotals.withColumns(this_batch), batch_id)
+
+        sections = self._sections.read(KeyFilter(touched.keys.rows.select(*_ARCHIVE)))
+        self._archives.append(merge_subtotals(sections).withColumns(this_batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self._archives.read()
+        return self._archives.read().drop("batch_id")
+
+    def _counting(self, reports: DataFrame) -> DataFrame:
+        return counting_reports(reports).select("*", self._section)
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep each key's row from the latest batch."""
+    row = F.max_by(F.struct(*rows.drop(*keys).columns), "batch_id")
+    return rows.groupBy(*keys).agg(row.alias("row")).select(*keys, "row.*")

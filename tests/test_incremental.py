@@ -76,13 +76,16 @@ def test_a_daily_load_goes_on_from_stored_summaries_and_can_redo_a_day(spark, tm
     monday = [(1, 1, pack([5]), None, NOON), (2, 1, b"?", None, NOON)] * 2
     tuesday = [(3, 1, pack([2]), None, NOON + DAY), (4, 1, None, None, NOON + DAY)]
     both_days = frame(spark, monday + tuesday, "feed_records")
-    DailyLoad(spark, str(tmp_path)).run(both_days, through=first)
+    DailyLoad(spark, str(tmp_path)).land(both_days)
+    DailyLoad(spark, str(tmp_path)).run(through=first)
 
     load = DailyLoad(spark, str(tmp_path))
     assert load.loaded_through() == first
-    load.run(frame(spark, tuesday[:1], "feed_records"))
+    load.land(frame(spark, tuesday[:1], "feed_records"))
+    load.run()
     for since in (None, None, second):
-        load.run(frame(spark, tuesday, "feed_records"), since)
+        load.land(frame(spark, tuesday, "feed_records"))
+        load.run(since)
         assert rows_of(load.summaries()) == [(1, first, 1, 1, 5, 5, 5), (1, second, 1, 1, 7, 2, 5)]
     assert rows_of(load.quarantine.read().select("idx", "reason")) == [
         (2, "bad_length"),
@@ -90,13 +93,16 @@ def test_a_daily_load_goes_on_from_stored_summaries_and_can_redo_a_day(spark, tm
     ]
 
     straggler = (5, 1, pack([9]), None, NOON)
-    load.run(frame(spark, [*monday, straggler], "feed_records"), since=first)
+    load.land(frame(spark, [*monday, straggler], "feed_records"))
+    load.run(since=first)
     assert rows_of(load.summaries()) == [(1, first, 2, 1, 14, 5, 9), (1, second, 1, 1, 16, 2, 9)]
     assert rows_of(load.accepted.read().select("idx", "value")) == [(1, 5), (3, 2), (5, 9)]
 
 
 @pytest.mark.usefixtures("either_join")
-def test_fixes_may_come_again_and_in_any_order(spark, tmp_path):
+@pytest.mark.parametrize("compaction_share", [0, 100])
+def test_fixes_may_come_again_and_in_any_order(spark, tmp_path, monkeypatch, compaction_share):
+    monkeypatch.setattr("quadbyte.operators.fixes._COMPACTION_SHARE", compaction_share)
     older = [(1, 0, 1, 50, False, NOON), (2, 1, 1, 51, False, NOON), (3, 9, 1, None, True, NOON)]
     later = NOON + DAY
     newer = [(4, 0, 2, 60, False, later), (5, 1, 1, None, True, later), (6, 9, 1, 7, False, later)]

@@ -23,6 +23,10 @@ def bucket(monkeypatch, tmp_path):
     return "s3a://made-up"
 
 
+def upsert(stored, new):
+    return stored.join(new, "id", "anti").union(new)
+
+
 def write_extents(uri, layout, extents):
     for number, data in reversed(list(enumerate(extents))):
         with layout.open_extent(uri, number) as file:
@@ -105,7 +109,7 @@ def test_an_upsert_rewrites_only_its_partitions(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), SCHEMA, F.col("id") % 2)
     table.overwrite(frame(spark, [(0, "a"), (1, "b"), (3, "c")], SCHEMA))
     even_files = table.read([0]).inputFiles()
-    assert table.upsert(frame(spark, [(3, "new"), (5, "d")], SCHEMA), ["id"]) == [1]
+    assert table.merge(frame(spark, [(3, "new"), (5, "d")], SCHEMA), upsert) == [1]
     assert rows_of(table.read()) == [(0, "a"), (1, "b"), (3, "new"), (5, "d")]
     assert table.read([0]).inputFiles() == even_files
 
@@ -121,7 +125,7 @@ def test_a_batch_is_merged_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0, "a"), (1, "a")]
 
 
-def test_only_replaced_versions_and_partitions_are_leftovers(spark, tmp_path):
+def test_what_an_earlier_run_wrote_is_left_over_once_replaced(spark, tmp_path, monkeypatch):
     versions.write_table(spark.range(1), str(tmp_path / "whole"))
     table = PartitionedTable(spark, str(tmp_path / "parts"), SCHEMA, F.col("id"))
     table.overwrite(frame(spark, [(0, "a"), (1, "b")], SCHEMA))
@@ -129,6 +133,7 @@ def test_only_replaced_versions_and_partitions_are_leftovers(spark, tmp_path):
     assert list(superseded(str(tmp_path))) == []
 
     old = [partition_folders(str(tmp_path / "parts"))[1], str(published(tmp_path / "whole"))]
+    monkeypatch.setattr(versions, "_RUN", "0" * 16)
     versions.write_table(spark.range(2), str(tmp_path / "whole"))
-    table.upsert(frame(spark, [(1, "new")], SCHEMA), ["id"])
+    table.merge(frame(spark, [(1, "new")], SCHEMA), upsert)
     assert list(superseded(str(tmp_path))) == old
