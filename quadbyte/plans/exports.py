@@ -1,12 +1,13 @@
-"""Jobs that write new packed files: exports, compaction, sorting and byte-order repair."""
+"""Jobs that write new packed files: exports, imports, compaction, sorting and repair."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadbyte.operators import files
 from quadbyte.operators.byte_order import judge_byte_order, reverse_byte_order
-from quadbyte.operators.catalog import dataset_folder, dataset_sequences, file_path
+from quadbyte.operators.catalog import dataset_folder, dataset_sequences, file_path, store_files
 from quadbyte.operators.export import SHARD_RECORDS, export_datasets, page_digests, write_shards
+from quadbyte.operators.imports import LAYOUTS, import_files
 from quadbyte.operators.records import valid_values
 from quadbyte.operators.sorting import sorted_spans
 from quadbyte.plans.common import (
@@ -131,3 +132,50 @@ SELECT file_id, swapped, count(value) AS record_count, {SUMMARY_SQL}
 FROM (SELECT *, if(swapped, little, big) AS value FROM readings JOIN verdicts USING (file_id))
 GROUP BY file_id, swapped
 """
+
+
+def convert_layouts_to_packed(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Import files labelled as text or as other integers, setting aside what no record can hold."""
+    folder = output_folder(spark, output, "imported")
+    labels = load_table(spark, tables, "file_labels").where(F.col("layout").isin(*LAYOUTS))
+    blocks = load_table(spark, tables, "file_blocks")
+    received = store_files(blocks, f"{folder}/received", files=labels.select("file_id", "layout"))
+    return with_digits(import_files(received, folder))
+
+
+IMPORTED_FILES_SQL = rf"""
+WITH {RECORDS_SQL},
+labelled AS (
+    SELECT * FROM files JOIN file_labels USING (file_id)
+    WHERE layout IN ('u32be', 'u32le', 'u64be', 'text')
+),
+split AS (
+    SELECT file_id, layout,
+           CASE layout
+               WHEN 'text' THEN regexp_split_to_array(
+                   regexp_replace(digits, '..', ':\0', 'g'), ':(2C|20|09|0D|0A)')
+               WHEN 'u64be' THEN regexp_extract_all(digits, '.{{1,16}}')
+               ELSE regexp_extract_all(digits, '.{{1,8}}') END AS items
+    FROM labelled
+),
+items AS (
+    SELECT file_id, place,
+           CASE WHEN layout = 'text' THEN
+                    if(regexp_full_match(item, '(:3[0-9])+'), replace(item, ':3', ''), NULL)
+                WHEN length(item) <> if(layout = 'u64be', 16, 8) THEN NULL
+                WHEN layout = 'u32le' THEN '0x' || item[7:8] || item[5:6] || item[3:4] || item[1:2]
+                ELSE '0x' || item END AS number
+    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM split)
+    WHERE item <> ''
+),
+judged AS (
+    SELECT file_id, value, count(value) OVER (PARTITION BY file_id ORDER BY place) AS position
+    FROM (SELECT *, TRY_CAST(number AS UINTEGER)::BIGINT AS value FROM items)
+)
+SELECT file_id, count(value) AS record_count, count(position) - count(value) AS rejected_count,
+       {SUMMARY_SQL}, coalesce(sum(position::HUGEINT * value), 0)::VARCHAR AS weighted_total
+FROM labelled LEFT JOIN judged USING (file_id)
+GROUP BY file_id
+"""

@@ -44,6 +44,7 @@ STATEMENTS = {
     exports.compact_dataset_files: exports.DATASET_SHARDS_SQL,
     exports.sort_packed_values: exports.SORTED_SHARDS_SQL,
     exports.repair_byte_order: exports.BYTE_ORDER_SQL,
+    exports.convert_layouts_to_packed: exports.IMPORTED_FILES_SQL,
     maintenance.load_feed_daily: maintenance.DAILY_SUMMARIES_SQL,
     maintenance.apply_value_fixes: maintenance.CORRECTED_VALUES_SQL,
     maintenance.refresh_chunk_summaries: maintenance.CORRECTED_CHUNK_SUMMARIES_SQL,
@@ -53,6 +54,7 @@ STATEMENTS = {
     integrity.audit_file_blocks: integrity.FILE_AUDIT_SQL,
     integrity.verify_file_copies: integrity.COPY_DIFFERENCES_SQL,
     integrity.constant_runs: integrity.CONSTANT_RUNS_SQL,
+    integrity.find_repeated_sequences: integrity.REPEATED_STRETCHES_SQL,
     file_statistics.locate_extremes: file_statistics.FILE_EXTREMES_SQL,
     file_statistics.value_histogram: file_statistics.VALUE_HISTOGRAM_SQL,
     file_statistics.uniformity_chi_square: file_statistics.CHI_SQUARE_SQL,
