@@ -1,5 +1,6 @@
 """Session-level services: shared scratch space, durable lineage cuts and job width."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -97,6 +98,15 @@ def scratch_table(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Free the broadcasts, shuffles and checkpoints that no DataFrame refers to any more.
+
+    Spark notices them only in a garbage collection, which a job of many steps should not wait for.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` at hand for the length of a block. Lost parts are computed again."""
