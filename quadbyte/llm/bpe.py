@@ -20,10 +20,12 @@ from quadbyte.llm import pretokens
 from quadbyte.llm.columns import TOKEN_ID
 from quadbyte.llm.exchange import deal, from_packets, route, to_packets
 from quadbyte.llm.tasks import bounds_of, hash_words, objects, shipped
-from quadbyte.sources.arrow import binary_column, byte_lengths, joined_bytes, list_column
+from quadbyte.sources.arrow import byte_lengths, joined_bytes, list_column, stretches_of_size
 
 BLOCK_BYTES = 16 * MIB
 
+_IDS_AT_ONCE = 1 << 18
+
 # Separates the words in a packet. No UTF-8 text has this byte.
 _BETWEEN_WORDS = b"\xff"
 
@@ -75,14 +77,17 @@ def encode_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Return ``doc_id, n_tokens, ids`` for every row, with the ids packed (see ``id_list``).
 
     Texts are split by ``pretokens.PATTERN``, whatever their length, and there are no special
     tokens. A null or empty text has no ids. Rows with null or repeated ids are each encoded. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. ``round_trip`` adds ``decoded``, which is what
+    :func:`decode_ids` gives, without a second Python worker beside each task.
     """
     vocabulary = shipped(docs.sparkSession, ranks_path, parse_ranks)
+    token_bytes = shipped(docs.sparkSession, ranks_path, _token_table)
     blocks = deal(docs, id_col, text_col, block_bytes)
     buckets = blocks.count
 
@@ -116,14 +121,15 @@ def encode_texts(
         counts = np.diff(np.flatnonzero(answers == word_end), prepend=-1) - 1
         ids = to_packets(answers[answers != word_end].astype(TOKEN_ID), counts)
         order, _ = _by_hash(found.words)
-        by_slot = ids.take(order.argsort())
-        return pa.table({"doc_id": block["doc_id"], "ids": found.assemble(by_slot)})
+        packed = found.assemble(ids.take(order.argsort()))
+        n_tokens = byte_lengths(packed) // TOKEN_ID.itemsize
+        rows = pa.table({"doc_id": block["doc_id"], "n_tokens": n_tokens, "ids": packed})
+        return rows.append_column("decoded", _decode(packed, token_bytes())) if round_trip else rows
 
     asked = blocks.ask(distinct_words, "words binary")
     answers = asked.applyInArrow(encode_once, "block int, bucket int, ids binary")
-    encoded = blocks.receive(answers, reassemble, "doc_id long, ids binary")
-    n_tokens = F.expr(f"octet_length(ids) div {TOKEN_ID.itemsize}")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids")
+    schema = "doc_id long, n_tokens long, ids binary" + ", decoded binary" * round_trip
+    return blocks.receive(answers, reassemble, schema)
 
 
 def decode_ids(spark: SparkSession, ids: Column | str, ranks_path: str) -> Column:
@@ -136,17 +142,23 @@ def decode_ids(spark: SparkSession, ids: Column | str, ranks_path: str) -> Colum
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        table, filled = token_bytes(), packed.fill_null(b"")
-        counts, ragged = np.divmod(byte_lengths(filled), TOKEN_ID.itemsize)
-        if ragged.any():
-            raise ValueError(f"Packed ids must have {TOKEN_ID.itemsize} bytes each")
-        rows = np.minimum(np.frombuffer(joined_bytes(filled), TOKEN_ID), len(table) - 1)
-        decoded = pc.binary_join(list_column(table.take(rows), counts), b"")
-        return pc.if_else(packed.is_valid(), decoded, None)
+        return pc.if_else(packed.is_valid(), _decode(packed.fill_null(b""), token_bytes()), None)
 
     return decode(ids)
 
 
+def _decode(packed: pa.Array, table: pa.Array) -> pa.Array:
+    counts, ragged = np.divmod(byte_lengths(packed), TOKEN_ID.itemsize)
+    if ragged.any():
+        raise ValueError(f"Packed ids must have {TOKEN_ID.itemsize} bytes each")
+    texts = [packed[:0]]
+    for first, after in stretches_of_size(counts, _IDS_AT_ONCE):
+        ids = np.frombuffer(joined_bytes(packed[first:after]), TOKEN_ID)
+        tokens = table.take(np.minimum(ids, len(table) - 1))
+        texts.append(pc.binary_join(list_column(tokens, counts[first:after]), b""))
+    return pa.concat_arrays(texts)
+
+
 def _token_table(content: bytes) -> pa.Array:
     """Return the bytes of each token at the place of its id, and a last null for unknown ids."""
     tokens = {rank: token for token, rank in parse_ranks(content).items()}

@@ -70,8 +70,8 @@ def test_each_distinct_word_is_encoded_once_and_texts_are_shuffled_once(
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, ranks_path, rows):
-    encoded = bpe.encode_texts(documents(spark, rows), ranks_path)
-    assert rows_of(encoded) == [(1, 0, b"")] * len(rows)
+    encoded = bpe.encode_texts(documents(spark, rows), ranks_path, round_trip=True)
+    assert rows_of(encoded) == [(1, 0, b"", b"")] * len(rows)
 
 
 def test_null_and_unknown_ids_decode_to_null(spark, ranks_path):

@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -46,7 +47,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     encoded = results["bpe_encode"]
     assert Counter(row.doc_id for row in encoded) == Counter(row[0] for row in mixed.elements())
     for row in encoded:
-        assert row.token_ids == tiktoken_ids(texts[row.doc_id])
+        assert np.frombuffer(row.ids, "<u4").tolist() == tiktoken_ids(texts[row.doc_id])
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
