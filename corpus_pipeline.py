@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadbyte.llm import bpe, exact_dedup, jobs, language, mixing, near_dedup
-from quadbyte.llm.columns import id_list
 from quadbyte.workspace import scratch_table
 
 
@@ -35,14 +34,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's token ids, and the digest of what they decode to."""
+    """Return each row's packed token ids, with digests of them and of what they decode to."""
     ranks = jobs.tokenizer_file(jobs.RANK_FILE)
-    return bpe.encode_texts(docs, ranks).select(
+    return bpe.encode_texts(docs, ranks, round_trip=True).select(
         "doc_id",
         "n_tokens",
-        id_list("ids").alias("token_ids"),
+        "ids",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(spark, "ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
