@@ -118,20 +118,21 @@ def search(
 
 
 def _in_groups(vectors: DataFrame, size: int) -> tuple[GroupedData, int]:
+    """Deal one vector for each id into groups of about ``size``; return them and their number."""
     count = max(-(-vectors.count() // size), 1)
-    group = F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("group")
-    return vectors.select(group, "vec_id", "vector").groupBy("group"), count
+    distinct = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    group = F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    return distinct.withColumn("group", group).groupBy("group"), count
 
 
 def _matrix(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct ids of a group in ascending order, and their vectors as rows."""
+    """Return the ids of a group in ascending order, and their vectors as rows."""
+    group = group.sort_by("vec_id")
     vectors = group["vector"].combine_chunks()
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(group), max(lengths.max(), 1)), "<i8")
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    order = np.lexsort(matrix.T[::-1])
-    ids, first = np.unique(group["vec_id"].to_numpy()[order], return_index=True)
-    return ids.astype("<i8"), matrix[order[first]]
+    return group["vec_id"].to_numpy().astype("<i8"), matrix
 
 
 def _bitmap(bits: np.ndarray) -> np.ndarray:
