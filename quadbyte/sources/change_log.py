@@ -15,6 +15,13 @@ FOLD_RATIO = 4
 
 _MANIFEST = "_LAYERS.json"
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def as_is(rows: DataFrame) -> DataFrame:
+    """The step that changes nothing."""
+    return rows
+
 
 def _manifest(folder: str) -> dict:
     text = storage.read_text(f"{folder}/{_MANIFEST}")
@@ -44,7 +51,7 @@ class ChangeLog:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fold: Step = as_is,
     ):
         self.spark = spark
         self.folder = qualified(spark, folder)
@@ -64,7 +71,7 @@ class ChangeLog:
         """Read the rows of all layers as they are."""
         return self._read(_manifest(self.folder)["layers"])
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Step = as_is) -> DataFrame:
         """Read the merged table, or only the keys whose rows ``narrow`` lets through."""
         return self.fold(narrow(self.changes()))
 

@@ -87,8 +87,8 @@ def list_files(places: DataFrame) -> DataFrame:
 
 def _subfolder_names(paths: pa.Array) -> pa.Array:
     listings = [storage.entries(path) for path in paths.to_pylist()]
-    for misplaced in (entry for listing in listings for entry in listing if entry.is_file):
-        raise ValueError(f"{misplaced.path} is misplaced: it should lie in a subfolder")
+    if files := [entry for listing in listings for entry in listing if entry.is_file]:
+        raise ValueError(f"{files[0].path} is misplaced: it should lie in a subfolder")
     names = [[entry.base_name for entry in listing] for listing in listings]
     return pa.array(names, pa.list_(pa.string()))
 

@@ -1,7 +1,7 @@
 """What the streaming jobs share: starting, restarting, and catching up on a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import ClassVar
 
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadbyte.functions.sizes import GIB
 from quadbyte.functions.summary import SUMMARY_COLUMNS, merged_summary
-from quadbyte.sources.change_log import ChangeLog
+from quadbyte.sources.change_log import ChangeLog, Step, as_is
 from quadbyte.sources.partitioned import PartitionedTable
 from quadbyte.sources.tables import SCHEMAS
 from quadbyte.workspace import cached, qualified
@@ -64,10 +64,8 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, partition: Column) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
-    def _log(
-        self, name: str, schema: str, keys: Sequence[str], *fold: Callable[[DataFrame], DataFrame]
-    ) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys, *fold)
+    def _log(self, name: str, schema: str, keys: Sequence[str], fold: Step = as_is) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys, fold)
 
 
 class RowStreamJob(StreamJob):
