@@ -80,7 +80,7 @@ def fit_language_model(
     """Fit the classifiers on at most ``sample_size`` whole texts, shared evenly among languages.
 
     The sample is drawn repeatably from all rows that have a label and a letter, and a repeated text
-    counts once. Only its feature vectors, of 32 KiB each, reach the driver. With no such row the
+    counts once. Only its feature vectors, of 32 KiB each, are collected. With no such row the
     model knows no language.
     """
 

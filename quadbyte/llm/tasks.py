@@ -21,7 +21,7 @@ ROW_BYTES = 64
 def shipped(spark: SparkSession, path: str, build: Callable[[bytes], Model]) -> Callable[[], Model]:
     """Broadcast a vocabulary file, and return a function by which a task gets ``build`` of it.
 
-    Only the driver has to see ``path``. A Python worker builds the model once for all its tasks.
+    Executors need not see ``path``. A Python worker builds the model once for all its tasks.
     """
     if Path(path).stat().st_size > BROADCAST_LIMIT_BYTES:
         raise ValueError(f"{path} is larger than {BROADCAST_LIMIT_BYTES} bytes")
