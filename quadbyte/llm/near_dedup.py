@@ -77,16 +77,14 @@ def _duplicates(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 
     members = _bucket_members(distinct)
     vectors = vectors.join(distinct.select("digest", "doc_id"), ["doc_id", "digest"], "left_semi")
-    centres = members.where("doc_id = centre")
-    classes = connected_components(_meet(centres, members, vectors, similarity.threshold))
+    is_centre = F.col("class_id") == F.col("centre")
+    classes = connected_components(_meet(members, is_centre, vectors, similarity.threshold))
     links = links.union(classes)
 
-    members, (unsettled,) = materialize_and_measure(
-        _with_classes(members, classes), F.count_if(F.col("class_id") != F.col("centre"))
-    )
-    if unsettled:
-        outsiders = members.where("class_id != centre")
-        links = links.union(_meet(outsiders, members, vectors, similarity.threshold))
+    members = _with_classes(members, classes)
+    members, (outsiders,) = materialize_and_measure(members, F.count_if(~is_centre))
+    if outsiders:
+        links = links.union(_meet(members, ~is_centre, vectors, similarity.threshold))
     return Lookup(connected_components(links), ["doc_id"], stored=True)
 
 
@@ -116,15 +114,17 @@ def _with_parts(rows: DataFrame, group: str, load: Column) -> DataFrame:
     return rows.withColumn("part", F.pmod(F.xxhash64(group, "doc_id"), F.col("parts")))
 
 
-def _meet(hosts: DataFrame, members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Compare each of ``hosts`` with the ``members`` of its bucket that are in other classes.
+def _meet(members: DataFrame, is_host: Column, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Compare the hosts of each bucket with its ``members`` that are in other classes.
 
-    Hosts with the same largest bucket share a home, so that a guest's vector travels there once
-    for all of them. A home with many guests is copied into several tiles.
+    Hosts whose largest buckets have the same centre share a home, so that a guest's vector travels
+    there once for all of them. A home with many guests is copied into several tiles.
     """
-    largest = F.max(F.struct("size", "bucket"))["bucket"].alias("anchor")
-    homes = _with_parts(hosts.groupBy("doc_id", "bytes").agg(largest), "anchor", F.col("bytes"))
-    hosts = hosts.join(homes.select("doc_id", F.xxhash64("anchor", "part").alias("home")), "doc_id")
+    anchor = F.max(F.struct("size", "centre"))["centre"].alias("anchor")
+    homes = members.groupBy("doc_id", "bytes").agg(anchor, F.bool_or(is_host).alias("hosts"))
+    homes = _with_parts(homes.where("hosts"), "anchor", F.col("bytes"))
+    homes = homes.select("doc_id", F.xxhash64("anchor", "part").alias("home"))
+    hosts = members.where(is_host).join(homes, "doc_id")
 
     doors = hosts.groupBy("bucket", "home").agg(
         F.min("class_id").alias("first_class"), F.max("class_id").alias("last_class")
