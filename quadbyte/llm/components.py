@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadbyte.parallel.joins import Lookup
-from quadbyte.workspace import materialize_and_measure
+from quadbyte.workspace import materialize_and_measure, release_finished_steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges, (changes,) = materialize_and_measure(moved, F.count("*"))
     while changes:
+        release_finished_steps(links.sparkSession)
         lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         parents = Lookup(lowest, ["node"])
         ends = parents.join_to(edges.select("high", "low", F.col("high").alias("node")))
