@@ -63,8 +63,13 @@ class Lookup:
         """Whether the rows may be broadcast."""
         return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
-    def join_to(self, many: DataFrame, how: str = "inner") -> DataFrame:
-        """Join onto ``many``: by broadcast if this side was measured to be small, else salted."""
+    def join_to(self, many: DataFrame, how: str = "inner", hot_keys: bool = True) -> DataFrame:
+        """Join onto ``many``: by broadcast if this side was measured to be small, else salted.
+
+        Salting reads ``many`` twice, so it is left out where ``hot_keys`` says there are none.
+        """
         if self.is_small:
             return many.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(many, self.rows, self.keys, how)
+        if hot_keys:
+            return salted_join(many, self.rows, self.keys, how)
+        return many.join(self.rows.hint("merge"), self.keys, how)

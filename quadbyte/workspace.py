@@ -7,10 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # The setting that lists, with commas, local folders which every machine of a cluster mounts.
 SHARED_FOLDERS = "spark.quadbyte.sharedFolders"
 
+_NARROW_ROWS_PER_TASK = 250_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -74,11 +76,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """Do as :func:`materialize`, and return the values of ``aggregates`` from the same pass."""
+    """Do as :func:`materialize_narrow`; also return the ``aggregates``, from the same pass."""
     observation = Observation()
-    named = [aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates)]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, list(observation.get.values())
+    figures = (figure.alias(f"_{at}") for at, figure in enumerate([F.count("*"), *aggregates]))
+    stored = materialize(rows.observe(observation, *figures))
+    count, *values = observation.get.values()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, count // _NARROW_ROWS_PER_TASK)), values
+
+
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """Materialize rows of a few small fields, to be read by no more tasks than they are worth."""
+    return materialize_and_measure(rows)[0]
 
 
 def scratch_table(rows: DataFrame, name: str) -> DataFrame:
