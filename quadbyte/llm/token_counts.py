@@ -36,7 +36,7 @@ _SPLIT = regex.compile(pretokens.PATTERN)
 # Parts words that are counted in one call. It mixes letters and signs, as no pre-token does.
 _SEPARATOR = "<|next word|>"
 
-_FIGURES = ["doc_id", "n_chars", "n_tokens", "n_edits", "encoded_chars"]
+_FIGURES = ["doc_id", "n_chars", "n_tokens", "n_edits", "tokens_before", "encoded_chars"]
 _TREES = ", ".join(f"{name} long" for name in _FIGURES) + ", tree binary"
 _EDIT = ["edit_no", "start", "length", "replacement"]
 
@@ -46,7 +46,7 @@ class CountTree:
 
     def __init__(self, text: str, chars: list[int], tokens: list[int]):
         self.text, self.chars, self.tokens = text, chars, tokens
-        self.edits = self.encoded_chars = 0
+        self.edits, self.tokens_before, self.encoded_chars = 0, tokens[1], 0
 
     @classmethod
     def unpack(cls, packed: bytes) -> "CountTree":
@@ -147,12 +147,12 @@ def word_counter(rank_file: bytes) -> Counter:
 def build_count_trees(
     docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return ``doc_id, n_chars, n_tokens, n_edits, encoded_chars, tree`` for every row.
+    """Return ``doc_id, n_chars, n_tokens, n_edits, tokens_before, encoded_chars, tree`` per row.
 
     ``tree`` holds the text too, so the result can be stored and given to :func:`apply_edits` any
-    number of times. ``n_edits`` and ``encoded_chars`` tell the work done by the last step alone. A
-    null text is empty, and a text may have any length. Rows with null or repeated ids each get a
-    tree. Other columns are ignored, and no rows give no rows.
+    number of times. The three columns before it describe the last such step alone. A null text is
+    empty, and a text may have any length. Rows with null or repeated ids each get a tree. Other
+    columns are ignored, and no rows give no rows.
     """
     counter = shipped(docs.sparkSession, ranks_path, word_counter)
 
@@ -227,8 +227,8 @@ def _as_batches(trees: Iterator[tuple[int, CountTree]]) -> Iterator[pa.RecordBat
     while True:
         rows, size = [], 0
         for doc_id, tree in trees:
-            figures = (tree.chars[1], tree.tokens[1], tree.edits, tree.encoded_chars)
-            rows.append((doc_id, *figures, tree.pack()))
+            step = (tree.edits, tree.tokens_before, tree.encoded_chars)
+            rows.append((doc_id, tree.chars[1], tree.tokens[1], *step, tree.pack()))
             if (size := size + len(tree.text) + ROW_BYTES) >= _PORTION_BYTES:
                 break
         if not rows:
