@@ -11,6 +11,7 @@ from quadbyte.functions.summary import SUMMARY_SCHEMA
 from quadbyte.operators.aggregates import chunk_of, summarize_chunks
 from quadbyte.parallel.joins import Lookup
 from quadbyte.parallel.pruning import covering_ranges, within
+from quadbyte.sources import storage
 from quadbyte.sources.change_log import ChangeLog
 from quadbyte.sources.partitioned import PartitionedTable, id_range_partition
 from quadbyte.sources.tables import SCHEMAS
@@ -53,24 +54,26 @@ class ValueTable:
         self._fixes = ChangeLog(
             spark, f"{folder}/fixes", SCHEMAS["value_fixes"], ["idx"], latest_fixes
         )
+        self._size_note = f"{self._table.folder}/_ROWS"
 
     def load(self, values: DataFrame) -> None:
         """Replace the table's content with uncorrected rows. Repeat a load that was stopped."""
         unfixed = {"was_loaded": True, "fixed_at": None, "fix_id": None, "is_delete": False}
         rows = values.repartition(self._stretch)
         self._table.overwrite(rows.withColumns({k: F.lit(v) for k, v in unfixed.items()}))
-        self._fixes.clear()
+        self._start_log()
 
     def apply(self, fixes: DataFrame) -> None:
         """Merge updates, inserts and deletes into the table."""
         self._fixes.append(latest_fixes(fixes))
-        if self._fixes.row_count() >= self._table.read().count() * _COMPACTION_SHARE:
+        stored_rows = int(storage.read_text(self._size_note) or 0)
+        if self._fixes.row_count() >= stored_rows * _COMPACTION_SHARE:
             self.compact()
 
     def compact(self) -> None:
         """Move the logged fixes into their partitions. A stop in between only repeats them."""
         self._table.merge(self._fixes.changes(), self._with_fixes)
-        self._fixes.clear()
+        self._start_log()
 
     def read(self) -> DataFrame:
         """Return the rows with their ``origin``: ``kept``, ``updated`` or ``inserted``."""
@@ -82,6 +85,10 @@ class ValueTable:
         rows = self._with_fixes(self._table.read(), self._fixes.changes()).where("NOT is_delete")
         return rows.select("idx", "dataset_id", "value", origin.alias("origin"))
 
+    def _start_log(self) -> None:
+        self._fixes.clear()
+        storage.write_text(self._size_note, str(self._table.read().count()))
+
     def _with_fixes(self, stored: DataFrame, fixes: DataFrame) -> DataFrame:
         """Merge the fixes in. If they are few, rows far from any pass without a shuffle."""
         vicinity = F.shiftright("idx", _VICINITY_BITS).alias("vicinity")
