@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The setting that lists, with commas, local folders which every machine of a cluster mounts.
@@ -77,10 +77,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """Do as :func:`materialize_narrow`; also return the ``aggregates``, from the same pass."""
-    observation = Observation()
-    figures = (figure.alias(f"_{at}") for at, figure in enumerate([F.count("*"), *aggregates]))
-    stored = materialize(rows.observe(observation, *figures))
-    count, *values = observation.get.values()
+    figures = [figure.alias(f"_{at}") for at, figure in enumerate([F.count("*"), *aggregates])]
+    observed = rows.observe("figures", *figures)
+    stored = materialize(observed)
+
+    # An Observation object would wait for a listener event, which a busy cluster may drop.
+    found = observed._jdf.queryExecution().observedMetrics().apply("figures")
+    count, *values = map(found.get, range(len(figures)))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return stored.coalesce(max(cores, count // _NARROW_ROWS_PER_TASK)), values
 
