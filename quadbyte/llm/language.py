@@ -19,6 +19,7 @@ from quadbyte.functions.sizes import MIB
 from quadbyte.llm.columns import text_or_empty, uniform_draw, unwrap, whole_row
 from quadbyte.llm.exchange import from_packets
 from quadbyte.parallel.joins import Lookup
+from quadbyte.workspace import materialize
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = 1024
@@ -97,7 +98,7 @@ def fit_language_model(
     ranked = Lookup(rows.groupBy("lang").agg(texts.alias("count")), ["lang"]).join_to(rows)
     ranked = ranked.select("lang", "text", (uniform_draw("text") * F.col("count")).alias("rank"))
     sample = ranked.where(F.col("rank") <= sample_size).distinct()
-    sample = sample.orderBy("rank", "lang").limit(sample_size)
+    sample = materialize(sample.orderBy("rank", "lang").limit(sample_size))
     sample = sample.select("lang", feature_bytes("text").alias("features")).toArrow()
 
     features = from_packets(sample["features"], "<f2").astype(np.float32).reshape(-1, _FEATURES)

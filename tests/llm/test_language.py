@@ -54,6 +54,12 @@ def test_rare_languages_are_learned_beside_a_dominant_one(spark, model):
         assert 0.9 < row.score <= 1
 
 
+def test_the_sample_does_not_depend_on_partitioning(spark):
+    docs = documents(spark, labelled(random.Random(7), ["l0", "l1", "l2"], 40), "lang string")
+    one, other = (language.fit_language_model(docs.repartition(parts), 12) for parts in (1, 7))
+    assert np.array_equal(one.coefficients, other.coefficients)
+
+
 def test_texts_without_letters_or_evidence_are_rejected(spark, model):
     rng = random.Random(6)
     mostly_at_the_end = prose(rng, 200, ALPHABETS["l1"]) * 900 + prose(rng, 200, "vwxyz") * 2700
