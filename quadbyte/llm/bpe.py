@@ -19,7 +19,7 @@ from quadbyte.functions.sizes import MIB
 from quadbyte.llm import pretokens
 from quadbyte.llm.columns import TOKEN_ID
 from quadbyte.llm.exchange import deal, from_packets, route, to_packets
-from quadbyte.llm.tasks import bounds_of, hash_words, objects, shipped
+from quadbyte.llm.tasks import hash_words, objects, shipped
 from quadbyte.sources.arrow import byte_lengths, joined_bytes, list_column, stretches_of_size
 
 BLOCK_BYTES = 16 * MIB

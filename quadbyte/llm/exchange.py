@@ -27,12 +27,16 @@ from quadbyte.workspace import task_count
 # To keep idle cores busy, blocks may be up to this many times smaller than asked for.
 _SPREAD = 16
 
+# A stage has at most this many times the session's usual tasks. Then each takes several blocks.
+_MOST_WAVES = 4
+
 
 class Blocks(NamedTuple):
-    """Texts dealt into ``count`` blocks. There are as many buckets as blocks."""
+    """Texts dealt into ``count`` blocks. There are as many buckets, and ``tasks`` share both."""
 
     rows: DataFrame
     count: int
+    tasks: int
 
     def ask(self, questions: Callable[[pa.Table], pa.Table], schema: str) -> GroupedData:
         """Turn each block's ``doc_id, text`` into packets, and group those by their ``bucket``."""
@@ -42,7 +46,7 @@ class Blocks(NamedTuple):
             return packets.append_column("block", pa.repeat(block["block"][0], len(packets)))
 
         sent = self.rows.groupBy("block").applyInArrow(send, f"bucket int, {schema}, block int")
-        return sent.repartitionById(self.count, "bucket").groupBy("bucket")
+        return sent.repartitionById(self.tasks, "bucket").groupBy("bucket")
 
     def receive(
         self, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -52,7 +56,7 @@ class Blocks(NamedTuple):
         def meet(block: pa.Table, packets: pa.Table) -> pa.Table:
             return finish(_inflated(block), packets.sort_by("bucket"))
 
-        returned = answers.repartitionById(self.count, "block").groupBy("block")
+        returned = answers.repartitionById(self.tasks, "block").groupBy("block")
         return self.rows.groupBy("block").cogroup(returned).applyInArrow(meet, schema)
 
 
@@ -68,11 +72,12 @@ def deal(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Block
         F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 1
-    needed = size / block_bytes
-    count = math.ceil(max(needed, min(task_count(docs.sparkSession), needed * _SPREAD)))
+    needed, width = size / block_bytes, task_count(docs.sparkSession)
+    count = math.ceil(max(needed, min(width, needed * _SPREAD)))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     rows = texts.select(block.alias("block"), "doc_id", deflated("text").alias("text"))
-    return Blocks(rows.repartitionById(count, "block"), count)
+    tasks = min(count, width * _MOST_WAVES)
+    return Blocks(rows.repartitionById(tasks, "block"), count, tasks)
 
 
 def _inflated(block: pa.Table) -> pa.Table:
