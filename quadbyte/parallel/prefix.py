@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from quadbyte.functions.integers import exact
 from quadbyte.workspace import materialize, task_count
 
-# Upper levels hold only small totals, so their buckets need never be narrower than this.
-_LEAST_UPPER_BITS = 11
-
 
 class Fold(NamedTuple):
     """An associative aggregate, in the three forms that :func:`fold_before` needs."""
@@ -92,19 +89,20 @@ def bucket_by_position(
     position: str,
     bits: int,
     bounds: tuple[int | None, int | None] | None = None,
+    upper_bits: int | None = None,
 ) -> Bucketed:
     """Bucket rows by the high bits of an integer that is unique within each key.
 
-    A bucket spans ``2**bits`` positions, and levels are added until the top one is small too,
-    wherever the positions lie. ``bounds`` are the lowest and highest position; without them that
-    one column is scanned first.
+    Levels are added until the top one is small too, so no window sees more than ``2**bits`` rows
+    wherever the positions lie. ``upper_bits`` sets another bound for the levels that hold only
+    totals. ``bounds`` are the lowest and highest position; without them that column is scanned.
     """
     low, high = bounds or rows.agg(F.min(position), F.max(position)).first()
     levels = {}
     shift = 0
     while low is not None and (high >> shift) - (low >> shift) >= 1 << bits:
         shift += bits
-        bits = max(bits, _LEAST_UPPER_BITS)
+        bits = upper_bits or bits
         levels[f"_bucket_{shift}"] = F.shiftright(F.col(position).cast("long"), shift)
     return Bucketed(rows.withColumns(levels), keys, [position], list(levels))
 

@@ -81,7 +81,7 @@ def _segments(blocks: DataFrame, bits: int) -> Bucketed:
     if most_rows > _MOST_SWELLING * 2**bits:
         rows = rows.dropDuplicates(["file_id", "block_no"])
 
-    segments = bucket_by_position(rows, ["file_id"], "block_no", bits, (low, high))
+    segments = bucket_by_position(rows, ["file_id"], "block_no", bits, (low, high), SEGMENT_BITS)
     is_copy = F.lag("block_no").over(segments.window()).eqNullSafe(F.col("block_no"))
     distinct = segments.rows.withColumn("is_copy", is_copy).where(~F.col("is_copy"))
     return segments._replace(rows=distinct.drop("is_copy"))
