@@ -7,6 +7,7 @@ language (loss-weighted decoding: Escalera, Pujol and Radeva, 2010). Codewords d
 their bits, so some classifiers may be wrong. A narrow win is flagged as ambiguous.
 """
 
+import pickle
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,7 @@ from pyspark.sql import functions as F
 
 from quadbyte.functions.sizes import MIB
 from quadbyte.llm.columns import text_or_empty, uniform_draw, unwrap, whole_row
-from quadbyte.llm.exchange import from_packets
 from quadbyte.parallel.joins import Lookup
-from quadbyte.workspace import materialize
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = 1024
@@ -81,14 +80,15 @@ def fit_language_model(
     """Fit the classifiers on at most ``sample_size`` whole texts, shared evenly among languages.
 
     The sample is drawn repeatably from all rows that have a label and a letter, and a repeated text
-    counts once. Only its feature vectors, of 32 KiB each, are collected. With no such row the
-    model knows no language.
+    counts once. A task fits it, with 64 KiB of features for each text, and only the model is
+    collected. With no such row the model knows no language.
     """
 
-    @F.arrow_udf("binary")
-    def feature_bytes(texts: pa.Array) -> pa.Array:
-        vectors = (_features(text.as_py()).astype("<f2").tobytes() for text in texts)
-        return pa.array(vectors, pa.binary())
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("rank", "ascending"), ("lang", "ascending")])
+        features = np.stack([_features(text.as_py()) for text in sample["text"]])
+        model = _fit(features, sample["lang"].to_pylist())
+        return pa.table({"model": [pickle.dumps(tuple(model))]})
 
     rows = labelled.select(F.col(lang_col).alias("lang"), text_or_empty(text_col).alias("text"))
     rows = rows.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER))
@@ -98,11 +98,10 @@ def fit_language_model(
     ranked = Lookup(rows.groupBy("lang").agg(texts.alias("count")), ["lang"]).join_to(rows)
     ranked = ranked.select("lang", "text", (uniform_draw("text") * F.col("count")).alias("rank"))
     sample = ranked.where(F.col("rank") <= sample_size).distinct()
-    sample = materialize(sample.orderBy("rank", "lang").limit(sample_size))
-    sample = sample.select("lang", feature_bytes("text").alias("features")).toArrow()
-
-    features = from_packets(sample["features"], "<f2").astype(np.float32).reshape(-1, _FEATURES)
-    return _fit(features, sample["lang"].to_pylist())
+    sample = sample.orderBy("rank", "lang").limit(sample_size)
+    if fitted := sample.groupBy().applyInArrow(fit, "model binary").first():
+        return LanguageModel(*pickle.loads(fitted.model))
+    return _fit(np.empty((0, _FEATURES), np.float32), [])
 
 
 def language_of(text: Column | str, model: LanguageModel, min_gap: float = MIN_GAP) -> Column:
