@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quadbyte.llm.columns import text_or_empty
-from quadbyte.llm.tasks import ROW_BYTES, objects
+from quadbyte.llm.tasks import ROW_BYTES, objects, release_memory, use_small_batches
 from quadbyte.sources.arrow import binary_column, joined_bytes
 from quadbyte.workspace import task_count
 
@@ -43,6 +43,7 @@ class Blocks(NamedTuple):
 
         def send(block: pa.Table) -> pa.Table:
             packets = questions(_inflated(block))
+            release_memory()
             return packets.append_column("block", pa.repeat(block["block"][0], len(packets)))
 
         sent = self.rows.groupBy("block").applyInArrow(send, f"bucket int, {schema}, block int")
@@ -54,7 +55,9 @@ class Blocks(NamedTuple):
         """Apply ``finish`` to each block's texts and its answer packets, in order of bucket."""
 
         def meet(block: pa.Table, packets: pa.Table) -> pa.Table:
-            return finish(_inflated(block), packets.sort_by("bucket"))
+            result = finish(_inflated(block), packets.sort_by("bucket"))
+            release_memory()
+            return result
 
         returned = answers.repartitionById(self.tasks, "block").groupBy("block")
         return self.rows.groupBy("block").cogroup(returned).applyInArrow(meet, schema)
@@ -68,6 +71,7 @@ def deal(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Block
         compress = zstandard.ZstdCompressor(level=1).compress
         return pa.array(map(compress, objects(texts.cast(pa.binary()))), pa.binary())
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quadbyte.functions.sizes import MIB
 from quadbyte.llm.columns import text_or_empty, uniform_draw, unwrap, whole_row
+from quadbyte.llm.tasks import release_memory, use_small_batches
 from quadbyte.parallel.joins import Lookup
 
 UNDETERMINED = "und"
@@ -86,8 +87,9 @@ def fit_language_model(
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("rank", "ascending"), ("lang", "ascending")])
-        features = np.stack([_features(text.as_py()) for text in sample["text"]])
-        model = _fit(features, sample["lang"].to_pylist())
+        features = (_features(text.as_py()) for text in sample["text"])
+        model = _fit(np.fromiter(features, (np.float32, _FEATURES)), sample["lang"].to_pylist())
+        release_memory()
         return pa.table({"model": [pickle.dumps(tuple(model))]})
 
     rows = labelled.select(F.col(lang_col).alias("lang"), text_or_empty(text_col).alias("text"))
@@ -139,6 +141,7 @@ def identify_languages(
 
     Only the text decides, so repeated rows get the same verdict. Nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
     judged = docs.select(whole_row(), language_of(text_col, model, min_gap).alias("verdict"))
     return unwrap(judged.select("row", "verdict.*"), *_VERDICT)
 
@@ -147,6 +150,7 @@ def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_gap: float = MIN_GAP, text_col: str = "text"
 ) -> DataFrame:
     """Return the rows, unchanged, that :func:`language_of` does not reject."""
+    use_small_batches(docs.sparkSession)
     return docs.where(~language_of(text_col, model, min_gap)["rejected"])
 
 

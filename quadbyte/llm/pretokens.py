@@ -7,7 +7,7 @@ import pyarrow as pa
 import regex
 
 from quadbyte.llm.tasks import bounds_of
-from quadbyte.sources.arrow import byte_lengths, joined_bytes
+from quadbyte.sources.arrow import byte_lengths, joined_bytes, stretches_of_size
 
 # The split pattern of the public byte-level BPE vocabularies, and its contractions.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,6 +16,8 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # Where a pre-token ends depends on no more than this many characters after it.
 LOOKAHEAD = 2
 
+_BYTES_AT_ONCE = 1 << 20
+
 # A character's kind is the number of the group that matches it.
 _KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
 _WHITE = 1
@@ -45,7 +47,12 @@ def split(texts: pa.Array) -> Pretokens:
     """Split texts without nulls just as ``PATTERN`` does, but all at once and far faster."""
     buffer = joined_bytes(texts)
     edges = bounds_of(byte_lengths(texts))
-    starts = np.flatnonzero(_cuts(np.frombuffer(buffer, np.uint8), edges)).astype(np.int32)
+    data, found = np.frombuffer(buffer, np.uint8), []
+    for first, after in stretches_of_size(np.diff(edges), _BYTES_AT_ONCE):
+        own = edges[first : after + 1]
+        cuts = _cuts(data[own[0] : own[-1]], own - own[0])
+        found.append((np.flatnonzero(cuts[:-1]) + own[0]).astype(np.int32))
+    starts = np.concatenate([*found, edges[-1:]], dtype=np.int32)
     parts = [None, pa.py_buffer(starts), buffer]
     coded = pa.Array.from_buffers(pa.string(), len(starts) - 1, parts).dictionary_encode()
     bounds = np.searchsorted(starts, edges.astype(np.int32))

@@ -1,5 +1,7 @@
 """Small tools for code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import TypeVar
@@ -9,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import SparkSession
 
+from quadbyte.functions.sizes import MIB
 from quadbyte.parallel.joins import BROADCAST_LIMIT_BYTES
 from quadbyte.sources.arrow import byte_lengths
 
@@ -17,6 +20,25 @@ Model = TypeVar("Model")
 # What a row weighs besides its text, so that a run of empty texts is bounded too.
 ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * MIB
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Ten thousand whole texts would be buffered several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker would keep it for life."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
 
 def shipped(spark: SparkSession, path: str, build: Callable[[bytes], Model]) -> Callable[[], Model]:
     """Broadcast a vocabulary file, and return a function by which a task gets ``build`` of it.
