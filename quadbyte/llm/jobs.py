@@ -95,11 +95,11 @@ def archive_pages(spark: SparkSession, tables: str, output: str | None = None) -
 def encode_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = tokenizer_file(RANK_FILE, tokenizers)
-    return bpe.encode_texts(load(spark, tables, "documents"), ranks).select(
+    return bpe.encode_texts(load(spark, tables, "documents"), ranks, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(spark, "ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
