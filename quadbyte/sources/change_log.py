@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from quadbyte.sources import storage, versions
 from quadbyte.workspace import qualified
 
-# A layer is folded with the newer ones when together they have this many times its rows.
+# A layer is folded with the newer ones when together they are this many times its size. Its size is
+# the rows that went into it, so one that a fold has shrunk is not folded again with every change.
 FOLD_RATIO = 4
 
 _MANIFEST = "_LAYERS.json"
@@ -64,7 +65,7 @@ class ChangeLog:
         return batch_id is not None and batch_id <= _manifest(self.folder)["batch_id"]
 
     def row_count(self) -> int:
-        """Return how many rows the layers hold, without reading them."""
+        """Return how many rows went into the layers, without reading them."""
         return sum(rows for _, rows in _manifest(self.folder)["layers"])
 
     def changes(self) -> DataFrame:
@@ -81,8 +82,9 @@ class ChangeLog:
             return
         layers = _manifest(self.folder)["layers"]
         for place, (_, size) in enumerate(layers):
-            if sum(newer for _, newer in layers[place:]) >= FOLD_RATIO * size:
-                layers[place:] = self._write(self.fold(self._read(layers[place:])).sort(*self.keys))
+            if (taken := sum(newer for _, newer in layers[place:])) >= FOLD_RATIO * size:
+                folded = self._write(self.fold(self._read(layers[place:])).sort(*self.keys))
+                layers[place:] = [(name, taken) for name, _ in folded]
                 break
         self._commit(layers + self._write(rows.sortWithinPartitions(*self.keys)), batch_id)
 
