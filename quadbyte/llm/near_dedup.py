@@ -24,7 +24,7 @@ from quadbyte.llm.shingles import Similarity, candidate_vectors
 from quadbyte.llm.tasks import bounds_of
 from quadbyte.parallel.joins import Lookup
 from quadbyte.sources.arrow import byte_lengths
-from quadbyte.workspace import materialize, materialize_and_measure, scratch_table
+from quadbyte.workspace import materialize_and_measure, materialize_narrow, scratch_table
 
 # A tile holds about this many bytes of hosts' vectors, and as many of their guests'.
 TILE_BYTES = 8 * MIB
@@ -47,7 +47,7 @@ def mark_near_duplicates(
     columns are ignored, and no rows give no rows.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"))
-    marked = _duplicates(docs, similarity, id_col, text_col).join_to(rows, "left")
+    marked = _duplicates(docs, similarity, id_col, text_col).join_to(rows, "left", hot_keys=False)
     class_id = F.coalesce("class_id", "doc_id")
     return marked.select("doc_id", class_id.alias("class_id"), F.isnull("class_id").alias("kept"))
 
@@ -60,7 +60,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Return the rows, unchanged, that :func:`mark_near_duplicates` keeps."""
     rows = docs.select(whole_row(), F.col(id_col).cast("long").alias("doc_id"))
-    return unwrap(_duplicates(docs, similarity, id_col, text_col).join_to(rows, "left_anti"))
+    duplicates = _duplicates(docs, similarity, id_col, text_col)
+    return unwrap(duplicates.join_to(rows, "anti", hot_keys=False))
 
 
 def _duplicates(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> Lookup:
@@ -71,17 +72,16 @@ def _duplicates(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 
     seat = F.length("shingles").cast("long") * 2 + _SEAT_BYTES
     distinct = vectors.groupBy("digest", "buckets", "centrality", seat.alias("bytes"))
-    distinct = materialize(distinct.agg(F.min("doc_id").alias("doc_id")))
+    distinct = materialize_narrow(distinct.agg(F.min("doc_id").alias("doc_id")))
     firsts = Lookup(distinct.select("digest", F.col("doc_id").alias("class_id")), ["digest"])
-    links = firsts.join_to(vectors.select("digest", "doc_id")).select("doc_id", "class_id")
+    links = firsts.join_to(vectors.select("digest", "doc_id")).drop("digest")
 
-    members = _bucket_members(distinct)
-    vectors = vectors.join(distinct.select("digest", "doc_id"), ["doc_id", "digest"], "left_semi")
-    is_centre = F.col("class_id") == F.col("centre")
+    members, is_centre = _bucket_members(distinct), F.col("class_id") == F.col("centre")
     classes = connected_components(_meet(members, is_centre, vectors, similarity.threshold))
-    links = links.union(classes)
+    merged = Lookup(classes.toDF("old", "new"), ["old"], stored=True)
+    links = _renamed(links, "class_id", merged)
 
-    members = _with_classes(members, classes)
+    members = _renamed(_renamed(members, "class_id", merged), "centre", merged)
     members, (outsiders,) = materialize_and_measure(members, F.count_if(~is_centre))
     if outsiders:
         links = links.union(_meet(members, ~is_centre, vectors, similarity.threshold))
@@ -94,21 +94,18 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     centre = F.max(F.struct("centrality", "doc_id"))["doc_id"]
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), centre.alias("centre"))
     members = Lookup(buckets.where("size > 1"), ["bucket"]).join_to(members.drop("centrality"))
-    return materialize(members).withColumn("class_id", F.col("doc_id"))
+    return materialize_narrow(members).withColumn("class_id", F.col("doc_id"))
 
 
-def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Replace ``class_id`` and ``centre`` with the classes that those documents are in now."""
-    known = Lookup(classes.toDF("node", "class"), ["node"], stored=True)
-    for column in ("class_id", "centre"):
-        members = known.join_to(members.withColumn("node", F.col(column)), "left")
-        members = members.withColumn(column, F.coalesce("class", "node")).drop("node", "class")
-    return members
+def _renamed(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
+    """Replace the classes in ``column`` with those that they have been merged into."""
+    joined = merged.join_to(rows.withColumn("old", F.col(column)), "left")
+    return joined.withColumn(column, F.coalesce("new", "old")).drop("old", "new")
 
 
 def _with_parts(rows: DataFrame, group: str, load: Column) -> DataFrame:
     """Add the number of ``parts`` that each group needs for its load, and each row's ``part``."""
-    rows = materialize(rows)
+    rows = materialize_narrow(rows)
     needed = rows.groupBy(group).agg(F.ceil(F.sum(load) / TILE_BYTES).alias("parts"))
     rows = Lookup(needed.where("parts > 1"), [group]).join_to(rows, "left").fillna({"parts": 1})
     return rows.withColumn("part", F.pmod(F.xxhash64(group, "doc_id"), F.col("parts")))
@@ -124,7 +121,7 @@ def _meet(members: DataFrame, is_host: Column, vectors: DataFrame, threshold: fl
     homes = members.groupBy("doc_id", "bytes").agg(anchor, F.bool_or(is_host).alias("hosts"))
     homes = _with_parts(homes.where("hosts"), "anchor", F.col("bytes"))
     homes = homes.select("doc_id", F.xxhash64("anchor", "part").alias("home"))
-    hosts = members.where(is_host).join(homes, "doc_id")
+    hosts = Lookup(homes, ["doc_id"]).join_to(members.where(is_host), hot_keys=False)
 
     doors = hosts.groupBy("bucket", "home").agg(
         F.min("class_id").alias("first_class"), F.max("class_id").alias("last_class")
@@ -143,15 +140,18 @@ def _meet(members: DataFrame, is_host: Column, vectors: DataFrame, threshold: fl
     def verify(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, threshold)
 
-    seated = seats.select("home", "tile", "doc_id", "class_id", "is_host").join(
-        vectors.drop("digest", "centrality").hint("merge"), "doc_id"
-    )
-    return seated.groupBy("home", "tile").applyInArrow(verify, "doc_id long, class_id long")
+    seats = Lookup(seats.select("home", "tile", "doc_id", "class_id", "is_host"), ["doc_id"])
+    seated = seats.join_to(vectors.drop("digest", "centrality"), hot_keys=False)
+    return seated.groupBy("home", "tile").applyInArrow(verify, "old long, new long")
 
 
 def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare each host with the rows it shares a bucket with and is not yet connected to."""
-    names, label = np.unique(tile["class_id"].to_numpy(), return_inverse=True)
+    """Link each class of a tile to the smallest one that it turns out to be connected with.
+
+    A host is compared with the rows that share a bucket with it and are not yet in its class.
+    """
+    classes = tile["class_id"].to_numpy()
+    names, one_row_each, label = np.unique(classes, return_index=True, return_inverse=True)
     buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T.copy()
     totals, is_host = tile["weight"].to_numpy(), tile["is_host"].to_numpy()
     shingles, columns = np.unique(from_packets(tile["shingles"], "<u8"), return_inverse=True)
@@ -162,7 +162,7 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
 
     # The hosts of a home are in all its tiles, but meet each other only in the first.
     waiting = ~is_host | (tile["tile"][0].as_py() == 0)
-    dense, links = np.zeros(len(shingles), np.int64), []
+    dense = np.zeros(len(shingles), np.int64)
     for host in np.flatnonzero(is_host).tolist():
         waiting[host] = False
         at_most = np.minimum(shared, shared[host])
@@ -179,8 +179,7 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
         dense[columns[own]] = 0
 
         similar = rows[common / (totals[rows] + totals[host] - common) >= threshold]
-        joined = np.unique(label[similar])
-        links += [(other, label[host]) for other in joined]
-        label[np.isin(label, joined)] = label[host]
-    ends = names[np.array(links, np.int64).reshape(-1, 2)]
-    return pa.table({"doc_id": ends[:, 0], "class_id": ends[:, 1]})
+        joined = np.append(label[similar], label[host])
+        label[np.isin(label, joined)] = joined.min()
+    smallest = names[label[one_row_each]]
+    return pa.table({"old": names, "new": smallest}).filter(names != smallest)

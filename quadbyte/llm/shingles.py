@@ -124,6 +124,7 @@ def candidate_vectors(
     blocks = deal(docs, id_col, text_col, BLOCK_BYTES)
     buckets, layout = blocks.count, to_arrow_schema(StructType.fromDDL(_VECTORS))
     counter = np.min_scalar_type(documents).newbyteorder("<")
+    sample_count = similarity.bands * similarity.rows
 
     def local_frequencies(block: pa.Table) -> pa.Table:
         bags = shingle_bags(block["text"].combine_chunks(), similarity.shingle_words)
@@ -148,14 +149,17 @@ def candidate_vectors(
 
         totals = np.add.reduceat(weights, bounds[:-1])
         hopeful = np.add.reduceat(weights * shared, bounds[:-1]) / totals >= similarity.threshold
+        rows = {
+            (block["doc_id"][row].as_py(), xxhash.xxh3_128_digest(b"".join(bags[row]))): row
+            for row in np.flatnonzero(hopeful).tolist()
+        }
         vectors = []
-        for row in np.flatnonzero(hopeful).tolist():
+        for (doc_id, digest), row in rows.items():
             own = slice(bounds[row], bounds[row + 1])
-            count = similarity.bands * similarity.rows
-            samples = weighted_samples(shingles[own], weights[own], count)
+            samples = weighted_samples(shingles[own], weights[own], sample_count)
             vector = {
-                "doc_id": block["doc_id"][row].as_py(),
-                "digest": xxhash.xxh3_128_digest(b"".join(bags[row])),
+                "doc_id": doc_id,
+                "digest": digest,
                 "weight": totals[row],
                 "centrality": np.log(frequencies[own], dtype=np.float64).mean(),
                 "buckets": band_buckets(samples, similarity.bands),
