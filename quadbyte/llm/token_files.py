@@ -12,6 +12,7 @@ Beside the files lies the Parquet table ``index``, with a row for each block.
 import itertools
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from quadbyte.functions.sizes import MIB
 from quadbyte.llm import pretokens, range_coder
@@ -133,7 +133,7 @@ def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
@@ -147,16 +147,25 @@ def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.nda
         return np.fromiter(itertools.chain(*lists), TOKEN_ID), np.array([*map(len, lists)])
 
     found = pretokens.split(texts)
-    ids, counts = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
-    for start in range(0, len(found.words), _WORDS_AT_ONCE):
-        words = objects(found.words[start : start + _WORDS_AT_ONCE])
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN_ID))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(words)))
-    packed = found.assemble(to_packets(np.concatenate(ids), np.concatenate(counts)))
+    packed = found.assemble(_word_ids(tokenizer, found.words))
     return np.frombuffer(joined_bytes(packed), TOKEN_ID), byte_lengths(packed) // TOKEN_ID.itemsize
 
 
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Return each word's packed ids. The words are split already, so only the model sees them."""
+    spell, tokenize = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
+    ids, ends = array("I"), [0]
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[first : first + _WORDS_AT_ONCE]
+
+        # The model's alphabet has one character for each byte, so the words keep their offsets.
+        spelled = spell(joined_bytes(some).to_pybytes().decode())
+        for start, end in itertools.pairwise(bounds_of(byte_lengths(some)).tolist()):
+            ids.extend([token.id for token in tokenize(spelled[start:end])])
+            ends.append(len(ids))
+    return to_packets(np.array(ids, TOKEN_ID), np.diff(ends))
+
+
 def _pack_block(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray) -> bytes:
     names = doc_ids.fill_null(0).to_numpy().astype("<i8")
     nulls = doc_ids.is_null().to_numpy(zero_copy_only=False)
