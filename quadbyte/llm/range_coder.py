@@ -4,7 +4,7 @@ The probability of an id is a weighted sum of three predictions: how frequent it
 whether it is what usually follows the id before it (order 1), and whether it is what usually
 follows the two ids before it (order 2). The weights are learned from how often each was right. The
 decoder learns the same model from the ids it has decoded, so no table is stored, and every block
-starts afresh. All arithmetic is on integers, which makes it the same on every machine.
+starts afresh. All arithmetic is exact, which makes it the same on every machine.
 
 A block is cut into lanes of consecutive ids. Lanes share the model and advance in step, each with
 an interval of its own, so that one NumPy operation codes an id in thousands of them.
@@ -39,48 +39,65 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 
 
 class _Model:
-    """The mixed prediction for the next symbol of every lane, on a scale of ``2**bits``."""
+    """The mixed prediction for the next symbol of every lane, on a scale of ``2**bits``.
+
+    Guesses, their confidences and their masses have a row for order 1 and one for order 2. For
+    speed, choices are products with a condition, and lookups wrap instead of checking bounds.
+    """
 
     def __init__(self, symbols: int, lanes: int):
         self._order0_bits = min(symbols.bit_length() + 4, ID_LIMIT.bit_length())
         self.bits = self._order0_bits + _WEIGHT_BITS
         self._counts = np.ones(symbols, np.int64)
         self._successes = np.ones((_SITUATIONS, 3), np.int64)
-        self._tables = np.zeros(symbols, np.int32), np.zeros(1 << _PAIR_BITS, np.int32)
-        self._contexts = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+
+        # One table holds a guess for each symbol, followed by one for each hash of two symbols.
+        self._table = np.zeros(symbols + (1 << _PAIR_BITS), np.int32)
+        self._contexts = np.repeat([[0], [symbols]], lanes, axis=1)
         self._misses, self._outcomes, self._steps = [], [], 0
         self._rescale()
         self._predict()
 
-    def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return where each lane's symbol starts on the scale, and how much of it it takes."""
-        start = self._weight * self._starts.take(symbol)
-        size = self._weight * self._sizes.take(symbol)
-        for guess, mass in zip(self._guesses, self._masses):
-            start += mass * (guess < symbol)
-            size += mass * (guess == symbol)
-        return start, size
-
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """Invert :meth:`interval`: without the mass of the guesses, order 0 alone remains."""
+        """Return the symbol that owns each lane's point. Without the guesses, order 0 remains."""
         (first, second), (first_mass, second_mass) = self._guesses, self._masses
-        first_at = self._weight * self._starts.take(first) + second_mass * (second < first)
-        second_at = self._weight * self._starts.take(second) + first_mass * (first <= second)
-        passed = np.minimum(np.maximum(point - first_at, 0), first_mass)
-        passed += np.minimum(np.maximum(point - second_at, 0), second_mass)
-        return self._owners.take((point - passed) // self._weight)
-
-    def learn(self, symbol: np.ndarray) -> None:
-        """Take in the symbols that came, and predict the next ones."""
-        hits = [guess == symbol for guess in self._guesses]
-        newcomer = symbol << 3 | 1
-        for table, context, entry, hit in zip(self._tables, self._contexts, self._entries, hits):
-            confidence = entry & _SURE
-            doubted = np.where(confidence > 1, entry - 1, newcomer)
-            table.put(context, np.where(hit, entry + (confidence < _SURE), doubted))
+        passed = point - self._weight * self._starts.take(self._guesses, mode="wrap")
+        passed[0] -= second_mass * (second < first)
+        passed[1] -= first_mass * (first <= second)
+        passed = np.minimum(np.maximum(passed, 0), self._masses)
+
+        # Doubles give the exact whole quotient of 32-bit integers, and divide faster.
+        rest = (point - passed[0] - passed[1]) / self._weight
+        return self._owners.take(rest.astype(np.int32), mode="wrap")
+
+    def advance(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return where each lane's symbol starts on the scale and its size there, and learn it."""
+        index, hits = symbol.astype(np.int64), self._guesses == symbol
+        below, own = self._masses * (self._guesses < symbol), self._masses * hits
+        start = self._weight * self._starts.take(index, mode="wrap") + below[0] + below[1]
+        size = self._weight * self._sizes.take(index, mode="wrap") + own[0] + own[1]
+        self._revise_guesses(symbol, hits)
+        self._tally(symbol, hits)
+
+        pair = (self._contexts[0] * _PAIR_MULTIPLIER >> 12) + index
+        self._contexts[0] = index
+        self._contexts[1] = (pair & ((1 << _PAIR_BITS) - 1)) + len(self._counts)
+        self._predict()
+        return start, size
 
-        best_order = np.maximum(hits[0], hits[1] * np.int32(2))
-        self._outcomes.append(self._situation * 3 + best_order)
+    def _revise_guesses(self, symbol: np.ndarray, hits: np.ndarray) -> None:
+        """Trust a right guess more and a wrong one less, and replace one that has no trust left."""
+        change = (hits & (self._confidence < _SURE)).view(np.int8) - (~hits).view(np.int8)
+        stays = hits | (self._confidence > 1)
+        newcomer = symbol << 3 | 1
+        revised = newcomer + (self._entries + change - newcomer) * stays
+        self._table[self._contexts.ravel()] = revised.ravel()
+
+    def _tally(self, symbol: np.ndarray, hits: np.ndarray) -> None:
+        """Count the highest order that was right, and the symbols that no guess foresaw."""
+        first, second = hits.view(np.int8)
+        best_order = np.maximum(first, second + second)
+        self._outcomes.append(self._situation * np.int16(3) + best_order)
         self._misses.append(symbol.compress(best_order == 0))
         self._steps += 1
         if 3 * len(self._outcomes) >= self._steps:
@@ -90,16 +107,14 @@ class _Model:
             self._misses, self._outcomes = [], []
             self._rescale()
 
-        pair = (self._contexts[0] * _PAIR_MULTIPLIER >> 12) + symbol
-        self._contexts = symbol.astype(np.int64), pair & ((1 << _PAIR_BITS) - 1)
-        self._predict()
-
     def _predict(self) -> None:
-        self._entries = [table.take(at) for table, at in zip(self._tables, self._contexts)]
-        self._guesses = [entry >> 3 for entry in self._entries]
-        first, second = (entry & _SURE for entry in self._entries)
-        self._situation = (first | second << 3) + 64 * (self._guesses[0] == self._guesses[1])
-        self._weight, *self._masses = (row.take(self._situation) for row in self._mixture)
+        self._entries = self._table.take(self._contexts, mode="wrap")
+        self._guesses = self._entries >> 3
+        self._confidence = self._entries.astype(np.int8) & _SURE
+        agree = (self._guesses[0] == self._guesses[1]).view(np.int8)
+        self._situation = self._confidence[0] + 8 * self._confidence[1] + 64 * agree
+        mixture = self._mixture.take(self._situation, axis=1, mode="wrap")
+        self._weight, self._masses = mixture[0], mixture[1:]
 
     def _rescale(self) -> None:
         """Rebuild the tables from the counts. This is done ever more rarely as they settle."""
@@ -137,7 +152,7 @@ def encode(ids: np.ndarray) -> bytes:
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
     widenings = []
     for symbol in np.ascontiguousarray(symbols.reshape(lanes, steps).T):
-        start, size = model.interval(symbol)
+        start, size = model.advance(symbol)
         unit = width >> model.bits
         low += unit * start
         width = unit * size
@@ -145,7 +160,6 @@ def encode(ids: np.ndarray) -> bytes:
         widenings.append((narrow, low[narrow]))
         low[narrow] = 0
         width[narrow] <<= 32
-        model.learn(symbol)
 
     # Add the parts of each lower bound from the last to the first, which settles the carries.
     words = []
@@ -173,13 +187,12 @@ def decode(block: bytes) -> np.ndarray:
     for step in range(steps):
         unit = width >> model.bits
         symbol = model.symbol_at((offset // unit).astype(np.int32))
-        start, size = model.interval(symbol)
+        start, size = model.advance(symbol)
         offset -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _LEAST_RANGE)
         offset[narrow] = offset[narrow] << 32 | words[: len(narrow)]
         words = words[len(narrow) :]
         width[narrow] <<= 32
-        model.learn(symbol)
         ids[step] = alphabet.take(symbol)
     return ids.T.ravel()[:count]

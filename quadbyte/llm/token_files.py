@@ -12,7 +12,6 @@ Beside the files lies the Parquet table ``index``, with a row for each block.
 import itertools
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,16 +19,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from quadbyte.functions.sizes import MIB
-from quadbyte.llm import pretokens, range_coder
-from quadbyte.llm.columns import TOKEN_ID, text_or_empty
+from quadbyte.llm import range_coder
+from quadbyte.llm.columns import text_or_empty
 from quadbyte.llm.exchange import to_packets
-from quadbyte.llm.tasks import bounds_of, in_portions, objects, shipped
+from quadbyte.llm.tasks import bounds_of, in_portions, shipped
+from quadbyte.llm.text_encoder import TextEncoder
 from quadbyte.parallel.prefix import SUM, Bucketed, fold_before
 from quadbyte.sources import storage, versions
-from quadbyte.sources.arrow import byte_lengths, joined_bytes
 from quadbyte.workspace import materialize, qualified, task_count
 
 BLOCK_TEXT_BYTES = 12 * MIB
@@ -37,7 +35,6 @@ BLOCK_TEXT_BYTES = 12 * MIB
 _MAGIC = b"QBT1"
 _HEADER = "<4sIQII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_WORDS_AT_ONCE = 4096
 _BLOCKS = (
     "file string, offset long, length long, first_doc_id long, last_doc_id long, n_tokens long"
 )
@@ -60,7 +57,7 @@ def write_token_files(
     repeatable order. Other columns are ignored, and no rows give no files.
     """
     spark = docs.sparkSession
-    tokenizer = shipped(spark, tokenizer_path, _load_tokenizer)
+    tokenizer = shipped(spark, tokenizer_path, TextEncoder)
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
     ).withColumn("tie", F.xxhash64("text"))
@@ -75,7 +72,7 @@ def write_token_files(
             name = f"part-{TaskContext.get().partitionId():08d}.tokens"
             with storage.atomic_output(f"{version}/{name}") as stream:
                 for portion in itertools.chain([first], portions):
-                    ids, counts = _tokenize(tokenizer(), portion["text"])
+                    ids, counts = tokenizer().encode(portion["text"])
                     ids = np.insert(ids, np.cumsum(counts), end_id)
                     block = _pack_block(portion["doc_id"], counts + 1, ids)
                     place = {"file": [name], "offset": [stream.tell()], "length": [len(block)]}
@@ -120,52 +117,6 @@ def read_token_files(
     return rows.where(F.col("doc_id").between(*doc_ids)) if doc_ids else rows
 
 
-def _load_tokenizer(content: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
-    """Tell whether a text's ids are those of its pre-tokens, each encoded on its own."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
-
-
-def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the ids of all texts and how many each has, encoding a repeated word only once."""
-    if not _splits_by_pattern(tokenizer):
-        lists = [tokenizer.encode(text, add_special_tokens=False).ids for text in objects(texts)]
-        return np.fromiter(itertools.chain(*lists), TOKEN_ID), np.array([*map(len, lists)])
-
-    found = pretokens.split(texts)
-    packed = found.assemble(_word_ids(tokenizer, found.words))
-    return np.frombuffer(joined_bytes(packed), TOKEN_ID), byte_lengths(packed) // TOKEN_ID.itemsize
-
-
-def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """Return each word's packed ids. The words are split already, so only the model sees them."""
-    spell, tokenize = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
-    ids, ends = array("I"), [0]
-    for first in range(0, len(words), _WORDS_AT_ONCE):
-        some = words[first : first + _WORDS_AT_ONCE]
-
-        # The model's alphabet has one character for each byte, so the words keep their offsets.
-        spelled = spell(joined_bytes(some).to_pybytes().decode())
-        for start, end in itertools.pairwise(bounds_of(byte_lengths(some)).tolist()):
-            ids.extend([token.id for token in tokenize(spelled[start:end])])
-            ends.append(len(ids))
-    return to_packets(np.array(ids, TOKEN_ID), np.diff(ends))
-
-
 def _pack_block(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray) -> bytes:
     names = doc_ids.fill_null(0).to_numpy().astype("<i8")
     nulls = doc_ids.is_null().to_numpy(zero_copy_only=False)

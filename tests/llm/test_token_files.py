@@ -2,8 +2,10 @@ import itertools
 import struct
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from quadbyte.llm import id_list, jobs, range_coder, read_token_files, write_token_files
+from quadbyte.llm.text_encoder import TextEncoder
 from tests.helpers import published, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, table
 
@@ -53,6 +56,28 @@ def test_each_order_of_context_is_used():
     assert bits_per_id(np.stack([firsts, seconds, thirds + 32], axis=1).ravel()) < 3.9
 
 
+def test_the_coded_bytes_stay_as_files_already_hold_them():
+    block = range_coder.encode(np.arange(50_000) ** 3 // 7 % 311)
+    assert zlib.crc32(block[-4096:]) == 0x03979024
+
+
+@pytest.mark.parametrize("memory_bytes", [0, 100, 2**20])
+def test_ids_do_not_depend_on_what_is_remembered(tokenizer_path, memory_bytes):
+    encoder = TextEncoder(Path(tokenizer_path).read_bytes(), memory_bytes)
+    texts = [text or "" for _, text in ODD_ROWS] * 2
+    for text, expected in zip(texts, library_ids(tokenizer_path, texts)):
+        ids, counts = encoder.encode(pa.array([text]))
+        assert (*ids, 0) == expected
+        assert counts.tolist() == [len(ids)]
+
+
+def test_the_words_met_longest_ago_are_forgotten(tokenizer_path):
+    encoder = TextEncoder(Path(tokenizer_path).read_bytes(), memory_bytes=48)
+    for text in (" one two", " six", " one", " ten"):
+        encoder.encode(pa.array([text]))
+    assert encoder.remembered == [" ten", " one", " six"]
+
+
 @pytest.mark.parametrize("ids", [[], [-1], [range_coder.ID_LIMIT]])
 def test_ids_that_cannot_be_coded_are_refused(ids):
     with pytest.raises(ValueError, match="one or more ids"):
