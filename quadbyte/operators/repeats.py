@@ -1,27 +1,46 @@
 """Find stretches of records that repeat a sequence from earlier in any file.
 
-Reused seeds, short generator cycles and replayed writes all leave such stretches. Sequences are
-compared by their bytes, so no finding rests on a hash. Their first occurrences are reduced in each
-task before the shuffle, which keeps a sequence that fills whole files from crowding one task.
+Reused seeds, short generator cycles and replayed writes all leave such stretches. A sequence begins
+at every record, so a shuffled row for each would be many times the size of the files. Instead the
+spans are dealt into *groups* of a few megabytes, which read their records where they need them.
+Each group sends its distinct sequences to the *buckets* that own their hashes, in two steps:
+
+1. It sends a four-byte fingerprint of each, and learns which fingerprints were sent more than once.
+2. It sends only those sequences in full, and learns which have their origin in another group.
+
+Sequences are compared by their bytes, so no finding rests on a hash. Even one that fills whole
+files comes only once from each group, so no bucket is crowded. All entries on one way between a
+group and a bucket share a row of arrays, a *packet*.
 """
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quadbyte.functions.codec import RECORD_BYTES
+from quadbyte.functions.codec import RECORD_BYTES, RECORD_DTYPE
+from quadbyte.functions.integers import quotient
+from quadbyte.functions.sizes import MIB
 from quadbyte.operators.aggregates import POSITION_BITS
-from quadbyte.parallel.joins import Lookup
 from quadbyte.parallel.prefix import MAX, bucket_by_position, fold_before
 from quadbyte.sources import arrow
 from quadbyte.sources.reader import ROW_RANGE_BYTES, file_spans, record_bytes
-from quadbyte.sources.spans import Columns, SpanBatch, map_spans
-from quadbyte.workspace import materialize
+from quadbyte.sources.spans import Columns, SpanBatch, read_ranges
+from quadbyte.workspace import materialize_and_measure, task_count
 
 SEQUENCE_RECORDS = 8
 
+# The sequences of a group, written out in full, take about this much. It bounds a task's memory.
+GROUP_BYTES = 32 * MIB
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def repeated_stretches(
     files: DataFrame, length: int = SEQUENCE_RECORDS, range_bytes: int = ROW_RANGE_BYTES
@@ -34,40 +53,221 @@ def repeated_stretches(
     """
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
-    overlap = (length - 1) * RECORD_BYTES
-    spans = file_spans(files.select("file_id", "file", "size_bytes"), range_bytes=range_bytes)
-    spans = spans.withColumn("end_byte", F.least(F.col("end_byte") + overlap, record_bytes()))
-    kernel = partial(_sequences, length=length)
-    sequences = map_spans(spans, ["file_id"], kernel, "idx bigint, sequence binary")
-
-    place = F.struct("file_id", "idx")
-    found = sequences.groupBy("sequence").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
-    origins = found.where("n > 1").select(
-        "sequence",
-        F.col("origin.file_id").alias("origin_file_id"),
-        F.col("origin.idx").alias("origin_idx"),
+    spans, groups = _deal_spans(files, length, range_bytes)
+    pieces, (low, high) = materialize_and_measure(
+        _repeated_pieces(spans, groups, length), F.min("idx"), F.max("idx")
     )
-    repeats = Lookup(origins, ["sequence"]).join_to(sequences).drop("sequence")
-    repeats = materialize(repeats.where("file_id != origin_file_id OR idx != origin_idx"))
 
-    # A repeat opens a stretch unless the one before it reaches its first record or touches it.
-    ordered = bucket_by_position(repeats, ["file_id"], "idx", POSITION_BITS)
-    follows = fold_before(ordered, previous=(MAX, "idx"))
-    opens = F.coalesce(F.col("previous") + length < F.col("idx"), F.lit(True))
+    # A piece opens a stretch unless the one before it reaches its first record or touches it.
+    ordered = bucket_by_position(pieces, ["file_id"], "idx", POSITION_BITS, (low, high))
+    follows = fold_before(ordered, reached=(MAX, "end_idx"))
+    opens = F.coalesce(F.col("reached") < F.col("idx"), F.lit(True))
     marked = ordered._replace(rows=follows.withColumn("opening", F.when(opens, F.col("idx"))))
     start = F.coalesce("opening", "last_opening").alias("start_idx")
     stretches = fold_before(marked, last_opening=(MAX, "opening")).groupBy("file_id", start)
     return stretches.agg(
-        (F.max("idx") - F.min("idx") + length).alias("record_count"),
+        (F.max("end_idx") - F.min("idx")).alias("record_count"),
         F.min_by("origin_file_id", "idx").alias("origin_file_id"),
         F.min_by("origin_idx", "idx").alias("origin_idx"),
     )
 
 
-def _sequences(batch: SpanBatch, length: int) -> Columns:
-    ends = batch.spread(batch.starts() + batch.counts)
-    first = np.flatnonzero(np.arange(len(batch.values)) + length <= ends)
-    spans, idx = batch.locate(first)
-    records = np.stack([batch.values[first + step] for step in range(length)], axis=1)
-    sequence = arrow.binary_column(records.ravel(), np.full(len(first), length * RECORD_BYTES))
-    return {**batch.keys_of(spans), "idx": idx, "sequence": sequence}
+def _deal_spans(files: DataFrame, length: int, range_bytes: int) -> tuple[DataFrame, int]:
+    """Cut files so that each sequence lies in one span; add ``group``, and count the groups."""
+    located = files.select("file_id", "file", "size_bytes").distinct()
+    end = F.least(F.col("end_byte") + (length - 1) * RECORD_BYTES, record_bytes())
+    size = F.col("end_byte") - F.col("start_byte")
+    spans, (total,) = materialize_and_measure(
+        file_spans(located, range_bytes=range_bytes)
+        .select("file_id", "first_idx", "file", "start_byte", end.alias("end_byte"))
+        .where(size >= length * RECORD_BYTES),
+        F.coalesce(F.sum(size), F.lit(1)),
+    )
+    busy = min(task_count(files.sparkSession), total / range_bytes)
+    groups = math.ceil(max(total * length / GROUP_BYTES, busy))
+    turn = F.hash("file_id") + quotient(F.col("start_byte"), range_bytes)
+    return spans.withColumn("group", F.pmod(turn, F.lit(groups)).cast("int")), groups
+
+
+def _repeated_pieces(spans: DataFrame, groups: int, length: int) -> DataFrame:
+    """Return the stretches ``[idx, end_idx)`` that the repeated sequences of each span cover."""
+
+    def by(key: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(groups, key).groupBy(key)
+
+    def in_groups(step: Callable, answers: DataFrame, schema: str) -> DataFrame:
+        def run(own: pa.Table, packets: pa.Table) -> pa.Table:
+            return step(_Group(own, length), packets.sort_by("bucket"))
+
+        return by("group", spans).cogroup(by("group", answers)).applyInArrow(run, schema)
+
+    id_type = spans.schema["file_id"].dataType.simpleString()
+    way = "group int, bucket int"
+    places = f"{way}, number array<int>, file_id array<{id_type}>, idx array<bigint>"
+
+    fingerprints = by("group", spans).applyInArrow(
+        lambda own: _send_fingerprints(_Group(own, length), buckets=groups),
+        f"{way}, fingerprint array<int>",
+    )
+    shared = by("bucket", fingerprints).applyInArrow(_find_shared, f"{way}, shared array<boolean>")
+    sequences = in_groups(
+        partial(_send_sequences, buckets=groups), shared, f"{places}, records array<int>"
+    )
+    origins = by("bucket", sequences).applyInArrow(_find_origins, places)
+    piece = f"file_id {id_type}, idx bigint, end_idx bigint"
+    return in_groups(_cover, origins, f"{piece}, origin_file_id {id_type}, origin_idx bigint")
+
+
+class _Group:
+    """The sequences in one group's spans, as rows of ``records`` in order of file and position."""
+
+    def __init__(self, spans: pa.Table, length: int):
+        (rows,) = spans.take(_place_order(spans, "first_idx")).combine_chunks().to_batches()
+        self.id = rows["group"][0]
+        self.batch = batch = SpanBatch(
+            keys={"file_id": rows["file_id"]},
+            first_idx=rows["first_idx"].to_numpy(),
+            counts=(rows["end_byte"].to_numpy() - rows["start_byte"].to_numpy()) // RECORD_BYTES,
+            values=np.frombuffer(read_ranges(rows), RECORD_DTYPE).astype(np.uint32),
+        )
+        ends = batch.spread(batch.starts() + batch.counts)
+        self.starts = np.flatnonzero(np.arange(len(batch.values)) + length <= ends)
+        self.records = sliding_window_view(batch.values, length)[self.starts]
+        self.hashes, self.firsts, self.numbers = _distinct(self.records)
+
+    def places(self, sequences: np.ndarray) -> Columns:
+        """Return the ``file_id`` and ``idx`` of some of the sequences."""
+        spans, idx = self.batch.locate(self.starts[sequences])
+        return {**self.batch.keys_of(spans), "idx": idx}
+
+    def send(self, hashes: np.ndarray, buckets: int, entries: Columns) -> pa.Table:
+        """Pack entries for the buckets that own their ``hashes``, which must be in order."""
+        owners = ((hashes >> 32) * buckets >> 32).astype(np.int32)
+        bucket, counts = np.unique(owners, return_counts=True)
+        way = {"group": pa.repeat(self.id, len(bucket)), "bucket": bucket}
+        return _pack(way, counts, entries)
+
+
+def _send_fingerprints(group: _Group, buckets: int) -> pa.Table:
+    """Send the low half of each distinct sequence's hash; the high half picks the bucket."""
+    return group.send(group.hashes, buckets, {"fingerprint": group.hashes.astype(np.int32)})
+
+
+def _find_shared(packets: pa.Table) -> pa.Table:
+    """Answer for each fingerprint, in the order of asking, whether it came more than once."""
+    fingerprints = _unpack(packets, "fingerprint").to_numpy()
+    _, numbers, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
+    sizes = pc.list_value_length(packets["fingerprint"]).to_numpy()
+    return _pack(packets, sizes, {"shared": counts[numbers] > 1})
+
+
+def _send_sequences(group: _Group, answers: pa.Table, buckets: int) -> pa.Table:
+    """Send the records and the first place of each distinct sequence with a shared fingerprint."""
+    numbers = np.flatnonzero(_unpack(answers, "shared").to_numpy()).astype(np.int32)
+    firsts = group.firsts[numbers]
+    records = group.records[firsts].view(np.int32)
+    entries = {"number": numbers, **group.places(firsts), "records": records}
+    return group.send(group.hashes[numbers], buckets, entries)
+
+
+def _find_origins(packets: pa.Table) -> pa.Table:
+    """Answer with the place of its origin for each sequence that is not its own."""
+    places = _unpack_places(packets)
+    order = _place_order(places, "idx")
+    records = _unpack(packets, "records").to_numpy().view(np.uint32).reshape(len(order), -1)
+    _, firsts, numbers = _distinct(records[order])
+    origins = np.empty_like(order)
+    origins[order] = order[firsts[numbers]]
+
+    repeats = np.flatnonzero(origins != np.arange(len(order)))
+    ends = np.cumsum(pc.list_value_length(packets["number"]).to_numpy())
+    entries = {
+        "number": _unpack(packets, "number").to_numpy()[repeats],
+        "file_id": places["file_id"].take(origins[repeats]).combine_chunks(),
+        "idx": places["idx"].to_numpy()[origins[repeats]],
+    }
+    return _pack(packets, np.diff(np.searchsorted(repeats, ends), prepend=0), entries)
+
+
+def _cover(group: _Group, answers: pa.Table) -> pa.Table:
+    """Merge each span's repeated sequences into pieces, and name the origin of each one's first."""
+    foreign = _unpack(answers, "number").to_numpy()
+    is_repeat = np.ones(len(group.starts), bool)
+    is_repeat[np.delete(group.firsts, foreign)] = False
+    repeats = np.flatnonzero(is_repeat)
+    spans, idx = group.batch.locate(group.starts[repeats])
+    end_idx = idx + group.records.shape[1]
+    opens = np.diff(spans, prepend=-1) != 0
+    opens[1:] |= end_idx[:-1] < idx[1:]
+
+    # The origin is a sequence's first place in the group, unless a bucket named an earlier one.
+    places = pa.concat_tables([pa.table(group.places(group.firsts)), _unpack_places(answers)])
+    rows = np.arange(len(group.firsts))
+    rows[foreign] = len(rows) + np.arange(len(foreign))
+    origins = places.take(rows[group.numbers[repeats[opens]]])
+    return pa.table(
+        {
+            **group.places(repeats[opens]),
+            "end_idx": end_idx[np.roll(opens, -1)],
+            "origin_file_id": origins["file_id"],
+            "origin_idx": origins["idx"],
+        }
+    )
+
+
+def _hash(records: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(records), np.uint64)
+    for column in records.T:
+        hashes ^= hashes >> 29
+        hashes += column
+        hashes *= _MULTIPLIER
+    return hashes
+
+
+def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the distinct rows of a matrix in order of their hashes.
+
+    Returns the hash and the first row of each, and the number of every row.
+    """
+    hashes = _hash(records)
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    ties = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+
+    def differ(order: np.ndarray) -> np.ndarray:
+        return (records[order[ties]] != records[order[ties - 1]]).any(axis=1)
+
+    is_head = np.ones(len(order), bool)
+    is_head[ties] = differ(order)
+    if is_head[ties].any():
+        # Different rows share a hash, so only sorting by their records brings equal ones together.
+        order = np.lexsort((*records.T, hashes))
+        is_head[ties] = differ(order)
+
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_head) - 1
+    return ordered[is_head], np.minimum.reduceat(order, np.flatnonzero(is_head)), numbers
+
+
+def _place_order(rows: pa.Table, position: str) -> np.ndarray:
+    keys = [("file_id", "ascending"), (position, "ascending")]
+    return pc.sort_indices(rows, keys, null_placement="at_start").to_numpy().astype(np.int64)
+
+
+def _pack(way: Columns | pa.Table, counts: np.ndarray, entries: Columns) -> pa.Table:
+    """Cut columns into packets of ``counts`` entries. A matrix has one entry in each row."""
+    packets = {"group": way["group"], "bucket": way["bucket"]}
+    for name, items in entries.items():
+        if isinstance(items, np.ndarray) and items.ndim == 2:
+            packets[name] = arrow.list_column(items.ravel(), counts * items.shape[1])
+        else:
+            packets[name] = arrow.list_column(items, counts)
+    return pa.table(packets)
+
+
+def _unpack(packets: pa.Table, name: str) -> pa.ChunkedArray:
+    return pc.list_flatten(packets[name])
+
+
+def _unpack_places(packets: pa.Table) -> pa.Table:
+    return pa.table({name: _unpack(packets, name) for name in ("file_id", "idx")})
