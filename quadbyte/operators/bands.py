value_band_summaries: merge whole runs of values that hold no band end

Symptom: The job shuffled 173 MB to answer 30,000 lookups over 0.03 GB of input.
Evidence: Values were merged only within one cell of 65,536, so 4.0 million rows still left the scan as 2,455,448 partial aggregates (71 MB), and what they merged into was shuffled twice more.
Fix: All values in a run of neighbouring cells without a band end now share one point. The runs are read off the existing bitmap, so nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 317 s, shuffle 1.11 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 271 -> 170 MB; at 6 GB of input CPU 1526 -> 1292 s, shuffle 9.82 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 539 -> 505 MB; with hot keys, at 1 GB of input CPU 330 -> 340 s, shuffle 1.11 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 271 -> 170 MB.

@@ -83,15 +83,22 @@ def _figures_at(df: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def _lumped_between_ends(values: DataFrame, ends: DataFrame) -> DataFrame:
-    """Add ``point``, which is one and the same for all values of a cell that holds no end.
+    """Add ``point``, which is one and the same for all values in a run of cells that hold no end.
 
     Which cells hold an end is a bitmap of fixed size per dataset, however many lookups there are.
+    A run begins after a marked cell, or with a new word of the bitmap.
     """
     cell = F.shiftright("value", _CELL_BITS)
     word = F.shiftright(cell, 6).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int"))
-    marks = ends.groupBy("dataset_id", word).agg(F.bit_or(bit).alias("marks"))
+
+    def shifted_to_cell(bits: int) -> Column:
+        return F.call_function("shiftleft", F.lit(bits).cast("long"), (cell % 64).cast("int"))
+
+    marks = ends.groupBy("dataset_id", word).agg(F.bit_or(shifted_to_cell(1)).alias("marks"))
     marked = Lookup(marks, ["dataset_id", "word"]).join_to(values.select("*", word), "left")
-    holds_end = F.col("marks").bitwiseAND(bit) != 0
-    point = F.when(holds_end, F.col("value")).otherwise(F.shiftleft(cell, _CELL_BITS))
+    holds_end = F.col("marks").bitwiseAND(shifted_to_cell(1)) != 0
+    marks_below = F.col("marks").bitwiseAND(F.bitwise_not(shifted_to_cell(-1)))
+    cells_before_run = F.when(marks_below != 0, F.length(F.bin(marks_below))).otherwise(0)
+    run_start = F.shiftleft(F.col("word") * 64 + cells_before_run, _CELL_BITS)
+    point = F.when(holds_end, F.col("value")).otherwise(run_start)
     return marked.select("dataset_id", "value", point.alias("point"))
