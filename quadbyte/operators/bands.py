value_band_summaries: build full summaries only between band ends

Symptom: A value in a cell that holds a band end cannot be merged in the scan, and the denser the lookups, the more values that is.
Evidence: Each such value travelled with its own sum, minimum and maximum; 389,628 of those rows were checkpointed and then shuffled for both the running figures and the bucket totals.
Fix: Values travel as offsets from their point, which are zero for a single value, and are merged into one row per band end or bucket before the checkpoint and the running figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 317 s, shuffle 1.11 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 271 -> 170 MB; at 6 GB of input CPU 1526 -> 1292 s, shuffle 9.82 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 539 -> 505 MB; with hot keys, at 1 GB of input CPU 330 -> 340 s, shuffle 1.11 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 271 -> 170 MB.

@@ -1,10 +1,10 @@
 """Answer many requests for the summary of a dataset's values between two bounds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import DOMAIN_SIZE, U32_MAX
-from quadbyte.functions.integers import sum_exactly
+from quadbyte.functions.integers import exact, sum_exactly
 from quadbyte.functions.summary import SUMMARY_COLUMNS, only_when, summary_or_empty
 from quadbyte.operators.ranks import VALUE_BITS
 from quadbyte.operators.records import valid_values
@@ -19,8 +19,8 @@ _CELL_BITS = 16
 def summarize_bands(df: DataFrame, lookups: DataFrame) -> DataFrame:
     """Summarize a dataset's values from ``low_value`` to ``high_value`` for each lookup.
 
-    Lookups are never joined to the values they match. Their ends are sorted in among the distinct
-    values, and a band is the difference between the running figures at its two ends.
+    Lookups are never joined to the values they match. The values between neighbouring ends are
+    merged, and a band is the difference between the running figures at its two ends.
     """
     low = _clamp(F.coalesce("low_value", F.lit(0)), 0, DOMAIN_SIZE)
     after = _clamp(F.coalesce("high_value", F.lit(U32_MAX)), -1, U32_MAX) + 1
@@ -49,22 +49,8 @@ def _clamp(value: Column, low: int, high: int) -> Column:
 
 def _figures_at(df: DataFrame, ends: DataFrame) -> DataFrame:
     """Return the running figures of each dataset at each distinct ``value`` of ``ends``."""
-    value = F.col("value")
-    points = (
-        _lumped_between_ends(valid_values(df).select("dataset_id", "value"), ends)
-        .unionByName(ends.select("dataset_id", value.alias("point")), allowMissingColumns=True)
-        .groupBy("dataset_id", "point")
-        .agg(
-            F.bool_or(value.isNull()).alias("is_end"),
-            F.count(value).alias("count"),
-            sum_exactly(value, bits=32).alias("total"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
-        )
-    )
-    ordered = bucket_by_position(
-        materialize(points), ["dataset_id"], "point", VALUE_BITS, (0, DOMAIN_SIZE)
-    )
+    stretches = materialize(_merged_between_ends(_points(df, ends)))
+    ordered = bucket_by_position(stretches, ["dataset_id"], "point", VALUE_BITS, (0, DOMAIN_SIZE))
     running = fold_before(
         ordered,
         count_below=(SUM, "count"),
@@ -82,6 +68,48 @@ def _figures_at(df: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
+def _points(df: DataFrame, ends: DataFrame) -> DataFrame:
+    """Summarize the values at each ``point`` by their offsets from it, and flag the ends.
+
+    Where lookups are dense most points stand for one value. Its offsets are all 0, which take next
+    to no room in a shuffle.
+    """
+    offset = F.col("value") - F.col("point")
+    return (
+        _lumped_between_ends(valid_values(df).select("dataset_id", "value"), ends)
+        .unionByName(ends.selectExpr("dataset_id", "value AS point"), allowMissingColumns=True)
+        .groupBy("dataset_id", "point")
+        .agg(
+            F.bool_or(offset.isNull()).alias("is_end"),
+            F.count(offset).alias("count"),
+            sum_exactly(offset, bits=32).alias("total_offset"),
+            F.min(offset).alias("least_offset"),
+            F.max(offset).alias("greatest_offset"),
+        )
+    )
+
+
+def _merged_between_ends(points: DataFrame) -> DataFrame:
+    """Merge each point into the last end at or below it, or else into the start of its bucket."""
+    point = F.col("point")
+    bucket = F.shiftright(point, VALUE_BITS)
+    upward = Window.partitionBy("dataset_id", bucket).orderBy(point)
+    so_far = upward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_end = F.max(F.when(F.col("is_end"), point)).over(so_far)
+    return (
+        points.withColumn("start", F.coalesce(last_end, F.shiftleft(bucket, VALUE_BITS)))
+        .groupBy("dataset_id", "start")
+        .agg(
+            F.bool_or("is_end").alias("is_end"),
+            F.sum("count").alias("count"),
+            F.sum(exact(point) * F.col("count") + F.col("total_offset")).alias("total"),
+            F.min(point + F.col("least_offset")).alias("least"),
+            F.max(point + F.col("greatest_offset")).alias("greatest"),
+        )
+        .withColumnRenamed("start", "point")
+    )
+
+
 def _lumped_between_ends(values: DataFrame, ends: DataFrame) -> DataFrame:
     """Add ``point``, which is one and the same for all values in a run of cells that hold no end.
 

@@ -61,3 +61,13 @@ def test_values_far_from_any_end_are_merged_before_the_shuffle(spark, spread_val
         bands = summarize_bands(spread_values, lookups).collect()
     assert sum(band.value_count for band in bands) == SPREAD_VALUES
     assert work["shuffleWriteBytes"] < 2 * SPREAD_VALUES
+
+
+def test_values_among_dense_ends_take_few_bytes_each_in_the_shuffles(spark, spread_values):
+    crowded = spread_values.selectExpr("dataset_id", f"{2**31} + value % {256 * CELL} value")
+    starts = [2**31 + cell * CELL for cell in range(256)]
+    lookups = frame(spark, [(low, 1, low, low + CELL - 1) for low in starts], "value_lookups")
+    with work_of(spark) as work:
+        bands = summarize_bands(crowded, lookups).collect()
+    assert sum(band.value_count for band in bands) == SPREAD_VALUES
+    assert work["shuffleWriteBytes"] < 45 * SPREAD_VALUES
