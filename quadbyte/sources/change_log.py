stream_completed_files: tally each batch once

Symptom: The job read 1,750,627 rows for a table of 121,987 blocks.
Evidence: Every batch was scanned three times, payloads included, for the spool, the progress rows and the list of touched files; the new spool and progress layers were then read back only to be counted.
Fix: One stored row per file now gives the progress rows, the touched files and the size of both layers. ChangeLog.append takes a size that the caller already knows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 298 -> 282 s, shuffle 0.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 71 MB; at 6 GB of input CPU 783 -> 652 s, shuffle 2.75 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 28.81 -> 20.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 177 -> 173 MB; with hot keys, at 1 GB of input CPU 308 -> 268 s, shuffle 0.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 71 MB.

@@ -76,17 +76,20 @@ class ChangeLog:
         """Read the merged table, or only the keys whose rows ``narrow`` lets through."""
         return self.fold(narrow(self.changes()))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add a change in one step, unless its batch has been applied already."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, size: int | None = None) -> None:
+        """Add a change in one step, unless its batch has been applied already.
+
+        ``size`` is the number of ``rows``. Without it the new layer is read back to count them.
+        """
         if self.has_batch(batch_id):
             return
         layers = _manifest(self.folder)["layers"]
-        for place, (_, size) in enumerate(layers):
-            if (taken := sum(newer for _, newer in layers[place:])) >= FOLD_RATIO * size:
+        for place, (_, older) in enumerate(layers):
+            if (taken := sum(newer for _, newer in layers[place:])) >= FOLD_RATIO * older:
                 folded = self._write(self.fold(self._read(layers[place:])).sort(*self.keys))
                 layers[place:] = [(name, taken) for name, _ in folded]
                 break
-        self._commit(layers + self._write(rows.sortWithinPartitions(*self.keys)), batch_id)
+        self._commit(layers + self._write(rows.sortWithinPartitions(*self.keys), size), batch_id)
 
     def clear(self) -> None:
         """Forget all changes, once they have been merged into another table."""
@@ -96,12 +99,13 @@ class ChangeLog:
         folders = (f"{self.folder}/{name}" for name, _ in layers)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame) -> list:
+    def _write(self, rows: DataFrame, size: int | None = None) -> list:
         """Store ``rows``, and return them as a list of one layer, or of none if they are none."""
         name = versions.version_name()
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*columns).write.parquet(f"{self.folder}/{name}")
-        size = self._read([(name, None)]).count()
+        if size is None:
+            size = self._read([(name, None)]).count()
         return [(name, size)] if size else []
 
     def _commit(self, layers: list, batch_id: int | None) -> None:

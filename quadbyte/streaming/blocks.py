@@ -9,6 +9,7 @@ from quadbyte.parallel.joins import Lookup
 from quadbyte.parallel.pruning import KeyFilter, covering_ranges, within
 from quadbyte.sources.blocks import block_spans
 from quadbyte.streaming.job import RowStreamJob
+from quadbyte.workspace import materialize_and_measure
 
 _FILE = ["file_id"]
 
@@ -46,12 +47,15 @@ class CompletedFiles(RowStreamJob):
         if self._completed.has_batch(batch_id):
             return
         blocks = batch.where(F.col("block_no") >= 0)
-        self._spool.append(blocks, batch_id)
         closing = F.when(F.col("is_last"), F.col("block_no"))
         arrived = blocks.withColumns({"closing_block": closing, "arrivals": F.lit(1)})
-        self._progress.append(_added_up(arrived), batch_id)
+        tally, (file_count, block_count) = materialize_and_measure(
+            _added_up(arrived), F.count("*"), F.zeroifnull(F.sum("arrivals"))
+        )
+        self._spool.append(blocks, batch_id, block_count)
+        self._progress.append(tally, batch_id, file_count)
 
-        touched = KeyFilter(blocks.select(*_FILE))
+        touched = KeyFilter(tally.select(*_FILE))
         progress = _added_up(touched(self._progress.changes()))
         candidates = progress.where(F.col("arrivals") > F.col("closing_block"))
         candidates = candidates.join(self._completed.read(touched), _FILE, "anti")

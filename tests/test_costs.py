@@ -76,6 +76,23 @@ def test_finished_files_leave_the_spool_and_cost_nothing_more(spark, tmp_path):
         assert on_disk.where("file_id > 0").count() < 30 * change_log.FOLD_RATIO
 
 
+def stored_blocks(spark, folder, rows):
+    """Return rows of file_blocks from a Parquet table, so that each pass over them is counted."""
+    frame(spark, rows, "file_blocks").coalesce(1).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
+def test_a_batch_of_blocks_is_read_once_to_tally_it_and_once_to_spool_it(spark, tmp_path):
+    unclosed = [(number % 4, number, pack([1]), False, NOON) for number in range(4000)]
+    batch = stored_blocks(spark, tmp_path / "batch", unclosed)
+    job = CompletedFiles(spark, str(tmp_path / "job"))
+    with work_of(spark) as work:
+        job.commit(batch, 0)
+    assert work["inputRecords"] < 2.1 * len(unclosed)
+    assert (job._spool.row_count(), job._progress.row_count()) == (4000, 4)
+    assert rows_of(job.pending()) == [(file, None) for file in range(4)]
+
+
 def test_scattered_fixes_are_logged_and_rewrite_no_partition(spark, tmp_path, many_values):
     table, written = ValueTable(spark, str(tmp_path / "table")), []
     table.load(many_values)

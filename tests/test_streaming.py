@@ -81,6 +81,19 @@ def test_a_file_is_summarized_in_the_batch_that_completes_it(spark, tmp_path, se
     assert rows_of(job.pending()) == []
 
 
+def test_blocks_without_a_place_complete_no_file(spark, tmp_path):
+    job = CompletedFiles(spark, str(tmp_path))
+    # Faulty rows, made up for this test.
+    unnumbered = [(1, -1, pack([9]), True, NOON), (1, None, pack([9]), True, NOON)]
+    unclear = [(None, 0, pack([9]), True, NOON), (2, 0, pack([9]), None, NOON)]
+    job.commit(frame(spark, unnumbered, "file_blocks"), 0)
+    assert rows_of(job.result()) == rows_of(job.pending()) == []
+
+    job.commit(frame(spark, [*unclear, *as_blocks(1, b"", [4]) * 2], "file_blocks"), 1)
+    assert rows_of(job.result()) == [(1, 0, 0, 2**32, 0)]
+    assert rows_of(job.pending()) == [(2, None), (None, 0)]
+
+
 def test_a_retry_replaces_a_report_even_if_it_held_an_extreme(spark, tmp_path, send):
     job = ArchiveSummaries(spark, str(tmp_path / "job"), section_bits=1)
     reports = [
