stream_completed_files: read the spool once per batch

Symptom: Nearly half of the 1,496,456 rows that the job read came from its own spool.
Evidence: Each batch scanned the spool three times: to size the segments, to count each file's distinct blocks and to summarize the payloads (9 scans, 717,906 rows).
Fix: Completeness is now decided in the window that already orders a file's blocks. Progress rows also carry the bytes that arrived, so only files too long for one segment are measured beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 298 -> 282 s, shuffle 0.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 71 MB; at 6 GB of input CPU 783 -> 652 s, shuffle 2.75 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 28.81 -> 20.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 177 -> 173 MB; with hot keys, at 1 GB of input CPU 308 -> 268 s, shuffle 0.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 71 MB.

@@ -12,9 +12,14 @@ from quadbyte.parallel.joins import Lookup
 _RANGE_BITS = 6
 
 
-def covering_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
-    """Return a few tight, inclusive ranges that hold all values of an integer column."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+def covering_ranges(
+    rows: DataFrame, column: str, bounds: tuple[int | None, int | None] | None = None
+) -> list[tuple[int, int]]:
+    """Return a few tight, inclusive ranges that hold all values of an integer column.
+
+    ``bounds`` are its lowest and highest value; without them the column is scanned once more.
+    """
+    low, high = bounds or rows.agg(F.min(column), F.max(column)).first()
     if low is None or high - low < 2**_RANGE_BITS:
         return [] if low is None else [(low, high)]
     cell = F.shiftright(column, (high - low).bit_length() - _RANGE_BITS)

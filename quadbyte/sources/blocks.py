@@ -4,7 +4,7 @@ A file's bytes are its payloads in ``block_no`` order, each block once. Blocks h
 a block's place in its file is a running sum, and a record may lie across several blocks.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadbyte.functions.codec import RECORD_BYTES
@@ -12,6 +12,7 @@ from quadbyte.functions.sizes import MIB, whole_records
 from quadbyte.parallel.joins import Lookup
 from quadbyte.parallel.prefix import (
     KEY_TOTAL,
+    MAX,
     SUM,
     Bucketed,
     Fold,
@@ -48,8 +49,21 @@ _TAIL = Fold(
     combine=_tail,
 )
 
+# The maximum over a whole file, handed down to each of its blocks.
+_HIGHEST = KEY_TOTAL._replace(
+    total=MAX.total,
+    before=lambda name, window: F.max(name).over(
+        window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ),
+)
+
+
+def outgrows_segment(rows: Column, size: Column) -> Column:
+    """Tell whether so many ``rows`` with payloads of ``size`` bytes are too much for a segment."""
+    return (rows > 2**SEGMENT_BITS) | (size > SEGMENT_BYTES)
 
-def _segments(blocks: DataFrame, bits: int) -> Bucketed:
+
+def _segments(blocks: DataFrame, bits: int, may_be_long: Column | None = None) -> Bucketed:
     """Bring each segment's distinct blocks together, with a single shuffle of the payloads.
 
     A pass that shuffles no payload comes first. It finds whether large blocks call for shorter
@@ -57,7 +71,8 @@ def _segments(blocks: DataFrame, bits: int) -> Bucketed:
     swamp some segment's task. In that case copies are merged map-side, in one more shuffle.
     """
     number, size = F.col("block_no"), F.length("payload").cast("long")
-    measured = blocks.groupBy("file_id", F.shiftright(number, bits)).agg(
+    in_doubt = blocks if may_be_long is None else blocks.where(may_be_long)
+    measured = in_doubt.groupBy("file_id", F.shiftright(number, bits)).agg(
         F.min(number).alias("low"),
         F.max(number).alias("high"),
         F.count("*").alias("rows"),
@@ -69,7 +84,7 @@ def _segments(blocks: DataFrame, bits: int) -> Bucketed:
         F.min("low"), F.max("high"), *most
     ).first()
     if bits and most_bytes > SEGMENT_BYTES:
-        return _segments(blocks, max((SEGMENT_BYTES // longest).bit_length() - 1, 0))
+        return _segments(blocks, max((SEGMENT_BYTES // longest).bit_length() - 1, 0), may_be_long)
 
     rows = blocks.select(
         "file_id",
@@ -103,15 +118,24 @@ def place_blocks(
 
 
 def block_spans(
-    blocks: DataFrame, files: DataFrame | None = None, segment_bits: int = SEGMENT_BITS
+    blocks: DataFrame,
+    files: DataFrame | None = None,
+    segment_bits: int = SEGMENT_BITS,
+    gapless: bool = False,
+    may_be_long: Column | None = None,
 ) -> DataFrame:
     """Return the files' whole records as spans keyed by ``file_id``.
 
     A record belongs to the block in which it ends, and trailing fragments are dropped. Every file
     has at least one span, if only an empty one, and each span gives its file's ``size_bytes``.
     ``files``, with one row per ``file_id``, picks the files to read and adds its other columns.
+
+    ``gapless`` leaves out the files, numbered from block 0, that lack a block below their highest.
+    ``may_be_long`` is a filter on ``blocks`` for a caller who knows that all other files fit one
+    segment. Their payloads are then not read beforehand to size the segments.
     """
-    placed = _place_records(blocks, files, segment_bits)
+    place = _place_gapless_records if gapless else _place_records
+    placed = place(_segments(blocks, segment_bits, may_be_long), files)
     return placed.select(*_file_columns(files), "size_bytes", "first_idx", _own_records())
 
 
@@ -121,7 +145,7 @@ def block_places(blocks: DataFrame) -> DataFrame:
     ``lead`` holds the bytes that a block's first record has in earlier blocks. Blocks can be chosen
     from these small rows, and :func:`fetch_spans` then gets the records of just those.
     """
-    return _place_records(blocks, None, SEGMENT_BITS).select(
+    return _place_records(_segments(blocks, SEGMENT_BITS), None).select(
         "file_id", "block_no", "size_bytes", "first_idx", "record_count", "lead"
     )
 
@@ -137,13 +161,16 @@ def fetch_spans(blocks: DataFrame, places: DataFrame) -> DataFrame:
     return joined.select(*places.columns, _own_records())
 
 
-def _place_records(blocks: DataFrame, files: DataFrame | None, segment_bits: int) -> DataFrame:
+def _place_records(
+    segments: Bucketed, files: DataFrame | None, **more: tuple[Fold, str]
+) -> DataFrame:
     placed = fold_before(
-        _segments(blocks, segment_bits),
+        segments,
         files,
         start_byte=(SUM, "block_bytes"),
         size_bytes=(KEY_TOTAL, "block_bytes"),
         earlier_bytes=(_TAIL, "tail"),
+        **more,
     )
     borrowed = (F.col("start_byte") % RECORD_BYTES).cast("int")
     return placed.withColumns(
@@ -155,6 +182,14 @@ def _place_records(blocks: DataFrame, files: DataFrame | None, segment_bits: int
     )
 
 
+def _place_gapless_records(segments: Bucketed, files: DataFrame | None) -> DataFrame:
+    counted = segments._replace(rows=segments.rows.withColumn("one", F.lit(1)))
+    placed = _place_records(
+        counted, files, block_count=(KEY_TOTAL, "one"), highest_block=(_HIGHEST, "block_no")
+    )
+    return placed.where(F.col("block_count") > F.col("highest_block"))
+
+
 def _own_records() -> Column:
     length = (F.col("record_count") * RECORD_BYTES).cast("int")
     return F.substring(F.concat("lead", "payload"), 1, length).alias("data")

@@ -7,7 +7,7 @@ from quadbyte.functions.summary import SUMMARY_SCHEMA
 from quadbyte.operators.aggregates import summarize_spans
 from quadbyte.parallel.joins import Lookup
 from quadbyte.parallel.pruning import KeyFilter, covering_ranges, within
-from quadbyte.sources.blocks import block_spans
+from quadbyte.sources.blocks import block_spans, outgrows_segment
 from quadbyte.streaming.job import RowStreamJob
 from quadbyte.workspace import materialize_and_measure
 
@@ -38,7 +38,7 @@ class CompletedFiles(RowStreamJob):
         )
         self._progress = self._log(
             "progress",
-            "file_id bigint, closing_block bigint, arrivals bigint",
+            "file_id bigint, closing_block bigint, arrivals bigint, arrived_bytes bigint",
             _FILE,
             lambda rows: self._unfinished(_added_up(rows)),
         )
@@ -48,7 +48,9 @@ class CompletedFiles(RowStreamJob):
             return
         blocks = batch.where(F.col("block_no") >= 0)
         closing = F.when(F.col("is_last"), F.col("block_no"))
-        arrived = blocks.withColumns({"closing_block": closing, "arrivals": F.lit(1)})
+        arrived = blocks.withColumns(
+            {"closing_block": closing, "arrivals": F.lit(1), "arrived_bytes": F.length("payload")}
+        )
         tally, (file_count, block_count) = materialize_and_measure(
             _added_up(arrived), F.count("*"), F.zeroifnull(F.sum("arrivals"))
         )
@@ -74,21 +76,25 @@ class CompletedFiles(RowStreamJob):
 
     def _summarize_complete(self, candidates: DataFrame) -> DataFrame:
         """Summarize the candidates that are complete; repeats may have made others look so."""
-        closings = Lookup(candidates.select("file_id", "closing_block"), _FILE)
-        is_near = within("file_id", covering_ranges(closings.rows, "file_id"))
+        is_long = outgrows_segment(F.col("arrivals"), F.col("arrived_bytes"))
+        candidates, (low, high, any_long) = materialize_and_measure(
+            candidates, F.min("file_id"), F.max("file_id"), F.bool_or(is_long)
+        )
+        closings = Lookup(candidates.select("file_id", "closing_block"), _FILE, stored=True)
+        is_near = within("file_id", covering_ranges(candidates, "file_id", (low, high)))
         blocks = closings.join_to(self._spool.changes().where(is_near))
         blocks = blocks.where(F.col("block_no") <= F.col("closing_block"))
-        complete = (
-            blocks.groupBy("file_id", "closing_block")
-            .agg(F.count_distinct("block_no").alias("block_count"))
-            .where(F.col("block_count") > F.col("closing_block"))
-        )
-        spans = block_spans(blocks, complete.select("file_id"))
+
+        # Each candidate now ends with its closing block, so it is complete if it has no gap.
+        long_files = covering_ranges(candidates.where(is_long), "file_id") if any_long else []
+        spans = block_spans(blocks, gapless=True, may_be_long=within("file_id", long_files))
         return summarize_spans(spans, ["file_id", "size_bytes"])
 
 
 def _added_up(progress: DataFrame) -> DataFrame:
-    """Merge progress rows to one for each file. ``arrivals`` counts repeats too."""
+    """Merge progress rows to one for each file. Arrivals and their bytes count repeats too."""
     return progress.groupBy(*_FILE).agg(
-        F.min("closing_block").alias("closing_block"), F.sum("arrivals").alias("arrivals")
+        F.min("closing_block").alias("closing_block"),
+        F.sum("arrivals").alias("arrivals"),
+        F.sum("arrived_bytes").alias("arrived_bytes"),
     )

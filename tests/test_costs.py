@@ -12,7 +12,17 @@ from quadbyte.sources import change_log
 from quadbyte.sources.change_log import ChangeLog, layer_folders
 from quadbyte.streaming.blocks import CompletedFiles
 from quadbyte.streaming.reports import ArchiveSummaries
-from tests.helpers import LONG_MAX, LONG_MIN, NOON, frame, pack, rows_of, visible, work_of
+from tests.helpers import (
+    LONG_MAX,
+    LONG_MIN,
+    NOON,
+    as_blocks,
+    frame,
+    pack,
+    rows_of,
+    visible,
+    work_of,
+)
 
 BATCHES = 10
 
@@ -93,6 +103,16 @@ def test_a_batch_of_blocks_is_read_once_to_tally_it_and_once_to_spool_it(spark,
     assert rows_of(job.pending()) == [(file, None) for file in range(4)]
 
 
+def test_short_files_are_read_from_the_spool_once(spark, tmp_path):
+    whole = [block for file in range(4) for block in as_blocks(file, pack([1] * 1000), [4])]
+    batch = stored_blocks(spark, tmp_path / "batch", whole)
+    job = CompletedFiles(spark, str(tmp_path / "job"))
+    with work_of(spark) as work:
+        job.commit(batch, 0)
+    assert work["inputRecords"] < 3.1 * len(whole)
+    assert rows_of(job.result()) == [(file, 4000, 1000, 1, 1) for file in range(4)]
+
+
 def test_scattered_fixes_are_logged_and_rewrite_no_partition(spark, tmp_path, many_values):
     table, written = ValueTable(spark, str(tmp_path / "table")), []
     table.load(many_values)

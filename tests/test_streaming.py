@@ -5,12 +5,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quadbyte.sources.blocks import _segments
 from quadbyte.sources.packed_file import Layout
 from quadbyte.streaming.blocks import CompletedFiles
 from quadbyte.streaming.feed import HourlySummary, PackedFeed, RunningSummary
 from quadbyte.streaming.folder import FolderSummary, announce
 from quadbyte.streaming.reports import ArchiveSummaries
-from tests.helpers import NOON, as_blocks, frame, pack, rows_of
+from tests.helpers import NOON, as_blocks, frame, pack, rows_of, summary
 
 DAY = timedelta(days=1)
 MONDAY, THURSDAY = date(2025, 3, 3), date(2025, 3, 6)
@@ -94,6 +95,44 @@ def test_blocks_without_a_place_complete_no_file(spark, tmp_path):
     assert rows_of(job.pending()) == [(2, None), (None, 0)]
 
 
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("records", [9, 3750])
+def test_repeats_do_not_make_up_for_a_lost_block(spark, tmp_path, records):
+    files = [as_blocks(file, pack(range(records)), [3]) for file in range(3)]
+    lost = [files[1].pop(0), files[2].pop(-2)]
+    expected = [(file, 4 * records, *summary(range(records))) for file in range(3)]
+    job = CompletedFiles(spark, str(tmp_path))
+
+    job.commit(frame(spark, [block for file in files for block in file] * 2, "file_blocks"), 0)
+    assert rows_of(job.result()) == expected[:1]
+
+    job.commit(frame(spark, lost, "file_blocks"), 1)
+    assert rows_of(job.result()) == expected
+
+
+@pytest.mark.parametrize(("block_bytes", "block_count"), [(1, 3000), (1000, 20)])
+def test_a_long_file_among_short_ones_is_cut_into_segments(
+    spark, tmp_path, monkeypatch, block_bytes, block_count
+):
+    made = []
+
+    def noted_segments(*arguments):
+        made.append(_segments(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr("quadbyte.sources.blocks.SEGMENT_BYTES", 16_000)
+    monkeypatch.setattr("quadbyte.sources.blocks._segments", noted_segments)
+    size = block_bytes * block_count
+    long = as_blocks(2, bytes(size), [block_bytes])
+    job = CompletedFiles(spark, str(tmp_path))
+    job.commit(frame(spark, long[:-1], "file_blocks"), 0)
+    job.commit(frame(spark, [long[-1], *as_blocks(1, pack([7]), [3])], "file_blocks"), 1)
+
+    assert rows_of(job.result()) == [(1, 4, 7, 7, 7), (2, size, 0, 0, 0)]
+    segments = made[-1].rows.select(*made[-1].group).distinct()
+    assert rows_of(segments) == [(1, 0), (2, 0), (2, 1)]
+
+
 def test_a_retry_replaces_a_report_even_if_it_held_an_extreme(spark, tmp_path, send):
     job = ArchiveSummaries(spark, str(tmp_path / "job"), section_bits=1)
     reports = [
